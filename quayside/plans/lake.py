@@ -1,0 +1,26 @@
+"""Where each layer lies under one root folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from quayside.ingest.bronze import BronzeFolder
+from quayside.sources.targets import CatalogTarget
+from quayside.sources.versions import VersionStore
+from quayside.sources.workspace import output_root
+
+
+class Lake:
+    """The stores under ``root``. Without a root, they lie in a new shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = output_root(spark, root)
+        self.bronze = BronzeFolder(spark, self.path("bronze"))
+        self.silver = VersionStore(spark, self.path("silver"))
+        self.gold = VersionStore(spark, self.path("gold"))
+        self.catalog = CatalogTarget(spark, self.path("published"))
+
+    def path(self, *parts: str) -> str:
+        """A path under the root."""
+        return "/".join([self.root, *parts])
