@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import cents, dollars, sum_or_zero
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled, present
 from quayside.layers.silver import DELAYED
 from quayside.operators.dedup import first_per_key
 from quayside.operators.ordered import ordered_groups, total, with_rank
@@ -46,7 +46,7 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
     The tags are those of a product's first raw record, where they are still lists.
     """
     sums = ("shipment_rows", "units_shipped", "freight_cents", "value_cents")
-    tagged = first_per_key(raw_products.dropna(subset="code"), ["code"], ["record_no"]).select(
+    tagged = first_per_key(raw_products.where(present("code")), ["code"], ["record_no"]).select(
         F.col("code").alias("product_code"),
         *(F.col(field).alias(kind) for kind, field in TAG_KINDS.items()),
     )
@@ -54,7 +54,7 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
         _with_activity(tagged, shipments, stock)
         .unpivot(list(sums), list(TAG_KINDS), "tag_kind", "tags")
         .withColumn("tag", F.explode(F.array_distinct("tags")))
-        .dropna(subset="tag")
+        .where(present("tag"))
         .groupBy("tag_kind", "tag")
         .agg(
             F.count("*").alias("products"),
@@ -68,7 +68,7 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
 
 def product_overview(products: DataFrame, shipments: DataFrame, stock: DataFrame) -> DataFrame:
     """Each silver product with its shipments, its current stock and its rank within its brand."""
-    overview = _with_activity(products.dropna(subset="product_code"), shipments, stock).select(
+    overview = _with_activity(products.where(present("product_code")), shipments, stock).select(
         "product_code",
         "product_name",
         "brand",

@@ -8,11 +8,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.layers.silver import OPEN_STATUSES, POSITION
 from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.skew import lookup_join
-from quayside.sources.workspace import checkpoint
+from quayside.sources.workspace import materialize
 
 # Standard deviations of safety stock for about a 95% chance of not running out.
 SAFETY_FACTOR = 1.65
@@ -34,7 +34,9 @@ def reorder_alerts(stock: DataFrame) -> DataFrame:
 
 def alerts_with_inbound(stock: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each reorder alert, with the open shipments due since its count and whether they cover it."""
-    alerts = reorder_alerts(stock).select(*POSITION, "snapshot_date", "stock_units", "reorder_point")
+    alerts = reorder_alerts(stock).select(
+        *POSITION, "snapshot_date", "stock_units", "reorder_point"
+    )
     with_inbound = _with_shipment_totals(
         alerts,
         _goods_at(shipments.where(F.col("status").isin(*OPEN_STATUSES)), "dest_warehouse"),
@@ -76,7 +78,7 @@ def recommended_reorder_points(
     Demand is measured over the ``days`` up to ``last_day``. The lead time is the median planned
     transit time to the warehouse.
     """
-    shipments = checkpoint(
+    shipments = materialize(
         shipments.select(
             "origin_warehouse",
             "dest_warehouse",
@@ -130,7 +132,7 @@ def _with_shipment_totals(
     An outer join to the shipments would give a hot position's to one task. So they look up
     their position, and only their totals are joined back.
     """
-    positions = checkpoint(positions)
+    positions = materialize(positions)
     totals = (
         lookup_join(shipments, positions.select(*POSITION, "snapshot_date"), POSITION, "inner")
         .where(condition)

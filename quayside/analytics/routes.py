@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import cents, dollars
+from quayside.functions.nulls import present
 from quayside.layers.silver import ROUTE
 from quayside.layers.totals import shipment_totals
 from quayside.operators.dedup import first_per_key
@@ -27,7 +28,7 @@ def top_routes(
     values = routes.unpivot([*ROUTE, "route"], list(metrics), "metric", "metric_value")
     highest_first = [F.desc("metric_value"), *ROUTE]
     leaders = first_per_key(
-        values.dropna(subset="metric_value"), ["metric"], highest_first, limit, "route_rank"
+        values.where(present("metric_value")), ["metric"], highest_first, limit, "route_rank"
     )
     value = F.col("metric_value").cast("double")
     return leaders.select("metric", "route_rank", *ROUTE, "route", value)
@@ -38,7 +39,7 @@ def rolling_delay_rate(shipments: DataFrame) -> DataFrame:
 
     The window runs over daily totals, so the calendar bounds it even on the busiest route.
     """
-    dated = shipments.withColumn("ship_day", F.to_date("ship_date")).dropna(subset="ship_day")
+    dated = shipments.withColumn("ship_day", F.to_date("ship_date")).where(present("ship_day"))
     period = (
         Window.partitionBy(*ROUTE)
         .orderBy(F.unix_date("ship_day"))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import dollars, sum_money
+from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
 from quayside.functions.times import (
-    SECONDS_PER_HOUR,
+    MICROS_PER_HOUR,
+    MICROSECOND,
     elapsed_days,
-    elapsed_seconds,
+    elapsed_micros,
     moment,
     month_of,
 )
@@ -52,7 +54,7 @@ def status_transitions(shipments: DataFrame) -> DataFrame:
     status, seen_at = F.col("status"), F.col("seen_at")
     sightings = (
         shipments.withColumn("seen_at", parse_timestamp(F.col("extracted_at")))
-        .dropna(subset=[*SHIPMENT_KEY, "seen_at"])
+        .where(present(*SHIPMENT_KEY, "seen_at"))
         .where(all_known("status"))
         .select(*SHIPMENT_KEY, "seen_at", "record_no", "supplier", "status")
     )
@@ -62,13 +64,13 @@ def status_transitions(shipments: DataFrame) -> DataFrame:
         .where(~status.eqNullSafe(F.col("from_status")))
         .preceding(since=latest(seen_at))
         .rows()
-        .dropna(subset="from_status")
+        .where(present("from_status"))
     )
-    seconds = elapsed_seconds(F.col("since"), seen_at)
+    hours = elapsed_micros(F.col("since"), seen_at) / MICROS_PER_HOUR
     return changes.groupBy("supplier", "from_status", status.alias("to_status")).agg(
         F.count("*").alias("transitions"),
-        (F.sum(seconds).cast("double") / F.count("*") / SECONDS_PER_HOUR).alias("avg_hours"),
-        (F.max(seconds).cast("double") / SECONDS_PER_HOUR).alias("max_hours"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
     )
 
 
@@ -105,8 +107,8 @@ def consolidation_groups(current: DataFrame, gap: timedelta = timedelta(hours=24
     shipments = current.where(all_known(*lane)).select(
         *lane, "ship_date", "record_no", "product_code", "quantity_units", "freight_cost_usd"
     )
-    pause = elapsed_seconds(F.col("previous"), sent)
-    start_if_first = F.when(pause.isNull() | (pause > gap.total_seconds()), sent)
+    pause = elapsed_micros(F.col("previous"), sent)
+    start_if_first = F.when(pause.isNull() | (pause > gap // MICROSECOND), sent)
     return (
         ordered_groups(shipments, lane, ["ship_date", "record_no"])
         .preceding(previous=latest(sent))

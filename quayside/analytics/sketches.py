@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import present
 from quayside.functions.times import month_of
 from quayside.layers.silver import ROUTE
 from quayside.sources.workspace import checkpoint
@@ -23,7 +24,7 @@ def distinct_skus(shipments: DataFrame) -> DataFrame:
     dimensions = ("origin_warehouse", "ship_month")
     sketches = (
         shipments.withColumn("ship_month", month_of("ship_date"))
-        .dropna(subset=["product_code", "ship_month"])
+        .where(present("product_code", "ship_month"))
         .groupBy(*dimensions)
         .agg(
             F.count("*").alias("rows"),
@@ -61,7 +62,7 @@ def frequent_products(shipments: DataFrame, one_in: int = 200) -> DataFrame:
     A first pass keeps a fixed number of counters, twice ``one_in``, and so finds candidates.
     A second pass counts only those, which removes the false ones. No pass shuffles all codes.
     """
-    codes = shipments.select("product_code").dropna()
+    codes = shipments.select("product_code").where(present("product_code"))
     (candidates,) = codes.freqItems(["product_code"], support=0.5 / one_in).first()
     code = F.col("product_code")
     counts = checkpoint(

@@ -10,7 +10,9 @@ WITH marked AS (
 ), numbered AS (
     SELECT
         *,
-        sum(opens) OVER (PARTITION BY supplier, origin_warehouse, dest_warehouse ORDER BY ship_date) AS n
+        sum(opens) OVER (
+            PARTITION BY supplier, origin_warehouse, dest_warehouse ORDER BY ship_date
+        ) AS n
     FROM marked
 )
 SELECT

@@ -8,5 +8,6 @@ SELECT
     stock_units > 0 AND units_28d = 0 AS is_idle
 FROM {{ upsert_current_stock }} AS c
 LEFT JOIN (FROM {{ upsert_current_shipments }} WHERE quantity_units > 0) AS s
-    ON origin_warehouse = warehouse AND s.product_code = c.product_code AND ship_date < snapshot_date
+    ON origin_warehouse = warehouse AND s.product_code = c.product_code
+    AND ship_date < snapshot_date
 GROUP BY warehouse, c.product_code, snapshot_date, stock_units, total_inventory_value

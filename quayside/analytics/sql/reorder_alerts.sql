@@ -5,4 +5,5 @@ SELECT
     stock_units <= 0 AS out_of_stock
 FROM {{ clean_inventory }}
 WHERE product_code IS NOT NULL
-QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY warehouse, product_code) AND needs_reorder
+QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY warehouse, product_code)
+    AND needs_reorder

@@ -7,7 +7,8 @@ SELECT
     stock_units + inbound_units > reorder_point AS covered
 FROM {{ reorder_alerts }} AS a
 LEFT JOIN (
-    FROM {{ upsert_current_shipments }} WHERE quantity_units > 0 AND status NOT IN ('Delivered', 'Unknown')
+    FROM {{ upsert_current_shipments }}
+    WHERE quantity_units > 0 AND status NOT IN ('Delivered', 'Unknown')
 ) AS s
     ON dest_warehouse = warehouse AND s.product_code = a.product_code
     AND expected_delivery >= snapshot_date

@@ -7,6 +7,7 @@ SELECT
     origin_warehouse, dest_warehouse, route, metric_value
 FROM {{ route_analysis }}
 UNPIVOT (
-    metric_value FOR metric IN (shipment_count, total_freight_cost, avg_freight_cost, delayed_shipments)
+    metric_value
+    FOR metric IN (shipment_count, total_freight_cost, avg_freight_cost, delayed_shipments)
 )
 QUALIFY route_rank <= 10

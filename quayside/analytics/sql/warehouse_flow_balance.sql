@@ -7,7 +7,9 @@ inbound AS (
         sum(quantity_units) FILTER (status <> 'Delivered') AS expected
     FROM sent GROUP BY 1
 ),
-outbound AS (SELECT origin_warehouse AS warehouse, sum(quantity_units) AS gone FROM sent GROUP BY 1),
+outbound AS (
+    SELECT origin_warehouse AS warehouse, sum(quantity_units) AS gone FROM sent GROUP BY 1
+),
 stocked AS (SELECT warehouse, sum(stock_units) AS held FROM {{ upsert_current_stock }} GROUP BY 1)
 SELECT
     warehouse, region_code,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import cents, dollars, to_hundredths
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.layers.current import dated_counts
 from quayside.layers.silver import DELIVERED, POSITION, ROUTE, all_known
 from quayside.layers.totals import add_up
@@ -46,7 +46,9 @@ def low_stock_spells(inventory: DataFrame) -> DataFrame:
 def stock_at_dispatch(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each silver shipment with the last count of its product at its origin, however old."""
     units = F.col("quantity_units")
-    dispatches = shipments.select("record_no", "origin_warehouse", "product_code", "ship_date", units)
+    dispatches = shipments.select(
+        "record_no", "origin_warehouse", "product_code", "ship_date", units
+    )
     counts = inventory.where(all_known("warehouse")).select(
         F.col("warehouse").alias("origin_warehouse"),
         "product_code",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import cents, dollars, sum_or_zero
+from quayside.functions.nulls import present
 from quayside.functions.times import month_of
 from quayside.layers.scorecard import supplier_scorecard
 from quayside.layers.silver import ROUTE, all_known
@@ -16,7 +17,7 @@ from quayside.sources.workspace import checkpoint
 
 def grade_trend(shipments: DataFrame) -> DataFrame:
     """Each supplier's grade and rank per month, beside its grade in its last active month."""
-    dated = shipments.withColumn("ship_month", month_of("ship_date")).dropna(subset="ship_month")
+    dated = shipments.withColumn("ship_month", month_of("ship_date")).where(present("ship_month"))
     by_month = Window.partitionBy("supplier").orderBy("ship_month")
     grades = supplier_scorecard(dated, within=["ship_month"]).select(
         "supplier",
@@ -74,7 +75,7 @@ def sourcing_risk(shipments: DataFrame) -> DataFrame:
     """
     units = F.col("units")
     supplied = (
-        shipments.dropna(subset="product_code")
+        shipments.where(present("product_code"))
         .where((F.col("quantity_units") > 0) & all_known("supplier"))
         .groupBy("product_code", "supplier")
         .agg(F.sum("quantity_units").alias("units"))

@@ -21,8 +21,8 @@ _NUMBER_WITHOUT_EXPONENT = r"\A\s*+[+-]?+\d++\.?+\d*+\s*+\z"
 
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO date or date and time as a zone-less timestamp, ignoring any offset."""
-    local_part = F.regexp_extract(text, _ISO_TIMESTAMP, 1)
-    return F.nullif(local_part, F.lit("")).try_cast("timestamp_ntz")
+    local_part = F.get(F.regexp_extract_all(text, F.lit(_ISO_TIMESTAMP), 1), 0)
+    return local_part.try_cast("timestamp_ntz")
 
 
 def parse_amount(text: Column) -> Column:

@@ -54,17 +54,24 @@ def text_struct(fields: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{field}: string' for field in fields)}>"
 
 
-def keep_spelling(text: Column, list_fields: Sequence[str] = ()) -> Column:
-    """Rewrite JSON so that its values survive being read as text.
+def quote_numbers(text: Column, number_fields: Sequence[str] = ()) -> Column:
+    """Quote the numbers in JSON, or ``1.50`` would come out as ``1.5`` when read as text.
 
-    Numbers are quoted, or ``1.50`` would come out as ``1.5``. A single string in one of
-    ``list_fields`` is put in a list if :func:`text_list` could mistake it for one.
+    Rewriting costs more than parsing. So it is skipped where a quick search shows that only
+    ``number_fields``, whose value counts and not their spelling, could be affected.
     """
-    text = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    harmless = "|".join([r"\d:", *(f'"{re.escape(name)}":' for name in number_fields)])
+    at_risk = text.rlike(rf"[:,\[](?=\s*+(?:-0|-?\d++[.eE]))(?<!{harmless})")
+    return F.when(at_risk, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
+def wrap_bracketed_strings(text: Column, list_fields: Sequence[str]) -> Column:
+    """Put a single string in a list wherever :func:`text_list` could mistake it for one."""
     if not list_fields:
         return text
     names = "|".join(map(re.escape, list_fields))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)("\[{_STRING_CONTENT}")', "$1[$2]")
+    wrapped = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)("\[{_STRING_CONTENT}")', "$1[$2]")
+    return F.when(text.contains('"['), wrapped).otherwise(text)
 
 
 def text_list(member: Column) -> Column:

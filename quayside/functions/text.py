@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import filled
+
 # Unicode white space and the separators U+001C to U+001F; Spark's trim knows only the space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -17,11 +19,6 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def filled(value: Column | str, default: object) -> Column:
-    """Replace null by ``default``. Empty text stays empty."""
-    return F.coalesce(value, F.lit(default))
-
-
 def has_text(text: Column | str) -> Column:
     """True unless null or empty. White space counts as text."""
     return filled(text, "") != ""

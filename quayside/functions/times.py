@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+MICROSECOND = timedelta(microseconds=1)
+MICROS_PER_HOUR = timedelta(hours=1) // MICROSECOND
+MICROS_PER_DAY = timedelta(days=1) // MICROSECOND
 
 
 def moment(value: date | datetime) -> Column:
@@ -16,17 +17,18 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
-    """The exact seconds from ``start`` to ``end``.
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """The microseconds from ``start`` to ``end``.
 
     ``timestampdiff`` would move times that fall into a daylight-saving gap of the session.
     """
-    return (end - start).cast("decimal(18,6)")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, floored: minus one hour gives -1."""
-    return F.floor(elapsed_seconds(start, end) / SECONDS_PER_DAY).cast("bigint")
+    micros = elapsed_micros(start, end)
+    return F.call_function("div", micros - F.pmod(micros, MICROS_PER_DAY), F.lit(MICROS_PER_DAY))
 
 
 def month_of(time: Column | str) -> Column:

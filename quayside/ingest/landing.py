@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import strict_json
 from quayside.functions.exact import sum_or_zero
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.ingest.bronze import input_position
 from quayside.operators.ordered import ordered_groups, total
 from quayside.run import RUN_ID_PATTERN
@@ -108,7 +108,8 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
 
     Absent members are null and unknown ones are ignored.
     """
-    text = strict_json.keep_spelling(F.col("file_text"), entity.list_fields)
+    text = strict_json.wrap_bracketed_strings(F.col("file_text"), entity.list_fields)
+    text = strict_json.quote_numbers(text, entity.number_fields)
     objects = strict_json.parse_object_array(text, strict_json.text_struct(entity.fields))
     record = F.col("record")
     return (

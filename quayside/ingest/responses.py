@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json
-from quayside.functions.text import filled, has_text, strip
+from quayside.functions.nulls import filled, present
+from quayside.functions.text import has_text, strip
 from quayside.layers.silver import UNKNOWN
 from quayside.layers.totals import add_up
 from quayside.operators.dedup import first_per_key
@@ -43,9 +44,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def returned_products(parsed: DataFrame) -> DataFrame:
     """One row per element of a usable response, valid or not, with its place in ``item_no``."""
-    elements = parsed.select("*", F.posexplode("products").alias("index", "product"))
+    # For an inner explode Spark adds filters on the array, each of which parses the body again.
+    elements = parsed.select("*", F.posexplode_outer("products").alias("index", "product"))
     product = F.col("product")
-    return elements.select(
+    return elements.where(present("index")).select(
         "response_id",
         (F.col("index") + 1).alias("item_no"),
         *_BATCH,
@@ -131,15 +133,14 @@ def fetch_outcome_report(parsed: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _products_of(body: Column) -> Column:
-    def products(text: Column, element_type: str) -> Column:
-        document_type = f"struct<products: array<{element_type}>>"
-        return strict_json.parse_document(text, document_type)["products"]
+    def products(text: Column, element_type: str, member: str = "products") -> Column:
+        return strict_json.parse_document(text, f"struct<{member}: array<{element_type}>>")[member]
 
-    text = strict_json.keep_spelling(body, PRODUCTS.list_fields)
+    text = strict_json.quote_numbers(strict_json.wrap_bracketed_strings(body, PRODUCTS.list_fields))
     # One stray element fails the parse of the whole array. Only then are they read one by one.
     one_by_one = F.zip_with(
         products(text, "string"),
-        products(strict_json.mark_strings(body), "string"),
+        products(strict_json.mark_strings(body), "string", f"{strict_json.STRING_MARK}products"),
         lambda element, marked: F.when(
             strict_json.kind_of(marked) == "object", F.from_json(element, _PRODUCT_TYPE)
         ),

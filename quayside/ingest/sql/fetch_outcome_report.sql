@@ -7,7 +7,8 @@ WITH pages AS (
         count(*) FILTER (http_ok AND products IS NULL) AS bad_bodies,
         count(products) = 0 AS lost,
         sum(len(products)) AS returned,
-        sum(len([p FOR p IN products IF (p ->> 'code') <> '' AND (p ->> 'product_name') <> ''])) AS kept
+        sum(len([p FOR p IN products IF (p ->> 'code') <> '' AND (p ->> 'product_name') <> '']))
+            AS kept
     FROM {{ parsed_responses }}
     GROUP BY run_id, category, page
 ), expected AS (

@@ -3,6 +3,6 @@ SELECT
     response_id, run_id, category, page,
     coalesce(http_status < 400, false) AS http_ok,
     CASE WHEN http_status < 400 AND json_valid(body) THEN
-        CASE WHEN json_type(body, '$.products') = 'ARRAY' THEN json_extract(body, '$.products[*]') END
+        if(json_type(body, '$.products') = 'ARRAY', json_extract(body, '$.products[*]'), NULL)
     END AS products
 FROM (SELECT DISTINCT * FROM search_responses)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
 from quayside.functions.text import names_where
 from quayside.layers.silver import POSITION, PRODUCT_ATTRIBUTES
@@ -49,7 +50,7 @@ def current_shipments(shipments: DataFrame) -> DataFrame:
 
     Records that lack part of the key are left out, and an unreadable time counts as earliest.
     """
-    identified = shipments.dropna(subset=SHIPMENT_KEY)
+    identified = shipments.where(present(*SHIPMENT_KEY))
     newest_first = [F.desc_nulls_last(parse_timestamp(F.col("extracted_at"))), F.desc("record_no")]
     return first_per_key(shipment_records(identified), SHIPMENT_KEY, newest_first)
 
@@ -61,7 +62,7 @@ def shipment_records(shipments: DataFrame) -> DataFrame:
 
 def dated_counts(inventory: DataFrame) -> DataFrame:
     """The counts that name a product and a time, in the layout of the current stock table."""
-    dated = inventory.dropna(subset=["product_code", "snapshot_date"])
+    dated = inventory.where(present("product_code", "snapshot_date"))
     return dated.select(*POSITION, "record_no", "snapshot_date", *COUNT_DETAILS)
 
 
@@ -76,7 +77,7 @@ def current_stock(inventory: DataFrame) -> DataFrame:
 
 def product_sightings(products: DataFrame) -> DataFrame:
     """Standardized product records with a code, in the layout of the current product table."""
-    return products.dropna(subset=["product_code"]).select(
+    return products.where(present("product_code")).select(
         "product_code",
         "record_no",
         *_PRODUCT_DETAILS,
@@ -109,7 +110,7 @@ def product_change_history(products: DataFrame) -> DataFrame:
     by_run = Window.partitionBy("product_code").orderBy("run_id")
     attributes = F.struct(*PRODUCT_ATTRIBUTES)
     next_version_run = F.lead("run_id").over(by_run)
-    coded = products.dropna(subset=["product_code"])
+    coded = products.where(present("product_code"))
     return (
         first_per_key(coded, ["product_code", "run_id"], ["record_no"])
         .withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(by_run)))
@@ -129,7 +130,7 @@ def catalog_diff(older: DataFrame, newer: DataFrame) -> DataFrame:
     """The products added, removed or changed between two silver product tables."""
 
     def packed(products: DataFrame, name: str) -> DataFrame:
-        coded = products.dropna(subset=["product_code"])
+        coded = products.where(present("product_code"))
         return coded.select("product_code", F.struct(*_PRODUCT_DETAILS).alias(name))
 
     old, new = F.col("old"), F.col("new")

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import to_hundredths
+from quayside.functions.nulls import filled
 from quayside.functions.parsing import parse_amount, parse_timestamp, parse_whole_number
-from quayside.functions.text import filled, flatten_tags, strip
+from quayside.functions.text import flatten_tags, strip
 from quayside.functions.times import elapsed_days
 from quayside.operators.dedup import first_per_key
 from quayside.schemas import INVENTORY, PRODUCTS, SHIPMENTS, TAG_FIELDS

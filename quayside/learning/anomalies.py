@@ -1,60 +1,57 @@
-"""Stock counts that do not fit the way their position usually runs down and is refilled."""
+"""Stock counts that do not fit the way their position usually runs down and is refilled.
+
+Each position's daily use, full level and counting noise are learnt as quantiles, which a few
+wrong counts do not move. A count fits if it follows from the one before by ordinary use, or by
+running low and being refilled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import filled
-from quayside.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from quayside.functions.nulls import present
+from quayside.functions.times import MICROS_PER_DAY, elapsed_micros
 from quayside.layers.current import dated_counts
 from quayside.layers.silver import POSITION, all_known
 from quayside.operators.ordered import latest, ordered_groups
 from quayside.operators.skew import lookup_join
-from quayside.sources.workspace import checkpoint
+from quayside.sources.workspace import materialize
 
 # Turns a median absolute deviation into the standard deviation of normal noise.
 _DEVIATIONS_PER_MAD = 1.4826
-# Noise is taken to be at least this share of a full shelf, however regular the counts are.
-_LEAST_NOISE_SHARE = 0.03
+# As shares of the full level: the noise assumed before a position's own is known, the level
+# below which a refill is no surprise, and the most that a refill brings.
+_PRIOR_NOISE = 0.03
+_REFILL_BELOW = 1 / 3
+_REFILL_UP_TO = 1.25
+# The number of a position's own steps that weigh as much as the assumed noise.
+_PRIOR_STEPS = 8
 
 
 def count_anomalies(inventory: DataFrame, threshold: float = 5.0, min_steps: int = 8) -> DataFrame:
-    """The silver counts that are over ``threshold`` standard deviations from any usual level.
+    """The silver counts that are negative or over ``threshold`` deviations from any usual level.
 
-    Each position's daily use, noise and full level are learnt as quantiles, which a few wrong
-    counts do not move. A count fits if it follows by use, or by running out and being refilled,
-    from either of the two counts before it; so a wrong count does not put the next in doubt.
-    Positions with fewer than ``min_steps`` steps between counts are not judged.
+    After a doubtful count, the next may also follow from the one before that, so a wrong count
+    is flagged alone. Positions with fewer than ``min_steps`` steps between counts are not judged.
     """
-    steps = checkpoint(_steps(inventory))
-    stock, last = F.col("stock_units"), F.col("last")
-    patterns = steps.groupBy(*POSITION).agg(
-        F.count(last).alias("steps"),
-        F.greatest(_median((last["stock"] - stock) / last["days"]), F.lit(0.0)).alias("daily_use"),
-        F.percentile_approx(stock, 0.9).alias("full_level"),
-    )
-    modelled = lookup_join(steps, patterns.where(F.col("steps") >= min_steps), POSITION, "inner")
-    scatter = _DEVIATIONS_PER_MAD * _median(F.abs(stock - _run_down(last)))
-    noise = modelled.groupBy(*POSITION).agg(
-        F.greatest(scatter, _LEAST_NOISE_SHARE * F.max("full_level"), F.lit(1.0)).alias("noise")
-    )
-    expected = F.col("expected_units")
-    levels = [level for earlier in (last, F.col("before_last")) for level in _usual_levels(earlier)]
-    nearest = F.least(
-        *(F.when(level.isNotNull(), F.array(F.abs(stock - level), level)) for level in levels)
+    this, last, before_last = (F.col(name) for name in ("this", "last", "before_last"))
+    stock, expected = this["stock_units"], F.col("expected_units")
+    skip_last = (_deviations(last, before_last) > threshold / 2) & (
+        _deviations(this, before_last) < _deviations(this, last)
     )
     reason = F.when(stock < 0, "negative_stock").when(stock < expected, "too_low")
     return (
-        lookup_join(modelled.dropna(subset="last"), noise, POSITION)
-        .withColumn("expected_units", nearest[1])
+        _with_pattern(materialize(_steps(inventory)), min_steps)
+        .where(present("last"))
+        .withColumn("basis", F.when(skip_last, before_last).otherwise(last))
+        .withColumn("expected_units", _nearest_usual_level(this, F.col("basis")))
         .withColumn("anomaly_score", F.abs(stock - expected) / F.col("noise"))
         .where((F.col("anomaly_score") > threshold) | (stock < 0))
         .select(
             "record_no",
             *POSITION,
-            "snapshot_date",
-            stock,
+            "this.*",
             expected,
             "daily_use",
             "anomaly_score",
@@ -64,39 +61,56 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0, min_steps: int
 
 
 def _steps(inventory: DataFrame) -> DataFrame:
-    """Each count with the ``stock`` of the two before it and the ``days`` since them."""
-    time = F.col("snapshot_date")
+    """Each count as ``this``, with the ``last`` one of its position and the one ``before_last``."""
     counts = dated_counts(inventory.where(all_known("warehouse"))).select(
-        "record_no", *POSITION, time, "stock_units"
+        "record_no", *POSITION, F.struct("snapshot_date", "stock_units").alias("this")
     )
-
-    def looking_back(name: str) -> Column:
-        earlier = F.col(name)
-        days = elapsed_seconds(earlier["snapshot_date"], time).cast("double") / SECONDS_PER_DAY
-        stock = earlier["stock_units"].cast("double")
-        return F.when(earlier.isNotNull(), F.struct(stock.alias("stock"), days.alias("days")))
-
     return (
-        ordered_groups(counts, POSITION, [time])
-        .preceding(last=latest(F.struct(time, "stock_units")))
+        ordered_groups(counts, POSITION, ["this"])
+        .preceding(last=latest(F.col("this")))
         .preceding(before_last=latest(F.col("last")))
         .rows()
-        .withColumns({name: looking_back(name) for name in ("last", "before_last")})
     )
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5)
+def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
+    """Add each position's ``daily_use``, ``full_level`` and ``noise``."""
+    this, last = F.col("this"), F.col("last")
+    stock, step_count = this["stock_units"].cast("double"), F.count(last)
+    use = F.percentile_approx((last["stock_units"] - stock) / _days_between(last, this), 0.5)
+    levels = steps.groupBy(*POSITION).agg(
+        (step_count >= min_steps).alias("is_known"),
+        F.greatest(use, F.lit(0.0)).alias("daily_use"),
+        F.percentile_approx(stock, 0.9).alias("full_level"),
+    )
+    with_levels = lookup_join(steps, levels.where("is_known"), POSITION, "inner")
+    own = _DEVIATIONS_PER_MAD * F.percentile_approx(F.abs(stock - _run_down(this, last)), 0.5)
+    assumed = _PRIOR_NOISE * F.max("full_level")
+    variance = (step_count * own**2 + _PRIOR_STEPS * assumed**2) / (step_count + _PRIOR_STEPS)
+    noise = F.greatest(F.sqrt(variance), F.lit(1.0)).alias("noise")
+    return lookup_join(with_levels, with_levels.groupBy(*POSITION).agg(noise), POSITION)
+
+
+def _days_between(earlier: Column, count: Column) -> Column:
+    return elapsed_micros(earlier["snapshot_date"], count["snapshot_date"]) / MICROS_PER_DAY
+
 
+def _used(count: Column, earlier: Column) -> Column:
+    return F.col("daily_use") * _days_between(earlier, count)
 
-def _run_down(earlier: Column) -> Column:
-    left = earlier["stock"] - F.col("daily_use") * earlier["days"]
+
+def _run_down(count: Column, earlier: Column) -> Column:
+    left = earlier["stock_units"] - _used(count, earlier)
     return F.when(left < 0, 0.0).otherwise(left)
 
 
-def _usual_levels(earlier: Column) -> list[Column]:
-    """What is left of an earlier count and, if a refill was due, the nearest refilled level."""
-    full, stock = F.col("full_level"), F.col("stock_units")
-    used = F.col("daily_use") * earlier["days"]
-    refilled = F.least(F.greatest(stock, full - used, F.lit(0.0)), 1.25 * full)
-    return [_run_down(earlier), F.when(_run_down(earlier) < full / 3, refilled)]
+def _nearest_usual_level(count: Column, earlier: Column) -> Column:
+    """What is left of an earlier count or, if a refill was due and fits better, that level."""
+    stock, full, left = count["stock_units"], F.col("full_level"), _run_down(count, earlier)
+    refilled = F.least(F.greatest(stock, full - _used(count, earlier), left), _REFILL_UP_TO * full)
+    was_refilled = (left < _REFILL_BELOW * full) & (F.abs(stock - refilled) < F.abs(stock - left))
+    return F.when(was_refilled, refilled).otherwise(left)
+
+
+def _deviations(count: Column, earlier: Column) -> Column:
+    return F.abs(count["stock_units"] - _nearest_usual_level(count, earlier)) / F.col("noise")

@@ -8,7 +8,8 @@ from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, S
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import filled, normal_name
+from quayside.functions.nulls import filled, present
+from quayside.functions.text import normal_name
 from quayside.operators.dedup import first_per_key
 
 # The model holds this many numbers per category at most, however large the catalog is.
@@ -19,7 +20,7 @@ def label_products(raw_products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each code's first record, with its first configured category tag as ``known_tag``."""
     # The categories are configuration, so their list does not grow with the data.
     configured = categories.agg(F.collect_set("category_tag")).scalar()
-    products = first_per_key(raw_products.dropna(subset="code"), ["code"], ["record_no"])
+    products = first_per_key(raw_products.where(present("code")), ["code"], ["record_no"])
     known = F.filter("categories_tags", lambda tag: F.array_contains("configured", tag))
     return products.withColumn("configured", configured).select(
         F.col("code").alias("product_code"),

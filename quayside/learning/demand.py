@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.sources.workspace import checkpoint
 
 _HISTORY_WEEKS = 26

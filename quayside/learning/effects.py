@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.sources.filesystem import Folder
 from quayside.sources.workspace import cached
 

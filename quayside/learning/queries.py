@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
 from quayside.dataset import REPORT_DAY, Dataset
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.functions.times import moment
+from quayside.lake import Lake
 from quayside.layers.scorecard import supplier_scorecard
 from quayside.layers.silver import all_known
 from quayside.learning import anomalies, categories, demand, segments, shipment_models
-from quayside.plans.lake import Lake
 from quayside.run import Run
 from quayside.schemas import PRODUCTS
 from quayside.sources.filesystem import Folder
-from quayside.sources.workspace import checkpoint
+from quayside.sources.workspace import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def delay_risk_model(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Learn from the shipments before a day how likely those from then on are to be delayed."""
-    shipments = checkpoint(Dataset(spark, data_dir).current_shipments().where(all_known("status")))
+    shipments = materialize(Dataset(spark, data_dir).current_shipments().where(all_known("status")))
     is_past = F.col("ship_date") < moment(as_of)
     path = _model_path(spark, root, "delay_risk")
     model = shipment_models.fit_delay_model(shipments.where(is_past), path)
@@ -54,7 +54,7 @@ def freight_cost_model(
 ) -> DataFrame:
     """Learn from the charges before a day, to ``check`` later ones and ``fill`` missing ones."""
     has_load = (F.col("quantity_units") > 0) & (F.col("unit_weight_kg") > 0)
-    shipments = checkpoint(Dataset(spark, data_dir).current_shipments().where(has_load))
+    shipments = materialize(Dataset(spark, data_dir).current_shipments().where(has_load))
     is_charged = filled("freight_cost_usd", 0) > 0
     is_example = is_charged & (F.col("ship_date") < moment(as_of))
     path = _model_path(spark, root, "freight_cost")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_together
+from quayside.functions.nulls import present
 from quayside.layers.silver import all_known
 from quayside.sources.workspace import checkpoint
 
@@ -16,24 +17,26 @@ MEASURES = ("delivery_rate_pct", "delay_rate_pct", "avg_freight_cost_usd")
 _RESTARTS = 6
 
 
-def supplier_segments(scorecard: DataFrame, segments: int = 4, min_shipments: int = 10) -> DataFrame:
+def supplier_segments(
+    scorecard: DataFrame, segments: int = 4, min_shipments: int = 10
+) -> DataFrame:
     """Cluster the suppliers with enough shipments by k-means on their standardized measures.
 
     Segment 1 has the highest mean delivery rate.
     """
     suppliers = checkpoint(
         scorecard.where(all_known("supplier") & (F.col("total_shipments") >= min_shipments))
+        .where(present(*MEASURES))
         .select("supplier", *MEASURES)
-        .dropna()
     )
-    if suppliers.isEmpty():
-        return suppliers.withColumn("segment", F.lit(None).cast("int"))
+    if len(suppliers.select(*MEASURES).distinct().take(2)) < 2:
+        return suppliers.withColumn("segment", F.lit(1))
     points = suppliers.withColumn("features", _standardized(suppliers))
-    model = _best_clustering(points, segments)
-    delivery_rates = [center[0] for center in model.clusterCenters()]
-    ranking = sorted(range(len(delivery_rates)), key=lambda cluster: -delivery_rates[cluster])
-    segment = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")
-    return model.transform(points).select(*suppliers.columns, segment.alias("segment"))
+    clustered = _best_clustering(points, segments).transform(points)
+    rates = dict(clustered.groupBy("prediction").avg("delivery_rate_pct").collect())
+    best_first = sorted(rates, key=lambda cluster: (-rates[cluster], cluster))
+    segment = F.array_position(F.lit(best_first), F.col("prediction")).cast("int")
+    return clustered.select(*suppliers.columns, segment.alias("segment"))
 
 
 def _standardized(suppliers: DataFrame) -> Column:

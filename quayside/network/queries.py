@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.dataset import Dataset
+from quayside.lake import Lake
 from quayside.network import flows, transfers
-from quayside.plans.lake import Lake
 from quayside.run import Run
 
 

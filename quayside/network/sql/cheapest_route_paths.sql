@@ -9,12 +9,14 @@ WITH RECURSIVE direct AS (
         AND origin_warehouse IN (SELECT warehouse FROM known_warehouses)
         AND dest_warehouse IN (SELECT warehouse FROM known_warehouses)
     GROUP BY ALL
-), chains (origin_warehouse, dest_warehouse, price) USING KEY (origin_warehouse, dest_warehouse) AS (
+),
+chains (origin_warehouse, dest_warehouse, price) USING KEY (origin_warehouse, dest_warehouse) AS (
     SELECT origin_warehouse, dest_warehouse, 1000 * cents + 1 FROM direct
     UNION ALL
     SELECT c.origin_warehouse, d.dest_warehouse, min(c.price + 1000 * d.cents + 1)
     FROM chains AS c
-    JOIN direct AS d ON d.origin_warehouse = c.dest_warehouse AND d.dest_warehouse <> c.origin_warehouse
+    JOIN direct AS d
+        ON d.origin_warehouse = c.dest_warehouse AND d.dest_warehouse <> c.origin_warehouse
     LEFT JOIN recurring.chains AS known
         ON known.origin_warehouse = c.origin_warehouse AND known.dest_warehouse = d.dest_warehouse
     WHERE known.price IS NULL OR c.price + 1000 * d.cents + 1 < known.price

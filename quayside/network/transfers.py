@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import map_together
 from quayside.functions.exact import dollars
+from quayside.functions.nulls import present
 from quayside.layers.silver import POSITION, ROUTE
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.network.flows import EDGE_AS_ROUTE, ROUTE_AS_EDGE
@@ -51,7 +52,7 @@ def plan_transfers(positions: DataFrame, costs: DataFrame) -> DataFrame:
         .join(needs, "product_code")
         .join(costs.withColumnsRenamed(ROUTE_AS_EDGE), "source")
         .withColumn("demand", F.try_element_at("needs", "target"))
-        .dropna(subset="demand")
+        .where(present("demand"))
         .drop("needs")
     )
     moves = cheapest_transport(lanes, "product_code").withColumnsRenamed(EDGE_AS_ROUTE)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import present
 from quayside.operators.ordered import latest, ordered_groups
 
 
@@ -25,7 +26,7 @@ def asof_join(
     the cost grows with the sum of their sizes and no pairs are formed.
     """
     state_columns = [name for name in states.columns if name not in keys]
-    state_rows = states.dropna(subset=[*keys, state_time]).select(
+    state_rows = states.where(present(*keys, state_time)).select(
         *keys,
         F.col(state_time).alias("_time"),
         F.lit(False).alias("_is_event"),

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import present
 from quayside.operators.ordered import ordered_groups, total
 from quayside.operators.skew import lookup_join
 from quayside.sources.workspace import checkpoint
@@ -22,7 +23,7 @@ def exact_quantiles(
     ``ceil(p * n)``. Equal values are counted first, and only those counts are ordered.
     """
     histogram = checkpoint(
-        frame.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+        frame.where(present(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     )
     sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("value_count"))
     cumulative = ordered_groups(histogram, keys, [value]).preceding(_below=total(F.col("_rows")))

@@ -9,13 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.concurrency import map_together, run_together
+from quayside.concurrency import map_together
 from quayside.functions.exact import sum_or_zero
 from quayside.ingest.bronze import BronzeFolder, input_position
 from quayside.ingest.responses import parse_responses, response_outcomes, valid_products
 from quayside.operators.frames import labels, union_all
 from quayside.schemas import PRODUCTS, Entity
 from quayside.sources.snapshots import SNAPSHOT
+from quayside.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -30,16 +31,15 @@ class Extraction(NamedTuple):
 
 def extract_products(responses: DataFrame, bronze: BronzeFolder) -> Extraction:
     """Store the valid products of the search responses as one snapshot per run."""
-    parsed = parse_responses(responses)
-    products = valid_products(parsed).drop("categories")
-    positioned = products.withColumn("record_no", input_position("response_id", "item_no"))
-    rejections = response_outcomes(parsed).agg(
-        sum_or_zero(F.col("http_failures") + F.col("bad_bodies")),
-        sum_or_zero(F.col("products_returned") - F.col("products_valid")),
-    )
-    stored, rejected = run_together(
-        bronze.spark, lambda: bronze.land(PRODUCTS, positioned), rejections.first
-    )
+    with cached(parse_responses(responses)) as parsed:
+        rejections = response_outcomes(parsed).agg(
+            sum_or_zero(F.col("http_failures") + F.col("bad_bodies")),
+            sum_or_zero(F.col("products_returned") - F.col("products_valid")),
+        )
+        rejected = rejections.first()
+        products = valid_products(parsed).drop("categories")
+        position = input_position("response_id", "item_no")
+        stored = bronze.land(PRODUCTS, products.withColumn("record_no", position))
     logger.info("rejected %d responses and %d products", *rejected)
     return Extraction(stored.select(*products.columns), *rejected)
 

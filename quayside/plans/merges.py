@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
+from quayside.functions.nulls import present
 from quayside.layers import current, silver
 from quayside.layers.gold import health_from_totals
 from quayside.layers.totals import add_up, stock_totals
-from quayside.operators.frames import union_all
+from quayside.operators.batching import ascending_batches
+from quayside.operators.frames import labels, union_all
 from quayside.sources.batches import GrowingTable, MergedTable
 
 logger = logging.getLogger(__name__)
@@ -37,11 +39,10 @@ class CurrentShipments(MergedTable):
     def upsert(self, raw: DataFrame) -> int:
         """Merge records in, and return how many were left out for lack of a key field."""
         records = current.shipment_records(silver.clean_shipments(raw))
-        has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in current.SHIPMENT_KEY))
         _, without_key = run_together(
             self.spark,
             lambda: self.merge(self.next_batch_id(), records, current.current_shipments),
-            records.where(~has_key).count,
+            records.where(~present(*current.SHIPMENT_KEY)).count,
         )
         logger.info("%d shipment records lack an id, a product code or a ship date", without_key)
         return without_key
@@ -100,23 +101,38 @@ class IncrementalWarehouseHealth:
         self._totals = MergedTable(spark, f"{folder}/totals")
         self._health = MergedTable(spark, f"{folder}/health")
 
-    def next_batch_id(self) -> int:
-        """The batch with which to go on, also after a restart."""
-        return self._health.next_batch_id()
-
-    def apply(self, batch_id: int, raw: DataFrame) -> None:
-        """Take in a batch. Given again after a stop, it does only the steps that are missing."""
-        new_counts = self._counts.add(raw, batch_id)
-        positions = new_counts.select(*silver.POSITION).dropna().distinct()
-        self._positions.insert_unseen(batch_id, positions, silver.POSITION)
-        new_skus = self._positions.read_batch(batch_id).groupBy("warehouse").count()
-        changes = [
-            stock_totals(new_counts, ["warehouse"]).drop("skus"),
-            new_skus.withColumnRenamed("count", "skus"),
-        ]
-        self._totals.merge(batch_id, union_all(changes), lambda rows: add_up(rows, ["warehouse"]))
-        self._health.replace(batch_id, health_from_totals(self._totals.read_batch(batch_id)))
+    def apply(self, raw: DataFrame) -> None:
+        """Take in one batch of raw counts. Counts that were seen before change nothing."""
+        self._counts.add(raw)
+        self._update_gold()
+
+    def catch_up(self, raw: DataFrame, batches: int = 1) -> None:
+        """Take in the records of a growing raw table that come after those already stored."""
+        last_stored = self._last_record_no()
+        unread = raw if last_stored is None else raw.where(F.col("record_no") > last_stored)
+        for batch in ascending_batches(unread, "record_no", batches):
+            self.apply(batch)
 
     def read(self) -> DataFrame:
         """The gold table after the last complete batch."""
         return self._health.read()
+
+    def _last_record_no(self) -> int | None:
+        newest_first = map(self._counts.read_batch, reversed(self._counts.batch_ids()))
+        greatest = (batch.agg(F.max("record_no")).first()[0] for batch in newest_first)
+        return next((record_no for record_no in greatest if record_no is not None), None)
+
+    def _update_gold(self) -> None:
+        """Work off the stored batches that gold lacks, including one that a stop left behind."""
+        for batch_id in range(self._health.next_batch_id(), self._counts.next_batch_id()):
+            counts = self._counts.read_batch(batch_id)
+            positions = counts.where(present("product_code")).select(*silver.POSITION).distinct()
+            self._positions.insert_unseen(batch_id, positions, silver.POSITION)
+            changes = union_all(
+                [
+                    stock_totals(counts, ["warehouse"]).drop("skus"),
+                    self._positions.read_batch(batch_id).select("warehouse", *labels(skus=1)),
+                ]
+            )
+            self._totals.merge(batch_id, changes, lambda rows: add_up(rows, ["warehouse"]))
+            self._health.replace(batch_id, health_from_totals(self._totals.read_batch(batch_id)))

@@ -59,6 +59,9 @@ def publish_tables(
         **{(GOLD_SCHEMA, table.name): (gold, table.name) for table in GOLD_TABLES},
     }
     versions = {name: store.read(table, run_id) for name, (store, table) in stored_as.items()}
+    # Loads that run side by side would race to create their schema.
+    for schema in (SILVER_SCHEMA, GOLD_SCHEMA):
+        target.create_schema(schema)
 
     def publish(name: tuple[str, str]) -> DataFrame:
         schema, table = name

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from quayside.concurrency import map_together
 from quayside.dataset import Dataset
 from quayside.ingest.landing import LandedFiles
+from quayside.lake import Lake
 from quayside.layers import current
 from quayside.layers.silver import CLEANERS, standardize_products
 from quayside.layers.staging import STG_INVENTORY, STG_SHIPMENTS, StagingView
-from quayside.operators.batching import ascending_batches
 from quayside.plans import bronze, gold, merges, models, publish, refresh, silver
-from quayside.plans.lake import Lake
 from quayside.run import Run
 from quayside.schemas import INVENTORY, PRODUCTS, SHIPMENTS, Entity
 
@@ -194,8 +193,7 @@ def incremental_warehouse_health(
     """Build the warehouse health table batch by batch, never reading a batch again."""
     folder = Lake(spark, root).path("current", "warehouse_health")
     health = merges.IncrementalWarehouseHealth(spark, folder)
-    for batch in ascending_batches(Dataset(spark, data_dir).raw(INVENTORY), "record_no", batches):
-        health.apply(health.next_batch_id(), batch)
+    health.catch_up(Dataset(spark, data_dir).raw(INVENTORY), batches)
     return health.read()
 
 

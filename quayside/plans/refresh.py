@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from quayside.concurrency import run_together
+from quayside.lake import Lake
 from quayside.operators.frames import labels, union_all
 from quayside.plans.gold import GOLD_TABLES, refresh_gold
-from quayside.plans.lake import Lake
 from quayside.plans.measures import row_count, total_units
 from quayside.plans.models import MODELS, materialize_models
 from quayside.plans.publish import GOLD_SCHEMA, SILVER_SCHEMA, publish_tables

@@ -8,8 +8,9 @@ newer AS (FROM landed WHERE snapshot_name = (SELECT newest_first[1] FROM names))
 older AS (FROM landed WHERE snapshot_name = (SELECT newest_first[2] FROM names))
 SELECT
     product_code,
-    CASE WHEN o.record_no IS NULL THEN 'added' WHEN n.record_no IS NULL THEN 'removed' ELSE 'changed' END
-        AS change_type,
+    CASE
+        WHEN o.record_no IS NULL THEN 'added' WHEN n.record_no IS NULL THEN 'removed' ELSE 'changed'
+    END AS change_type,
     concat_ws(
         ',',
         CASE WHEN o.product_name <> n.product_name THEN 'product_name' END,

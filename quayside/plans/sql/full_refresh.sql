@@ -24,11 +24,15 @@ totals (schema_name, object_name, row_count, units) AS (
     SELECT 'GOLD', 'WAREHOUSE_INVENTORY_HEALTH', count(DISTINCT warehouse), sum(stock_units)
     FROM inventory
     UNION ALL
-    SELECT 'GOLD', 'ROUTE_ANALYSIS', count(DISTINCT (origin_warehouse, dest_warehouse)), sum(quantity_units)
+    SELECT
+        'GOLD', 'ROUTE_ANALYSIS',
+        count(DISTINCT (origin_warehouse, dest_warehouse)), sum(quantity_units)
     FROM shipments
     UNION ALL
     SELECT 'GOLD', 'CATEGORY_SUMMARY', count(DISTINCT category), sum(quantity_units)
-    FROM (SELECT category, quantity_units FROM shipments UNION ALL SELECT category, 0 FROM inventory)
+    FROM (
+        SELECT category, quantity_units FROM shipments UNION ALL SELECT category, 0 FROM inventory
+    )
 )
 SELECT schema_name, object_name, row_count, coalesce(units, 0)::BIGINT AS total_units FROM totals
 UNION ALL

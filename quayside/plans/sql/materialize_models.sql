@@ -7,5 +7,6 @@ UNION ALL
 SELECT 'stg_inventory', 'SILVER', 'view', count(*), coalesce(sum(stock_units), 0)::BIGINT
 FROM {{ stg_inventory }}
 UNION ALL
-SELECT 'supplier_scorecard', 'GOLD', 'table', count(*), coalesce(sum(total_units_shipped), 0)::BIGINT
+SELECT
+    'supplier_scorecard', 'GOLD', 'table', count(*), coalesce(sum(total_units_shipped), 0)::BIGINT
 FROM {{ supplier_scorecard }}

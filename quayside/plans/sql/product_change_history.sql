@@ -6,7 +6,8 @@ WITH sightings AS (
     QUALIFY record_no = min(record_no) OVER (PARTITION BY product_code, run_id)
 ), changes AS (
     SELECT * FROM sightings
-    QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY product_code ORDER BY run_id)
+    QUALIFY attributes
+        IS DISTINCT FROM lag(attributes) OVER (PARTITION BY product_code ORDER BY run_id)
 )
 SELECT
     product_code,

@@ -1,6 +1,8 @@
 -- The control totals of the gold tables.
 WITH totals (table_name, row_count, units, cents) AS (
-    SELECT 'supplier_performance', count(*), sum(total_units_shipped), sum({{ cents(total_freight_cost) }})
+    SELECT
+        'supplier_performance', count(*), sum(total_units_shipped),
+        sum({{ cents(total_freight_cost) }})
     FROM {{ supplier_performance }}
     UNION ALL
     SELECT
@@ -11,7 +13,8 @@ WITH totals (table_name, row_count, units, cents) AS (
     SELECT 'route_analysis', count(*), sum(total_units), sum({{ cents(total_freight_cost) }})
     FROM {{ route_analysis }}
     UNION ALL
-    SELECT 'category_summary', count(*), sum(total_units_shipped), sum({{ cents(total_freight_cost) }})
+    SELECT
+        'category_summary', count(*), sum(total_units_shipped), sum({{ cents(total_freight_cost) }})
     FROM {{ category_summary }}
 )
 SELECT

@@ -1,4 +1,5 @@
 -- Counts that name a product.
-SELECT * EXCLUDE (record_no, run_id, extracted_at) REPLACE (CAST(snapshot_date AS DATE) AS snapshot_date)
+SELECT * EXCLUDE (record_no, run_id, extracted_at)
+    REPLACE (CAST(snapshot_date AS DATE) AS snapshot_date)
 FROM {{ clean_inventory }}
 WHERE product_code IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import half_away, half_even, percentage
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.layers import silver
 from quayside.layers.staging import STAGING_VIEWS, STG_SHIPMENTS
 from quayside.operators.frames import labels

@@ -35,7 +35,9 @@ def check_staging(
     )
     is_repeated = F.col(_ROWS) > 1
     results = [
-        _tally(_count_alike(shipments, "shipment_id"), {"shipment_id_unique": _all_if(is_repeated)}),
+        _tally(
+            _count_alike(shipments, "shipment_id"), {"shipment_id_unique": _all_if(is_repeated)}
+        ),
         _tally(
             shipment_kinds,
             {

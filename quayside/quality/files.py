@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import strict_json
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.ingest.landing import entity_name, file_states, is_unreadable
 from quayside.operators.skew import lookup_join
 from quayside.sources.workspace import checkpoint

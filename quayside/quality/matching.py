@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import ascii_lower, bare_code, filled, normal_name, strip
+from quayside.functions.nulls import filled, present
+from quayside.functions.text import ascii_lower, bare_code, normal_name, strip
 from quayside.layers.silver import all_known
 from quayside.layers.totals import add_up
 from quayside.operators.components import connected_components
@@ -27,8 +28,8 @@ def orphan_product_codes(
         shipments.select("product_code", *labels(shipment_rows=1)),
         inventory.select("product_code", *labels(inventory_rows=1)),
     ]
-    in_use = add_up(union_all(uses).dropna(subset="product_code"), ["product_code"])
-    catalog = raw_products.dropna(subset="code").groupBy("code").count()
+    in_use = add_up(union_all(uses).where(present("product_code")), ["product_code"])
+    catalog = raw_products.where(present("code")).groupBy("code").count()
     orphans = in_use.join(catalog, F.col("product_code") == F.col("code"), "left_anti")
     spellings = catalog.withColumn("bare", bare_code("code")).where(F.col("bare") != "")
     suggestions = first_per_key(spellings, ["bare"], [F.desc("count"), "code"])
@@ -66,8 +67,9 @@ def product_identity_groups(raw_products: DataFrame) -> DataFrame:
     A description is a complete name, brand and pack size. The codes that share a trait are
     each linked to the least of them, which takes as many links as there are codes.
     """
-    coded = raw_products.dropna(subset="code")
-    parts = (ascii_lower(strip(filled(name, ""))) for name in ("product_name", "brands", "quantity"))
+    coded = raw_products.where(present("code"))
+    description = ("product_name", "brands", "quantity")
+    parts = (ascii_lower(strip(filled(name, ""))) for name in description)
     traits = checkpoint(
         coded.where(bare_code("code") != "")
         .select("code", F.explode(F.array(F.array(bare_code("code")), F.array(*parts))))

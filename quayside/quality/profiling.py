@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero
-from quayside.functions.text import filled, strip
+from quayside.functions.nulls import filled
+from quayside.functions.text import strip
 from quayside.layers.silver import Coercion
 from quayside.operators.frames import labels, union_all
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
-from quayside.functions.text import filled, names_where
+from quayside.functions.nulls import filled
+from quayside.functions.text import names_where
 from quayside.layers.silver import UNKNOWN, is_self_shipment, standardize_shipments
 from quayside.layers.staging import STG_SHIPMENTS
 from quayside.run import Run

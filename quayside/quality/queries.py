@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.dataset import Dataset
+from quayside.lake import Lake
 from quayside.layers.silver import INVENTORY_COERCIONS, SHIPMENT_COERCIONS
 from quayside.layers.staging import STG_INVENTORY, STG_SHIPMENTS
 from quayside.operators.frames import union_all
-from quayside.plans.lake import Lake
 from quayside.plans.silver import LOADED_AT
 from quayside.quality import accounting, expectations, files, matching, profiling, quarantine
 from quayside.run import Run

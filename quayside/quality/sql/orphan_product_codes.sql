@@ -16,7 +16,8 @@ SELECT
     *,
     (
         SELECT code FROM products_raw
-        WHERE nullif(ltrim({{ stripped(code) }}, '0'), '') = ltrim({{ stripped(product_code) }}, '0')
+        WHERE nullif(ltrim({{ stripped(code) }}, '0'), '')
+            = ltrim({{ stripped(product_code) }}, '0')
         GROUP BY code ORDER BY count(*) DESC, code LIMIT 1
     ) AS suggested_code
 FROM orphans

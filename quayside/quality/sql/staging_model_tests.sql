@@ -3,7 +3,8 @@ WITH shipments AS (
     SELECT
         count(*) AS checked_rows,
         count(*) FILTER (copies > 1) AS shipment_id_unique,
-        count(*) FILTER (ship_date IS NULL OR expected_delivery_date IS NULL) AS shipment_dates_present,
+        count(*) FILTER (ship_date IS NULL OR expected_delivery_date IS NULL)
+            AS shipment_dates_present,
         count(*) FILTER (transit_days < 0) AS shipment_transit_not_negative,
         count(*) FILTER (status = 'Unknown') AS shipment_status_known,
         count(*) FILTER (supplier NOT IN (FROM known_suppliers)) AS shipment_supplier_listed,

@@ -21,7 +21,7 @@ _RELATION = re.compile(r"\{\{ (\w+) \}\}")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``queries`` module. All take a session and a folder."""
+    """The public functions of each package's ``queries`` module, by name."""
     modules = [import_module(f"quayside.{package}.queries") for package in PACKAGES]
     return {
         name: member

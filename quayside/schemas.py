@@ -12,11 +12,15 @@ TAG_FIELDS = ("categories_tags", "countries_tags", "labels_tags")
 
 @dataclass(frozen=True)
 class Entity:
-    """A kind of raw record, and the names that its tables go by."""
+    """A kind of raw record, and the names that its tables go by.
+
+    ``number_fields`` are those of the text fields that cleaning reads as numbers.
+    """
 
     name: str
     text_fields: tuple[str, ...]
     list_fields: tuple[str, ...] = ()
+    number_fields: tuple[str, ...] = ()
 
     @property
     def fields(self) -> tuple[str, ...]:
@@ -69,6 +73,7 @@ SHIPMENTS = Entity(
         "packaging",
         "extracted_at",
     ),
+    number_fields=("quantity_units", "unit_weight_kg", "freight_cost_usd"),
 )
 INVENTORY = Entity(
     "inventory",
@@ -85,6 +90,7 @@ INVENTORY = Entity(
         "supplier",
         "extracted_at",
     ),
+    number_fields=("stock_units", "reorder_point", "unit_cost_usd"),
 )
 ENTITIES = (PRODUCTS, SHIPMENTS, INVENTORY)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.functions.times import week_number
 from quayside.sources.filesystem import SUCCESS_MARKER, Folder, write_marked
 
@@ -160,7 +160,8 @@ class MergedTable(BatchTable):
         Rows that are reduced to one must agree in the table's time column.
         """
         self._commit(
-            batch_id, lambda: reduce_rows(self.stored_before(batch_id, changes).unionByName(changes))
+            batch_id,
+            lambda: reduce_rows(self.stored_before(batch_id, changes).unionByName(changes)),
         )
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:

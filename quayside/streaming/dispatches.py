@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.concurrency import run_together
+from quayside.functions.nulls import present
 from quayside.functions.times import week_number
 from quayside.layers.silver import POSITION, all_known, clean_shipments
 from quayside.operators.frames import union_all
@@ -76,7 +77,7 @@ def _dispatches(raw_shipments: DataFrame) -> DataFrame:
     return (
         clean_shipments(raw_shipments)
         .where(all_known("origin_warehouse"))
-        .dropna(subset=["product_code", "ship_date"])
+        .where(present("product_code", "ship_date"))
         .select(
             F.col("record_no").alias("shipment_record_no"),
             F.col("origin_warehouse").alias("warehouse"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.concurrency import run_together
-from quayside.functions.text import filled
+from quayside.functions.nulls import filled
 from quayside.layers.current import current_stock, dated_counts
 from quayside.layers.silver import POSITION, standardize_inventory
 from quayside.operators.ordered import greatest, latest, ordered_groups

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.dataset import Dataset
+from quayside.lake import Lake
 from quayside.layers.current import COUNT_DETAILS
 from quayside.layers.silver import COUNT_KEY
-from quayside.plans.lake import Lake
 from quayside.schemas import INVENTORY, SHIPMENTS
 from quayside.streaming.dispatches import DispatchStockAlerts
 from quayside.streaming.inventory import InventoryDedup, ReorderEvents

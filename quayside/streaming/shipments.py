@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.concurrency import run_together
 from quayside.functions.exact import dollars
+from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
-from quayside.functions.times import elapsed_seconds
+from quayside.functions.times import MICROSECOND, elapsed_micros
 from quayside.ingest.landing import file_states, is_snapshot_of, is_unreadable, read_records
 from quayside.layers.scorecard import supplier_scorecard
 from quayside.layers.silver import ROUTE, clean_shipments
@@ -69,15 +71,15 @@ class RouteDailyTotals(StreamJob):
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Add a batch's totals to the weeks that it concerns."""
         sent = F.col("ship_date")
-        lag = elapsed_seconds(sent, parse_timestamp(F.col("extracted_at")))
-        reason = F.when(sent.isNull(), "undated").when(lag > self.max_lag.total_seconds(), "late")
+        lag = elapsed_micros(sent, parse_timestamp(F.col("extracted_at")))
+        reason = F.when(sent.isNull(), "undated").when(lag > self.max_lag // MICROSECOND, "late")
         judged = clean_shipments(raw).withColumns({"ship_day": F.to_date(sent), "reason": reason})
         with cached(judged):
             changes = shipment_totals(judged.where(F.col("reason").isNull()), _ROUTE_DAY)
             run_together(
                 self.spark,
-                lambda: self.set_aside.append(batch_id, judged.dropna(subset="reason")),
-                lambda: self._totals.merge(batch_id, changes, lambda rows: add_up(rows, _ROUTE_DAY)),
+                lambda: self.set_aside.append(batch_id, judged.where(present("reason"))),
+                lambda: self._totals.merge(batch_id, changes, partial(add_up, keys=_ROUTE_DAY)),
             )
 
     def result(self) -> DataFrame:

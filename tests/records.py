@@ -52,7 +52,10 @@ _DEFAULTS = {
         "supplier": "Acme",
     },
     "search_responses": {"run_id": RUN_ID, "category": "teas", "page": 1, "http_status": 200},
-    "bronze_files": {"snapshot_name": f"products_raw_{RUN_ID}", "modified_at": datetime(2026, 3, 1)},
+    "bronze_files": {
+        "snapshot_name": f"products_raw_{RUN_ID}",
+        "modified_at": datetime(2026, 3, 1),
+    },
 }
 
 

@@ -3,10 +3,12 @@
 import pytest
 
 from quayside.registry import named_queries, sql_files
-from tests.support import assert_matches_sql
+from tests.records import write_data_folder
+from tests.support import assert_matches_sql, values
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
+NEED_SNAPSHOTS = ("refresh_silver", "full_refresh")
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -18,3 +20,15 @@ def test_on_sample_data(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_awkward_data_with_hot_groups(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_SNAPSHOTS])
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_data_folder(tmp_path)
+    result = QUERIES[name](spark, data_dir)
+    if name == "raw_column_profile":
+        assert values(result, "row_count", "top_value", "top_count") == [(0, None, 0)] * 35
+    elif name in STATED_IN_SQL:
+        assert_matches_sql(result, name, data_dir)
+    else:
+        assert result.isEmpty()
