@@ -50,6 +50,11 @@ def freight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.freight_outliers(Dataset(spark, data_dir).shipments())
 
 
+def route_backhaul_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two directions of each route, to find where vehicles go back empty."""
+    return routes.backhaul_balance(Dataset(spark, data_dir).current_shipments())
+
+
 def overdue_shipments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Age the shipments that are still open and past due at the start of a day."""
     current = Dataset(spark, data_dir).current_shipments()
@@ -90,6 +95,11 @@ def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.low_stock_spells(Dataset(spark, data_dir).inventory())
 
 
+def stale_stock_counts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """List the stock positions that are long overdue for a count on a day."""
+    return stock.stale_counts(Dataset(spark, data_dir).all_counts(), as_of)
+
+
 def stock_at_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each shipment, and check its size, by the last count at its origin."""
     data = Dataset(spark, data_dir)

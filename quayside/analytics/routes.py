@@ -8,9 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, dollars
+from quayside.functions.exact import cents, dollars, sum_or_zero
 from quayside.functions.nulls import present
-from quayside.layers.silver import ROUTE
+from quayside.layers.silver import ROUTE, all_known
 from quayside.layers.totals import shipment_totals
 from quayside.operators.dedup import first_per_key
 from quayside.operators.quantiles import exact_quantiles
@@ -86,3 +86,22 @@ def freight_outliers(shipments: DataFrame, min_rows: int = 20, spreads: int = 3)
             "fence_usd",
         )
     )
+
+
+def backhaul_balance(current_shipments: DataFrame) -> DataFrame:
+    """The units sent each way between two warehouses, of which ``warehouse_a`` sorts first.
+
+    ``imbalance`` is 0 if vehicles can return as full as they left, and 1 if they return empty.
+    """
+    units = F.col("quantity_units")
+    is_outbound = F.col("origin_warehouse") < F.col("dest_warehouse")
+    there, back = sum_or_zero(F.when(is_outbound, units)), sum_or_zero(F.when(~is_outbound, units))
+    return (
+        current_shipments.where((units > 0) & all_known(*ROUTE))
+        .groupBy(F.least(*ROUTE).alias("warehouse_a"), F.greatest(*ROUTE).alias("warehouse_b"))
+        .agg(
+            there.alias("units_a_to_b"),
+            back.alias("units_b_to_a"),
+            (1 - F.least(there, back) / F.greatest(there, back)).alias("imbalance"),
+        )
+    )

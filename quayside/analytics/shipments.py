@@ -23,7 +23,7 @@ from quayside.layers.silver import OPEN_STATUSES, ROUTE, all_known
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.balances import daily_balances
 from quayside.operators.ordered import latest, ordered_groups
-from quayside.sources.workspace import checkpoint
+from quayside.sources.workspace import checkpoint, materialize
 
 # Age bands of overdue shipments, oldest first, with the least number of days in each.
 AGE_BANDS = {"90+": 90, "30-89": 30, "7-29": 7, "0-6": 0}
@@ -59,7 +59,7 @@ def status_transitions(shipments: DataFrame) -> DataFrame:
         .select(*SHIPMENT_KEY, "seen_at", "record_no", "supplier", "status")
     )
     changes = (
-        ordered_groups(sightings, SHIPMENT_KEY, ["seen_at", "record_no"])
+        ordered_groups(materialize(sightings), SHIPMENT_KEY, ["seen_at", "record_no"])
         .preceding(from_status=latest(status))
         .where(~status.eqNullSafe(F.col("from_status")))
         .preceding(since=latest(seen_at))
@@ -110,7 +110,7 @@ def consolidation_groups(current: DataFrame, gap: timedelta = timedelta(hours=24
     pause = elapsed_micros(F.col("previous"), sent)
     start_if_first = F.when(pause.isNull() | (pause > gap // MICROSECOND), sent)
     return (
-        ordered_groups(shipments, lane, ["ship_date", "record_no"])
+        ordered_groups(materialize(shipments), lane, ["ship_date", "record_no"])
         .preceding(previous=latest(sent))
         .preceding(earlier_start=latest(start_if_first))
         .rows()

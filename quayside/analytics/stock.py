@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import cents, dollars, to_hundredths
-from quayside.functions.nulls import filled
+from quayside.functions.nulls import filled, present
 from quayside.layers.current import dated_counts
 from quayside.layers.silver import DELIVERED, POSITION, ROUTE, all_known
 from quayside.layers.totals import add_up
@@ -15,7 +17,7 @@ from quayside.operators.balances import daily_balances
 from quayside.operators.dedup import first_per_key
 from quayside.operators.frames import labels, union_all
 from quayside.operators.ordered import ordered_groups, total
-from quayside.sources.workspace import checkpoint
+from quayside.sources.workspace import checkpoint, materialize
 
 
 def low_stock_spells(inventory: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def low_stock_spells(inventory: DataFrame) -> DataFrame:
     The counts of a spell and the one that ends it have equally many good counts before them.
     """
     low, time, stock = F.col("needs_reorder"), F.col("snapshot_date"), F.col("stock_units")
-    counts = dated_counts(inventory).select(*POSITION, time, stock, low)
+    counts = materialize(dated_counts(inventory).select(*POSITION, time, stock, low))
     return (
         ordered_groups(counts, POSITION, [time])
         .preceding(good_counts=total((~low).cast("int")))
@@ -43,6 +45,26 @@ def low_stock_spells(inventory: DataFrame) -> DataFrame:
     )
 
 
+def stale_counts(inventory: DataFrame, report_day: date, missed: int = 2) -> DataFrame:
+    """The positions that have gone uncounted for over ``missed`` of their usual intervals.
+
+    Current stock keeps a position's last count for ever, so these figures may no longer hold.
+    A position that was counted on only one day has no usual interval and is left out.
+    """
+    day = F.to_date("snapshot_date")
+    interval = F.try_divide(F.datediff(F.max(day), F.min(day)), F.count_distinct(day) - 1)
+    return (
+        inventory.where(present("product_code") & all_known("warehouse") & (day < report_day))
+        .groupBy(*POSITION)
+        .agg(
+            F.max(day).alias("last_counted_on"),
+            F.datediff(F.lit(report_day), F.max(day)).alias("days_since_count"),
+            interval.alias("usual_interval_days"),
+        )
+        .where(F.col("days_since_count") > missed * F.col("usual_interval_days"))
+    )
+
+
 def stock_at_dispatch(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each silver shipment with the last count of its product at its origin, however old."""
     units = F.col("quantity_units")

@@ -11,6 +11,8 @@ MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_HOUR = timedelta(hours=1) // MICROSECOND
 MICROS_PER_DAY = timedelta(days=1) // MICROSECOND
 
+_LONGEST_SPAN_DAYS = date.max.toordinal()
+
 
 def moment(value: date | datetime) -> Column:
     """A zone-less timestamp literal. A date stands for its midnight."""
@@ -27,8 +29,9 @@ def elapsed_micros(start: Column, end: Column) -> Column:
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, floored: minus one hour gives -1."""
-    micros = elapsed_micros(start, end)
-    return F.call_function("div", micros - F.pmod(micros, MICROS_PER_DAY), F.lit(MICROS_PER_DAY))
+    # Whole-number division cuts toward zero, so the span is first made positive.
+    shifted = elapsed_micros(start, end) + _LONGEST_SPAN_DAYS * MICROS_PER_DAY
+    return F.call_function("div", shifted, F.lit(MICROS_PER_DAY)) - _LONGEST_SPAN_DAYS
 
 
 def month_of(time: Column | str) -> Column:

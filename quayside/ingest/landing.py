@@ -80,8 +80,7 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
 
 
 def file_states(files: DataFrame) -> DataFrame:
-    """Judge each file as ``ok``, ``empty``, ``bad`` or ``missing``, and measure it."""
-    objects = strict_json.parse_object_array(F.col("file_text"), "struct<>")
+    """Class each file as ``ok``, ``empty``, ``bad`` or ``missing``, and measure it."""
     size = F.col("size")
     state = (
         F.when(F.col("file_text").isNull(), "missing")
@@ -89,7 +88,7 @@ def file_states(files: DataFrame) -> DataFrame:
         .when(size == 0, "empty")
         .otherwise("ok")
     )
-    return files.withColumn("size", F.array_size(objects)).select(
+    return files.withColumn("size", _record_count()).select(
         "file_id",
         "snapshot_name",
         state.alias("file_state"),
@@ -98,6 +97,11 @@ def file_states(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The ``bad`` and ``missing`` files, as they were landed."""
+    return files.where(_record_count().isNull())
+
+
 def is_unreadable() -> Column:
     """Whether the state of a file says that its records are lost."""
     return F.col("file_state").isin("bad", "missing")
@@ -125,6 +129,10 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _record_count() -> Column:
+    return F.array_size(strict_json.parse_object_array(F.col("file_text"), "struct<>"))
+
+
 class LandedFiles:
     """Landed files as the source of a refresh."""
 

@@ -14,10 +14,12 @@ from quayside.operators.dedup import first_per_key
 from quayside.operators.frames import union_all
 from quayside.operators.ordered import ordered_groups, total
 from quayside.schemas import PRODUCTS
+from quayside.sources.workspace import materialize
 
 PAGE_SIZE = 50
 
 _BATCH = ("run_id", "category")
+_CATEGORY_BUCKETS = 8
 _FETCH_ORDER = ("page", "response_id", "item_no")
 _PRODUCT_TYPE = strict_json.text_struct([*PRODUCTS.fields, "categories"])
 
@@ -73,9 +75,8 @@ def first_products_per_category(parsed: DataFrame, limit: int = PAGE_SIZE) -> Da
 
 def number_product_batches(parsed: DataFrame) -> DataFrame:
     """Number the valid products of each run and category, and give each a shipment id."""
-    numbered = ordered_groups(valid_products(parsed), _BATCH, _FETCH_ORDER).preceding(
-        earlier=total(F.lit(1))
-    )
+    products = materialize(valid_products(parsed).drop("quantity", *PRODUCTS.list_fields))
+    numbered = ordered_groups(products, _BATCH, _FETCH_ORDER).preceding(earlier=total(F.lit(1)))
     sequence_no = F.col("earlier") + 1
     return numbered.rows().select(
         "run_id",
@@ -125,11 +126,18 @@ def fetch_outcome_report(parsed: DataFrame, categories: DataFrame) -> DataFrame:
         "products_returned",
         "products_valid",
     )
-    # The categories are configuration, so their list does not grow with the data.
-    configured = categories.agg(F.collect_list("category")).scalar()
-    runs = parsed.select("run_id").distinct().withColumn("configured", configured)
-    expected = runs.select("run_id", F.explode("configured").alias("category"))
-    return add_up(union_all([pages, expected]), _BATCH)
+    return add_up(union_all([pages, _expected_fetches(parsed, categories)]), _BATCH)
+
+
+def _expected_fetches(responses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every configured category for every run, joined by bucket so that no list is gathered."""
+    runs = responses.select("run_id").distinct()
+    bucket = F.pmod(F.hash("category"), _CATEGORY_BUCKETS)
+    return (
+        runs.withColumn("bucket", F.explode(F.lit(list(range(_CATEGORY_BUCKETS)))))
+        .join(categories.withColumn("bucket", bucket), "bucket")
+        .select(*_BATCH)
+    )
 
 
 def _products_of(body: Column) -> Column:

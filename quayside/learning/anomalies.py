@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.nulls import present
+from quayside.functions.nulls import filled, present
 from quayside.functions.times import MICROS_PER_DAY, elapsed_micros
 from quayside.layers.current import dated_counts
 from quayside.layers.silver import POSITION, all_known
@@ -33,28 +33,24 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0, min_steps: int
     """The silver counts that are negative or over ``threshold`` deviations from any usual level.
 
     After a doubtful count, the next may also follow from the one before that, so a wrong count
-    is flagged alone. Positions with fewer than ``min_steps`` steps between counts are not judged.
+    is flagged alone. Positions with fewer than ``min_steps`` steps between counts are left out.
     """
     this, last, before_last = (F.col(name) for name in ("this", "last", "before_last"))
-    stock, expected = this["stock_units"], F.col("expected_units")
-    skip_last = (_deviations(last, before_last) > threshold / 2) & (
-        _deviations(this, before_last) < _deviations(this, last)
-    )
+    stock, expected = this["stock_units"], _nearest_usual_level(this, last)
+    score = _deviations(this, last)
+    last_is_doubtful = _deviations(last, before_last) > threshold / 2
+    is_excused = filled(last_is_doubtful & (_deviations(this, before_last) <= threshold), False)
     reason = F.when(stock < 0, "negative_stock").when(stock < expected, "too_low")
     return (
         _with_pattern(materialize(_steps(inventory)), min_steps)
-        .where(present("last"))
-        .withColumn("basis", F.when(skip_last, before_last).otherwise(last))
-        .withColumn("expected_units", _nearest_usual_level(this, F.col("basis")))
-        .withColumn("anomaly_score", F.abs(stock - expected) / F.col("noise"))
-        .where((F.col("anomaly_score") > threshold) | (stock < 0))
+        .where(present("last") & ((stock < 0) | ((score > threshold) & ~is_excused)))
         .select(
             "record_no",
             *POSITION,
             "this.*",
-            expected,
+            expected.alias("expected_units"),
             "daily_use",
-            "anomaly_score",
+            score.alias("anomaly_score"),
             reason.otherwise("too_high").alias("reason"),
         )
     )
@@ -66,7 +62,7 @@ def _steps(inventory: DataFrame) -> DataFrame:
         "record_no", *POSITION, F.struct("snapshot_date", "stock_units").alias("this")
     )
     return (
-        ordered_groups(counts, POSITION, ["this"])
+        ordered_groups(materialize(counts), POSITION, ["this"])
         .preceding(last=latest(F.col("this")))
         .preceding(before_last=latest(F.col("last")))
         .rows()

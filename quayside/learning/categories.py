@@ -12,23 +12,22 @@ from quayside.functions.nulls import filled, present
 from quayside.functions.text import normal_name
 from quayside.operators.dedup import first_per_key
 
+_SHORT_FIELDS = ("brands", "quantity", "packaging")
 # The model holds this many numbers per category at most, however large the catalog is.
 _MAX_VOCABULARY = 2**17
 
 
 def label_products(raw_products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each code's first record, with its first configured category tag as ``known_tag``."""
-    # The categories are configuration, so their list does not grow with the data.
-    configured = categories.agg(F.collect_set("category_tag")).scalar()
     products = first_per_key(raw_products.where(present("code")), ["code"], ["record_no"])
-    known = F.filter("categories_tags", lambda tag: F.array_contains("configured", tag))
-    return products.withColumn("configured", configured).select(
-        F.col("code").alias("product_code"),
-        "product_name",
-        "brands",
-        "quantity",
-        "packaging",
-        F.get(known, 0).alias("known_tag"),
+    known_tags = (
+        products.select("code", F.posexplode("categories_tags").alias("place", "category_tag"))
+        .join(categories, "category_tag", "left_semi")
+        .groupBy("code")
+        .agg(F.min_by("category_tag", "place").alias("known_tag"))
+    )
+    return products.join(known_tags, "code", "left").select(
+        F.col("code").alias("product_code"), "product_name", *_SHORT_FIELDS, "known_tag"
     )
 
 
@@ -62,7 +61,6 @@ def classifier_quality(predicted: DataFrame) -> dict[str, float | None]:
 def _terms() -> Column:
     """The words of the name, and each other field as one term."""
     whole_fields = (
-        F.concat(F.lit(f"{name} "), normal_name(filled(name, "")))
-        for name in ("brands", "quantity", "packaging")
+        F.concat(F.lit(f"{name} "), normal_name(filled(name, ""))) for name in _SHORT_FIELDS
     )
     return F.concat(F.split(normal_name(filled("product_name", "")), " "), F.array(*whole_fields))

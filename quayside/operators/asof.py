@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.nulls import present
 from quayside.operators.ordered import latest, ordered_groups
+from quayside.sources.workspace import materialize
 
 
 def asof_join(
@@ -33,7 +34,7 @@ def asof_join(
         F.struct(*state_columns).alias("_state"),
     )
     event_rows = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
-    timeline = event_rows.unionByName(state_rows, allowMissingColumns=True)
+    timeline = materialize(event_rows.unionByName(state_rows, allowMissingColumns=True))
     return (
         ordered_groups(timeline, keys, [F.asc_nulls_first("_time"), "_is_event", event_id])
         .preceding(_match=latest(F.col("_state")))

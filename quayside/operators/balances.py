@@ -21,7 +21,7 @@ def daily_balances(
     so far. A balance meets its days through the months that it spans, in an equi-join.
     """
     by_day = Window.partitionBy(key).orderBy("day")
-    final_day = F.lit(report_days.agg(F.max("report_day")).first()[0]).cast("date")
+    final_day = report_days.agg(F.max("report_day")).scalar()
     periods = changes.withColumns(
         {
             **{name: F.sum(name).over(by_day) for name in measures},

@@ -6,11 +6,14 @@ equi-join on the signatures finds the candidates, and the true distance decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import shuffle_tasks
+
 MAX_EDITS = 2
 
 _LONGEST_SHORT_TEXT = 48
@@ -42,8 +45,7 @@ def near_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
 
     def signed(texts: DataFrame, signatures: Column) -> DataFrame:
         # Texts grow some hundredfold here, so they are spread over all tasks first.
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = texts.repartition(tasks, *texts.columns)
+        spread = texts.repartition(shuffle_tasks(texts))
         return spread.withColumn("signature", F.explode(F.array_distinct(signatures)))
 
     # Spark would size a broadcast by the texts before they were exploded.
@@ -54,7 +56,7 @@ def near_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return candidates.select(probe, entry, distance).where(F.col("edit_distance") >= 0).distinct()
 
 
-def _flat_map(items: Column, function) -> Column:
+def _flat_map(items: Column, function: Callable[..., Column]) -> Column:
     return F.flatten(F.transform(items, function))
 
 
@@ -68,11 +70,11 @@ def _deletions(text: Column) -> Column:
     def without(place: Column, source: Column) -> Column:
         return F.overlay(source, F.lit(""), place, 1)
 
+    shortened_once = F.transform(F.sequence(F.lit(1), past_end), lambda first: without(first, text))
     return _flat_map(
-        F.sequence(F.lit(1), past_end),
-        lambda first: F.transform(
-            F.sequence(first, past_end),
-            lambda second: F.xxhash64(without(second, without(first, text))),
+        shortened_once,
+        lambda rest, index: F.transform(
+            F.sequence(index + 1, past_end), lambda second: F.xxhash64(without(second, rest))
         ),
     )
 

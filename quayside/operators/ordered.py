@@ -14,13 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import lookup_join, split_hot_groups
+from quayside.operators.skew import lookup_join, shuffle_tasks, split_hot_groups
 from quayside.sources.workspace import materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
 _WHOLE_TABLE = "_whole_table"
-_SLICES_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,8 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group a frame by ``keys``, or as a whole if there are none, and order each group.
 
-    Rows that tie in ``order`` share a slice, so it should tell nearly all rows apart.
+    Rows that tie in ``order`` share a slice, so it should tell nearly all rows apart. The frame
+    is read more than once, so one that is costly to compute should be stored first.
     """
     if keys:
         ordinary, hot = split_hot_groups(frame, keys)
@@ -135,8 +135,7 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowS
 
 
 def _slice(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = frame.repartitionByRange(tasks * _SLICES_PER_TASK, *keys, *order)
+    ranges = frame.repartitionByRange(shuffle_tasks(frame), *keys, *order)
     numbered = ranges.sortWithinPartitions(*keys, *order).withColumns(
         {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     )
@@ -158,5 +157,7 @@ def _fold_slices(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fol
         name: fold.combine(F.col("_carried")[name], fold.over(fold.value, earlier_in_slice))
         for name, fold in folds.items()
     }
-    carries = summaries.select(*slice_key, carried.alias("_carried"))
-    return lookup_join(sliced, carries, slice_key).withColumns(results).drop("_carried")
+    # There are at most as many of these rows as slices and hot groups together.
+    carries = F.broadcast(summaries.select(*slice_key, carried.alias("_carried")))
+    by_slice = sliced.repartitionById(shuffle_tasks(sliced), _SLICE)
+    return lookup_join(by_slice, carries, slice_key).withColumns(results).drop("_carried")

@@ -20,6 +20,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The session's shuffle width. Naming it keeps Spark from merging small but costly parts."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of groups too large for one task.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quayside.operators.skew import shuffle_tasks
 from quayside.operators.tasks import encode, ship_with_tasks
 
 _RELATIVE_TOLERANCE = 1e-12
@@ -19,7 +20,10 @@ def cheapest_transport(lanes: DataFrame, key: str) -> DataFrame:
     ``units``. One task solves a key's problem, so the places must come from a bounded list.
     """
     schema = f"{lanes.schema.toDDL()}, units bigint"
-    return lanes.groupBy(key).applyInArrow(lambda table: _plan(table), schema)
+    # Few bytes mean much work here. At the usual width, Spark would reuse an earlier shuffle by
+    # the same key and merge its parts by size.
+    spread = lanes.repartition(2 * shuffle_tasks(lanes), key)
+    return spread.groupBy(key).applyInArrow(lambda table: _plan(table), schema)
 
 
 def solve(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:

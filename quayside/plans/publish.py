@@ -9,7 +9,6 @@ from pyspark.sql.types import BooleanType, StructField, TimestampNTZType, Timest
 from quayside.concurrency import map_together
 from quayside.operators.frames import labels, union_all
 from quayside.plans.gold import GOLD_TABLES
-from quayside.plans.measures import row_count
 from quayside.schemas import ENTITIES
 from quayside.sources.targets import Target
 from quayside.sources.versions import VersionStore
@@ -66,9 +65,9 @@ def publish_tables(
     def publish(name: tuple[str, str]) -> DataFrame:
         schema, table = name
         published = publish_table(versions[name], target, schema, table, as_text)
-        return published.agg(
+        return target.count(schema, table.upper()).select(
             *labels(schema_name=schema, table_name=table.upper()),
-            row_count(),
+            "row_count",
             *labels(column_names=",".join(sorted(published.columns))),
         )
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from quayside.functions.exact import half_away, half_even, percentage
 from quayside.functions.nulls import filled
+from quayside.functions.parsing import parse_timestamp
+from quayside.functions.times import elapsed_days
 from quayside.layers import silver
 from quayside.layers.staging import STAGING_VIEWS, STG_SHIPMENTS
 from quayside.operators.frames import labels
 from quayside.schemas import Entity
 
+_RUN_ID_PARTS = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
+
 
 def cleaning_row_counts(entity: Entity, raw: DataFrame) -> DataFrame:
     """The records of each run that enter cleaning, are removed, and reach silver and staging."""
@@ -40,6 +44,21 @@ def cleaning_row_counts(entity: Entity, raw: DataFrame) -> DataFrame:
     )
 
 
+def landing_delays(entity: Entity, raw: DataFrame) -> DataFrame:
+    """An entity's records by the whole days from their extraction to the run that landed them.
+
+    This tells how long after a day its figures can still change. Records extracted during their
+    run have no delay; where either time is unreadable, ``days_late`` is null.
+    """
+    run_start = F.regexp_replace("run_id", _RUN_ID_PARTS, "$1-$2-$3T$4:$5:$6")
+    days = elapsed_days(parse_timestamp(F.col("extracted_at")), parse_timestamp(run_start))
+    by_days = raw.groupBy(days.alias("days"), "run_id").count()
+    days_late = F.when(F.col("days") < 0, 0).otherwise(F.col("days")).alias("days_late")
+    return by_days.groupBy(*labels(entity=entity.name), days_late).agg(
+        F.sum("count").alias("records"), F.max("run_id").alias("last_run_id")
+    )
+
+
 def supplier_count_reconciliation(raw_shipments: DataFrame) -> DataFrame:
     """Each supplier's shipment count as raw data, scorecard, gold and staging see it.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.nulls import filled, present
 from quayside.functions.text import ascii_lower, bare_code, normal_name, strip
+from quayside.layers.scorecard import scorecard_from_totals
 from quayside.layers.silver import all_known
-from quayside.layers.totals import add_up
+from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.components import connected_components
 from quayside.operators.dedup import first_per_key
 from quayside.operators.frames import labels, union_all
@@ -61,6 +62,18 @@ def supplier_name_matches(shipments: DataFrame, approved: DataFrame) -> DataFram
     )
 
 
+def merged_supplier_scorecard(shipments: DataFrame, approved: DataFrame) -> DataFrame:
+    """The scorecard with misspelt names counted under the approved name that they match."""
+    matches = supplier_name_matches(shipments, approved).select("supplier", "matched_supplier")
+    renamed = (
+        shipment_totals(shipments, ["supplier"])
+        .join(matches, "supplier", "left")
+        .withColumn("supplier", F.coalesce("matched_supplier", "supplier"))
+        .drop("matched_supplier")
+    )
+    return scorecard_from_totals(add_up(renamed, ["supplier"]))
+
+
 def product_identity_groups(raw_products: DataFrame) -> DataFrame:
     """Group the codes that are linked, through any chain, by a bare code or a description.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.concurrency import run_together
 from quayside.functions.nulls import filled
 from quayside.functions.text import names_where
 from quayside.layers.silver import UNKNOWN, is_self_shipment, standardize_shipments
@@ -13,11 +12,10 @@ from quayside.layers.staging import STG_SHIPMENTS
 from quayside.run import Run
 from quayside.sources.versions import VersionStore
 
-QUARANTINED = "shipments_quarantined"
-PASSED = "shipments_passed"
+VALIDATED_TABLE = "shipments_validated"
 
 
-def judge_shipments(raw: DataFrame) -> DataFrame:
+def validate_shipments(raw: DataFrame) -> DataFrame:
     """Add to each raw record its faults in ``reasons``, and the ``last_layer`` that it reaches."""
     faults = {
         "self_shipment": is_self_shipment(),
@@ -36,12 +34,12 @@ def judge_shipments(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_shipments(raw: DataFrame, store: VersionStore, run: Run) -> DataFrame:
-    """Store faulty and faultless records apart, both as they were sent; return the faulty."""
-    judged = judge_shipments(raw)
-    is_faulty = F.col("reasons") != ""
-    quarantined, _ = run_together(
-        store.spark,
-        lambda: store.write(judged.where(is_faulty), QUARANTINED, run.id),
-        lambda: store.write(judged.where(~is_faulty).select(*raw.columns), PASSED, run.id),
-    )
-    return quarantined
+    """Store faulty and faultless records apart, both as they were sent; return the faulty.
+
+    One pass writes both folders of the version, ``verdict=quarantined`` and ``verdict=passed``,
+    so every record is in exactly one of them.
+    """
+    verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
+    validated = validate_shipments(raw).withColumn("verdict", verdict)
+    stored = store.write(validated, VALIDATED_TABLE, run.id, "verdict")
+    return stored.where(F.col("verdict") == "quarantined").drop("verdict")

@@ -21,8 +21,14 @@ def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(accounting.cleaning_row_counts(entity, rows) for entity, rows in raw.items())
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the shipment and stock records by how many days after extraction they landed."""
+    raw = Dataset(spark, data_dir).raw_tables(SHIPMENTS, INVENTORY)
+    return union_all(accounting.landing_delays(entity, rows) for entity, rows in raw.items())
+
+
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every landed file, and tell whether its snapshot can be trusted."""
+    """Check every landed file, and tell whether its snapshot can be trusted."""
     return files.file_audit(Dataset(spark, data_dir).table("bronze_files"))
 
 
@@ -86,6 +92,12 @@ def supplier_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.supplier_name_matches(data.shipments(), data.table("known_suppliers"))
 
 
+def merged_supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade the suppliers with all spellings of a name taken together."""
+    data = Dataset(spark, data_dir)
+    return matching.merged_supplier_scorecard(data.shipments(), data.table("known_suppliers"))
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the catalog codes that stand for the same goods."""
     return matching.product_identity_groups(Dataset(spark, data_dir).raw(PRODUCTS))

@@ -11,9 +11,8 @@ WITH unlisted AS (
     SELECT
         u.supplier,
         a.supplier AS matched_supplier,
-        coalesce(
-            array_to_string(list_distinct(regexp_extract_all(u.name || a.name, '[^\x00-\x7f]')), ''), ''
-        ) AS wide,
+        list_distinct(regexp_extract_all(u.name || a.name, '[^\x00-\x7f]')) AS beyond_ascii,
+        coalesce(array_to_string(beyond_ascii, ''), '') AS wide,
         levenshtein(
             translate(u.name, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
             translate(a.name, wide, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from contextlib import closing
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.sources.filesystem import write_marked
 
@@ -25,6 +27,9 @@ class Target(Protocol):
     def read(self, schema: str, table: str) -> DataFrame:
         """Read a table by its name."""
 
+    def count(self, schema: str, table: str) -> DataFrame:
+        """One row with the table's ``row_count``, counted where the table lies."""
+
 
 def qualified_name(*parts: str) -> str:
     """Join plain identifiers with dots. Anything else is refused, since the name goes into SQL."""
@@ -70,6 +75,10 @@ class CatalogTarget:
         """Read a table or view by its name."""
         return self.spark.table(qualified_name(schema, table))
 
+    def count(self, schema: str, table: str) -> DataFrame:
+        """One row with the table's ``row_count``."""
+        return self.read(schema, table).agg(F.count("*").alias("row_count"))
+
     def _columns(self, name: str) -> list[tuple[str, str]]:
         described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
         return [(column.col_name, column.data_type) for column in described]
@@ -108,9 +117,7 @@ class JdbcTarget:
         name = qualified_name(schema, table)
         writer = rows.write.option("numPartitions", self.max_connections)
         writer.jdbc(self.url, name, "overwrite", self.options)
-        counting = f"(SELECT COUNT(*) AS loaded FROM {name}) counted"
-        (loaded,) = self.spark.read.jdbc(self.url, counting, properties=self.options).first()
-        expected = rows.count()
+        (loaded,), expected = self.count(schema, table).first(), rows.count()
         if loaded != expected:
             raise RuntimeError(f"{name} holds {loaded} rows instead of {expected}")
 
@@ -119,7 +126,13 @@ class JdbcTarget:
         name = qualified_name(schema, table)
         return self.spark.read.jdbc(self.url, name, properties=self.options)
 
-    def _connect(self):
+    def count(self, schema: str, table: str) -> DataFrame:
+        """One row with the table's ``row_count``, counted by the warehouse."""
+        query = f"(SELECT COUNT(*) AS loaded FROM {qualified_name(schema, table)}) counted"
+        counted = self.spark.read.jdbc(self.url, query, properties=self.options)
+        return counted.selectExpr("CAST(loaded AS BIGINT) AS row_count")
+
+    def _connect(self) -> JavaObject:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.options.items():

@@ -42,8 +42,8 @@ class VersionStore:
             raise FileNotFoundError(f"no complete version of {wanted} in {self.folder.path}")
         return self.spark.read.parquet(self.path(table, run_id))
 
-    def write(self, frame: DataFrame, table: str, run_id: str) -> DataFrame:
+    def write(self, frame: DataFrame, table: str, run_id: str, *partition_by: str) -> DataFrame:
         """Write a run's version, in place of any earlier attempt of that run, and read it back."""
         path = self.path(table, run_id)
-        write_marked(frame, path)
+        write_marked(frame, path, *partition_by)
         return self.spark.read.schema(frame.schema).parquet(path)

@@ -12,8 +12,8 @@ class StreamJob(ABC):
     """A job whose tables and saved progress lie together in one folder.
 
     Started again on the same folder, it goes on where it stopped and neither loses nor doubles
-    a row. No job uses a watermark, because records count however late they arrive. What must be
-    remembered for ever is therefore kept in tables, not in the executors' state stores.
+    a row. No job uses a watermark, because records count however late they arrive. State that
+    grows with the records would then never leave a state store, so it is kept in tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -14,27 +14,27 @@ from quayside.functions.exact import dollars
 from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
 from quayside.functions.times import MICROSECOND, elapsed_micros
-from quayside.ingest.landing import file_states, is_snapshot_of, is_unreadable, read_records
+from quayside.ingest.landing import is_snapshot_of, read_records, unreadable_files
 from quayside.layers.scorecard import supplier_scorecard
 from quayside.layers.silver import ROUTE, clean_shipments
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.dedup import first_per_key
 from quayside.schemas import SHIPMENTS
 from quayside.sources.batches import GrowingTable, MergedTable
-from quayside.sources.workspace import cached
+from quayside.sources.workspace import checkpoint
 from quayside.streaming.job import StreamJob
 
 _ROUTE_DAY = (*ROUTE, "ship_day")
 
 
 class BronzeToSilver(StreamJob):
-    """Append the cleaned records of landed shipment files, and list the unreadable files."""
+    """Append the cleaned records of landed shipment files, and set unreadable files aside."""
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
         """Two file sinks, whose logs make every row appear exactly once."""
         tables = {
             "shipments": clean_shipments(read_records(files, SHIPMENTS)),
-            "bad_files": file_states(files.where(is_snapshot_of(SHIPMENTS))).where(is_unreadable()),
+            "bad_files": unreadable_files(files.where(is_snapshot_of(SHIPMENTS))),
         }
         return {
             name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
@@ -46,7 +46,7 @@ class BronzeToSilver(StreamJob):
         return self.spark.read.parquet(f"{self.folder}/shipments")
 
     def bad_files(self) -> DataFrame:
-        """The files that were set aside."""
+        """The files that were set aside, with their text."""
         return self.spark.read.parquet(f"{self.folder}/bad_files")
 
 
@@ -73,14 +73,16 @@ class RouteDailyTotals(StreamJob):
         sent = F.col("ship_date")
         lag = elapsed_micros(sent, parse_timestamp(F.col("extracted_at")))
         reason = F.when(sent.isNull(), "undated").when(lag > self.max_lag // MICROSECOND, "late")
-        judged = clean_shipments(raw).withColumns({"ship_day": F.to_date(sent), "reason": reason})
-        with cached(judged):
-            changes = shipment_totals(judged.where(F.col("reason").isNull()), _ROUTE_DAY)
-            run_together(
-                self.spark,
-                lambda: self.set_aside.append(batch_id, judged.where(present("reason"))),
-                lambda: self._totals.merge(batch_id, changes, partial(add_up, keys=_ROUTE_DAY)),
-            )
+        records = clean_shipments(raw).withColumns({"ship_day": F.to_date(sent), "reason": reason})
+        changes = shipment_totals(records.where(~present("reason")), _ROUTE_DAY).select(
+            *_ROUTE_DAY, "rows_with_id", "units", "freight_cents", "delayed"
+        )
+        add_by_day = partial(add_up, keys=_ROUTE_DAY)
+        run_together(
+            self.spark,
+            lambda: self.set_aside.append(batch_id, records.where(present("reason"))),
+            lambda: self._totals.merge(batch_id, checkpoint(changes), add_by_day),
+        )
 
     def result(self) -> DataFrame:
         """The daily totals."""

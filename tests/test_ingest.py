@@ -10,7 +10,7 @@ from quayside.plans.bronze import extract_products, land_snapshots
 from quayside.quality.files import schema_drift
 from quayside.schemas import PRODUCTS
 from tests.records import RUN_ID, frame, raw_products
-from tests.support import values
+from tests.support import only_row, values
 
 
 def test_extraction_reports_what_it_rejects_and_keeps_the_input_order(spark, tmp_path):
@@ -78,6 +78,14 @@ def test_landing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert sizes == {"products_raw_1": 2, "products_raw_2": 1}
 
 
+def test_any_run_id_makes_a_snapshot_of_its_own(spark, tmp_path):
+    run_ids = ["", " 1", "../1", "01", "1", "a%20=*", "é"]
+    bronze = Lake(spark, tmp_path).bronze
+    bronze.land(PRODUCTS, raw_products(spark, *({"run_id": run_id} for run_id in run_ids)))
+    names = reversed(bronze.latest_names(PRODUCTS, 10))
+    assert [only_row(bronze.records(PRODUCTS, name))["run_id"] for name in names] == run_ids
+
+
 def test_a_landing_folder_gives_its_greatest_snapshot_in_file_order(spark, tmp_path):
     newer = tmp_path / "products_raw_20260102_000000"
     newer.mkdir()

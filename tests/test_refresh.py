@@ -134,11 +134,11 @@ def test_a_warehouse_load_overwrites_and_is_checked_by_its_row_count():
     session, rows = mock.Mock(), mock.Mock()
     target = JdbcTarget(session, "jdbc:made-up")
     rows.count.return_value = 5
-    session.read.jdbc.return_value.first.return_value = (5,)
+    session.read.jdbc().selectExpr().first.return_value = (5,)
     target.replace("GOLD", "NUMBERS", rows)
     load = rows.write.option().jdbc
     load.assert_called_once_with("jdbc:made-up", "GOLD.NUMBERS", "overwrite", {})
-    session.read.jdbc.return_value.first.return_value = (6,)
+    session.read.jdbc().selectExpr().first.return_value = (6,)
     with pytest.raises(RuntimeError, match="6 rows instead of 5"):
         target.replace("GOLD", "NUMBERS", rows)
     with pytest.raises(ValueError, match="identifier"):

@@ -77,6 +77,6 @@ def test_bad_files_are_listed_and_a_replay_cannot_run_twice(spark, tmp_path):
     cut_off = {**good, "file_text": good["file_text"][:-1]}
     files, job = frame(spark, "bronze_files", good, cut_off), BronzeToSilver(spark, tmp_path)
     assert values(replay(job, [files], "file_id", batches=1), "file_id") == [1]
-    assert values(job.bad_files(), "file_id", "file_state") == [(2, "bad")]
+    assert values(job.bad_files(), "file_id", "file_text") == [(2, cut_off["file_text"])]
     with pytest.raises(FileExistsError):
         replay(job, [files], "file_id", batches=1)
