@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 Rounding = Callable[[Column, Column], Column]
 
 _CENTS = "decimal(28,0)"
+_MOST_CENTS = 1e27
 _TOTAL = "decimal(38,0)"
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Limit a value to a range. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def to_hundredths(value: Column) -> Column:
     """Scale a double by 100, round half to even and scale back. Infinity gives null."""
     scaled = F.rint(value * 100)
@@ -25,10 +31,11 @@ def to_hundredths(value: Column) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """A two-decimal amount as whole hundredths. From 10**26 on it gives null."""
+    """A two-decimal amount as whole hundredths. One beyond 10**25 counts as that much."""
     scaled = F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
+    limited = clamp(scaled, -_MOST_CENTS, _MOST_CENTS)
     # Spark casts a double to a decimal by way of text, which a 64-bit integer avoids.
-    return F.coalesce(scaled.try_cast("bigint").cast(_CENTS), scaled.try_cast(_CENTS))
+    return F.coalesce(scaled.try_cast("bigint").cast(_CENTS), limited.cast(_CENTS))
 
 
 def dollars(whole_cents: Column) -> Column:

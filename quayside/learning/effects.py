@@ -16,6 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.exact import clamp
 from quayside.functions.nulls import filled
 from quayside.sources.filesystem import Folder
 from quayside.sources.workspace import cached
@@ -36,11 +37,6 @@ class Family:
     to_mean: Callable[[Column], Column]
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range. Null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def _logit(probability: Column) -> Column:
     return -F.log(1 / clamp(probability, 1e-9, 1 - 1e-9) - 1)
 
@@ -122,7 +118,7 @@ class EffectsModel:
 
 def _regress(design: Design, training: DataFrame) -> dict[str, float]:
     names = (_INTERCEPT, *design.features)
-    (mean, deviation) = training.agg(design.family.to_score(F.avg(_LABEL)), F.std(_LABEL)).first()
+    mean, deviation = training.agg(design.family.to_score(F.avg(_LABEL)), F.std(_LABEL)).first()
     if not deviation:
         # With no rows, or a single outcome, the features have nothing to explain.
         return {**dict.fromkeys(names, 0.0), _INTERCEPT: mean or 0.0}

@@ -9,9 +9,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.exact import clamp
 from quayside.functions.nulls import filled
 from quayside.layers.silver import DELAYED, ROUTE
-from quayside.learning.effects import BINOMIAL, GAUSSIAN, Design, EffectsModel, Factor, clamp
+from quayside.learning.effects import BINOMIAL, GAUSSIAN, Design, EffectsModel, Factor
 
 _LATER_WEEKDAYS = ("tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 _LONGEST_PLAUSIBLE_TRANSIT = 60

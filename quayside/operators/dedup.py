@@ -22,6 +22,7 @@ def first_per_key(
     Spark applies a limit of up to 1,000 rows in every task before the shuffle, so a key that
     holds much of the table arrives as only that many rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark sorts fastest by the first eight bytes of the first key, which ids and names share.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     kept = frame.withColumn(_PLACE, place).where(F.col(_PLACE) <= rows)
     return kept.withColumnRenamed(_PLACE, numbered_as) if numbered_as else kept.drop(_PLACE)

@@ -7,13 +7,13 @@ own, and one summary row per slice carries the result over to the slices that fo
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.functions.nulls import filled, present
 from quayside.operators.skew import lookup_join, shuffle_tasks, split_hot_groups
 from quayside.sources.workspace import materialize
 
@@ -36,9 +36,9 @@ def total(value: Column) -> Fold:
     """The sum of a value, 0 before the first row."""
     return Fold(
         value,
-        over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
+        over=lambda column, window: filled(F.sum(column).over(window), 0),
         of_slice=F.sum,
-        combine=operator.add,
+        combine=lambda earlier, later: filled(earlier, 0) + later,
     )
 
 
@@ -157,7 +157,9 @@ def _fold_slices(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fol
         name: fold.combine(F.col("_carried")[name], fold.over(fold.value, earlier_in_slice))
         for name, fold in folds.items()
     }
-    # There are at most as many of these rows as slices and hot groups together.
-    carries = F.broadcast(summaries.select(*slice_key, carried.alias("_carried")))
+    # Only a slice's first group can have begun earlier, so at most one row per slice is broadcast.
+    began_earlier = F.count("*").over(earlier_slices) > 0
+    carries = summaries.select(*slice_key, F.when(began_earlier, carried).alias("_carried"))
+    carries = F.broadcast(carries.where(present("_carried")))
     by_slice = sliced.repartitionById(shuffle_tasks(sliced), _SLICE)
     return lookup_join(by_slice, carries, slice_key).withColumns(results).drop("_carried")

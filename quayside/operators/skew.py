@@ -29,18 +29,18 @@ def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """Separate the rows of ordinary groups from those of groups too large for one task.
 
     The second frame is None if no group is that large. Sizes are estimated from a sample, which
-    decides only on which side a whole group goes. At most 10,000 hashes are collected, those of
-    the largest groups; any other group holds less than about 1/10,000 of the rows.
+    decides only on which side a whole group goes. The hashes of the hot groups are collected;
+    if there are more than 10,000, all groups are treated as hot.
     """
     limit = max_group_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     group = F.xxhash64(*keys)
     sizes = frame.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    hot_groups = [row.group for row in largest.limit(_MAX_HOT_GROUPS).collect()]
+    oversized = sizes.where(F.col("count") > limit * fraction)
+    hot_groups = [row.group for row in oversized.take(_MAX_HOT_GROUPS + 1)]
     if not hot_groups:
         return frame, None
-    is_hot = group.isin(hot_groups)
+    is_hot = group.isin(hot_groups) if len(hot_groups) <= _MAX_HOT_GROUPS else F.lit(True)
     return frame.where(~is_hot), frame.where(is_hot)
 
 

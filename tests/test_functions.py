@@ -82,11 +82,12 @@ def test_quotients_are_rounded_exactly(spark):
 
 
 def test_money_adds_up_to_the_cent_and_beyond_64_bits(spark):
-    rows = [("small", 0.1)] * 3 + [("huge", 1e20)] * 2 + [("none", None)]
+    rows = [("small", 0.1)] * 3 + [("huge", 1e20)] * 2 + [("absurd", -1e300), ("none", None)]
     totals = spark.createDataFrame(rows, "k string, x double").groupBy("k")
     assert dict(values(totals.agg(exact.sum_money("x").alias("total")))) == {
         "small": 0.3,
         "huge": 2e20,
+        "absurd": -1e25,
         "none": 0.0,
     }
 

@@ -1,6 +1,8 @@
 """Reading responses and files, and landing snapshots. The broken documents are made up."""
 
 import json
+import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -96,3 +98,14 @@ def test_a_landing_folder_gives_its_greatest_snapshot_in_file_order(spark, tmp_p
     assert source.latest_names(PRODUCTS, 5) == [newer.name, "products_raw_20260101_000000"]
     records = source.records(PRODUCTS, newer.name).orderBy("record_no")
     assert values(records, "run_id", "code") == [("20260102_000000", code) for code in "123"]
+
+
+def test_a_landing_folder_opens_only_the_wanted_snapshot_and_tells_utc_times(spark, tmp_path):
+    older, newer = (tmp_path / f"products_raw_2026010{day}_000000.json" for day in (1, 2))
+    for file in (older, newer):
+        file.write_text("[{}]")
+        os.utime(file, (3600, 3600))
+    files = landing.read_landing_folder(spark, str(tmp_path))
+    older.unlink()
+    wanted = files.where(F.col("snapshot_name") == newer.stem)
+    assert values(wanted, "file_text", "modified_at") == [("[{}]", datetime(1970, 1, 1, 1))]

@@ -37,8 +37,9 @@ def test_hot_groups_are_split_off_whole(skewed):
     assert split_hot_groups(ordinary, ["key"])[1] is None
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_sliced_folds_equal_a_plain_window(skewed, keys):
+@pytest.mark.parametrize(("keys", "most_hot_groups"), [(["key"], 2), (["key"], 1), ([], 1)])
+def test_sliced_folds_equal_a_plain_window(skewed, monkeypatch, keys, most_hot_groups):
+    monkeypatch.setattr("quayside.operators.skew._MAX_HOT_GROUPS", most_hot_groups)
     x = F.col("x")
     groups = ordered_groups(skewed, keys, [F.desc("n")])
     folded = groups.preceding(a=total(x), b=greatest(x), c=latest(x)).rows()
