@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import union_all
-from quayside.schemas import Entity
+from quayside.schemas import WIDE_RECORD_NO, Entity
 from quayside.sources.snapshots import SNAPSHOT, SnapshotFolder
 
-POSITION_TYPE = "decimal(29,0)"
 _ITEM_RANGE = 10**10
 
 
@@ -24,7 +23,7 @@ def input_position(container_id: str, item_no: str) -> Column:
     It is wide enough for any 64-bit id, so records are numbered without counting them first.
     """
     position = F.col(container_id).cast("decimal(19,0)") * _ITEM_RANGE + F.col(item_no)
-    return position.cast(POSITION_TYPE)
+    return position.cast(WIDE_RECORD_NO)
 
 
 class BronzeFolder:
@@ -48,11 +47,9 @@ class BronzeFolder:
         """The greatest names among an entity's snapshots, greatest first."""
         return self._snapshots(entity).names()[::-1][:count]
 
-    def records(self, entity: Entity, snapshot_name: str | None) -> DataFrame:
-        """One snapshot in the layout of the entity's raw table. No name gives no records."""
-        schema = f"{entity.raw_schema(POSITION_TYPE)}, {SNAPSHOT} string"
-        everything = self._snapshots(entity).read(schema)
-        return everything.where(F.col(SNAPSHOT) == snapshot_name).drop(SNAPSHOT)
+    def records(self, entity: Entity, snapshot_name: str) -> DataFrame:
+        """One snapshot in the layout of the entity's raw table."""
+        return self._snapshots(entity).read(entity.raw_schema(WIDE_RECORD_NO), snapshot_name)
 
     def audit(self, snapshots: Mapping[Entity, str]) -> DataFrame:
         """The number of records in each file of the given snapshots.

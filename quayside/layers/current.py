@@ -15,7 +15,7 @@ from quayside.functions.parsing import parse_timestamp
 from quayside.functions.text import names_where
 from quayside.layers.silver import POSITION, PRODUCT_ATTRIBUTES
 from quayside.operators.dedup import first_per_key
-from quayside.schemas import TAG_FIELDS
+from quayside.schemas import TAG_FIELDS, WIDE_RECORD_NO
 
 # Shipment ids restart for each category, so an id alone names no shipment.
 SHIPMENT_KEY = ("shipment_id", "product_code", "ship_date")
@@ -88,8 +88,7 @@ def product_sightings(products: DataFrame) -> DataFrame:
 
 def current_products(sightings: DataFrame) -> DataFrame:
     """Each product as its latest run first recorded it, with the span of runs that saw it."""
-    # The complement reverses the order of record numbers and, unlike negation, cannot overflow.
-    precedence = F.struct("last_run_id", F.bitwise_not("record_no"))
+    precedence = F.struct("last_run_id", -F.col("record_no").cast(WIDE_RECORD_NO))
     return (
         sightings.groupBy("product_code")
         .agg(

@@ -44,6 +44,7 @@ def forecast_demand(shipments: DataFrame, first_day: date, days: int = 14) -> Da
 
 
 def _weekday_shares(history: DataFrame) -> Column:
+    """Seven numbers: each weekday's share of the units of all categories, from Monday on."""
     recent = history.where(F.col("week") >= -_HISTORY_WEEKS)
     units = dict(recent.groupBy(F.weekday("forecast_day")).sum("units").collect())
     # One more unit per weekday makes the pattern flat where there is no history.

@@ -33,6 +33,7 @@ def supplier_segments(
         return suppliers.withColumn("segment", F.lit(1))
     points = suppliers.withColumn("features", _standardized(suppliers))
     clustered = _best_clustering(points, segments).transform(points)
+    # One row per cluster is collected.
     rates = dict(clustered.groupBy("prediction").avg("delivery_rate_pct").collect())
     best_first = sorted(rates, key=lambda cluster: (-rates[cluster], cluster))
     segment = F.array_position(F.lit(best_first), F.col("prediction")).cast("int")

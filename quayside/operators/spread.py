@@ -37,7 +37,8 @@ def _trace_in_task(legs: pa.Table) -> pa.Table:
     departs, arrives = (legs[name].cast(pa.int64()).to_numpy() for name in ("departs", "arrives"))
     _, (group,) = encode(legs["group"])
     places, ends = encode(legs["source"], legs["target"])
-    stops, (source, target) = np.unique(group * len(places) + np.stack(ends), return_inverse=True)
+    stops, stop_of_end = np.unique(group * len(places) + np.stack(ends), return_inverse=True)
+    source, target = stop_of_end.reshape(2, -1)
 
     reached_at = np.full(len(stops), np.iinfo(np.int64).max)
     affected = np.zeros(len(legs), dtype=bool)

@@ -72,6 +72,7 @@ def publish_tables(
         )
 
     counts = union_all(map_together(silver.spark, publish, versions))
+    # There is one row per table, so packing them together to add their total costs nothing.
     return counts.agg(
         F.collect_list(F.struct("*")).alias("tables"), F.sum("row_count").alias("total_rows")
     ).select(F.inline("tables"), "total_rows")

@@ -31,7 +31,7 @@ class BronzeSource(Protocol):
     def latest_names(self, entity: Entity, count: int = 1) -> list[str]:
         """The greatest names among an entity's snapshots, greatest first."""
 
-    def records(self, entity: Entity, snapshot_name: str | None) -> DataFrame:
+    def records(self, entity: Entity, snapshot_name: str) -> DataFrame:
         """One snapshot in the layout of the entity's raw table."""
 
     def audit(self, snapshots: Mapping[Entity, str]) -> DataFrame:

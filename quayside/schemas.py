@@ -1,6 +1,6 @@
 """Declared layouts of the raw records and of the other input tables.
 
-Raw scalars are read as text, so that no value is lost before cleaning has judged it.
+Raw scalars are read as text, so that no value is lost before cleaning has seen it.
 """
 
 from __future__ import annotations
@@ -8,6 +8,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 TAG_FIELDS = ("categories_tags", "countries_tags", "labels_tags")
+# Holds any record_no, also one made of a 64-bit file id and a place in that file.
+WIDE_RECORD_NO = "decimal(29,0)"
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,11 @@ class Entity:
     def snapshot_prefix(self) -> str:
         return f"{self.raw_table}_"
 
-    def raw_schema(self, position_type: str = "bigint") -> str:
+    def raw_schema(self, record_no_type: str = "bigint") -> str:
         """The fields, after the record's input position and the run in which it landed."""
         return ", ".join(
             [
-                f"record_no {position_type}",
+                f"record_no {record_no_type}",
                 "run_id string",
                 *(f"{field} string" for field in self.text_fields),
                 *(f"{field} array<string>" for field in self.list_fields),

@@ -99,7 +99,8 @@ class BatchTable(ABC):
         numbers = {f"batch-{batch_id}": batch_id for batch_id in batch_ids}
         if self.time_column is None:
             return {None: list(numbers)}
-        found = [path for path in self.folder.glob(f"batch-*/{_WEEK}=*") if path[0] in numbers]
+        pattern = f"batch-{batch_ids[0] if len(batch_ids) == 1 else '*'}/{_WEEK}=*"
+        found = [path for path in self.folder.glob(pattern) if path[0] in numbers]
         folders: dict[Week, list[str]] = {}
         for batch, partition in sorted(found, key=lambda path: numbers[path[0]]):
             value = partition.removeprefix(f"{_WEEK}=")

@@ -37,9 +37,17 @@ class SnapshotFolder:
 
     def names(self) -> list[str]:
         """The names of the stored snapshots, in ascending order."""
-        partitions = self.folder.glob(f"{SNAPSHOT}=*")
-        return sorted(unquote(name.removeprefix(f"{SNAPSHOT}=")) for (name,) in partitions)
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """All snapshots. A filter on ``snapshot_name`` skips the files of the others."""
-        return self.spark.read.load(self.folder.path, self.file_format, schema, mode="FAILFAST")
+        return sorted(self._paths())
+
+    def read(self, schema: StructType | str, name: str | None = None) -> DataFrame:
+        """All snapshots, or one of them without even listing the files of the others."""
+        path = self.folder.path if name is None else self._paths().get(name)
+        if path is None:
+            raise FileNotFoundError(f"no snapshot {name} in {self.folder.path}")
+        return self.spark.read.load(path, self.file_format, schema, mode="FAILFAST")
+
+    def _paths(self) -> dict[str, str]:
+        return {
+            unquote(partition.removeprefix(f"{SNAPSHOT}=")): self.folder.child(partition)
+            for (partition,) in self.folder.glob(f"{SNAPSHOT}=*")
+        }

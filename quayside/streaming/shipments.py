@@ -53,7 +53,7 @@ class BronzeToSilver(StreamJob):
 class RouteDailyTotals(StreamJob):
     """Keep totals per route and day, and set aside records that are undated or reported late.
 
-    Lateness is judged from a record's own two times, so the order of arrival does not matter.
+    Lateness follows from a record's own two times, so the order of arrival does not matter.
     """
 
     def __init__(

@@ -6,12 +6,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.analytics.replenishment import days_of_cover
 from quayside.ingest.landing import LandedFiles
 from quayside.lake import Lake
+from quayside.layers.current import current_shipments, current_stock
 from quayside.layers.silver import ROUTE, clean_inventory
 from quayside.layers.staging import STG_INVENTORY
+from quayside.network.flows import recall_trace
 from quayside.plans import gold, models, publish, queries, refresh, silver
 from quayside.plans.bronze import land_snapshots
+from quayside.plans.merges import ProductCatalog
 from quayside.run import Run
 from quayside.schemas import ENTITIES, INVENTORY, PRODUCTS, SHIPMENTS
 from quayside.sources.targets import JdbcTarget
@@ -62,6 +66,23 @@ def test_a_refresh_from_the_bronze_folder_uses_one_id_and_one_time(lake, raw):
     assert values(lake.catalog.read("GOLD", "ROUTE_ANALYSIS"), "GOLD_LOADED_AT") == silver_time
 
 
+def test_landed_records_and_stored_silver_feed_the_other_jobs(spark, lake):
+    files = [
+        landed_file("products_raw", FIRST, {"brands": "first"}, {"brands": "second"}),
+        landed_file("shipments_raw", FIRST, {"quantity_units": 99}, {"quantity_units": 14}),
+        landed_file("inventory_raw", FIRST, {"snapshot_date": "2026-03-02"}),
+    ]
+    source = LandedFiles(frame(spark, "bronze_files", *files))
+    silver.refresh_silver(source, lake.silver, Run.start())
+    shipments = current_shipments(lake.silver.read("shipments_silver"))
+    stock = current_stock(lake.silver.read("inventory_silver"))
+    assert values(days_of_cover(stock, shipments), "days_of_cover") == [200.0]
+    assert values(recall_trace(shipments), "warehouse", "affected_units") == [("B", 14)]
+    catalog = ProductCatalog(spark, lake.path("catalog"))
+    catalog.upsert(source.records(PRODUCTS, f"products_raw_{FIRST}"))
+    assert values(catalog.read(), "brand") == ["first"]
+
+
 def test_empty_snapshots_give_ten_empty_objects(spark, lake):
     files = frame(spark, "bronze_files", *(landed_file(e.raw_table, FIRST) for e in ENTITIES))
     report = refresh.full_refresh(LandedFiles(files), lake, Run.start())
