@@ -81,10 +81,11 @@ def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
     )
     with_levels = lookup_join(steps, levels.where("is_known"), POSITION, "inner")
     own = _DEVIATIONS_PER_MAD * F.percentile_approx(F.abs(stock - _run_down(this, last)), 0.5)
-    assumed = _PRIOR_NOISE * F.max("full_level")
+    assumed = _PRIOR_NOISE * F.col("full_level")
     variance = (step_count * own**2 + _PRIOR_STEPS * assumed**2) / (step_count + _PRIOR_STEPS)
     noise = F.greatest(F.sqrt(variance), F.lit(1.0)).alias("noise")
-    return lookup_join(with_levels, with_levels.groupBy(*POSITION).agg(noise), POSITION)
+    patterns = with_levels.groupBy(*POSITION, "daily_use", "full_level").agg(noise)
+    return lookup_join(steps, patterns, POSITION, "inner")
 
 
 def _days_between(earlier: Column, count: Column) -> Column:

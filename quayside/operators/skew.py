@@ -52,7 +52,8 @@ def lookup_join(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
     which is not so when the lookup was just aggregated by the same keys. Joining on the keys
     packed into a struct gives each side a shuffle of its own. Spark then knows both sizes: it
-    broadcasts a lookup that proves small, and otherwise splits the hot partitions.
+    broadcasts a lookup that proves small, and otherwise splits the hot partitions. Two lookups
+    in a row by the same keys would share a shuffle again, so they should be made into one.
     """
     packed = F.struct(*keys)
     values = [name for name in lookup.columns if name not in keys]

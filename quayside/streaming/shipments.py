@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.concurrency import run_together
 from quayside.functions.exact import dollars
@@ -96,12 +96,29 @@ class RouteDailyTotals(StreamJob):
 
 
 class SupplierScorecard(StreamJob):
-    """Keep the scorecard current by a streaming aggregation, with one state row per supplier."""
+    """Keep the scorecard current by a streaming aggregation, with one state row per supplier.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Every state partition writes files in every batch. So their number is by default that of the
+    cores, not the session's shuffle width. It is fixed when the job first starts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, state_partitions: int | None = None
+    ) -> None:
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self._scorecard = MergedTable(spark, f"{folder}/scorecard")
 
+    def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
+        """Start the job. A query copies the session's settings as it starts."""
+        setting = "spark.sql.shuffle.partitions"
+        session_width = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.state_partitions)
+        try:
+            return super().start(*streams, **trigger)
+        finally:
+            self.spark.conf.set(setting, session_width)
+
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         """One sink that receives the suppliers whose figures have changed."""
         scorecard = supplier_scorecard(clean_shipments(raw))

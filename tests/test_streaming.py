@@ -62,6 +62,13 @@ def test_pairs_are_found_whichever_stream_is_ahead(spark, tmp_path, counts_first
     assert sorted(values(job.result(), "shipment_record_no", "count_record_no")) == [(2, 1), (3, 1)]
 
 
+def test_the_scorecard_has_its_own_number_of_state_partitions(spark, tmp_path):
+    session_width = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(SupplierScorecard(spark, tmp_path, state_partitions=2), raw_shipments(spark, {}))
+    assert len(list(tmp_path.glob("progress/scorecard/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == session_width
+
+
 def test_late_and_undated_records_are_set_aside(spark, tmp_path):
     reported = ["2026-03-31T08:00:00", "2026-03-31T08:00:00.000001", "never"]
     raw = raw_shipments(spark, *({"extracted_at": time} for time in reported), {"ship_date": ""})
