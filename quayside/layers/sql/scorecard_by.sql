@@ -1,8 +1,9 @@
 -- Scorecard figures of a table named shipments, per the given columns.
 SELECT
-    *,
+    $1,
     ['D - Poor', 'D - Poor', 'C - Average', 'B - Good', 'A - Excellent']
-        [least(floor(delivery_rate_pct / 20)::INT, 4) + 1] AS supplier_grade
+        [least(floor(delivery_rate_pct / 20)::INT, 4) + 1] AS supplier_grade,
+    * EXCLUDE ($1)
 FROM (
     SELECT
         $1,

@@ -1,2 +1,5 @@
 -- Silver products, without the load time.
-SELECT * FROM {{ silver_products_of(products_raw) }}
+SELECT
+    record_no, run_id, product_code, product_name, brand, quantity, packaging, categories_tags,
+    countries_tags, labels_tags
+FROM {{ silver_products_of(products_raw) }}

@@ -29,10 +29,10 @@ class StreamJob(ABC):
         """The job's main table, as of the last complete batch."""
 
     def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        """Start the job, hourly unless given arguments for ``DataStreamWriter.trigger``."""
         return [
             writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .trigger(**(trigger or {"processingTime": "1 hour"}))
             .start()
             for name, writer in self.writers(*streams).items()
         ]

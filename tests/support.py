@@ -51,8 +51,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         assert all(map(_agree, got.values(), wanted.values())), f"{got} != {wanted}"
 
 
-def _types(table: pa.Table) -> dict:
-    return {field.name: field.type for field in table.schema}
+def _types(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type) for field in table.schema]
 
 
 def _sorted(table: pa.Table) -> list[dict]:
