@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, TimestampNTZType, TimestampType
@@ -16,6 +18,9 @@ from quayside.sources.versions import VersionStore
 SILVER_SCHEMA = "SILVER"
 GOLD_SCHEMA = "GOLD"
 
+# Loads that run side by side would otherwise race to create their schema.
+_SCHEMA_CREATION = threading.Lock()
+
 
 class PublishError(RuntimeError):
     """A table could not be loaded into its target."""
@@ -34,7 +39,8 @@ def publish_table(
         for field in rows.schema
     ]
     try:
-        target.create_schema(schema)
+        with _SCHEMA_CREATION:
+            target.create_schema(schema)
         target.replace(schema, table, rows.select(*columns))
     except Exception as error:
         raise PublishError(f"could not load {schema}.{table}") from error
@@ -58,9 +64,6 @@ def publish_tables(
         **{(GOLD_SCHEMA, table.name): (gold, table.name) for table in GOLD_TABLES},
     }
     versions = {name: store.read(table, run_id) for name, (store, table) in stored_as.items()}
-    # Loads that run side by side would race to create their schema.
-    for schema in (SILVER_SCHEMA, GOLD_SCHEMA):
-        target.create_schema(schema)
 
     def publish(name: tuple[str, str]) -> DataFrame:
         schema, table = name

@@ -151,6 +151,12 @@ def test_a_failed_load_names_the_table_and_leaves_it_readable(spark, lake):
     assert lake.catalog.read("GOLD", "NUMBERS").count() == 2
 
 
+def test_an_unreachable_warehouse_fails_with_the_name_of_a_table(spark, lake, raw):
+    refresh.build_versions(raw, lake, Run.start())
+    with pytest.raises(publish.PublishError, match="SILVER.PRODUCTS"):
+        publish.publish_tables(lake.silver, lake.gold, JdbcTarget(spark, "jdbc:made-up"))
+
+
 def test_a_warehouse_load_overwrites_and_is_checked_by_its_row_count():
     session, rows = mock.Mock(), mock.Mock()
     target = JdbcTarget(session, "jdbc:made-up")
