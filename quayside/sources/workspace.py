@@ -38,7 +38,7 @@ def output_root(spark: SparkSession, root: str | None) -> str:
     return str(root) if root else new_folder(spark, "output")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once, store it in the shared folder and read it from there.
 
     This cuts the lineage, and Spark then plans joins by the stored size instead of a guess:
@@ -46,7 +46,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
