@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_bytes, batched_udf, offsets_of
@@ -87,6 +87,11 @@ def fit_language_model(
     return LanguageModel(list(pools), train(list(pools.values()), steps, seed))
 
 
+def predicted_language(model: LanguageModel, text: Column | str = "text") -> Column:
+    """The two columns of :func:`identify_language` as a struct."""
+    return batched_udf(model.predict, _PREDICTION)(text_or_empty(text))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, in place of columns of those names.
 
@@ -94,7 +99,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty or without a letter gets ``und`` and 0. A tie goes to the language that sorts first.
     Each row is answered on its own, repeated or not, without a shuffle.
     """
-    return with_fields(docs, batched_udf(model.predict, _PREDICTION)(text_or_empty("text")))
+    return with_fields(docs, predicted_language(model))
 
 
 ship_with_tasks(__name__)

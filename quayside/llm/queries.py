@@ -7,14 +7,31 @@ from pyspark.sql import functions as F
 
 from quayside.llm.columns import text_or_empty
 from quayside.llm.language import fit_language_model, identify_language
-from quayside.llm.packing import pack_sequences
+from quayside.llm.mixing import draw_mixture
+from quayside.llm.near_duplicates import near_duplicate_classes
+from quayside.llm.neighbours import nearest_neighbours
+from quayside.llm.packing import SEQUENCE_TOKENS, pack_sequences
 from quayside.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from quayside.llm.repeated_passages import remove_repeated_passages
+from quayside.llm.style_tree import extract_main_text
 from quayside.llm.tables import read_corpus_table
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.token_ids import with_token_ids
 
-SEQUENCE_TOKENS = 2048
-END_OF_DOCUMENT_ID = 1
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100
+) -> DataFrame:
+    """Find, among all vectors, the ten nearest to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +53,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the class of its exact and near copies."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and tell where each piece lies."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    tokenized = with_token_ids(docs, END_OF_DOCUMENT_ID, tokenizer_path)
-    return pack_sequences(tokenized, SEQUENCE_TOKENS).select(
+    return pack_sequences(with_token_ids(docs, tokenizer_path), SEQUENCE_TOKENS).select(
         "doc_id",
         "start",
         "length",
@@ -53,6 +74,14 @@ def packed_pieces(
     )
 
 
+def source_mixture(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Draw documents so that large sources weigh less, and place them in the training stream."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return draw_mixture(count_tokens(docs, tokenizer_path))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -65,6 +94,19 @@ def document_token_counts(
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that an earlier one has too."""
+    lengths = F.transform("removed", lambda span: span.end - span.start)
+    places = F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end))
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("removed_passages"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("removed_chars"),
+        F.array_join(places, ",").alias("removed_spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, having learned from three quarters of them."""
     docs = read_corpus_table(spark, data_dir, "documents")

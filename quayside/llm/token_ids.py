@@ -9,8 +9,12 @@ from quayside.llm.batches import as_bytes, batched_udf
 from quayside.llm.columns import text_or_empty
 from quayside.llm.tokenizer import ID_BYTES, tokenizer_for_tasks
 
+END_OF_DOCUMENT_ID = 1
 
-def with_token_ids(docs: DataFrame, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
+
+def with_token_ids(
+    docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_OF_DOCUMENT_ID
+) -> DataFrame:
     """Add ``ids``: the tokens of ``text`` and then ``end_id``, as little-endian 32-bit numbers.
 
     A null or empty text has ``end_id`` alone. A column named ``ids`` is replaced.
