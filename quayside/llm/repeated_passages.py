@@ -136,7 +136,8 @@ def _extended(edges: DataFrame, shared: DataFrame, texts: DataFrame) -> DataFram
     first = F.when(place.side < 0, F.greatest(place.at - _REACH, F.lit(0))).otherwise(place.at)
     length = F.when(place.side < 0, place.at - first).otherwise(_REACH)
     beyond = attach(texts, F.col("doc"), places.withColumn("key", place.doc), "inner")
-    beyond = materialize(beyond.select(place, F.substring("data", first + 1, length).alias("bytes")))
+    beyond = beyond.select(place, F.substring("data", first + 1, length).alias("bytes"))
+    beyond = materialize(beyond.distinct())
 
     for end in ("other", "own"):
         edges = edges.join(beyond.toDF(end, f"{end}_bytes"), end)
@@ -176,9 +177,10 @@ def _merged(bounds: list[int]) -> list[list[int]]:
 
 
 def _word_border(data: bytes, place: int, step: int) -> int:
-    """The nearest place in one direction that splits no word, or failing that no character."""
+    """Move inwards to where a word begins or ends, or failing that to a character's border."""
     for moved in range(place, place + step * _LONGEST_WORD_BYTES, step):
-        if moved in (0, len(data)) or len(data[moved - 1 : moved + 1].strip()) < 2:
+        outer, inner = (data[moved - 1 : moved], data[moved : moved + 1])[::step]
+        if moved in (0, len(data)) or (outer.isspace() and not inner.isspace()):
             return moved
     while data[place] & 0xC0 == 0x80:
         place += step
