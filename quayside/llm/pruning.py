@@ -128,7 +128,7 @@ def _containers(nodes: Sequence[SiteNode]) -> list[int]:
 def _bodies(
     nodes: Sequence[SiteNode], containers: list[int], weights: list[float], declared: list[int]
 ) -> set[int]:
-    """The containers of the heaviest kind: one body, or the sections of one."""
+    """The containers that hold the bulk of the article: one, or its sections."""
     headed = {at for at, node in zip(containers, nodes) if node.role & Role.HEADLINE}
     kinds: dict[int, Counter[int]] = defaultdict(Counter)
     for at, weight in zip(containers, weights):
@@ -149,7 +149,15 @@ def _bodies(
         and min(members) < min(heaviest)
         and members.total() >= _SUBSTANTIAL * heaviest.total()
     ]
-    return set(max(commented, key=Counter.total, default=heaviest))
+    bodies = max(commented, key=Counter.total, default=heaviest)
+    # Under one headline, containers of like weight are parts of one text, such as lead and rest.
+    parents = headed & {nodes[at].parent for at in bodies}
+    return set(bodies).union(
+        at
+        for members in kinds.values()
+        for at, weight in members.items()
+        if nodes[at].parent in parents and weight >= bodies.total() / 2
+    )
 
 
 def _article(
