@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, dollars, sum_or_zero
+from quayside.functions.exact import sum_or_zero, sum_units
+from quayside.functions.money import Money
 from quayside.functions.nulls import filled, present
 from quayside.layers.silver import DELAYED
 from quayside.operators.dedup import first_per_key
@@ -21,21 +22,28 @@ TAG_KINDS = {"category": "categories_tags", "country": "countries_tags", "label"
 
 def abc_classes(stock: DataFrame) -> DataFrame:
     """Rank products by the value of their current stock, and class them by cumulative share."""
-    value, value_before = F.col("value_cents"), F.col("value_before")
-    values = checkpoint(_stocked(stock).where(value > 0).select("product_code", value))
-    (grand_total,) = values.agg(sum_or_zero(value)).first()
-    ranked = ordered_groups(values, [], [value.desc(), "product_code"]).preceding(
-        products_before=total(F.lit(1)), value_before=total(value)
-    )
-    classes = (
-        F.when(value_before * 100 < F.lit(grand_total) * limit, name)
-        for name, limit in ABC_LIMITS.items()
+    value, before = Money.named("value"), Money.named("before")
+    values = checkpoint(_stocked(stock).where(value.dollars() > 0).select("product_code", *value))
+    whole = Money(*map(F.lit, values.agg(*value.total()).first()))
+    highest_first = [value.dollars().desc(), value.cents.desc(), "product_code"]
+    ranked = ordered_groups(values, [], highest_first).preceding(
+        products_before=total(F.lit(1)),
+        before_cents=total(value.cents),
+        before_excess=total(value.excess),
     )
+
+    def stays_below(limit: int) -> Column:
+        roughly = before.dollars() / whole.dollars() < limit / 100
+        exactly = before.cents * 100 < whole.cents * limit
+        return F.when(whole.excess == 0, exactly).otherwise(roughly)
+
+    classes = (F.when(stays_below(limit), name) for name, limit in ABC_LIMITS.items())
+    so_far = Money(before.cents + value.cents, before.excess + value.excess)
     return ranked.rows().select(
         "product_code",
-        dollars(value).alias("stock_value_usd"),
+        value.dollars().alias("stock_value_usd"),
         (F.col("products_before") + 1).alias("value_rank"),
-        ((value_before + value).cast("double") / float(grand_total)).alias("cumulative_share"),
+        (so_far.in_cents() / whole.in_cents()).alias("cumulative_share"),
         F.coalesce(*classes, F.lit(LAST_CLASS)).alias("abc_class"),
     )
 
@@ -45,7 +53,8 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
 
     The tags are those of a product's first raw record, where they are still lists.
     """
-    sums = ("shipment_rows", "units_shipped", "freight_cents", "value_cents")
+    freight, value = Money.named("freight"), Money.named("value")
+    sums = ("shipment_rows", "units_shipped", *freight, *value)
     tagged = first_per_key(raw_products.where(present("code")), ["code"], ["record_no"]).select(
         F.col("code").alias("product_code"),
         *(F.col(field).alias(kind) for kind, field in TAG_KINDS.items()),
@@ -60,8 +69,8 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
             F.count("*").alias("products"),
             sum_or_zero("shipment_rows").alias("shipment_rows"),
             sum_or_zero("units_shipped").alias("units_shipped"),
-            dollars(sum_or_zero("freight_cents")).alias("freight_usd"),
-            dollars(sum_or_zero("value_cents")).alias("stock_value_usd"),
+            freight.total().dollars().alias("freight_usd"),
+            value.total().dollars().alias("stock_value_usd"),
         )
     )
 
@@ -79,7 +88,7 @@ def product_overview(products: DataFrame, shipments: DataFrame, stock: DataFrame
         "warehouses",
         "warehouses_low",
         "stock_units",
-        dollars(filled("value_cents", 0)).alias("stock_value_usd"),
+        filled(Money.named("value").dollars(), 0.0).alias("stock_value_usd"),
     )
     return with_rank(
         checkpoint(overview.fillna(0)), ["brand"], "units_shipped", "product_code", "brand_rank"
@@ -90,10 +99,10 @@ def _with_activity(products: DataFrame, shipments: DataFrame, stock: DataFrame)
     """Join totals per product, so that all three sides have one row per code."""
     shipped = shipments.groupBy("product_code").agg(
         F.count("*").alias("shipment_rows"),
-        F.sum("quantity_units").alias("units_shipped"),
+        sum_units("quantity_units").alias("units_shipped"),
         F.count_if(F.col("status") == DELAYED).alias("delayed_rows"),
         F.max("ship_date").alias("last_ship_date"),
-        F.sum(cents("freight_cost_usd")).alias("freight_cents"),
+        *Money.of("freight_cost_usd").total().alias("freight"),
     )
     with_shipments = products.join(shipped, "product_code", "left")
     return with_shipments.join(_stocked(stock), "product_code", "left")
@@ -103,6 +112,6 @@ def _stocked(stock: DataFrame) -> DataFrame:
     return stock.groupBy("product_code").agg(
         F.count("*").alias("warehouses"),
         F.count_if("needs_reorder").alias("warehouses_low"),
-        F.sum("stock_units").alias("stock_units"),
-        F.sum(cents("total_inventory_value")).alias("value_cents"),
+        sum_units("stock_units").alias("stock_units"),
+        *Money.of("total_inventory_value").total().alias("value"),
     )

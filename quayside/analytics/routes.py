@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, dollars, sum_or_zero
+from quayside.functions.exact import sum_or_zero
+from quayside.functions.money import Money
 from quayside.functions.nulls import present
 from quayside.layers.silver import ROUTE, all_known
 from quayside.layers.totals import shipment_totals
@@ -45,10 +46,12 @@ def rolling_delay_rate(shipments: DataFrame) -> DataFrame:
         .orderBy(F.unix_date("ship_day"))
         .rangeBetween(1 - _TRAILING_DAYS, Window.currentRow)
     )
-    rows, delayed, freight, charges = (
-        F.sum(name).over(period)
-        for name in ("rows", "delayed", "freight_cents", "rows_with_freight")
-    )
+
+    def in_period(daily: Column | str) -> Column:
+        return F.sum(daily).over(period)
+
+    rows, delayed, charges = map(in_period, ("rows", "delayed", "rows_with_freight"))
+    freight = Money.named("freight").map(in_period)
     return shipment_totals(dated, [*ROUTE, "ship_day"]).select(
         *ROUTE,
         "ship_day",
@@ -56,7 +59,7 @@ def rolling_delay_rate(shipments: DataFrame) -> DataFrame:
         rows.alias("rows_28d"),
         delayed.alias("delayed_28d"),
         (delayed / rows).alias("delay_rate_28d"),
-        F.try_divide(dollars(freight), charges).alias("avg_freight_28d"),
+        F.try_divide(freight.dollars(), charges).alias("avg_freight_28d"),
     )
 
 
@@ -69,7 +72,8 @@ def freight_outliers(shipments: DataFrame, min_rows: int = 20, spreads: int = 3)
     quartiles = exact_quantiles(
         priced, ROUTE, "freight_cost_usd", q1_usd=Fraction(1, 4), q3_usd=Fraction(3, 4)
     ).withColumnRenamed("value_count", "route_rows")
-    fence = dollars(cents("q3_usd") + spreads * (cents("q3_usd") - cents("q1_usd")))
+    q1_cents, q3_cents = (F.rint(F.col(name) * 100) for name in ("q1_usd", "q3_usd"))
+    fence = (q3_cents + spreads * (q3_cents - q1_cents)) / 100
     fences = quartiles.where(F.col("route_rows") >= min_rows).withColumn("fence_usd", fence)
     return (
         shipments.join(materialize(fences), list(ROUTE))

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import dollars, sum_money
+from quayside.functions.exact import sum_units
+from quayside.functions.money import Money, sum_money
 from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
 from quayside.functions.times import (
@@ -39,7 +40,7 @@ def overdue_shipments(current: DataFrame, report_time: datetime) -> DataFrame:
         .groupBy("supplier", band.alias("age_band"))
         .agg(
             F.count("*").alias("shipments"),
-            F.sum("quantity_units").alias("units"),
+            sum_units("quantity_units").alias("units"),
             sum_money("freight_cost_usd").alias("freight_usd"),
             F.max(days).alias("max_days_overdue"),
         )
@@ -119,7 +120,7 @@ def consolidation_groups(current: DataFrame, gap: timedelta = timedelta(hours=24
             F.max(sent).alias("last_ship_date"),
             F.count("*").alias("shipments"),
             F.count_distinct("product_code").alias("products"),
-            F.sum("quantity_units").alias("units"),
+            sum_units("quantity_units").alias("units"),
             sum_money("freight_cost_usd").alias("freight_usd"),
         )
         .where(F.col("shipments") > 1)
@@ -142,8 +143,8 @@ def kpi_cube(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
         "shipment_rows": F.sum("rows"),
         "delivered": F.sum("delivered"),
         "delayed": F.sum("delayed"),
-        "total_units": F.sum("units"),
-        "total_freight_cost": dollars(F.sum("freight_cents")),
+        "total_units": sum_units("units"),
+        "total_freight_cost": Money.named("freight").total().dollars(),
         "suppliers": F.count_distinct("supplier"),
     }
     return (

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, dollars, to_hundredths
-from quayside.functions.nulls import filled, present
+from quayside.functions.exact import to_hundredths
+from quayside.functions.money import Money
+from quayside.functions.nulls import present
 from quayside.layers.current import dated_counts
 from quayside.layers.silver import DELIVERED, POSITION, ROUTE, all_known
 from quayside.layers.totals import add_up
@@ -103,10 +104,12 @@ def daily_inventory_value(inventory: DataFrame) -> DataFrame:
     counts = dated_counts(inventory).withColumn("day", F.to_date("snapshot_date"))
     closing = first_per_key(counts, [*POSITION, "day"], [F.desc("snapshot_date"), "record_no"])
     by_day = Window.partitionBy(*POSITION).orderBy("day")
+    value = Money.of("total_inventory_value")
     levels = {
         "skus_needing_reorder": F.col("needs_reorder").cast("int"),
         "stock_units": F.col("stock_units"),
-        "value_cents": filled(cents("total_inventory_value"), 0),
+        "value_cents": value.cents,
+        "value_excess": value.excess,
     }
     differences = closing.withColumns(levels).select(
         "warehouse",
@@ -125,7 +128,7 @@ def daily_inventory_value(inventory: DataFrame) -> DataFrame:
         counted.alias("skus_counted"),
         "skus_needing_reorder",
         "stock_units",
-        dollars(F.col("value_cents")).alias("inventory_value_usd"),
+        Money.named("value").dollars().alias("inventory_value_usd"),
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, dollars, sum_or_zero
+from quayside.functions.exact import sum_or_zero
+from quayside.functions.money import Money
 from quayside.functions.nulls import present
 from quayside.functions.times import month_of
 from quayside.layers.scorecard import supplier_scorecard
@@ -45,15 +46,16 @@ def freight_index(shipments: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "supplier")
         .agg(
             F.count("*").alias("rows"),
-            F.sum(cents("freight_cost_usd")).alias("freight"),
-            F.sum(cents(units * weight)).alias("load"),
+            *Money.of("freight_cost_usd").total().alias("freight"),
+            *Money.of(units * weight).total().alias("load"),
         )
     )
+    freight, load = Money.named("freight"), Money.named("load")
     routes = own.groupBy(*ROUTE).agg(
-        F.sum("freight").alias("route_freight"), F.sum("load").alias("route_load")
+        *freight.total().alias("route_freight"), *load.total().alias("route_load")
     )
-    peer_freight = dollars(F.col("route_freight") - F.col("freight"))
-    peer_load = (F.col("route_load") - F.col("load")).cast("double")
+    peer_freight = Money.named("route_freight").minus(freight).dollars()
+    peer_load = Money.named("route_load").minus(load).dollars()
     has_peers = peer_load > 0
     return (
         lookup_join(own, routes, ROUTE)
@@ -61,8 +63,8 @@ def freight_index(shipments: DataFrame) -> DataFrame:
         .agg(
             F.sum("rows").alias("priced_rows"),
             sum_or_zero(F.when(has_peers, F.col("rows"))).alias("compared_rows"),
-            dollars(F.sum(F.when(has_peers, F.col("freight")))).alias("freight_usd"),
-            F.sum(F.col("load") * F.try_divide(peer_freight, peer_load)).alias("benchmark_usd"),
+            freight.map(lambda part: F.sum(F.when(has_peers, part))).dollars().alias("freight_usd"),
+            F.sum(load.dollars() * F.try_divide(peer_freight, peer_load)).alias("benchmark_usd"),
         )
         .withColumn("price_index", F.try_divide("freight_usd", "benchmark_usd"))
     )

@@ -1,7 +1,7 @@
 """Sums, means and percentages that come out the same in any row order.
 
 Adding doubles depends on how the rows are partitioned, and a last bit that differs can flip a
-rounded mean. So money is added as whole cents, and quotients are rounded from whole numbers.
+rounded mean. So quotients are rounded from whole numbers.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 Rounding = Callable[[Column, Column], Column]
 
-_CENTS = "decimal(28,0)"
-_MOST_CENTS = 1e27
+_HALF_WORD = 2**32
 _TOTAL = "decimal(38,0)"
 
 
@@ -30,27 +29,16 @@ def to_hundredths(value: Column) -> Column:
     return F.when(F.abs(scaled) < float("inf"), scaled / 100 + 0.0)
 
 
-def cents(amount: Column | str) -> Column:
-    """A two-decimal amount as whole hundredths. One beyond 10**25 counts as that much."""
-    scaled = F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
-    limited = clamp(scaled, -_MOST_CENTS, _MOST_CENTS)
-    # Spark casts a double to a decimal by way of text, which a 64-bit integer avoids.
-    return F.coalesce(scaled.try_cast("bigint").cast(_CENTS), limited.cast(_CENTS))
-
-
-def dollars(whole_cents: Column) -> Column:
-    """Whole cents as a two-decimal double."""
-    return whole_cents.cast("double") / 100
-
-
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there is none."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def sum_money(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of two-decimal amounts, 0 if there is none."""
-    return dollars(sum_or_zero(cents(amount)))
+def sum_units(value: Column | str) -> Column:
+    """Aggregate: the sum of 64-bit numbers, which overflows only if the result itself does."""
+    value = F.col(value) if isinstance(value, str) else value
+    high = F.sum(F.call_function("div", value, F.lit(_HALF_WORD))).cast(_TOTAL)
+    return (high * _HALF_WORD + F.sum(value % _HALF_WORD)).cast("bigint")
 
 
 def half_even(numerator: Column, denominator: Column) -> Column:

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import dollars, half_even, mean_money, mean_tenths, percentage
+from quayside.functions.exact import half_even, mean_tenths, percentage
+from quayside.functions.money import Money
 from quayside.layers.silver import ROUTE
 from quayside.layers.totals import shipment_totals, stock_totals
 
@@ -26,7 +27,7 @@ def supplier_performance(shipments: DataFrame, within: Sequence[str] = ()) -> Da
         F.col("delayed").alias("delayed_count"),
         _mean_transit().alias("avg_transit_days"),
         _mean_freight().alias("avg_freight_cost_usd"),
-        dollars(F.col("freight_cents")).alias("total_freight_cost"),
+        Money.named("freight").dollars().alias("total_freight_cost"),
         F.col("units").alias("total_units_shipped"),
         percentage(F.col("delivered"), F.col("rows_with_id"), half_even).alias("delivery_rate_pct"),
     )
@@ -47,10 +48,10 @@ def health_from_totals(totals: DataFrame) -> DataFrame:
         "warehouse",
         F.col("skus").alias("total_skus"),
         F.col("units").alias("total_stock_units"),
-        dollars(F.col("value_cents")).alias("total_inventory_value"),
+        Money.named("value").dollars().alias("total_inventory_value"),
         F.col("low_rows").alias("skus_needing_reorder"),
         mean_tenths(F.col("units"), F.col("rows"), half_even).alias("avg_stock_per_sku"),
-        mean_money(F.col("cost_cents"), F.col("rows_with_cost"), half_even).alias("avg_unit_cost"),
+        Money.named("cost").mean(F.col("rows_with_cost"), half_even).alias("avg_unit_cost"),
         percentage(F.col("low_rows"), F.col("skus"), half_even).alias("reorder_alert_pct"),
     )
 
@@ -62,7 +63,7 @@ def route_analysis(shipments: DataFrame) -> DataFrame:
         F.col("rows_with_id").alias("shipment_count"),
         F.col("units").alias("total_units"),
         _mean_freight().alias("avg_freight_cost"),
-        dollars(F.col("freight_cents")).alias("total_freight_cost"),
+        Money.named("freight").dollars().alias("total_freight_cost"),
         _mean_transit().alias("avg_transit_days"),
         F.col("delayed").alias("delayed_shipments"),
         F.concat_ws(" -> ", *ROUTE).alias("route"),
@@ -75,12 +76,12 @@ def category_summary(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
         "category",
         F.col("rows_with_id").alias("total_shipments"),
         F.col("units").alias("total_units_shipped"),
-        dollars(F.col("freight_cents")).alias("total_freight_cost"),
+        Money.named("freight").dollars().alias("total_freight_cost"),
         _mean_transit().alias("avg_transit_days"),
     )
     stocked = stock_totals(inventory, ["category"]).select(
         "category",
-        dollars(F.col("value_cents")).alias("total_stock_value"),
+        Money.named("value").dollars().alias("total_stock_value"),
         F.col("skus").alias("total_skus"),
         F.col("low_rows").alias("skus_needing_reorder"),
     )
@@ -92,4 +93,4 @@ def _mean_transit() -> Column:
 
 
 def _mean_freight() -> Column:
-    return mean_money(F.col("freight_cents"), F.col("rows_with_freight"), half_even)
+    return Money.named("freight").mean(F.col("rows_with_freight"), half_even)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import dollars, half_away, mean_money, mean_tenths, percentage
+from quayside.functions.exact import half_away, mean_tenths, percentage
+from quayside.functions.money import Money
 from quayside.layers.totals import shipment_totals
 
 # The grades, best first, with the least delivery rate in percent that earns each.
@@ -32,7 +33,7 @@ def supplier_scorecard(shipments: DataFrame, within: Sequence[str] = ()) -> Data
 
 def scorecard_from_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The scorecard from each supplier's shipment totals."""
-    rows, charges, freight = F.col("rows"), F.col("rows_with_freight"), F.col("freight_cents")
+    rows, charges, freight = F.col("rows"), F.col("rows_with_freight"), Money.named("freight")
     mean_transit = mean_tenths(F.col("transit_days"), F.col("rows_with_transit"), half_away)
     rated = totals.withColumn("delivery_rate_pct", percentage(F.col("delivered"), rows, half_away))
     return rated.select(
@@ -46,6 +47,6 @@ def scorecard_from_totals(totals: DataFrame, within: Sequence[str] = ()) -> Data
         "delivery_rate_pct",
         percentage(F.col("delayed"), rows, half_away).alias("delay_rate_pct"),
         mean_transit.alias("avg_transit_days"),
-        mean_money(freight, charges, half_away).alias("avg_freight_cost_usd"),
-        F.when(charges > 0, dollars(freight)).alias("total_freight_spend"),
+        freight.mean(charges, half_away).alias("avg_freight_cost_usd"),
+        F.when(charges > 0, freight.dollars()).alias("total_freight_spend"),
     )

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import cents, sum_or_zero
+from quayside.functions.exact import sum_or_zero, sum_units
+from quayside.functions.money import Money
+from quayside.functions.nulls import filled
 from quayside.layers.silver import DELAYED, DELIVERED
 
 
@@ -24,8 +26,8 @@ def shipment_totals(shipments: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("transit_days").alias("rows_with_transit"),
         F.count_if(F.col("status") == DELIVERED).alias("delivered"),
         F.count_if(F.col("status") == DELAYED).alias("delayed"),
-        F.sum("quantity_units").alias("units"),
-        sum_or_zero(cents("freight_cost_usd")).alias("freight_cents"),
+        sum_units("quantity_units").alias("units"),
+        *Money.of("freight_cost_usd").total().alias("freight"),
         sum_or_zero("transit_days").alias("transit_days"),
     )
 
@@ -36,14 +38,18 @@ def stock_totals(inventory: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count("*").alias("rows"),
         F.count("unit_cost_usd").alias("rows_with_cost"),
         F.count_if("needs_reorder").alias("low_rows"),
-        F.sum("stock_units").alias("units"),
-        sum_or_zero(cents("unit_cost_usd")).alias("cost_cents"),
-        sum_or_zero(cents("total_inventory_value")).alias("value_cents"),
+        sum_units("stock_units").alias("units"),
+        *Money.of("unit_cost_usd").total().alias("cost"),
+        *Money.of("total_inventory_value").total().alias("value"),
         F.count_distinct("product_code").alias("skus"),
     )
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum all other columns per key, to join up the totals of several batches."""
-    measures = [name for name in totals.columns if name not in keys]
-    return totals.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in measures))
+    sums = (
+        (filled(sum_units(name), 0) if kind == "bigint" else sum_or_zero(name)).alias(name)
+        for name, kind in totals.dtypes
+        if name not in keys
+    )
+    return totals.groupBy(*keys).agg(*sums)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import dollars, half_even
+from quayside.functions.exact import half_even
+from quayside.functions.money import Money
 from quayside.layers.silver import ROUTE, all_known
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.frames import union_all
@@ -24,7 +25,7 @@ def cheapest_route_paths(shipments: DataFrame, warehouses: DataFrame) -> DataFra
     routes = shipment_totals(shipments.where(F.col("freight_cost_usd") > 0), ROUTE)
     for end in ROUTE:
         routes = routes.join(warehouses.select(F.col("warehouse").alias(end)), end)
-    mean_cents = half_even(F.col("freight_cents"), F.col("rows")).cast("decimal(38,0)")
+    mean_cents = F.rint(Money.named("freight").mean(F.col("rows"), half_even) * 100)
     legs = materialize(
         routes.select(*ROUTE, mean_cents.alias("cost")).withColumnsRenamed(ROUTE_AS_EDGE)
     )
@@ -34,9 +35,9 @@ def cheapest_route_paths(shipments: DataFrame, warehouses: DataFrame) -> DataFra
         .withColumnsRenamed(EDGE_AS_ROUTE)
         .select(
             *ROUTE,
-            dollars(F.col("cost")).alias("cheapest_cost_usd"),
+            (F.col("cost") / 100).alias("cheapest_cost_usd"),
             "legs",
-            dollars(F.col("direct_cost")).alias("direct_cost_usd"),
+            (F.col("direct_cost") / 100).alias("direct_cost_usd"),
         )
     )
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import sum_money, sum_or_zero
+from quayside.functions.exact import sum_units
+from quayside.functions.money import sum_money
+from quayside.functions.nulls import filled
 
 _UNIT_COLUMNS = (
     "quantity_units",
@@ -27,7 +29,8 @@ def row_count() -> Column:
 def total_units(table: DataFrame) -> Column:
     """Aggregate: the units that a table holds, null if it has no column of units."""
     column = _first_present(table, _UNIT_COLUMNS)
-    return (sum_or_zero(column) if column else F.lit(None)).cast("bigint").alias("total_units")
+    total = filled(sum_units(column), 0) if column else F.lit(None).cast("bigint")
+    return total.alias("total_units")
 
 
 def total_usd(table: DataFrame) -> Column:

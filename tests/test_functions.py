@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions import exact, strict_json, text
 from quayside.functions.parsing import parse_amount, parse_timestamp, parse_whole_number
 from quayside.functions.times import elapsed_days
+from quayside.functions.money import sum_money
 from tests.support import values
 
 
@@ -84,10 +85,10 @@ def test_quotients_are_rounded_exactly(spark):
 def test_money_adds_up_to_the_cent_and_beyond_64_bits(spark):
     rows = [("small", 0.1)] * 3 + [("huge", 1e20)] * 2 + [("absurd", -1e300), ("none", None)]
     totals = spark.createDataFrame(rows, "k string, x double").groupBy("k")
-    assert dict(values(totals.agg(exact.sum_money("x").alias("total")))) == {
+    assert dict(values(totals.agg(sum_money("x").alias("total")))) == {
         "small": 0.3,
         "huge": 2e20,
-        "absurd": -1e25,
+        "absurd": -1e300,
         "none": 0.0,
     }
 
