@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import map_together
-from quayside.functions.exact import dollars
-from quayside.functions.nulls import present
+from quayside.functions.money import Money
 from quayside.layers.silver import POSITION, ROUTE
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.network.flows import EDGE_AS_ROUTE, ROUTE_AS_EDGE
@@ -30,7 +29,7 @@ def surpluses(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
 def unit_costs(shipments: DataFrame) -> DataFrame:
     """The freight per unit on each route on which silver shipments were charged for goods."""
     charged = shipments.where((F.col("freight_cost_usd") > 0) & (F.col("quantity_units") > 0))
-    unit_cost = dollars(F.col("freight_cents")) / F.col("units")
+    unit_cost = Money.named("freight").dollars() / F.col("units")
     return shipment_totals(charged, ROUTE).select(*ROUTE, unit_cost.alias("unit_cost"))
 
 
@@ -41,19 +40,12 @@ def plan_transfers(positions: DataFrame, costs: DataFrame) -> DataFrame:
     bounded by that list, whatever its share of the records.
     """
     surplus = F.col("surplus")
-    needs = (
-        positions.where(surplus < 0)
-        .groupBy("product_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("warehouse", -surplus))).alias("needs"))
-    )
+    spare = positions.where(surplus > 0).select("product_code", "warehouse", surplus)
+    lacking = positions.where(surplus < 0).select("product_code", "warehouse", -surplus)
     lanes = (
-        positions.where(surplus > 0)
-        .select("product_code", F.col("warehouse").alias("source"), surplus.alias("supply"))
-        .join(needs, "product_code")
-        .join(costs.withColumnsRenamed(ROUTE_AS_EDGE), "source")
-        .withColumn("demand", F.try_element_at("needs", "target"))
-        .where(present("demand"))
-        .drop("needs")
+        spare.toDF("product_code", "source", "supply")
+        .join(lacking.toDF("product_code", "target", "demand"), "product_code")
+        .join(costs.withColumnsRenamed(ROUTE_AS_EDGE), ["source", "target"])
     )
     moves = cheapest_transport(lanes, "product_code").withColumnsRenamed(EDGE_AS_ROUTE)
     cost = F.col("units") * F.col("unit_cost")

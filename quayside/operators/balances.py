@@ -29,8 +29,7 @@ def daily_balances(
         }
     ).where(F.col("day") <= F.col("_until"))
     months = F.sequence(month_of("day"), month_of("_until"), F.expr("INTERVAL 1 MONTH"))
-    # Four-digit years have fewer than four million days, whatever the size of the data.
-    calendar = F.broadcast(report_days.withColumn("_month", month_of("report_day")))
+    calendar = report_days.withColumn("_month", month_of("report_day"))
     return (
         periods.withColumn("_month", F.explode(months))
         .join(calendar, "_month")

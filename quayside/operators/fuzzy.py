@@ -1,7 +1,8 @@
 """Join by edit distance without comparing all pairs.
 
 Each text gets signatures such that two texts at most two edits apart always share one. An
-equi-join on the signatures finds the candidates, and the true distance decides.
+equi-join on the signatures finds the candidates, and the true distance decides. Long texts that
+crowd on one signature differ only in the segments that it leaves out, so those are signed again.
 """
 
 from __future__ import annotations
@@ -12,12 +13,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import union_all
 from quayside.operators.skew import shuffle_tasks
+from quayside.sources.workspace import materialize
 
 MAX_EDITS = 2
 
 _LONGEST_SHORT_TEXT = 48
 _SEGMENTS = 8
+_CROWD = 8
+
+# Makes a row of a signature and of the text that it leaves out.
+Emit = Callable[[Column, Column], Column]
 
 
 def near_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -25,35 +32,73 @@ def near_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
 
     The frames have one column each, of those names, without repeats.
     """
-    probe, entry = F.col("probe"), F.col("entry")
-    entry_signatures = F.when(F.length(entry) <= _LONGEST_SHORT_TEXT, _deletions(entry)).otherwise(
-        _intact_segments(entry, F.length(entry), F.lit(0))
-    )
-    offsets = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-    for_long_entries = _flat_map(
+    distance = F.levenshtein("probe", "entry", MAX_EDITS).alias("edit_distance")
+    pairs = candidate_pairs(probes, entries).select("probe", "entry", distance)
+    return pairs.where(F.col("edit_distance") >= 0).distinct()
+
+
+def candidate_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs that share a signature, once for each that they share.
+
+    A text takes part with its ``rest``, which is still to be compared, within the ``crowd`` of
+    those that agree in all else. Each pass leaves a quarter of the rest.
+    """
+    crowd = F.lit(0).cast("bigint")
+    probes = probes.withColumns({"crowd": crowd, "rest": F.col("probe")})
+    entries = entries.withColumns({"crowd": crowd, "rest": F.col("entry")})
+    found = []
+    while True:
+        sizes = entries.select(F.explode(_entry_segments(_alone)).alias("crowd")).groupBy("crowd")
+        crowds = materialize(sizes.count().where(F.col("count") > _CROWD).select("crowd"))
+        uncrowded = _signed(entries, _entry_segments(_alone), _LONGEST_SHORT_TEXT).join(
+            crowds.toDF("signature"), "signature", "left_anti"
+        )
+        signed_probes = _signed(probes, _probe_segments(_alone), _LONGEST_SHORT_TEXT + MAX_EDITS)
+        # Spark would size a broadcast by the texts before they were exploded.
+        found.append(uncrowded.join(signed_probes.hint("merge"), "signature").drop("signature"))
+        if crowds.isEmpty():
+            return union_all(found)
+        entries = _in_crowds(entries, _entry_segments(_with_rest), crowds)
+        probes = _in_crowds(probes, _probe_segments(_with_rest), crowds)
+
+
+def _alone(signature: Column, rest: Column) -> Column:
+    return signature
+
+
+def _with_rest(signature: Column, rest: Column) -> Column:
+    return F.struct(signature.alias("crowd"), rest.alias("rest"))
+
+
+def _signed(texts: DataFrame, of_segments: Column, longest_short: int) -> DataFrame:
+    rest = F.col("rest")
+    of_deletions = F.when(F.length(rest) <= longest_short, _deletions(rest)).otherwise(F.array())
+    signatures = F.explode(F.array_distinct(F.concat(of_deletions, of_segments)))
+    # Texts grow some hundredfold here, so they are spread over all tasks first.
+    spread = texts.repartition(shuffle_tasks(texts))
+    return spread.select(texts.columns[0], signatures.alias("signature"))
+
+
+def _in_crowds(texts: DataFrame, cuts: Column, crowds: DataFrame) -> DataFrame:
+    spread = texts.repartition(shuffle_tasks(texts)).select(texts.columns[0], F.inline(cuts))
+    return materialize(spread.join(crowds, "crowd", "left_semi").select(*texts.columns).distinct())
+
+
+def _entry_segments(emit: Emit) -> Column:
+    length = F.length("rest")
+    cuts = _intact_segments(F.col("rest"), length, F.lit(0), emit)
+    return F.when(length > _LONGEST_SHORT_TEXT, cuts).otherwise(F.array())
+
+
+def _probe_segments(emit: Emit) -> Column:
+    length, offsets = F.length("rest"), F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
+    cuts = _flat_map(
         offsets,
         lambda growth: _flat_map(
-            offsets, lambda shift: _intact_segments(probe, F.length(probe) + growth, shift)
+            offsets, lambda shift: _intact_segments(F.col("rest"), length + growth, shift, emit)
         ),
     )
-    may_meet_short = F.length(probe) - MAX_EDITS <= _LONGEST_SHORT_TEXT
-    may_meet_long = F.length(probe) + MAX_EDITS > _LONGEST_SHORT_TEXT
-    probe_signatures = F.concat(
-        F.when(may_meet_short, _deletions(probe)).otherwise(F.array()),
-        F.when(may_meet_long, for_long_entries).otherwise(F.array()),
-    )
-
-    def signed(texts: DataFrame, signatures: Column) -> DataFrame:
-        # Texts grow some hundredfold here, so they are spread over all tasks first.
-        spread = texts.repartition(shuffle_tasks(texts))
-        return spread.withColumn("signature", F.explode(F.array_distinct(signatures)))
-
-    # Spark would size a broadcast by the texts before they were exploded.
-    candidates = signed(entries, entry_signatures).join(
-        signed(probes, probe_signatures).hint("merge"), "signature"
-    )
-    distance = F.levenshtein(probe, entry, MAX_EDITS).alias("edit_distance")
-    return candidates.select(probe, entry, distance).where(F.col("edit_distance") >= 0).distinct()
+    return F.when(length + MAX_EDITS > _LONGEST_SHORT_TEXT, cuts).otherwise(F.array())
 
 
 def _flat_map(items: Column, function: Callable[..., Column]) -> Column:
@@ -74,12 +119,13 @@ def _deletions(text: Column) -> Column:
     return _flat_map(
         shortened_once,
         lambda rest, index: F.transform(
-            F.sequence(index + 1, past_end), lambda second: F.xxhash64(without(second, rest))
+            F.sequence(index + 1, past_end),
+            lambda second: F.xxhash64("crowd", without(second, rest)),
         ),
     )
 
 
-def _intact_segments(text: Column, entry_length: Column, shift: Column) -> Column:
+def _intact_segments(text: Column, entry_length: Column, shift: Column, emit: Emit) -> Column:
     """Hashes of what is left of a long text without two of the entry's equal segments.
 
     Two edits spoil at most two segments. The part before them keeps its place from the start,
@@ -89,14 +135,14 @@ def _intact_segments(text: Column, entry_length: Column, shift: Column) -> Colum
     def boundary(index: Column) -> Column:
         return F.floor(entry_length.cast("bigint") * index / _SEGMENTS).cast("int")
 
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(text, start + 1, end - start)
+
     def signature(spoiled: Column) -> Column:
-        middle_start = boundary(spoiled[0] + 1)
-        return F.xxhash64(
-            entry_length,
-            spoiled,
-            F.left(text, boundary(spoiled[0])),
-            F.substr(text, middle_start + shift + 1, boundary(spoiled[1]) - middle_start),
-            F.right(text, entry_length - boundary(spoiled[1] + 1)),
-        )
+        head, middle_start = boundary(spoiled[0]), boundary(spoiled[0] + 1) + shift
+        middle_end, tail = boundary(spoiled[1]) + shift, entry_length - boundary(spoiled[1] + 1)
+        intact = F.left(text, head), between(middle_start, middle_end), F.right(text, tail)
+        left_out = between(head, middle_start), between(middle_end, F.length(text) - tail)
+        return emit(F.xxhash64("crowd", entry_length, spoiled, *intact), F.concat(*left_out))
 
     return F.transform(F.lit([list(pair) for pair in combinations(range(_SEGMENTS), 2)]), signature)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.asof import asof_join
 from quayside.operators.batching import ascending_batches
-from quayside.operators.fuzzy import near_pairs
+from quayside.operators.fuzzy import candidate_pairs, near_pairs
 from quayside.operators.ordered import greatest, latest, ordered_groups, total, with_rank
 from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.skew import lookup_join, split_hot_groups
@@ -122,3 +122,17 @@ def test_near_pairs_miss_nothing_at_any_length(spark):
     every_pair = spark.createDataFrame(list(itertools.product(probes, entries)), ["probe", "entry"])
     expected = every_pair.withColumn("d", F.levenshtein("probe", "entry")).where("d <= 2")
     assert sorted(values(near_pairs(left, right))) == sorted(values(expected))
+
+
+def test_long_names_with_a_common_prefix_meet_few_candidates(spark):
+    generator = random.Random(1)
+    prefix = "the amalgamated wholesale provisions and cold storage company "
+    endings = ["".join(generator.choices("abcdefghijklmnop", k=8)) for _ in range(2000)]
+    entries = spark.createDataFrame([(prefix + ending,) for ending in endings], "entry string")
+    misspelt = [
+        (prefix[number % 2 :] + ending[:-1] + "z",) for number, ending in enumerate(endings[:200])
+    ]
+    probes = spark.createDataFrame(misspelt, "probe string")
+    assert candidate_pairs(probes, entries).distinct().count() < 2 * len(misspelt)
+    every_pair = probes.join(entries).withColumn("d", F.levenshtein("probe", "entry", 2))
+    assert sorted(values(near_pairs(probes, entries))) == sorted(values(every_pair.where("d >= 0")))
