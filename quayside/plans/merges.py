@@ -17,18 +17,21 @@ from quayside.layers.gold import health_from_totals
 from quayside.layers.totals import add_up, stock_totals
 from quayside.operators.batching import ascending_batches
 from quayside.operators.frames import labels, union_all
-from quayside.sources.batches import GrowingTable, MergedTable
+from quayside.sources.batches import GrowingTable, KeyedTable, MergedTable
 
 logger = logging.getLogger(__name__)
 
 
-class ProductCatalog(MergedTable):
+class ProductCatalog(KeyedTable):
     """One row per product code, as the latest run that saw it described it."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, ["product_code"], current.current_products)
+
     def upsert(self, raw: DataFrame) -> None:
         """Insert new codes and update known ones. Products that ``raw`` lacks stay."""
         sightings = current.product_sightings(silver.standardize_products(raw))
-        self.merge(self.next_batch_id(), sightings, current.current_products)
+        self.update(self.next_batch_id(), sightings)
 
 
 class CurrentShipments(MergedTable):
@@ -48,13 +51,16 @@ class CurrentShipments(MergedTable):
         return without_key
 
 
-class CurrentStock(MergedTable):
+class CurrentStock(KeyedTable):
     """The latest count of each product in each warehouse."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, silver.POSITION, current.current_stock)
+
     def upsert(self, raw: DataFrame) -> None:
         """Merge counts in. A late count of an earlier day does not replace a newer one."""
         counts = current.dated_counts(silver.standardize_inventory(raw))
-        self.merge(self.next_batch_id(), counts, current.current_stock)
+        self.update(self.next_batch_id(), counts)
 
 
 class InventoryHistory(GrowingTable):
@@ -62,10 +68,12 @@ class InventoryHistory(GrowingTable):
 
     time_column = "snapshot_date"
 
-    def add(self, raw: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def add(
+        self, raw: DataFrame, batch_id: int | None = None, progress: object = None
+    ) -> DataFrame:
         """Insert the first count of every new key, and return the rows that were inserted."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        self.insert_unseen(batch_id, silver.clean_inventory(raw), silver.COUNT_KEY)
+        self.insert_unseen(batch_id, silver.clean_inventory(raw), silver.COUNT_KEY, progress)
         return self.read_batch(batch_id)
 
     def add_and_report(self, raw: DataFrame) -> DataFrame:
@@ -103,13 +111,15 @@ class IncrementalWarehouseHealth:
 
     def apply(self, raw: DataFrame) -> None:
         """Take in one batch of raw counts. Counts that were seen before change nothing."""
-        self._counts.add(raw)
+        (last_read,) = raw.agg(F.max("record_no")).first()
+        read = [int(at) for at in (self._counts.progress(), last_read) if at is not None]
+        self._counts.add(raw, progress=max(read, default=None))
         self._update_gold()
 
     def catch_up(self, raw: DataFrame, batches: int = 1) -> None:
-        """Take in the records of a growing raw table that come after those already stored."""
-        last_stored = self._last_record_no()
-        unread = raw if last_stored is None else raw.where(F.col("record_no") > last_stored)
+        """Take in the records of a growing raw table that come after those already read."""
+        last_read = self._counts.progress()
+        unread = raw if last_read is None else raw.where(F.col("record_no") > last_read)
         for batch in ascending_batches(unread, "record_no", batches):
             self.apply(batch)
 
@@ -117,11 +127,6 @@ class IncrementalWarehouseHealth:
         """The gold table after the last complete batch."""
         return self._health.read()
 
-    def _last_record_no(self) -> int | None:
-        newest_first = map(self._counts.read_batch, reversed(self._counts.batch_ids()))
-        greatest = (batch.agg(F.max("record_no")).first()[0] for batch in newest_first)
-        return next((record_no for record_no in greatest if record_no is not None), None)
-
     def _update_gold(self) -> None:
         """Work off the stored batches that gold lacks, including one that a stop left behind."""
         for batch_id in range(self._health.next_batch_id(), self._counts.next_batch_id()):

@@ -1,16 +1,17 @@
 """Parquet tables that change batch by batch and survive a stop at any moment.
 
-Batch ``n`` writes only to ``<table>/batch-<n>/`` and counts once its success marker is there.
-So stored rows are never touched, a stopped batch is invisible, and a repeated batch is skipped.
-A table with a time column is split by week, and a batch works only on the weeks it concerns.
-One job at a time may write to a table.
+Batch ``n`` writes only to new folders, and counts once a manifest names them. So stored rows
+are never touched, a stopped batch is invisible, and a repeated batch is skipped. A table with a
+time column is split by week, and a batch works only on the weeks it concerns. Whenever a week
+has gathered a few parts of the same generation, they are compacted into one of the next, so its
+parts grow with the logarithm of its batches. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import json
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,24 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.nulls import filled
 from quayside.functions.times import week_number
-from quayside.sources.filesystem import SUCCESS_MARKER, Folder, write_marked
+from quayside.sources.filesystem import Folder, write_marked
+from quayside.sources.manifests import Manifests
+
+PARTS_PER_GENERATION = 4
 
-_SCHEMA_FILE = "_schema.json"
 _WEEK = "week"
 _UNDATED = "undated"
 
 Week = int | None
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+class Part(NamedTuple):
+    """A folder of rows. Its ``generation`` counts the compactions that they went through."""
+
+    week: Week
+    folder: str
+    generation: int
 
 
 def _weeks_of(rows: DataFrame, time_column: str) -> set[Week]:
@@ -32,8 +44,8 @@ def _weeks_of(rows: DataFrame, time_column: str) -> set[Week]:
     return {week for (week,) in rows.select(week_number(time_column)).distinct().collect()}
 
 
-class BatchTable(ABC):
-    """What growing and merged tables have in common: their layout and how they are read."""
+class BatchTable:
+    """What all these tables have in common: their layout and how they are read."""
 
     time_column: str | None = None
 
@@ -41,89 +53,122 @@ class BatchTable(ABC):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.time_column = time_column or self.time_column
-
-    def batch_ids(self) -> list[int]:
-        """The complete batches, in ascending order."""
-        markers = self.folder.glob(f"batch-*/{SUCCESS_MARKER}")
-        return sorted(int(name.removeprefix("batch-")) for name, _ in markers)
+        self._manifests = Manifests(self.folder)
 
     def next_batch_id(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self.batch_ids(), default=-1) + 1
+        last = self._manifests.last()
+        return last["batch"] + 1 if last else 0
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is completely written."""
-        return self.folder.has(f"batch-{batch_id}/{SUCCESS_MARKER}")
+        state = self._state_before(batch_id + 1)
+        return state is not None and state["batch"] == batch_id
+
+    def progress(self) -> object:
+        """What the last batch that said so had read of its source; None if none did."""
+        return (self._manifests.last() or {}).get("progress")
 
     def read(self, before: int | None = None, weeks: Collection[Week] | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch; whole, or only some weeks."""
-        batch_ids = [n for n in self.batch_ids() if before is None or n < before]
-        return self._scan(batch_ids, weeks)
+        return self._stored(before, weeks)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        if not self.has_batch(batch_id):
-            raise FileNotFoundError(f"no complete batch {batch_id} in {self.folder.path}")
-        return self._scan([batch_id], None)
+        return self._scan(self._written_by(batch_id))
 
     def weeks_of_batch(self, batch_id: int) -> set[Week]:
         """The weeks to which one batch wrote."""
-        return set(self._folders_by_week([batch_id]))
+        return {part.week for part in self._written_by(batch_id)}
 
     def stored_before(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """What earlier batches stored for the weeks in which ``rows`` fall."""
-        if not any(earlier < batch_id for earlier in self.batch_ids()):
+        if self._state_before(batch_id) is None:
             return rows.limit(0)
         weeks = _weeks_of(rows, self.time_column) if self.time_column else None
-        return self.read(before=batch_id, weeks=weeks)
+        return self._stored(batch_id, weeks)
+
+    def _stored(self, before: int | None, weeks: Collection[Week] | None) -> DataFrame:
+        state = self._manifests.last() if before is None else self._state_before(before)
+        parts = map(Part._make, state["parts"] if state else [])
+        return self._scan(part for part in parts if weeks is None or part.week in weeks)
 
-    @abstractmethod
-    def _live(self, folders: list[str]) -> list[str]:
-        """Of the folders that batches wrote for one week, oldest first, those that count."""
+    def _state_before(self, batch_id: int) -> dict | None:
+        count = bisect_left(self._manifests, batch_id, key=lambda state: state["batch"])
+        return self._manifests[count - 1] if count else None
 
-    def _scan(self, batch_ids: Sequence[int], weeks: Collection[Week] | None) -> DataFrame:
-        if not self.folder.has(_SCHEMA_FILE):
+    def _written_by(self, batch_id: int) -> list[Part]:
+        state = self._state_before(batch_id + 1)
+        if state is None or state["batch"] != batch_id:
+            raise FileNotFoundError(f"no complete batch {batch_id} in {self.folder.path}")
+        return [Part(*part) for part in state["written"]]
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        state = self._manifests.last()
+        if state is None:
             raise FileNotFoundError(f"no table in {self.folder.path}")
-        schema = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
-        paths = [
-            self.folder.child(folder)
-            for week, folders in self._folders_by_week(batch_ids).items()
-            if weeks is None or week in weeks
-            for folder in self._live(folders)
-        ]
+        schema = StructType.fromJson(state["schema"])
+        paths = [self.folder.child(part.folder) for part in parts]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _folders_by_week(self, batch_ids: Sequence[int]) -> dict[Week, list[str]]:
-        numbers = {f"batch-{batch_id}": batch_id for batch_id in batch_ids}
-        if self.time_column is None:
-            return {None: list(numbers)}
-        pattern = f"batch-{batch_ids[0] if len(batch_ids) == 1 else '*'}/{_WEEK}=*"
-        found = [path for path in self.folder.glob(pattern) if path[0] in numbers]
-        folders: dict[Week, list[str]] = {}
-        for batch, partition in sorted(found, key=lambda path: numbers[path[0]]):
-            value = partition.removeprefix(f"{_WEEK}=")
-            week = None if value == _UNDATED else int(value)
-            folders.setdefault(week, []).append(f"{batch}/{partition}")
-        return folders
-
-    def _commit(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
-        complete = self.batch_ids()
-        if batch_id in complete:
-            return
-        if batch_id < max(complete, default=0):
+    def _commit(
+        self,
+        batch_id: int,
+        build: Callable[[], DataFrame],
+        replaces: bool = False,
+        progress: object = None,
+    ) -> None:
+        """Write a batch beside the stored parts of its weeks, or in their place."""
+        last = self._manifests.last() or {}
+        if last and batch_id <= last["batch"]:
+            if self.has_batch(batch_id):
+                return
             raise ValueError(f"batch {batch_id} is out of order for {self.folder.path}")
         rows = build()
-        if not complete:
-            # A batch without rows leaves no file from which to learn the columns.
-            self.folder.write_text(_SCHEMA_FILE, rows.schema.json())
-        path = self.folder.child(f"batch-{batch_id}")
+        written = self._write(rows, f"batch-{batch_id}", generation=0)
+        replaced = {part.week for part in written} if replaces else set()
+        parts = [Part(*part) for part in last.get("parts", [])]
+        parts = [part for part in parts if part.week not in replaced] + written
+        state = {
+            "batch": batch_id,
+            "schema": last.get("schema") or rows.schema.jsonValue(),
+            "progress": last.get("progress") if progress is None else progress,
+            "written": written,
+            "parts": self._compacted(parts, batch_id),
+        }
+        self._manifests.append(state)
+
+    def _compacted(self, parts: list[Part], batch_id: int, generation: int = 0) -> list[Part]:
+        by_week: dict[Week, list[Part]] = {}
+        for part in parts:
+            if part.generation == generation:
+                by_week.setdefault(part.week, []).append(part)
+        due = {part for own in by_week.values() if len(own) >= PARTS_PER_GENERATION for part in own}
+        if not due:
+            return parts
+        rows = self._condense(self._scan(due))
+        merged = self._write(rows, f"compacted-{batch_id}-{generation}", generation + 1)
+        rest = [part for part in parts if part not in due]
+        return self._compacted(rest + merged, batch_id, generation + 1)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        """What a compaction makes of the rows of several parts."""
+        return rows if self.time_column else rows.hint("rebalance")
+
+    def _write(self, rows: DataFrame, name: str, generation: int) -> list[Part]:
+        path = self.folder.child(name)
         if self.time_column is None:
             write_marked(rows, path)
-        else:
-            week = filled(week_number(self.time_column).cast("string"), _UNDATED)
-            write_marked(rows.withColumn(_WEEK, week).hint("rebalance", _WEEK), path, _WEEK)
+            return [Part(None, name, generation)]
+        week = filled(week_number(self.time_column).cast("string"), _UNDATED)
+        write_marked(rows.withColumn(_WEEK, week).hint("rebalance", _WEEK), path, _WEEK)
+        values = (found.split("=")[1] for _, found in self.folder.glob(f"{name}/{_WEEK}=*"))
+        return [
+            Part(None if value == _UNDATED else int(value), f"{name}/{_WEEK}={value}", generation)
+            for value in values
+        ]
 
 
 class GrowingTable(BatchTable):
@@ -133,7 +178,9 @@ class GrowingTable(BatchTable):
         """Add all rows."""
         self._commit(batch_id, lambda: rows)
 
-    def insert_unseen(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> None:
+    def insert_unseen(
+        self, batch_id: int, rows: DataFrame, keys: Sequence[str], progress: object = None
+    ) -> None:
         """Add the rows whose key is not stored yet; null equals null.
 
         ``rows`` must be unique on ``keys``, which must include the table's time column.
@@ -144,30 +191,54 @@ class GrowingTable(BatchTable):
             same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
             return rows.alias("offered").join(stored, same_key, "left_anti")
 
-        self._commit(batch_id, unseen)
-
-    def _live(self, folders: list[str]) -> list[str]:
-        return folders
+        self._commit(batch_id, unseen, progress=progress)
 
 
 class MergedTable(BatchTable):
     """A table with one row per key, of which a batch rewrites the weeks that it changes."""
 
-    def merge(
-        self, batch_id: int, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, batch_id: int, changes: DataFrame, reduce_rows: Reduce) -> None:
         """Store what ``reduce_rows`` makes of the stored rows and ``changes`` together.
 
         Rows that are reduced to one must agree in the table's time column.
         """
-        self._commit(
-            batch_id,
-            lambda: reduce_rows(self.stored_before(batch_id, changes).unionByName(changes)),
-        )
+
+        def merged() -> DataFrame:
+            return reduce_rows(self.stored_before(batch_id, changes).unionByName(changes))
+
+        self._commit(batch_id, merged, replaces=True)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table, or of the weeks in which they fall."""
-        self._commit(batch_id, lambda: rows)
+        self._commit(batch_id, lambda: rows, replaces=True)
+
+
+class KeyedTable(BatchTable):
+    """A table with one row per key, to which a batch adds only the rows that it changes.
+
+    ``reduce_rows`` picks each key's row. It is applied to every batch, to every compaction and
+    on reading, so it must give the same whichever rows it has been applied to before.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], reduce_rows: Reduce
+    ) -> None:
+        super().__init__(spark, folder)
+        self._keys = list(keys)
+        self._reduce_rows = reduce_rows
+
+    def update(self, batch_id: int, changes: DataFrame) -> None:
+        """Store changes without reading what is stored."""
+        self._commit(batch_id, lambda: self._reduce_rows(changes))
+
+    def read(self, before: int | None = None, weeks: Collection[Week] | None = None) -> DataFrame:
+        """The current row of each key, now or ``before`` a batch."""
+        return self._reduce_rows(self._stored(before, weeks))
+
+    def rows_for(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """The rows that the keys of ``changes`` had before a batch. No other row is sorted."""
+        stored = self.stored_before(batch_id, changes)
+        return self._reduce_rows(stored.join(changes.select(*self._keys), self._keys, "left_semi"))
 
-    def _live(self, folders: list[str]) -> list[str]:
-        return folders[-1:]
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return self._reduce_rows(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,14 @@ class Folder:
         with closing(self._files.create(self._hadoop_path(self.child(name)))) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small new file so that readers see all of it or nothing."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        paths = [self._hadoop_path(self.child(file)) for file in (draft, name)]
+        if self.has(name) or not self._files.rename(*paths):
+            raise FileExistsError(f"another job has written {self.child(name)}")
+
 
 def write_marked(frame: DataFrame, path: str, *partition_by: str) -> None:
     """Write Parquet as the whole content of ``path``, and the success marker last.

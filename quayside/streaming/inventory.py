@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.concurrency import run_together
 from quayside.functions.nulls import filled
-from quayside.layers.current import current_stock, dated_counts
+from quayside.layers.current import dated_counts
 from quayside.layers.silver import POSITION, standardize_inventory
 from quayside.operators.ordered import greatest, latest, ordered_groups
-from quayside.plans.merges import InventoryHistory
-from quayside.sources.batches import GrowingTable, MergedTable
+from quayside.plans.merges import CurrentStock, InventoryHistory
+from quayside.sources.batches import GrowingTable
 from quayside.sources.workspace import cached
 from quayside.streaming.job import StreamJob
 
@@ -41,7 +41,7 @@ class ReorderEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._stock = MergedTable(spark, f"{folder}/stock")
+        self._stock = CurrentStock(spark, f"{folder}/stock")
         self._events = GrowingTable(spark, f"{folder}/events")
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
@@ -49,13 +49,13 @@ class ReorderEvents(StreamJob):
         return {"events": raw.writeStream.foreachBatch(self.apply)}
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        """Continue each position from the count at which the last batch left it."""
+        """Continue the batch's positions from the counts at which earlier batches left them."""
         with cached(dated_counts(standardize_inventory(raw))) as counts:
-            known = self._stock.stored_before(batch_id, counts)
+            known = self._stock.rows_for(batch_id, counts)
             run_together(
                 self.spark,
                 lambda: self._events.append(batch_id, reorder_events(known, counts)),
-                lambda: self._stock.merge(batch_id, counts, current_stock),
+                lambda: self._stock.update(batch_id, counts),
             )
 
     def result(self) -> DataFrame:

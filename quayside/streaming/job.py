@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def with_shuffle_width(stream: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own, so that other jobs keep their settings."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class StreamJob(ABC):
     """A job whose tables and saved progress lie together in one folder.
 

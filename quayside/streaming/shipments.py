@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.concurrency import run_together
-from quayside.functions.exact import dollars
+from quayside.functions.money import Money
 from quayside.functions.nulls import present
 from quayside.functions.parsing import parse_timestamp
 from quayside.functions.times import MICROSECOND, elapsed_micros
@@ -20,9 +20,9 @@ from quayside.layers.silver import ROUTE, clean_shipments
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.dedup import first_per_key
 from quayside.schemas import SHIPMENTS
-from quayside.sources.batches import GrowingTable, MergedTable
+from quayside.sources.batches import GrowingTable, KeyedTable, MergedTable
 from quayside.sources.workspace import checkpoint
-from quayside.streaming.job import StreamJob
+from quayside.streaming.job import StreamJob, with_shuffle_width
 
 _ROUTE_DAY = (*ROUTE, "ship_day")
 
@@ -75,7 +75,7 @@ class RouteDailyTotals(StreamJob):
         reason = F.when(sent.isNull(), "undated").when(lag > self.max_lag // MICROSECOND, "late")
         records = clean_shipments(raw).withColumns({"ship_day": F.to_date(sent), "reason": reason})
         changes = shipment_totals(records.where(~present("reason")), _ROUTE_DAY).select(
-            *_ROUTE_DAY, "rows_with_id", "units", "freight_cents", "delayed"
+            *_ROUTE_DAY, "rows_with_id", "units", *Money.named("freight"), "delayed"
         )
         add_by_day = partial(add_up, keys=_ROUTE_DAY)
         run_together(
@@ -90,7 +90,7 @@ class RouteDailyTotals(StreamJob):
             *_ROUTE_DAY,
             F.col("rows_with_id").alias("shipment_count"),
             F.col("units").alias("total_units"),
-            dollars(F.col("freight_cents")).alias("total_freight_cost"),
+            Money.named("freight").dollars().alias("total_freight_cost"),
             F.col("delayed").alias("delayed_shipments"),
         )
 
@@ -107,33 +107,23 @@ class SupplierScorecard(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
-        self._scorecard = MergedTable(spark, f"{folder}/scorecard")
-
-    def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job. A query copies the session's settings as it starts."""
-        setting = "spark.sql.shuffle.partitions"
-        session_width = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_partitions)
-        try:
-            return super().start(*streams, **trigger)
-        finally:
-            self.spark.conf.set(setting, session_width)
+        # Of a supplier's two rows, the newer counts more records.
+        newest = partial(first_per_key, keys=["supplier"], order=[F.desc("total_shipments")])
+        self._scorecard = KeyedTable(spark, f"{folder}/scorecard", ["supplier"], newest)
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         """One sink that receives the suppliers whose figures have changed."""
-        scorecard = supplier_scorecard(clean_shipments(raw))
+        shipments = clean_shipments(with_shuffle_width(raw, self.state_partitions))
+        scorecard = supplier_scorecard(shipments)
         return {"scorecard": scorecard.writeStream.outputMode("update").foreachBatch(self.apply)}
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the changed suppliers. Of two rows, the newer counts more records."""
+        """Store the rows of the changed suppliers."""
         if self._scorecard.has_batch(batch_id):
             # Spark saves a batch's state while its rows are read, even if they are not needed.
             changed.write.format("noop").mode("append").save()
             return
-        newest = [F.desc("total_shipments")]
-        self._scorecard.merge(
-            batch_id, changed, lambda rows: first_per_key(rows, ["supplier"], newest)
-        )
+        self._scorecard.update(batch_id, changed)
 
     def result(self) -> DataFrame:
         """The scorecard."""

@@ -53,3 +53,12 @@ def test_warehouse_health_recovers_from_a_stop_within_a_batch(spark, awkward_dir
     assert apply.call_args.args[0].count() < 0.75 * raw.count()
     restarted.apply(raw)
     assert_matches_sql(restarted.read(), "warehouse_inventory_health", awkward_dir)
+
+
+def test_progress_covers_the_records_that_were_read_and_not_kept(spark, tmp_path):
+    raw = raw_counts(spark, {}, {}, {}, {})
+    health = merges.IncrementalWarehouseHealth(spark, tmp_path)
+    health.catch_up(raw)
+    with mock.patch.object(health, "apply") as apply:
+        health.catch_up(raw)
+    assert apply.call_args.args[0].isEmpty()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from quayside.layers.totals import add_up
 from quayside.run import Run
-from quayside.sources import workspace
-from quayside.sources.batches import GrowingTable, MergedTable
+from quayside.sources import batches, workspace
+from quayside.sources.batches import GrowingTable, KeyedTable, MergedTable
+from quayside.sources.filesystem import Folder
+from quayside.sources.manifests import Manifests
 from quayside.sources.versions import VersionStore
 from tests.support import values
 
@@ -84,6 +86,38 @@ def test_stored_keys_keep_their_rows_and_null_equals_null(spark, tmp_path):
     assert sorted(values(table.read()), key=repr) == [(None, 1), (JANUARY, 1), (MARCH, 2)]
 
 
+def test_parts_are_compacted_and_a_batch_lists_no_earlier_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PARTS_PER_GENERATION", 2)
+    table = GrowingTable(spark, tmp_path, time_column="day")
+    for batch_id in range(4):
+        table.append(batch_id, daily(spark, (MARCH, batch_id), (None if batch_id else JANUARY, 9)))
+    with mock.patch.object(Folder, "glob", autospec=True, side_effect=Folder.glob) as glob:
+        table.insert_unseen(4, daily(spark, (MARCH, 3), (MARCH, 4)), ["day", "units"])
+    assert [call.args[1] for call in glob.call_args_list] == ["batch-4/week=*"]
+    assert len(table.read(weeks=table.weeks_of_batch(4)).inputFiles()) == 2
+    assert sorted(values(table.read(), "units")) == [0, 1, 2, 3, 4, 9, 9, 9, 9]
+    assert sorted(values(table.read(before=3), "units")) == [0, 1, 2, 9, 9, 9]
+
+
+def test_a_keyed_table_stores_only_changes_until_it_compacts_them(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["day"], by_day)
+    table.update(0, daily(spark, (JANUARY, 1), (MARCH, 1)))
+    for batch_id in (1, 2, 3):
+        table.update(batch_id, daily(spark, (MARCH, 1)))
+    assert values(table.read_batch(3)) == [(MARCH, 1)]
+    assert values(table.rows_for(3, daily(spark, (MARCH, 0)))) == [(MARCH, 3)]
+    assert dict(values(table.read())) == {JANUARY: 1, MARCH: 4}
+    assert all("compacted" in file for file in table.read().inputFiles())
+
+
+def test_the_last_manifest_is_found_at_any_length(spark, tmp_path):
+    manifests = Manifests(Folder(spark, tmp_path))
+    assert manifests.last() is None
+    for number in range(10):
+        manifests.append({"number": number})
+        assert (len(manifests), manifests.last()) == (number + 1, {"number": number})
+
+
 def test_steps_are_stored_in_the_folder_that_the_session_names(spark):
     (file,) = workspace.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_uri() in file

@@ -69,6 +69,15 @@ def test_the_scorecard_has_its_own_number_of_state_partitions(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == session_width
 
 
+def test_a_small_batch_of_counts_rewrites_only_its_own_positions(spark, tmp_path):
+    job = ReorderEvents(spark, tmp_path)
+    job.apply(raw_counts(spark, *({"product_code": str(code)} for code in range(50))), 0)
+    low = {"record_no": 51, "product_code": "7", "snapshot_date": "2026-03-02", "stock_units": "1"}
+    job.apply(raw_counts(spark, low), 1)
+    assert values(job.result(), "product_code", "event_type") == [("7", "raised")]
+    assert spark.read.parquet(str(tmp_path / "stock" / "batch-1")).count() == 1
+
+
 def test_late_and_undated_records_are_set_aside(spark, tmp_path):
     reported = ["2026-03-31T08:00:00", "2026-03-31T08:00:00.000001", "never"]
     raw = raw_shipments(spark, *({"extracted_at": time} for time in reported), {"ship_date": ""})
