@@ -2,66 +2,66 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero
-from quayside.operators.frames import union_all
-from quayside.operators.skew import lookup_join, max_group_rows
-from quayside.operators.tasks import encode, ship_with_tasks
+from quayside.operators.skew import lookup_join
 from quayside.sources.workspace import checkpoint, materialize
 
+_PASSES_PER_CHECKPOINT = 8
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """The ``score`` of each ``node``. The scores add up to 1.
-
-    ``edges`` is a stored frame of ``source`` and ``target`` names with a positive ``weight``.
-    A node without outgoing edges spreads its score over all nodes. Convergence takes dozens of
-    passes, so a graph that is counted to be small makes them in one task; any other by joins.
-    """
-    if edges.count() > max_group_rows(edges.sparkSession):
-        return _rank_by_joins(edges, damping, tolerance)
-    return edges.groupBy().applyInArrow(
-        lambda table: _rank_in_task(table, damping, tolerance), "node string, score double"
-    )
 
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """The ``score`` of each ``node``. The scores add up to 1.
 
-def _rank_in_task(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
-    nodes, (source, target) = encode(edges["source"], edges["target"])
-    weight = edges["weight"].to_numpy().astype(float)
-    share = damping * weight / np.bincount(source, weight)[source]
-    score, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-    while change > tolerance:
-        received = np.bincount(target, share * score[source], len(nodes))
-        updated = received + (1 - received.sum()) / len(nodes)
-        score, change = updated, np.abs(updated - score).sum()
-    return pa.table({"node": nodes, "score": score})
-
+    ``edges`` is a stored frame of ``source`` and ``target`` names, never null, with a positive
+    ``weight``. A node without outgoing edges spreads its score over all nodes.
 
-def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    links = materialize(lookup_join(edges, sent, ["source"]).select("source", "target", share))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = checkpoint(nodes.withColumn("received", F.lit(0.0)))
-    node_count = state.count()
-    # Whatever does not travel along an edge is shared equally.
-    score, change = F.lit(1 / node_count), float("inf")
+    Whatever does not travel along an edge is kept by an extra node, named null, which stands for
+    an equal share of every other. That makes a pass one join and one aggregate with no total to
+    collect, so several passes share a job. They end when a job moves less than ``tolerance``.
+    """
+    nodes = checkpoint(_nodes(edges))
+    node_count = max(nodes.count(), 1)
+    links = _links(edges, nodes, node_count, damping)
+    scores = links.where(F.col("source").isNull()).select("target", "share").toDF("node", "score")
+    change = float("inf")
     while change > tolerance:
-        passed = state.join(links, F.col("node") == F.col("source")).select(
-            F.col("target").alias("node"), (score * F.col("share")).alias("passed")
-        )
-        state = checkpoint(
-            union_all([state.select("node", "received"), passed])
+        before = scores.select("node", F.col("score").alias("before"))
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            scores = (
+                scores.join(links, F.col("node").eqNullSafe(F.col("source")))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            )
+        scores = checkpoint(
+            scores.unionByName(before, allowMissingColumns=True)
             .groupBy("node")
-            .agg(sum_or_zero("passed").alias("received"), F.sum("received").alias("before"))
+            .agg(sum_or_zero("score").alias("score"), sum_or_zero("before").alias("before"))
         )
-        moved = F.abs(F.col("received") - F.col("before"))
-        travelled, change = state.agg(F.sum("received"), F.sum(moved)).first()
-        score = F.col("received") + (1 - travelled) / node_count
-    return state.select("node", score.alias("score"))
+        kept = F.when(F.col("node").isNull(), F.col("score"))
+        moved = F.abs(F.col("score") - F.col("before"))
+        shared, change = scores.agg(sum_or_zero(kept), sum_or_zero(moved)).first()
+    ranked = scores.where(F.col("node").isNotNull())
+    return ranked.select("node", (F.col("score") + shared / node_count).alias("score"))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.col("weight").cast("double").alias("sent")),
+        F.struct(F.col("target").alias("node"), F.lit(0.0).alias("sent")),
+    )
+    return edges.select(F.inline(ends)).groupBy("node").agg(F.sum("sent").alias("sent"))
 
 
-ship_with_tasks(__name__)
+def _links(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node passes to each other, the extra one included."""
+    sent, extra = F.col("sent"), F.lit(None)
+    along_edges = lookup_join(edges, nodes.toDF("source", "sent"), ["source"]).select(
+        "source", "target", (damping * F.col("weight") / sent).alias("share")
+    )
+    own = along_edges.union(nodes.select("node", extra, F.when(sent > 0, 1 - damping).otherwise(1)))
+    reaching_all = own.union(nodes.select(extra, "node", F.lit(0)))
+    on_average = reaching_all.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
+    return materialize(own.union(on_average.select(extra, "target", "share")).hint("rebalance"))

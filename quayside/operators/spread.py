@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import first_per_key
 from quayside.operators.frames import union_all
-from quayside.operators.skew import max_group_rows, split_hot_groups
+from quayside.operators.skew import max_group_rows, shuffle_tasks, split_hot_groups
 from quayside.operators.tasks import encode, ship_with_tasks
 from quayside.sources.workspace import materialize
 
+_BUCKETS_PER_TASK = 4
+
 
 def affected_legs(legs: DataFrame) -> DataFrame:
     """Each group's earliest leg, and all legs that leave where an affected one has arrived.
@@ -23,9 +25,11 @@ def affected_legs(legs: DataFrame) -> DataFrame:
     """
     legs = materialize(legs)
     ordinary, hot = split_hot_groups(legs, ["group"])
-    bucket_count = legs.count() // max_group_rows(legs.sparkSession) + 1
+    tasks = shuffle_tasks(legs)
+    bucket_count = _BUCKETS_PER_TASK * tasks + legs.count() // max_group_rows(legs.sparkSession)
     traced = (
         ordinary.withColumn("_bucket", F.pmod(F.xxhash64("group"), F.lit(bucket_count)))
+        .repartition(tasks, "_bucket")
         .groupBy("_bucket")
         .applyInArrow(lambda table: _trace_in_task(table.drop_columns("_bucket")), legs.schema)
     )

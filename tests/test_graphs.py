@@ -48,8 +48,7 @@ def test_cheapest_paths_prefer_low_cost_and_then_few_legs(spark):
     assert (best[0, 2], best[0, 6], best[5, 2], best[8, 9]) == ((2, 1), (6, 5), (3, 3), (5, 1))
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("senders", [2, 6], ids=["in one task", "by joins"])
+@pytest.mark.parametrize("senders", [1, 2, 6])
 def test_pagerank_reaches_the_fixed_point(spark, senders):
     pairs = [(a, b) for a in range(senders) for b in range(1, 7) if a != b]
     weights = {(f"n{a}", f"n{b}"): 1 + (a * b) % 5 for a, b in pairs}
@@ -91,6 +90,11 @@ def test_spread_is_the_same_in_tasks_and_by_joins(spark):
     assert sorted(values(affected_legs(spark.createDataFrame(legs)))) == sorted(expected)
 
 
+def test_even_few_legs_are_traced_in_several_tasks(spark):
+    legs = spark.createDataFrame([Leg(f"g{n}", "A", "B", 0, 1, n) for n in range(100)])
+    assert affected_legs(legs).selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_transport_plans_are_as_good_as_the_best_of_all_plans():
     generator = np.random.default_rng(0)
     plans = np.array(list(itertools.product(range(4), repeat=9))).reshape(-1, 3, 3)
