@@ -2,7 +2,7 @@
 
 Each position's daily use, full level and counting noise are learnt as quantiles, which a few
 wrong counts do not move. A count fits if it follows from the one before by ordinary use, or by
-running low and being refilled.
+running low and being refilled. A position with few counts borrows from its category's pattern.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.nulls import filled, present
 from quayside.functions.times import MICROS_PER_DAY, elapsed_micros
-from quayside.layers.current import dated_counts
 from quayside.layers.silver import POSITION, all_known
 from quayside.operators.ordered import latest, ordered_groups
 from quayside.operators.skew import lookup_join
@@ -27,30 +26,47 @@ _REFILL_BELOW = 1 / 3
 _REFILL_UP_TO = 1.25
 # The number of a position's own steps that weigh as much as the assumed noise.
 _PRIOR_STEPS = 8
+# The quantile taken as the full level of 2, 3, ... and 10 or more counts: never their highest.
+_FULL_QUANTILES = [0.5, 0.6, 0.75, 0.8, 0.8, 0.8, 0.8, 0.8, 0.9]
 
 
-def count_anomalies(inventory: DataFrame, threshold: float = 5.0, min_steps: int = 8) -> DataFrame:
+def count_anomalies(inventory: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The silver counts that are negative or over ``threshold`` deviations from any usual level.
 
-    After a doubtful count, the next may also follow from the one before that, so a wrong count
-    is flagged alone. Positions with fewer than ``min_steps`` steps between counts are left out.
+    Every count is examined. After a doubtful one, the next may also follow from the one before
+    that, and a position's first count is judged by the two that follow, so a wrong count is
+    flagged alone. One without such neighbours, or without a known warehouse, product or time,
+    only has to lie between empty and full.
     """
     this, last, before_last = (F.col(name) for name in ("this", "last", "before_last"))
-    stock, expected = this["stock_units"], _nearest_usual_level(this, last)
-    score = _deviations(this, last)
-    last_is_doubtful = _deviations(last, before_last) > threshold / 2
-    is_excused = filled(last_is_doubtful & (_deviations(this, before_last) <= threshold), False)
-    reason = F.when(stock < 0, "negative_stock").when(stock < expected, "too_low")
+    first, second, third = (F.col("opening")[name] for name in ("before_last", "last", "this"))
+
+    def follows(count: Column, earlier: Column, within: float = threshold) -> Column:
+        return _deviations(count, earlier) <= within
+
+    bad_start = ~follows(second, first) & ~follows(third, first) & follows(third, second)
+    after_doubt = ~follows(last, before_last, threshold / 2) & follows(this, before_last)
+    is_second = last.isNotNull() & before_last.isNull()
+    is_excused = filled(F.when(is_second, bad_start).otherwise(after_doubt), False)
+    stock, score = this["stock_units"], F.col("anomaly_score")
+    expected = (
+        F.when(last.isNotNull(), _nearest_usual_level(this, last))
+        .when(bad_start & (this == first), second["stock_units"] + _used(second, first))
+        .otherwise(F.greatest(F.least(stock, _REFILL_UP_TO * F.col("ceiling")), F.lit(0.0)))
+    )
+    reason = F.when(stock < 0, "negative_stock").when(stock < F.col("expected_units"), "too_low")
     return (
-        _with_pattern(materialize(_steps(inventory)), min_steps)
-        .where(present("last") & ((stock < 0) | ((score > threshold) & ~is_excused)))
+        _with_pattern(materialize(_steps(inventory)))
+        .withColumn("expected_units", expected)
+        .withColumn("anomaly_score", F.abs(stock - F.col("expected_units")) / F.col("noise"))
+        .where((stock < 0) | ((score > threshold) & ~is_excused))
         .select(
             "record_no",
             *POSITION,
             "this.*",
-            expected.alias("expected_units"),
+            "expected_units",
             "daily_use",
-            score.alias("anomaly_score"),
+            score,
             reason.otherwise("too_high").alias("reason"),
         )
     )
@@ -58,34 +74,74 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0, min_steps: int
 
 def _steps(inventory: DataFrame) -> DataFrame:
     """Each count as ``this``, with the ``last`` one of its position and the one ``before_last``."""
-    counts = dated_counts(inventory.where(all_known("warehouse"))).select(
-        "record_no", *POSITION, F.struct("snapshot_date", "stock_units").alias("this")
+    in_series = F.col("in_series")
+    counts = inventory.select(
+        "record_no",
+        *POSITION,
+        "category",
+        F.struct("snapshot_date", "stock_units").alias("this"),
+        (all_known("warehouse") & present("product_code", "snapshot_date")).alias("in_series"),
     )
     return (
         ordered_groups(materialize(counts), POSITION, ["this"])
-        .preceding(last=latest(F.col("this")))
+        .preceding(last=latest(F.when(in_series, F.col("this"))))
         .preceding(before_last=latest(F.col("last")))
         .rows()
     )
 
 
-def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
-    """Add each position's ``daily_use``, ``full_level`` and ``noise``."""
-    this, last = F.col("this"), F.col("last")
+def _with_pattern(steps: DataFrame) -> DataFrame:
+    """Add each position's pattern, filled in from its category as far as its own steps are few."""
+    own, step_count = materialize(_own_patterns(steps)), F.col("steps")
+    is_known, full = step_count >= _PRIOR_STEPS, F.col("full_level")
+    pooled = own.groupBy("category").agg(
+        F.percentile_approx(F.when(step_count > 0, full), 0.9).alias("pooled_level"),
+        F.percentile_approx(F.when(step_count > 2, F.col("daily_use")), 0.5).alias("pooled_use"),
+    )
+    ceiling, pooled_use = F.greatest(full, "pooled_level"), filled("pooled_use", 0.0)
+    # Where the daily use is a guess, all that it takes from one count to the next is uncertain.
+    guessed = F.greatest("daily_use", pooled_use) * filled("days_apart", 0.0)
+    pooled_noise = F.greatest(F.hypot(_PRIOR_NOISE * full, guessed), F.lit(1.0))
+    patterns = (
+        lookup_join(own, pooled, ["category"])
+        .withColumns(
+            {
+                "ceiling": ceiling,
+                "full_level": F.when(is_known, full).otherwise(ceiling),
+                "daily_use": F.when(step_count > 2, F.col("daily_use")).otherwise(pooled_use),
+            }
+        )
+        .withColumn("noise", F.when(is_known, F.col("noise")).otherwise(pooled_noise))
+        .select(*POSITION, "opening", "ceiling", "full_level", "daily_use", "noise")
+    )
+    return lookup_join(steps, patterns, POSITION, "inner")
+
+
+def _own_patterns(steps: DataFrame) -> DataFrame:
+    """Each position's ``daily_use``, ``full_level``, ``noise`` and three ``opening`` counts."""
+    this, last, before_last = (F.col(name) for name in ("this", "last", "before_last"))
     stock, step_count = this["stock_units"].cast("double"), F.count(last)
-    use = F.percentile_approx((last["stock_units"] - stock) / _days_between(last, this), 0.5)
+    days, triple = _days_between(last, this), F.struct(before_last, last, this)
+    use = F.percentile_approx((last["stock_units"] - stock) / days, 0.5)
+    place = F.least(F.count("*") - 2, F.lit(len(_FULL_QUANTILES) - 1)).cast("int")
     levels = steps.groupBy(*POSITION).agg(
-        (step_count >= min_steps).alias("is_known"),
         F.greatest(use, F.lit(0.0)).alias("daily_use"),
-        F.percentile_approx(stock, 0.9).alias("full_level"),
+        F.get(F.percentile_approx(stock, _FULL_QUANTILES), place).alias("full_level"),
     )
-    with_levels = lookup_join(steps, levels.where("is_known"), POSITION, "inner")
     own = _DEVIATIONS_PER_MAD * F.percentile_approx(F.abs(stock - _run_down(this, last)), 0.5)
     assumed = _PRIOR_NOISE * F.col("full_level")
     variance = (step_count * own**2 + _PRIOR_STEPS * assumed**2) / (step_count + _PRIOR_STEPS)
-    noise = F.greatest(F.sqrt(variance), F.lit(1.0)).alias("noise")
-    patterns = with_levels.groupBy(*POSITION, "daily_use", "full_level").agg(noise)
-    return lookup_join(steps, patterns, POSITION, "inner")
+    return (
+        lookup_join(steps, levels, POSITION, "inner")
+        .groupBy(*POSITION, "daily_use", "full_level")
+        .agg(
+            F.max("category").alias("category"),
+            step_count.alias("steps"),
+            F.avg(days).alias("days_apart"),
+            F.greatest(F.sqrt(variance), F.lit(1.0)).alias("noise"),
+            F.min(F.when(present("before_last"), triple)).alias("opening"),
+        )
+    )
 
 
 def _days_between(earlier: Column, count: Column) -> Column:

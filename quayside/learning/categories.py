@@ -1,20 +1,28 @@
-"""A product's category, predicted from its description."""
+"""A product's category, predicted from its description by complement naive Bayes.
+
+The model is a table with one row per term, so it holds any vocabulary, and scoring is a join
+(Rennie et al., "Tackling the Poor Assumptions of Naive Bayes Text Classifiers", 2003).
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import Column, DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.exact import sum_or_zero
 from quayside.functions.nulls import filled, present
 from quayside.functions.text import normal_name
 from quayside.operators.dedup import first_per_key
+from quayside.operators.skew import lookup_join
+from quayside.sources.filesystem import Folder
 
 _SHORT_FIELDS = ("brands", "quantity", "packaging")
-# The model holds this many numbers per category at most, however large the catalog is.
-_MAX_VOCABULARY = 2**17
+_TAG_FILE = "tags.json"
+_TERM_TABLE = "terms"
+_TERM_SCHEMA = "term string, counts array<bigint>, total bigint"
 
 
 def label_products(raw_products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -31,24 +39,53 @@ def label_products(raw_products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(training: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to tagged products. With none to learn from, it predicts null."""
-    if training.isEmpty():
-        statement = "SELECT *, CAST(NULL AS STRING) AS predicted_tag FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
-    tags = StringIndexer(inputCol="known_tag", outputCol="label").fit(training)
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_VOCABULARY),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=tags.labels),
-    ]
-    return Pipeline(stages=stages).fit(tags.transform(training).withColumn("terms", _terms()))
+class TagClassifier:
+    """A fitted model in a folder: each term's count per tag, and a number for each tag."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        folder = Folder(spark, path)
+        if not folder.has(_TAG_FILE):
+            raise FileNotFoundError(f"no complete model in {path}")
+        self._log_others: dict[str, float] = json.loads(folder.read_text(_TAG_FILE))
+        self.terms = _read_terms(spark, folder)
+
+    @classmethod
+    def fit(cls, training: DataFrame, path: str) -> TagClassifier:
+        """Learn from products with a ``known_tag``. The configured list bounds those tags."""
+        spark, tag = training.sparkSession, F.col("known_tag")
+        folder = Folder(spark, path)
+        tags = sorted(name for (name,) in training.select(tag).distinct().collect())
+        counts = F.array(*(F.count_if(tag == name) for name in tags)).cast("array<bigint>")
+        by_term = training.select(tag, F.explode(_terms()).alias("term")).groupBy("term")
+        by_term.agg(counts.alias("counts"), F.count("*").alias("total")).write.parquet(
+            folder.child(_TERM_TABLE)
+        )
+        others = (F.sum(_smoothed_others(index)) for index in range(len(tags)))
+        _, *totals = _read_terms(spark, folder).agg(F.count("*"), *others).first()
+        folder.write_text(_TAG_FILE, json.dumps(dict(zip(tags, map(math.log, totals))), indent=2))
+        return cls(spark, path)
+
+    def predict(self, products: DataFrame) -> DataFrame:
+        """Add ``predicted_tag``: the tag, if any, whose rivals explain the terms worst."""
+        if not self._log_others:
+            return products.withColumn("predicted_tag", F.lit(None).cast("string"))
 
+        def rated(index: int, tag: str) -> Column:
+            explained = sum_or_zero(F.log(_smoothed_others(index)))
+            score = F.round(F.count("total") * self._log_others[tag] - explained, 9)
+            return F.struct(score.alias("score"), F.lit(tag).alias("tag"))
 
-def predict_tags(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add ``predicted_tag``."""
-    predicted = model.transform(products.withColumn("terms", _terms()))
-    return predicted.select(*products.columns, "predicted_tag")
+        best = F.array_max(F.array(*(rated(*entry) for entry in enumerate(self._log_others))))
+        described = products.withColumn("_terms", _terms())
+        guesses = (
+            described.select("_terms")
+            .distinct()
+            .withColumn("term", F.explode("_terms"))
+            .join(self.terms, "term", "left")
+            .groupBy("_terms")
+            .agg(best["tag"].alias("predicted_tag"))
+        )
+        return lookup_join(described, guesses, ["_terms"]).drop("_terms")
 
 
 def classifier_quality(predicted: DataFrame) -> dict[str, float | None]:
@@ -58,6 +95,15 @@ def classifier_quality(predicted: DataFrame) -> dict[str, float | None]:
     return quality.first().asDict()
 
 
+def _read_terms(spark: SparkSession, folder: Folder) -> DataFrame:
+    return spark.read.schema(_TERM_SCHEMA).parquet(folder.child(_TERM_TABLE))
+
+
+def _smoothed_others(index: int) -> Column:
+    """One more than a term's count under all tags but one."""
+    return F.col("total") - F.col("counts")[index] + 1
+
+
 def _terms() -> Column:
     """The words of the name, and each other field as one term."""
     whole_fields = (

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero
 from quayside.functions.nulls import filled
 from quayside.sources.workspace import checkpoint
 
-_HISTORY_WEEKS = 26
+# A week weighs half as much as one that is this many weeks more recent.
+_HALF_LIFE_WEEKS = 26
+# After a longer silence of all categories, weeks are taken as unrecorded and not as empty.
+_LONGEST_LULL_WEEKS = 4
 
 
 def forecast_demand(shipments: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast each category's units for ``days`` days from the shipments before ``first_day``.
+    """Forecast each category's units for ``days`` days from all shipments before ``first_day``.
 
-    A line through a category's weekly totals gives its level. Few categories have enough rows
-    for a weekday pattern of their own, so all share one. ``actual_units`` is what was shipped.
+    A line through a category's weekly totals gives its level, recent weeks weighing more. Few
+    categories have enough rows for a weekday pattern of their own, so all share one.
+    ``actual_units`` is what was shipped.
     """
     day = F.col("forecast_day")
     daily = checkpoint(
@@ -28,51 +34,69 @@ def forecast_demand(shipments: DataFrame, first_day: date, days: int = 14) -> Da
     )
     week = F.floor(F.datediff(day, F.lit(first_day)) / 7)
     history = daily.where(day < first_day).withColumn("week", week)
+    weeks, by_weekday = _calendar(history)
+    # One more unit per weekday makes the pattern flat where there is no history.
+    pattern = 2.0 ** (weeks / _HALF_LIFE_WEEKS) @ by_weekday + 1
+    shares = F.lit((pattern / pattern.sum()).tolist())
     weekly_units = F.greatest(F.col("level") + F.col("slope") * week, F.lit(0.0))
     horizon = [first_day + timedelta(days=offset) for offset in range(days)]
     return (
-        _trend_lines(history)
+        _trend_lines(history, weeks)
         .withColumn("forecast_day", F.explode(F.lit(horizon)))
         .join(daily, ["category", "forecast_day"], "left")
         .select(
             "category",
             day,
             filled("units", 0).alias("actual_units"),
-            (weekly_units * _weekday_shares(history)[F.weekday(day)]).alias("forecast_units"),
+            (weekly_units * shares[F.weekday(day)]).alias("forecast_units"),
         )
     )
 
 
-def _weekday_shares(history: DataFrame) -> Column:
-    """Seven numbers: each weekday's share of the units of all categories, from Monday on."""
-    recent = history.where(F.col("week") >= -_HISTORY_WEEKS)
-    units = dict(recent.groupBy(F.weekday("forecast_day")).sum("units").collect())
-    # One more unit per weekday makes the pattern flat where there is no history.
-    smoothed = [units.get(weekday, 0) + 1 for weekday in range(7)]
-    return F.lit([value / sum(smoothed) for value in smoothed])
+def _calendar(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The weeks with shipments, which the calendar bounds, and their units from Monday on."""
+    weekday, units = F.weekday("forecast_day"), F.col("units").cast("double")
+    totals = (sum_or_zero(F.when(weekday == number, units)) for number in range(7))
+    table = np.array(history.groupBy("week").agg(*totals).collect(), float).reshape(-1, 8)
+    return table[:, 0].astype(np.int64), table[:, 1:]
+
 
+def _recorded_weeks(weeks: np.ndarray) -> pa.Table:
+    """For each ``first_week``, the sums over the recorded weeks from then on that a line needs."""
+    lulls = (weeks[:, None] + np.arange(_LONGEST_LULL_WEEKS + 1)).clip(max=-1)
+    recorded = np.unique(np.append(lulls, -1))[::-1]
+    weights = 2.0 ** (recorded / _HALF_LIFE_WEEKS)
+    terms = {"w": weights, "ww": weights**2, "wt": weights * recorded, "wtt": weights * recorded**2}
+    sums = {name: term.cumsum() for name, term in terms.items()}
+    return pa.table({"first_week": recorded, **sums})
 
-def _trend_lines(history: DataFrame) -> DataFrame:
+
+def _trend_lines(history: DataFrame, weeks: np.ndarray) -> DataFrame:
     """Each category's weekly units as ``level + slope * week``; the last past week is -1.
 
     Weeks without shipments count as zero without having rows. The slope is shrunk by the share
     of it that noise alone would explain.
     """
     week, units = F.col("week"), F.col("units")
-    weekly = history.groupBy("category", week).agg(F.sum(units).cast("double").alias("units"))
-    recent_units = F.when(week >= -_HISTORY_WEEKS, units)
-    sums = weekly.groupBy("category").agg(
-        filled(-F.min(F.when(week >= -_HISTORY_WEEKS, week)), 1).alias("weeks"),
-        sum_or_zero(recent_units).alias("sum"),
-        sum_or_zero(recent_units * week).alias("moment"),
-        sum_or_zero(recent_units * units).alias("squares"),
+    weighted = F.pow(F.lit(2.0), week / _HALF_LIFE_WEEKS) * units
+    sums = (
+        history.groupBy("category", week)
+        .agg(F.sum(units.cast("double")).alias("units"))
+        .groupBy("category")
+        .agg(
+            F.min(week).alias("first_week"),
+            F.sum(weighted).alias("wy"),
+            F.sum(weighted * week).alias("wty"),
+            F.sum(weighted * units).alias("wyy"),
+        )
+        .join(history.sparkSession.createDataFrame(_recorded_weeks(weeks)), "first_week")
     )
-    weeks = F.col("weeks")
-    mean, middle = F.col("sum") / weeks, -(weeks + 1) / 2
-    week_scatter = weeks * (weeks * weeks - 1) / 12
-    fitted = F.try_divide(F.col("moment") - middle * F.col("sum"), week_scatter)
+    w, ww, wt, wtt, wy, wty, wyy = map(F.col, ("w", "ww", "wt", "wtt", "wy", "wty", "wyy"))
+    mean, middle = wy / w, wt / w
+    week_scatter, spare_weeks = wtt - middle * wt, w * w / ww - 2
+    fitted = F.try_divide(wty - middle * wy, week_scatter)
     explained = fitted * fitted * week_scatter
-    noise = F.try_divide(F.col("squares") - mean * F.col("sum") - explained, weeks - 2)
+    noise = F.when(spare_weeks > 0, (wyy - mean * wy - explained) / spare_weeks)
     slope = filled(fitted * F.try_divide(explained, explained + 2 * F.abs(noise)), 0.0)
     return sums.withColumn("slope", slope).select(
         "category", "slope", (mean - F.col("slope") * middle).alias("level")

@@ -13,7 +13,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.concurrency import run_together
 from quayside.dataset import REPORT_DAY, Dataset
 from quayside.functions.nulls import filled
 from quayside.functions.times import moment
@@ -89,12 +88,9 @@ def product_category_classifier(
     is_held_out = F.substring("product_code", -1, 1).isin("0", "5")
     is_example = F.col("known_tag").isNotNull() & ~is_held_out
     path = _model_path(spark, root, "product_category")
-    model = categories.fit_classifier(products.where(is_example))
-    predicted = categories.predict_tags(model, products.where(~is_example))
-    _, quality = run_together(
-        spark, lambda: model.save(path), lambda: categories.classifier_quality(predicted)
-    )
-    _report(spark, path, quality)
+    model = categories.TagClassifier.fit(products.where(is_example), path)
+    predicted = checkpoint(model.predict(products.where(~is_example)))
+    _report(spark, path, categories.classifier_quality(predicted))
     return predicted.select("product_code", "known_tag", "predicted_tag")
 
 

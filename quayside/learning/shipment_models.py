@@ -1,10 +1,13 @@
 """How likely a shipment is to be delayed, and what it should cost.
 
-Both models take current shipments and use only what is known when a shipment leaves.
+Both models take current shipments and use only what is known when a shipment leaves. Each
+learns, and saves with itself, up to which units, weight and transit time it can be trusted.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +16,12 @@ from quayside.functions.exact import clamp
 from quayside.functions.nulls import filled
 from quayside.layers.silver import DELAYED, ROUTE
 from quayside.learning.effects import BINOMIAL, GAUSSIAN, Design, EffectsModel, Factor
+from quayside.sources.filesystem import Folder
 
 _LATER_WEEKDAYS = ("tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
-_LONGEST_PLAUSIBLE_TRANSIT = 60
+_RANGE_FILE = "ranges.json"
+# How far beyond nine tenths of its examples a model is trusted.
+_TRUSTED_MULTIPLE = 10
 
 DELAY_DESIGN = Design(
     BINOMIAL,
@@ -46,12 +52,12 @@ def is_delayed() -> Column:
 
 def fit_delay_model(shipments: DataFrame, path: str) -> EffectsModel:
     """Learn the odds of a delay from shipments with a known status, and save the model."""
-    return EffectsModel.fit(DELAY_DESIGN, _with_features(shipments), is_delayed(), path)
+    return _fit(DELAY_DESIGN, shipments, is_delayed(), path)
 
 
 def predict_delays(model: EffectsModel, shipments: DataFrame) -> DataFrame:
     """Add ``delay_probability``."""
-    scored = model.predict(_with_features(shipments), "delay_probability")
+    scored = model.predict(_with_features(shipments, model.folder), "delay_probability")
     return scored.select(*shipments.columns, "delay_probability")
 
 
@@ -75,13 +81,12 @@ def fit_freight_model(shipments: DataFrame, path: str) -> EffectsModel:
     Its logarithm is modelled: weight, distance and supplier multiply, every prediction is
     positive, and a tenfold billing error pulls only a little.
     """
-    label = F.log("freight_cost_usd")
-    return EffectsModel.fit(FREIGHT_DESIGN, _with_features(shipments), label, path)
+    return _fit(FREIGHT_DESIGN, shipments, F.log("freight_cost_usd"), path)
 
 
 def predict_freight(model: EffectsModel, shipments: DataFrame) -> DataFrame:
     """Add ``predicted_freight_usd``."""
-    scored = model.predict(_with_features(shipments), "log_freight")
+    scored = model.predict(_with_features(shipments, model.folder), "log_freight")
     finite = F.exp(clamp(F.col("log_freight"), -700, 700))
     return scored.select(*shipments.columns, finite.alias("predicted_freight_usd"))
 
@@ -94,11 +99,27 @@ def freight_quality(scored: DataFrame) -> dict[str, float | None]:
     return quality.first().asDict()
 
 
-def _with_features(shipments: DataFrame) -> DataFrame:
-    transit, units = F.col("transit_days"), F.col("quantity_units")
-    has_plan = filled(transit.between(0, _LONGEST_PLAUSIBLE_TRANSIT), False)
-    log_units = F.log(clamp(units, 1, 1e6))
-    log_kg = F.log(clamp(filled(units * F.col("unit_weight_kg"), 1), 1, 1e6))
+def _sizes() -> dict[str, Column]:
+    units = F.col("quantity_units")
+    return {"days": F.col("transit_days"), "units": units, "kg": units * F.col("unit_weight_kg")}
+
+
+def _fit(design: Design, shipments: DataFrame, label: Column, path: str) -> EffectsModel:
+    usual = (F.percentile_approx(size, 0.9).alias(name) for name, size in _sizes().items())
+    found = shipments.agg(*usual).first().asDict()
+    ranges = {name: _TRUSTED_MULTIPLE * float(max(size or 1, 1)) for name, size in found.items()}
+    folder = Folder(shipments.sparkSession, path)
+    folder.write_text(_RANGE_FILE, json.dumps(ranges, indent=2))
+    return EffectsModel.fit(design, _with_features(shipments, folder), label, path)
+
+
+def _with_features(shipments: DataFrame, model_folder: Folder) -> DataFrame:
+    """Beyond the learned ranges, a load counts as the largest one and a transit time as no plan."""
+    most, sizes = json.loads(model_folder.read_text(_RANGE_FILE)), _sizes()
+    transit = sizes["days"]
+    has_plan = filled(transit.between(0, most["days"]), False)
+    log_units = F.log(clamp(sizes["units"], 1, most["units"]))
+    log_kg = F.log(clamp(filled(sizes["kg"], 1), 1, most["kg"]))
     weekday = F.weekday(F.to_date("ship_date"))
     return shipments.withColumns(
         {

@@ -8,12 +8,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from quayside.dataset import Dataset
 from quayside.layers.silver import clean_inventory
 from quayside.learning import categories, queries, shipment_models
 from quayside.learning.anomalies import count_anomalies
+from quayside.learning.demand import forecast_demand
 from quayside.learning.effects import EffectsModel
 from quayside.learning.segments import MEASURES, supplier_segments
 from tests.records import raw_counts, raw_products, write_data_folder
@@ -108,17 +108,45 @@ def test_categories_are_predicted_whatever_the_case_and_padding(spark, sample_di
     assert quality["accuracy"] > 0.7
     names = ["Mild Plum Soup", "　MILD plum soup\n", None]
     products = raw_products(spark, *({"product_name": name} for name in names))
-    guesses = values(categories.predict_tags(PipelineModel.load(path), products), "predicted_tag")
+    guesses = values(categories.TagClassifier(spark, path).predict(products), "predicted_tag")
     assert guesses[0] == guesses[1] and guesses[2]
 
 
-def test_a_single_training_tag_is_always_predicted(spark):
+def test_a_single_training_tag_is_always_predicted(spark, tmp_path):
     nameless = raw_products(spark, {"product_name": None})
     products = nameless.selectExpr("*", "'en:teas' AS known_tag")
-    predicted = categories.predict_tags(categories.fit_classifier(products), products)
+    predicted = categories.TagClassifier.fit(products, tmp_path).predict(products)
     assert values(predicted, "predicted_tag") == ["en:teas"]
 
 
+def test_no_training_term_is_dropped(spark, tmp_path):
+    products = spark.range(150_000).selectExpr(
+        "concat('word', id) AS product_name",
+        "'' AS brands",
+        "'' AS quantity",
+        "'' AS packaging",
+        "concat('tag', id % 2) AS known_tag",
+    )
+    model = categories.TagClassifier.fit(products, tmp_path)
+    assert model.terms.count() == 150_003
+    assert categories.classifier_quality(model.predict(products.sample(0.01, 0)))["accuracy"] == 1
+
+
+def test_history_of_any_age_counts_and_a_stray_date_does_no_harm(spark):
+    first_day = date(2026, 5, 11)
+    rows = [
+        (category, first_day - timedelta(weeks=age), early if age > 26 else 100)
+        for category, early in {"steady": 100, "stray": 100, "once busier": 300}.items()
+        for age in range(1, 41)
+    ]
+    rows.append(("stray", date(1970, 1, 1), 100))
+    shipments = spark.createDataFrame(rows, ["category", "ship_date", "quantity_units"])
+    forecast = forecast_demand(shipments, first_day, days=7).groupBy("category")
+    totals = dict(values(forecast.sum("forecast_units").toDF("category", "units")))
+    assert [totals["steady"], totals["stray"]] == pytest.approx([100, 100])
+    assert totals["once busier"] < 90
+
+
 def test_segments_are_tight_settled_and_ordered(spark, sample_dir):
     suppliers = queries.supplier_segments(spark, sample_dir).toArrow().to_pandas()
     measures = suppliers[list(MEASURES)]
@@ -157,3 +185,29 @@ def test_wrong_counts_are_flagged_but_not_refills_or_the_counts_after(spark):
     flagged = count_anomalies(clean_inventory(raw_counts(spark, *rows)))
     assert len(spoilt) == 30
     assert set(values(flagged, "record_no")) == spoilt
+
+
+def test_short_series_first_counts_and_counts_without_a_position_are_examined(spark):
+    series = {
+        ("A", "short"): [500, 490, -50, 470, 46000, 450, 440, 430],
+        ("A", "wrong start"): [5000, 490, 480, 470, 460, 450, 440, 430, 420, 410],
+        ("A", "refilled"): [60, 50, 480],
+        ("A", "once"): [90000],
+        ("Unknown", "anywhere"): [500, 20, -7, 480],
+        ("A", None): [-3],
+    }
+    rows = [
+        {
+            "warehouse": place,
+            "product_code": code,
+            "snapshot_date": f"2026-03-{day:02}",
+            "stock_units": str(units),
+        }
+        for (place, code), counts in series.items()
+        for day, units in enumerate(counts, start=1)
+    ]
+    flagged = count_anomalies(clean_inventory(raw_counts(spark, *rows)))
+    assert dict(values(flagged, "stock_units", "reason")) == {
+        **dict.fromkeys([-50, -7, -3], "negative_stock"),
+        **dict.fromkeys([46000, 5000, 90000], "too_high"),
+    }
