@@ -8,6 +8,7 @@ taken whole or not at all, with their values as they were written.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_broken",
 }
+_SEAL = f"_{uuid.uuid4().hex}"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 # Each match starts where the last one ended and steps over whole strings on its way.
@@ -28,16 +30,19 @@ STRING_MARK = "s"
 
 def parse_document(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one well-formed JSON value of a type; otherwise give null."""
-    # Inside an envelope, anything that follows the value breaks the envelope's own syntax.
+    # Inside an envelope, anything that follows the value breaks the envelope's own syntax, or
+    # adds a value or a member to it. A text cannot rebuild the envelope, for want of its name.
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), text, F.lit(',null],"_closed":true}')),
-        f"_values array<{data_type}>, _closed boolean, _broken string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f',null],"{_SEAL}":null}}}}')),
+        f"{_SEAL} map<string, array<{data_type}>>, _broken string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["_broken"].isNull() & parsed["_closed"] & (F.size(parsed["_values"]) == 2)
-        return F.when(intact, parsed["_values"][0])
+        members = parsed[_SEAL]
+        is_sealed = F.map_keys(members) == F.lit(["values", _SEAL])
+        intact = parsed["_broken"].isNull() & is_sealed & (F.size(members["values"]) == 2)
+        return F.when(intact, members["values"][0])
 
     # As a lambda variable the envelope is parsed once, however often it is looked at.
     return F.transform(F.array(envelope), content)[0]
