@@ -48,15 +48,18 @@ def landing_delays(entity: Entity, raw: DataFrame) -> DataFrame:
     """An entity's records by the whole days from their extraction to the run that landed them.
 
     This tells how long after a day its figures can still change. Records extracted during their
-    run have no delay; where either time is unreadable, ``days_late`` is null.
+    run have no delay. ``timing`` is ``on_time``, ``late``, ``unreadable`` if either time is, or
+    ``impossible`` if the extraction is dated over a day after the run's start; the last two
+    have no ``days_late``.
     """
     run_start = F.regexp_replace("run_id", _RUN_ID_PARTS, "$1-$2-$3T$4:$5:$6")
-    days = elapsed_days(parse_timestamp(F.col("extracted_at")), parse_timestamp(run_start))
-    by_days = raw.groupBy(days.alias("days"), "run_id").count()
-    days_late = F.when(F.col("days") < 0, 0).otherwise(F.col("days")).alias("days_late")
-    return by_days.groupBy(*labels(entity=entity.name), days_late).agg(
-        F.sum("count").alias("records"), F.max("run_id").alias("last_run_id")
-    )
+    waited = elapsed_days(parse_timestamp(F.col("extracted_at")), parse_timestamp(run_start))
+    by_days, days = raw.groupBy(waited.alias("days"), "run_id").count(), F.col("days")
+    timing = F.when(days > 0, "late").when(days >= -1, "on_time").when(days < -1, "impossible")
+    days_late = F.when(days >= -1, F.greatest(days, F.lit(0))).alias("days_late")
+    return by_days.groupBy(
+        *labels(entity=entity.name), timing.otherwise("unreadable").alias("timing"), days_late
+    ).agg(F.sum("count").alias("records"), F.max("run_id").alias("last_run_id"))
 
 
 def supplier_count_reconciliation(raw_shipments: DataFrame) -> DataFrame:

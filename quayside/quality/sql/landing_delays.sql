@@ -1,7 +1,13 @@
 -- The records by the whole days between their extraction and the start of their run.
 SELECT
     entity,
-    if(waited < 0, 0, waited // 86400000000) AS days_late,
+    CASE
+        WHEN waited IS NULL THEN 'unreadable'
+        WHEN waited < -86400000000 THEN 'impossible'
+        WHEN waited < 86400000000 THEN 'on_time'
+        ELSE 'late'
+    END AS timing,
+    if(waited >= -86400000000, greatest(waited, 0) // 86400000000, NULL) AS days_late,
     count(*) AS records,
     max(run_id) AS last_run_id
 FROM (
