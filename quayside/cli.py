@@ -41,19 +41,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the latest bronze snapshots into new silver versions."""
-    lake = Lake(spark, args.root)
+    lake = Lake(spark, args.root, args.database)
     return silver.refresh_silver(_source(lake, args), lake.silver, Run.start(args.run_id))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Aggregate the latest silver versions into new gold versions."""
-    lake = Lake(spark, args.root)
+    lake = Lake(spark, args.root, args.database)
     return gold.refresh_gold(lake.silver, lake.gold, Run.start(args.run_id))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the silver and gold versions into the catalog or an SQL warehouse."""
-    lake = Lake(spark, args.root)
+    lake = Lake(spark, args.root, args.database)
     options = {
         key.removeprefix(JDBC_SETTINGS): value
         for key, value in spark.conf.getAll.items()
@@ -65,7 +65,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the staging views and the scorecard over the published silver tables."""
-    catalog = Lake(spark, args.root).catalog
+    catalog = Lake(spark, args.root, args.database).catalog
     models.materialize_models(catalog, Run.start(args.run_id))
     return models.measure_models(catalog)
 
@@ -74,7 +74,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run silver, gold, publish and models as one run."""
     if args.resume and not args.run_id:
         raise SystemExit("--resume needs the --run-id of the stopped run")
-    lake = Lake(spark, args.root)
+    lake = Lake(spark, args.root, args.database)
     return refresh.full_refresh(_source(lake, args), lake, Run.start(args.run_id), args.resume)
 
 
@@ -108,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=20, help="rows to show without --output")
         if command is not _query:
             sub.add_argument("--run-id", help="YYYYMMDD_HHMMSS; by default now, or the latest")
+            sub.add_argument("--database", help="publish to <database>_SILVER and <database>_GOLD")
         if command in (_silver, _refresh):
             sub.add_argument("--landing", help="folder of JSON arrays to read instead of bronze")
         return sub

@@ -5,13 +5,15 @@ Unlike a JSON array, JSON Lines can be written and read by many tasks at once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.frames import union_all
-from quayside.schemas import WIDE_RECORD_NO, Entity
+from quayside.schemas import ENTITIES, WIDE_RECORD_NO, Entity
 from quayside.sources.snapshots import SNAPSHOT, SnapshotFolder
 
 _ITEM_RANGE = 10**10
@@ -26,6 +28,16 @@ def input_position(container_id: str, item_no: str) -> Column:
     return position.cast(WIDE_RECORD_NO)
 
 
+class Intake(NamedTuple):
+    """Each entity's raw records, and a row for each file that they come from.
+
+    A file has at least ``snapshot_name``, ``file_state`` and its number of ``records``.
+    """
+
+    records: dict[Entity, DataFrame]
+    files: DataFrame
+
+
 class BronzeFolder:
     """Snapshots named ``<raw table>_<run id>``, in one subfolder per raw table."""
 
@@ -33,36 +45,55 @@ class BronzeFolder:
         self.spark = spark
         self.folder = folder
 
-    def land(self, entity: Entity, records: DataFrame) -> DataFrame:
-        """Write a snapshot for each ``run_id`` in ``records``, and read all snapshots back.
+    def land(self, entity: Entity, records: DataFrame, run_ids: Iterable[str] = ()) -> list[str]:
+        """Commit a snapshot for each run in ``records`` or ``run_ids``, and return their names.
 
+        A run without records gets an empty snapshot, so that no older one stays the latest.
         Landing a run again replaces its snapshot. Columns beyond the raw layout are kept.
         """
         named = records.withColumn(SNAPSHOT, F.concat(F.lit(entity.snapshot_prefix), "run_id"))
-        snapshots = self._snapshots(entity)
-        snapshots.write(named)
-        return snapshots.read(named.schema)
+        names = [entity.snapshot_prefix + run_id for run_id in run_ids]
+        return self._snapshots(entity).write(named, names)
+
+    def names(self, entity: Entity) -> list[str]:
+        """The names of an entity's complete snapshots, in ascending order."""
+        return self._snapshots(entity).names()
 
     def latest_names(self, entity: Entity, count: int = 1) -> list[str]:
         """The greatest names among an entity's snapshots, greatest first."""
-        return self._snapshots(entity).names()[::-1][:count]
+        return self.names(entity)[::-1][:count]
+
+    def latest(self) -> dict[Entity, str]:
+        """The name of the latest snapshot of each entity that has one."""
+        return {entity: name for entity in ENTITIES for name in self.latest_names(entity)}
+
+    def read(
+        self, entity: Entity, schema: StructType, names: Collection[str] | None = None
+    ) -> DataFrame:
+        """Some columns of all or some snapshots, followed by ``snapshot_name``."""
+        return self._snapshots(entity).read(StructType(list(schema)).add(SNAPSHOT, "string"), names)
 
     def records(self, entity: Entity, snapshot_name: str) -> DataFrame:
         """One snapshot in the layout of the entity's raw table."""
-        return self._snapshots(entity).read(entity.raw_schema(WIDE_RECORD_NO), snapshot_name)
+        schema = StructType.fromDDL(entity.raw_schema(WIDE_RECORD_NO))
+        return self.read(entity, schema, [snapshot_name]).drop(SNAPSHOT)
 
-    def audit(self, snapshots: Mapping[Entity, str]) -> DataFrame:
-        """The number of records in each file of the given snapshots.
+    def load(self, snapshots: Mapping[Entity, str]) -> Intake:
+        """The records of some snapshots, and how many each of their files holds.
 
-        These files were written here, so a damaged one fails the read and is not skipped.
+        These files were written here, so a damaged one fails the read and is not skipped, and
+        counting their lines is enough.
         """
-        return union_all(
-            self.records(entity, name)
+        records = {entity: self.records(entity, name) for entity, name in snapshots.items()}
+        files = union_all(
+            self._snapshots(entity, "text")
+            .read(StructType().add("value", "string"), [name])
             .groupBy(F.input_file_name().alias("file_path"))
             .agg(F.count("*").alias("records"))
             .withColumns({SNAPSHOT: F.lit(name), "file_state": F.lit("ok")})
             for entity, name in snapshots.items()
         )
+        return Intake(records, files)
 
-    def _snapshots(self, entity: Entity) -> SnapshotFolder:
-        return SnapshotFolder(self.spark, f"{self.folder}/{entity.raw_table}", "json")
+    def _snapshots(self, entity: Entity, file_format: str = "json") -> SnapshotFolder:
+        return SnapshotFolder(self.spark, f"{self.folder}/{entity.raw_table}", file_format)

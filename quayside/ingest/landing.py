@@ -12,10 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import map_together
 from quayside.functions import strict_json
 from quayside.functions.exact import sum_or_zero
-from quayside.functions.nulls import filled
-from quayside.ingest.bronze import input_position
+from quayside.functions.nulls import filled, present
+from quayside.ingest.bronze import Intake, input_position
+from quayside.operators.frames import union_all
 from quayside.operators.ordered import ordered_groups, total
 from quayside.run import RUN_ID_PATTERN
 from quayside.schemas import ENTITIES, Entity
@@ -81,20 +83,8 @@ def latest_snapshots(files: DataFrame) -> DataFrame:
 
 def file_states(files: DataFrame) -> DataFrame:
     """Class each file as ``ok``, ``empty``, ``bad`` or ``missing``, and measure it."""
-    size = F.col("size")
-    state = (
-        F.when(F.col("file_text").isNull(), "missing")
-        .when(size.isNull(), "bad")
-        .when(size == 0, "empty")
-        .otherwise("ok")
-    )
-    return files.withColumn("size", _record_count()).select(
-        "file_id",
-        "snapshot_name",
-        state.alias("file_state"),
-        filled(size, 0).cast("bigint").alias("records"),
-        filled(F.length("file_text"), 0).cast("bigint").alias("chars"),
-    )
+    sized = files.withColumns({"size": _record_count(), "chars": F.length("file_text")})
+    return _states(sized)
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -112,20 +102,45 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
 
     Absent members are null and unknown ones are ignored.
     """
+    items = F.posexplode(_objects(entity)).alias("index", "record")
+    exploded = files.where(is_snapshot_of(entity)).select("file_id", "snapshot_name", items)
+    return _fields(exploded, entity)
+
+
+def _states(sized: DataFrame) -> DataFrame:
+    size, chars = F.col("size"), F.col("chars")
+    state = F.when(chars.isNull(), "missing").when(size.isNull(), "bad").when(size == 0, "empty")
+    return sized.select(
+        "file_id",
+        "snapshot_name",
+        state.otherwise("ok").alias("file_state"),
+        filled(size, 0).cast("bigint").alias("records"),
+        filled(chars, 0).cast("bigint").alias("chars"),
+    )
+
+
+def _objects(entity: Entity) -> Column:
     text = strict_json.wrap_bracketed_strings(F.col("file_text"), entity.list_fields)
     text = strict_json.quote_numbers(text, entity.number_fields)
-    objects = strict_json.parse_object_array(text, strict_json.text_struct(entity.fields))
+    return strict_json.parse_object_array(text, strict_json.text_struct(entity.fields))
+
+
+def _fields(exploded: DataFrame, entity: Entity) -> DataFrame:
     record = F.col("record")
-    return (
-        files.where(is_snapshot_of(entity))
-        .select("file_id", "snapshot_name", F.posexplode(objects).alias("index", "record"))
-        .select(
-            "file_id",
-            (F.col("index") + 1).alias("item_no"),
-            "snapshot_name",
-            *(record[name].alias(name) for name in entity.text_fields),
-            *(strict_json.text_list(record[name]).alias(name) for name in entity.list_fields),
-        )
+    return exploded.select(
+        "file_id",
+        (F.col("index") + 1).alias("item_no"),
+        "snapshot_name",
+        *(record[name].alias(name) for name in entity.text_fields),
+        *(strict_json.text_list(record[name]).alias(name) for name in entity.list_fields),
+    )
+
+
+def _as_raw_table(records: DataFrame, entity: Entity) -> DataFrame:
+    return records.select(
+        input_position("file_id", "item_no").alias("record_no"),
+        F.substr("snapshot_name", F.lit(len(entity.snapshot_prefix) + 1)).alias("run_id"),
+        *entity.fields,
     )
 
 
@@ -147,12 +162,34 @@ class LandedFiles:
     def records(self, entity: Entity, snapshot_name: str | None) -> DataFrame:
         """One snapshot in the layout of the entity's raw table. No name gives no records."""
         files = self.files.where(F.col("snapshot_name") == snapshot_name)
-        return read_records(files, entity).select(
-            input_position("file_id", "item_no").alias("record_no"),
-            F.substr("snapshot_name", F.lit(len(entity.snapshot_prefix) + 1)).alias("run_id"),
-            *entity.fields,
+        return _as_raw_table(read_records(files, entity), entity)
+
+    def latest(self) -> dict[Entity, str]:
+        """The name of the latest snapshot of each entity that has one."""
+        own_names = (F.when(is_snapshot_of(entity), F.col("snapshot_name")) for entity in ENTITIES)
+        names = self.files.agg(*map(F.max, own_names)).first()
+        return {entity: name for entity, name in zip(ENTITIES, names) if name}
+
+    def load(self, snapshots: Mapping[Entity, str]) -> Intake:
+        """The records of some snapshots and the states of their files, from a single parse."""
+        parsed = [self.parsed(entity, name) for entity, name in snapshots.items()]
+        stored = dict(zip(snapshots, map_together(self.files.sparkSession, materialize, parsed)))
+        records = {
+            entity: _as_raw_table(_fields(rows.where(present("index")), entity), entity)
+            for entity, rows in stored.items()
+        }
+        states = (_states(rows.where(filled("index", 0) == 0)) for rows in stored.values())
+        return Intake(records, union_all(states))
+
+    def parsed(self, entity: Entity, snapshot_name: str) -> DataFrame:
+        """A row for each record of a snapshot and each file without any, with the file's sizes."""
+        files = self.files.where(F.col("snapshot_name") == snapshot_name)
+        sized = files.withColumn("objects", _objects(entity)).select(
+            "file_id",
+            "snapshot_name",
+            F.length("file_text").alias("chars"),
+            F.array_size("objects").alias("size"),
+            "objects",
         )
-
-    def audit(self, snapshots: Mapping[Entity, str]) -> DataFrame:
-        """The state and the number of records of each file of the given snapshots."""
-        return file_states(self.files.where(F.col("snapshot_name").isin(*snapshots.values())))
+        items = F.posexplode_outer("objects").alias("index", "record")
+        return sized.select("file_id", "snapshot_name", "chars", "size", items)

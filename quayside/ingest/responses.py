@@ -35,12 +35,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     An element of the products array that is not an object keeps its place as a null.
     """
     http_ok = filled(F.col("http_status") < 400, False)
-    return responses.dropDuplicates(["response_id"]).select(
+    usable = responses.withColumn("body", F.when(http_ok, F.col("body")))
+    return usable.dropDuplicates(["response_id"]).select(
         "response_id",
         *_BATCH,
         "page",
         http_ok.alias("http_ok"),
-        F.when(http_ok, _products_of(F.col("body"))).alias("products"),
+        _products_of(F.col("body")).alias("products"),
     )
 
 

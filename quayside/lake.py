@@ -11,15 +11,20 @@ from quayside.sources.workspace import output_root
 
 
 class Lake:
-    """The stores under ``root``. Without a root, they lie in a new shared folder."""
+    """The stores under ``root``. Without a root, they lie in a new shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    The lake publishes to the schemas of ``database``, or else to plain SILVER and GOLD.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, database: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = output_root(spark, root)
         self.bronze = BronzeFolder(spark, self.path("bronze"))
         self.silver = VersionStore(spark, self.path("silver"))
         self.gold = VersionStore(spark, self.path("gold"))
-        self.catalog = CatalogTarget(spark, self.path("published"))
+        self.catalog = CatalogTarget(spark, self.path("published"), database)
 
     def path(self, *parts: str) -> str:
         """A path under the root."""

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.concurrency import map_together
 from quayside.functions.exact import sum_or_zero
+from quayside.functions.nulls import filled
 from quayside.ingest.bronze import BronzeFolder, input_position
 from quayside.ingest.responses import parse_responses, response_outcomes, valid_products
+from quayside.lake import Lake
 from quayside.operators.frames import labels, union_all
-from quayside.schemas import PRODUCTS, Entity
+from quayside.plans.silver import write_silver_tables
+from quayside.run import Run
+from quayside.schemas import ENTITIES, PRODUCTS, Entity
 from quayside.sources.snapshots import SNAPSHOT
 from quayside.sources.workspace import cached
 
@@ -29,28 +35,50 @@ class Extraction(NamedTuple):
     rejected_products: int
 
 
-def extract_products(responses: DataFrame, bronze: BronzeFolder) -> Extraction:
-    """Store the valid products of the search responses as one snapshot per run."""
+def run_ids_of(*tables: DataFrame) -> list[str]:
+    """The runs that occur in any of some tables. There is one a night, however large they are."""
+    runs = union_all(table.select("run_id") for table in tables).distinct()
+    return [run_id for (run_id,) in runs.collect()]
+
+
+def extract_products(
+    responses: DataFrame, bronze: BronzeFolder, run_ids: Iterable[str] = ()
+) -> Extraction:
+    """Store the valid products of the search responses as one snapshot per run.
+
+    A run without any, or one that only ``run_ids`` names, gets an empty snapshot. The products
+    returned are those of the snapshots that this call wrote.
+    """
     with cached(parse_responses(responses)) as parsed:
-        rejections = response_outcomes(parsed).agg(
-            sum_or_zero(F.col("http_failures") + F.col("bad_bodies")),
-            sum_or_zero(F.col("products_returned") - F.col("products_valid")),
+        runs = (
+            response_outcomes(parsed)
+            .groupBy("run_id")
+            .agg(
+                sum_or_zero(F.col("http_failures") + F.col("bad_bodies")).alias("responses"),
+                sum_or_zero(F.col("products_returned") - F.col("products_valid")).alias("products"),
+            )
+            .collect()
         )
-        rejected = rejections.first()
         products = valid_products(parsed).drop("categories")
-        position = input_position("response_id", "item_no")
-        stored = bronze.land(PRODUCTS, products.withColumn("record_no", position))
+        numbered = products.withColumn("record_no", input_position("response_id", "item_no"))
+        names = bronze.land(PRODUCTS, numbered, [*run_ids, *(run.run_id for run in runs)])
+    rejected = sum(run.responses for run in runs), sum(run.products for run in runs)
     logger.info("rejected %d responses and %d products", *rejected)
-    return Extraction(stored.select(*products.columns), *rejected)
+    return Extraction(bronze.read(PRODUCTS, products.schema, names).drop(SNAPSHOT), *rejected)
 
 
 def land_snapshots(raw: Mapping[Entity, DataFrame], bronze: BronzeFolder) -> DataFrame:
-    """Store raw records as one snapshot per entity and run, and measure what is now stored."""
+    """Store raw records as one snapshot per entity and run, and measure those that have records.
+
+    A run that occurs in only some of the tables gets empty snapshots of the others.
+    """
+    run_ids = run_ids_of(*raw.values())
 
     def land(entity: Entity) -> DataFrame:
         code = F.col("code" if entity == PRODUCTS else "product_code")
+        bronze.land(entity, raw[entity], run_ids)
         return (
-            bronze.land(entity, raw[entity])
+            bronze.read(entity, raw[entity].schema)
             .groupBy(SNAPSHOT, *labels(table_name=entity.raw_table), "run_id")
             .agg(
                 F.count("*").alias("records"),
@@ -62,3 +90,45 @@ def land_snapshots(raw: Mapping[Entity, DataFrame], bronze: BronzeFolder) -> Dat
         )
 
     return union_all(map_together(bronze.spark, land, raw))
+
+
+def commit_runs(
+    responses: DataFrame, raw: Mapping[Entity, DataFrame], lake: Lake, run: Run
+) -> DataFrame:
+    """Commit all three snapshots of every run, and clean the latest ones into silver.
+
+    ``raw`` holds the shipments and the stock counts. The result has a row for each snapshot that
+    is stored afterwards, with its ``records`` and, for the latest, its ``silver_rows``.
+    """
+    bronze, run_ids = lake.bronze, run_ids_of(responses, *raw.values())
+
+    def land(entity: Entity) -> None:
+        if entity == PRODUCTS:
+            extract_products(responses, bronze, run_ids)
+        else:
+            bronze.land(entity, raw[entity], run_ids)
+
+    map_together(lake.spark, land, ENTITIES)
+    latest = bronze.latest()
+    records = {entity: bronze.records(entity, name) for entity, name in latest.items()}
+    silver = write_silver_tables(records, lake.silver, run)
+
+    def measure(entity: Entity) -> DataFrame:
+        names = pa.table({SNAPSHOT: pa.array(bronze.names(entity), pa.string())})
+        sizes = bronze.read(entity, StructType().add("run_id", "string")).groupBy(SNAPSHOT).count()
+        is_latest = F.col(SNAPSHOT) == latest.get(entity)
+        silver_rows = silver[entity].count() if entity in silver else None
+        return (
+            lake.spark.createDataFrame(names)
+            .join(sizes, SNAPSHOT, "left")
+            .select(
+                SNAPSHOT,
+                *labels(entity=entity.name),
+                F.substr(SNAPSHOT, F.lit(len(entity.snapshot_prefix) + 1)).alias("run_id"),
+                filled("count", 0).alias("records"),
+                is_latest.alias("is_latest"),
+                F.when(is_latest, silver_rows).cast("bigint").alias("silver_rows"),
+            )
+        )
+
+    return union_all(map_together(lake.spark, measure, ENTITIES))

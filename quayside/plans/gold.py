@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quayside.concurrency import map_together
-from quayside.ingest.landing import read_records
+from quayside.ingest.landing import is_snapshot_of, read_records
 from quayside.layers import gold as aggregates
 from quayside.layers.silver import ROUTE, clean_shipments
 from quayside.operators.frames import labels, union_all
@@ -79,11 +79,12 @@ def refresh_gold(
 def backfill_supplier_performance(files: DataFrame, gold: VersionStore) -> DataFrame:
     """Build supplier performance for each shipment snapshot among the landed ``files``.
 
-    One pass writes a version per snapshot; the versions of other snapshots stay as they are.
+    One pass writes a version per snapshot, even an empty one; those of other snapshots stay.
     The result is the whole stored history.
     """
     shipments = clean_shipments(read_records(files, SHIPMENTS))
     performance = aggregates.supplier_performance(shipments, within=[SNAPSHOT])
     history = SnapshotFolder(gold.spark, gold.folder.child(PERFORMANCE_HISTORY), "parquet")
-    history.write(performance)
+    names = files.where(is_snapshot_of(SHIPMENTS)).select(SNAPSHOT).distinct()
+    history.write(performance, [name for (name,) in names.collect()])
     return history.read(performance.schema).select(*performance.columns)

@@ -12,7 +12,7 @@ from quayside.plans.measures import row_count, total_units
 from quayside.plans.publish import GOLD_SCHEMA, SILVER_SCHEMA
 from quayside.run import Run
 from quayside.schemas import SHIPMENTS
-from quayside.sources.targets import CatalogTarget, Target, qualified_name
+from quayside.sources.targets import CatalogTarget, Target
 
 SCORECARD = "supplier_scorecard"
 
@@ -35,7 +35,7 @@ def store_scorecard(shipments: DataFrame, target: Target, run: Run) -> DataFrame
 def materialize_models(catalog: CatalogTarget, run: Run) -> None:
     """Create or replace the models. The views follow later loads; the table does not."""
     for view in STAGING_VIEWS:
-        source = qualified_name(SILVER_SCHEMA, view.entity.name.upper())
+        source = catalog.name_of(SILVER_SCHEMA, view.entity.name.upper())
         catalog.replace_view(SILVER_SCHEMA, view.name.upper(), view.query(source))
     store_scorecard(catalog.read(SILVER_SCHEMA, SHIPMENTS.name.upper()), catalog, run)
 

@@ -43,7 +43,7 @@ def publish_table(
             target.create_schema(schema)
         target.replace(schema, table, rows.select(*columns))
     except Exception as error:
-        raise PublishError(f"could not load {schema}.{table}") from error
+        raise PublishError(f"could not load {target.name_of(schema, table)}") from error
     return target.read(schema, table)
 
 

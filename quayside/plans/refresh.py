@@ -13,12 +13,7 @@ from quayside.plans.gold import GOLD_TABLES, refresh_gold
 from quayside.plans.measures import row_count, total_units
 from quayside.plans.models import MODELS, materialize_models
 from quayside.plans.publish import GOLD_SCHEMA, SILVER_SCHEMA, publish_tables
-from quayside.plans.silver import (
-    BronzeSource,
-    audit_snapshots,
-    latest_snapshots,
-    write_silver_tables,
-)
+from quayside.plans.silver import BronzeSource, audit_files, latest_snapshots, write_silver_tables
 from quayside.run import Run
 from quayside.schemas import ENTITIES, Entity
 from quayside.sources.versions import VersionStore
@@ -68,13 +63,17 @@ def full_refresh(source: BronzeSource, lake: Lake, run: Run, resume: bool = Fals
     Every stage reads this run's versions, even if the lake holds newer ones, and a stage that
     fails stops those after it.
     """
-    snapshots = latest_snapshots(source)
-    raw = {entity: source.records(entity, name) for entity, name in snapshots.items()}
+    raw, files = source.load(latest_snapshots(source))
     run_together(
         lake.spark,
-        lambda: audit_snapshots(source, snapshots, lake.silver, run),
+        lambda: audit_files(files, lake.silver, run),
         lambda: build_versions(raw, lake, run, resume),
     )
+    return publish_lake(lake, run)
+
+
+def publish_lake(lake: Lake, run: Run) -> DataFrame:
+    """Publish a run's versions and the models to the lake's database; one row per object."""
     publish_tables(lake.silver, lake.gold, lake.catalog, run.id)
     materialize_models(lake.catalog, run)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import map_together, run_together
 from quayside.functions.exact import sum_or_zero
+from quayside.functions.nulls import filled
+from quayside.ingest.bronze import Intake
 from quayside.ingest.landing import is_unreadable
 from quayside.layers.silver import CLEANERS
 from quayside.operators.frames import labels, union_all
@@ -28,14 +30,11 @@ LOADED_AT = "silver_loaded_at"
 class BronzeSource(Protocol):
     """Snapshots of raw records: either ``LandedFiles`` or a ``BronzeFolder``."""
 
-    def latest_names(self, entity: Entity, count: int = 1) -> list[str]:
-        """The greatest names among an entity's snapshots, greatest first."""
+    def latest(self) -> dict[Entity, str]:
+        """The name of the latest snapshot of each entity that has one."""
 
-    def records(self, entity: Entity, snapshot_name: str) -> DataFrame:
-        """One snapshot in the layout of the entity's raw table."""
-
-    def audit(self, snapshots: Mapping[Entity, str]) -> DataFrame:
-        """One row per file, with ``snapshot_name``, ``file_state`` and ``records``."""
+    def load(self, snapshots: Mapping[Entity, str]) -> Intake:
+        """The records of some snapshots, and the states of their files."""
 
 
 class Cleaning(NamedTuple):
@@ -73,21 +72,19 @@ def clean_table(raw: DataFrame, entity: Entity, silver: VersionStore, run: Run)
 
 def latest_snapshots(source: BronzeSource) -> dict[Entity, str]:
     """The name of each entity's latest snapshot. An entity without one is an error."""
-    found = {entity: source.latest_names(entity) for entity in ENTITIES}
-    missing = [entity.raw_table for entity, names in found.items() if not names]
+    found = source.latest()
+    missing = [entity.raw_table for entity in ENTITIES if entity not in found]
     if missing:
         raise FileNotFoundError(f"no bronze snapshot of {', '.join(missing)}")
-    return {entity: names[0] for entity, names in found.items()}
+    return found
 
 
-def audit_snapshots(
-    source: BronzeSource, snapshots: Mapping[Entity, str], silver: VersionStore, run: Run
-) -> DataFrame:
+def audit_files(files: DataFrame, silver: VersionStore, run: Run) -> DataFrame:
     """Store the state of every file that a run reads, and warn of those that are unreadable.
 
     The result has ``files``, ``bad_files`` and ``rows_in`` per ``snapshot_name``.
     """
-    states = silver.write(source.audit(snapshots), FILE_AUDIT_TABLE, run.id)
+    states = silver.write(files, FILE_AUDIT_TABLE, run.id)
     unreadable = states.where(is_unreadable()).count()
     if unreadable:
         listing = silver.path(FILE_AUDIT_TABLE, run.id)
@@ -102,10 +99,10 @@ def audit_snapshots(
 def refresh_silver(source: BronzeSource, silver: VersionStore, run: Run) -> DataFrame:
     """Build all three silver tables from the latest snapshots; one row of accounts for each."""
     snapshots = latest_snapshots(source)
-    raw = {entity: source.records(entity, name) for entity, name in snapshots.items()}
+    raw, files = source.load(snapshots)
     taken_in, tables = run_together(
         silver.spark,
-        lambda: audit_snapshots(source, snapshots, silver, run),
+        lambda: audit_files(files, silver, run),
         lambda: write_silver_tables(raw, silver, run),
     )
     written = union_all(
@@ -116,13 +113,11 @@ def refresh_silver(source: BronzeSource, silver: VersionStore, run: Run) -> Data
         )
         for entity, table in tables.items()
     )
-    return written.join(taken_in, "snapshot_name").select(
+    return written.join(taken_in, "snapshot_name", "left").select(
         "entity",
         "snapshot_name",
-        "files",
-        "bad_files",
-        "rows_in",
-        (F.col("rows_in") - F.col("rows_out")).alias("rows_removed"),
+        *(filled(name, 0).alias(name) for name in ("files", "bad_files", "rows_in")),
+        (filled("rows_in", 0) - F.col("rows_out")).alias("rows_removed"),
         "rows_out",
         "total_units",
     )

@@ -2,52 +2,66 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.sources.filesystem import Folder
+from quayside.sources.manifests import Manifests
 
 SNAPSHOT = "snapshot_name"
 
+_LOAD = "load"
+
 
 class SnapshotFolder:
-    """A table partitioned by ``snapshot_name``.
+    """A table whose snapshots lie in ``load=<id>/snapshot_name=<name>``.
 
-    Spark stages the files and moves each snapshot into place when the job commits.
+    Every write is a new load, which counts once a manifest points to it. So a half-written
+    snapshot is never listed, and the one that it was to replace stays readable.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.file_format = file_format
+        self._manifests = Manifests(self.folder)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the snapshots that ``rows`` name and leave all others alone."""
-        (
-            # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
-            rows.hint("rebalance", SNAPSHOT)
-            .write.format(self.file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SNAPSHOT)
-            .save(self.folder.path)
-        )
+    def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[str]:
+        """Replace the snapshots that ``rows`` or ``names`` name, and return all those names.
 
-    def names(self) -> list[str]:
-        """The names of the stored snapshots, in ascending order."""
-        return sorted(self._paths())
-
-    def read(self, schema: StructType | str, name: str | None = None) -> DataFrame:
-        """All snapshots, or one of them without even listing the files of the others."""
-        path = self.folder.path if name is None else self._paths().get(name)
-        if path is None:
-            raise FileNotFoundError(f"no snapshot {name} in {self.folder.path}")
-        return self.spark.read.load(path, self.file_format, schema, mode="FAILFAST")
-
-    def _paths(self) -> dict[str, str]:
-        return {
-            unquote(partition.removeprefix(f"{SNAPSHOT}=")): self.folder.child(partition)
-            for (partition,) in self.folder.glob(f"{SNAPSHOT}=*")
+        A name without rows becomes an empty snapshot. All others are left alone.
+        """
+        load = f"{_LOAD}={uuid.uuid4()}"
+        # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
+        writer = rows.hint("rebalance", SNAPSHOT).write.partitionBy(SNAPSHOT)
+        writer.save(self.folder.child(load), self.file_format)
+        written = dict.fromkeys(names) | {
+            unquote(partition.removeprefix(f"{SNAPSHOT}=")): f"{load}/{partition}"
+            for _, partition in self.folder.glob(f"{load}/{SNAPSHOT}=*")
         }
+        self._manifests.append(self._locations() | written)
+        return sorted(written)
+
+    def names(self) -> list[str]:
+        """The names of the complete snapshots, empty or not, in ascending order."""
+        return sorted(self._locations())
+
+    def read(self, schema: StructType, names: Collection[str] | None = None) -> DataFrame:
+        """All snapshots, or some of them without even listing the files of the others."""
+        locations = self._locations()
+        wanted = locations.keys() if names is None else set(names)
+        if missing := wanted - locations.keys():
+            raise FileNotFoundError(f"no snapshot {min(missing)} in {self.folder.path}")
+        paths = [self.folder.child(locations[name]) for name in wanted if locations[name]]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.options(basePath=self.folder.path, mode="FAILFAST")
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
+
+    def _locations(self) -> dict[str, str | None]:
+        """The folder of each snapshot. An empty one has none."""
+        return self._manifests.last() or {}

@@ -18,6 +18,9 @@ from quayside.sources.filesystem import write_marked
 class Target(Protocol):
     """A set of named SQL tables."""
 
+    def name_of(self, schema: str, table: str) -> str:
+        """The qualified name under which SQL finds a table."""
+
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
 
@@ -40,17 +43,26 @@ def qualified_name(*parts: str) -> str:
 
 
 class CatalogTarget:
-    """The session's table catalog, with the tables' files kept under ``location``."""
+    """The session's table catalog, with the tables' files kept under ``location``.
+
+    A ``database`` has schemas of its own, named ``<database>_<schema>``, so that several lakes
+    can share one catalog.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
         self.location = location
+        self._prefix = f"{qualified_name(database)}_" if database else ""
+
+    def name_of(self, schema: str, table: str) -> str:
+        """The qualified name under which SQL finds a table or view."""
+        return qualified_name(self._prefix + schema, table)
 
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
         self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {qualified_name(schema)} LOCATION :path",
-            args={"path": f"{self.location}/{schema}"},
+            f"CREATE SCHEMA IF NOT EXISTS {qualified_name(self._prefix + schema)} LOCATION :path",
+            args={"path": f"{self.location}/{self._prefix}{schema}"},
         )
 
     def replace(self, schema: str, table: str, rows: DataFrame) -> None:
@@ -58,8 +70,8 @@ class CatalogTarget:
 
         Readers keep the previous content during the load, and also if the load fails.
         """
-        name = qualified_name(schema, table)
-        path = f"{self.location}/{schema}/{table}/{uuid.uuid4().hex}"
+        name = self.name_of(schema, table)
+        path = f"{self.location}/{self._prefix}{schema}/{table}/{uuid.uuid4().hex}"
         write_marked(rows, path)
         if self.spark.catalog.tableExists(name) and self._columns(name) == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
@@ -69,11 +81,11 @@ class CatalogTarget:
 
     def replace_view(self, schema: str, view: str, query: str) -> None:
         """Create a view, or give an existing one a new query."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(schema, view)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(schema, view)} AS {query}")
 
     def read(self, schema: str, table: str) -> DataFrame:
         """Read a table or view by its name."""
-        return self.spark.table(qualified_name(schema, table))
+        return self.spark.table(self.name_of(schema, table))
 
     def count(self, schema: str, table: str) -> DataFrame:
         """One row with the table's ``row_count``."""
@@ -103,6 +115,10 @@ class JdbcTarget:
         self.options = dict(options or {})
         self.max_connections = max_connections
 
+    def name_of(self, schema: str, table: str) -> str:
+        """The qualified name of a table within the database that the URL names."""
+        return qualified_name(schema, table)
+
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
         with closing(self._connect()) as connection:
@@ -113,8 +129,9 @@ class JdbcTarget:
         """Load a table anew and check its row count.
 
         A task that is retried after its commit inserts its rows twice, which the check reveals.
+        The live table is overwritten, so a load that fails leaves it partial until the next.
         """
-        name = qualified_name(schema, table)
+        name = self.name_of(schema, table)
         writer = rows.write.option("numPartitions", self.max_connections)
         writer.jdbc(self.url, name, "overwrite", self.options)
         (loaded,), expected = self.count(schema, table).first(), rows.count()
@@ -123,12 +140,12 @@ class JdbcTarget:
 
     def read(self, schema: str, table: str) -> DataFrame:
         """Read a table by its name, over one connection."""
-        name = qualified_name(schema, table)
+        name = self.name_of(schema, table)
         return self.spark.read.jdbc(self.url, name, properties=self.options)
 
     def count(self, schema: str, table: str) -> DataFrame:
         """One row with the table's ``row_count``, counted by the warehouse."""
-        query = f"(SELECT COUNT(*) AS loaded FROM {qualified_name(schema, table)}) counted"
+        query = f"(SELECT COUNT(*) AS loaded FROM {self.name_of(schema, table)}) counted"
         counted = self.spark.read.jdbc(self.url, query, properties=self.options)
         return counted.selectExpr("CAST(loaded AS BIGINT) AS row_count")
 

@@ -47,6 +47,14 @@ def test_a_snapshot_is_chosen_in_the_scan_and_parsed_once(spark, sample_dir, cap
     assert plan_of(records).count("from_json") == 1
 
 
+def test_a_refresh_parses_each_file_once_for_its_state_and_its_records(spark, sample_dir):
+    source = landing.LandedFiles(Dataset(spark, sample_dir).table("bronze_files"))
+    name = source.latest()[SHIPMENTS]
+    assert plan_of(source.parsed(SHIPMENTS, name)).count("from_json") == 1
+    records, files = source.load({SHIPMENTS: name})
+    assert "from_json" not in plan_of(records[SHIPMENTS]) + plan_of(files)
+
+
 def test_no_filter_parses_a_response_again(spark, sample_dir):
     parsed = responses.parse_responses(Dataset(spark, sample_dir).table("search_responses"))
     assert not re.search(r"Filter .*from_json", plan_of(responses.valid_products(parsed)))
