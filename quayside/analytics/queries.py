@@ -7,6 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.analytics import (
+    movements,
     products,
     replenishment,
     routes,
@@ -106,6 +107,18 @@ def stock_at_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_at_dispatch(data.shipments(), data.inventory())
 
 
+def stock_age_by_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split current stock into the deliveries that it came from, to show how long it has lain."""
+    data = Dataset(spark, data_dir)
+    return movements.stock_age_by_receipt(data.current_stock(), data.current_shipments())
+
+
+def stock_movement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each change between two counts by the goods that came and went; value the rest."""
+    data = Dataset(spark, data_dir)
+    return movements.reconcile_movements(data.inventory(), data.current_shipments())
+
+
 def daily_inventory_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each warehouse's stock and its value, day by day."""
     return stock.daily_inventory_value(Dataset(spark, data_dir).all_counts())
