@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.concurrency import map_together
+from quayside.concurrency import map_together, run_together
 from quayside.dataset import Dataset
 from quayside.ingest.landing import LandedFiles
 from quayside.lake import Lake
 from quayside.layers import current
 from quayside.layers.silver import CLEANERS, standardize_products
 from quayside.layers.staging import STG_INVENTORY, STG_SHIPMENTS, StagingView
-from quayside.plans import bronze, gold, merges, models, publish, refresh, silver
+from quayside.operators.frames import labels, union_all
+from quayside.plans import bronze, compaction, gold, merges, models, publish, refresh, silver, star
 from quayside.run import Run
 from quayside.schemas import INVENTORY, PRODUCTS, SHIPMENTS, Entity
 
@@ -37,6 +38,15 @@ def land_bronze_snapshots(spark: SparkSession, data_dir: str, root: str | None =
     return bronze.land_snapshots(Dataset(spark, data_dir).raw_tables(), Lake(spark, root).bronze)
 
 
+def commit_extraction_runs(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Commit all three snapshots of every run, empty ones too, and clean the latest into silver."""
+    data = Dataset(spark, data_dir)
+    responses, raw = data.table("search_responses"), data.raw_tables(SHIPMENTS, INVENTORY)
+    return bronze.commit_runs(responses, raw, Lake(spark, root), Run.start())
+
+
 def clean_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a version of silver products: tidy text, flat tags, one row per code."""
     return _clean(spark, data_dir, root, PRODUCTS)
@@ -139,6 +149,53 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return refresh.full_refresh(_landed_files(spark, data_dir), Lake(spark, root), Run.start())
 
 
+def publish_to_named_databases(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Publish the latest snapshots as database LATEST, and all raw records beside it as HISTORY."""
+    parent, run, names = Lake(spark, root), Run.start(), ("LATEST", "HISTORY")
+    latest, history = (Lake(spark, parent.path(name.lower()), name) for name in names)
+
+    def publish_history() -> DataFrame:
+        refresh.build_versions(Dataset(spark, data_dir).raw_tables(), history, run)
+        return refresh.publish_lake(history, run)
+
+    source = _landed_files(spark, data_dir)
+    reports = run_together(
+        spark, lambda: refresh.full_refresh(source, latest, run), publish_history
+    )
+    return union_all(
+        report.select(*labels(database_name=name), "*").drop("refresh_id")
+        for name, report in zip(names, reports)
+    )
+
+
+def build_shipment_star(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store shipment facts with their dimensions, and read them back through their keys."""
+    data = Dataset(spark, data_dir)
+    return star.build_star(
+        data.current_shipments(),
+        current.product_change_history(standardize_products(data.raw(PRODUCTS))),
+        data.table("known_suppliers"),
+        data.table("known_warehouses"),
+        Lake(spark, root).gold,
+        Run.start(),
+    ).flattened()
+
+
+def compact_shipment_history(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    target_rows: int = compaction.TARGET_FILE_ROWS,
+) -> DataFrame:
+    """Load the runs that the shipment history lacks, and rewrite it into few files per month."""
+    history = compaction.ShipmentHistory(spark, Lake(spark, root).path("history", "shipments"))
+    history.add_new_runs(Dataset(spark, data_dir).shipments())
+    history.compact(target_rows)
+    return history.layout()
+
+
 def backfill_supplier_performance(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
