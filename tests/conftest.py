@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quayside.operators.skew import GROUP_ROWS_SETTING
+from quayside.registry import named_queries
 from quayside.session import build_session
 from tests import awkward_data
+from tests.records import write_data_folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -36,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -50,3 +55,18 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(GROUP_ROWS_SETTING, "12")
     yield
     spark.conf.unset(GROUP_ROWS_SETTING)
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a named query on the given rows alone. Its rows come sorted, with times as text."""
+
+    def plain(value: object) -> object:
+        return str(value).removesuffix(" 00:00:00") if isinstance(value, date) else value
+
+    def run(name: str, **tables: list[dict]) -> list[tuple]:
+        result = named_queries()[name](spark, write_data_folder(tmp_path / name, **tables))
+        rows = [tuple(map(plain, row.values())) for row in result.toArrow().to_pylist()]
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
