@@ -24,7 +24,7 @@ from quayside.operators.tasks import ship_with_tasks
 from quayside.sources.workspace import materialize
 
 _RESULT = pa.struct(
-    [("query_id", pa.int64()), ("rank", pa.int32()), ("vec_id", pa.int64()), ("score", pa.float64())]
+    {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 _ROWS_PER_BATCH = 10_000
 

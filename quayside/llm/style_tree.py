@@ -59,7 +59,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     evidence = materialize(evidence.distinct())
     page, keep = unused_name(pages, "page"), unused_name(pages, "keep")
     verdicts = _verdicts(evidence, threshold).toDF("key", keep)
-    judged = attach(pages.withColumn(page, _read(_content_of, _CONTENT)), F.col(page).layout, verdicts)
+    contents = pages.withColumn(page, _read(_content_of, _CONTENT))
+    judged = attach(contents, F.col(page).layout, verdicts)
     kept = F.filter(F.col(page).blocks, lambda block: F.col(keep)[block.node])
     return judged.withColumn("text", F.array_join(kept.text, "\n")).drop(page, keep)
 
@@ -72,12 +73,16 @@ def _style_tree(evidence: DataFrame) -> DataFrame:
         .groupBy("key", "style")
         .agg(F.count("*").alias("n"))
         .groupBy("key")
-        .agg(F.sum(n).alias("pages"), F.count("*").alias("styles"), F.sum(n * F.ln(n)).alias("bulk"))
+        .agg(
+            F.sum(n).alias("pages"), F.count("*").alias("styles"), F.sum(n * F.ln(n)).alias("bulk")
+        )
     )
     content = (
         evidence.select(F.inline("blocks"))
         .groupBy("key", "feature")
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "link_chars")))
+        .agg(
+            F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "link_chars"))
+        )
         .groupBy("key")
         .agg(
             F.sum(n).alias("all_blocks"),
@@ -107,7 +112,8 @@ def _verdicts(evidence: DataFrame, threshold: float) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trees = ([SiteNode(**node) for node in tree.as_py()] for tree in batch["tree"])
-            keep = pa.array([nodes_to_keep(tree, threshold) for tree in trees], pa.list_(pa.bool_()))
+            verdicts = [nodes_to_keep(tree, threshold) for tree in trees]
+            keep = pa.array(verdicts, pa.list_(pa.bool_()))
             yield pa.record_batch({"layout": batch["layout"], "keep": keep})
 
     layouts = evidence.select("layout", "nodes").dropDuplicates(["layout"])

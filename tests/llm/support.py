@@ -37,7 +37,9 @@ def documents(
             "text": pa.array(texts, pa.string()),
             "lang": nothing,
             "source": nothing,
-            "n_chars": pa.array([text if text is None else len(text) for text in texts], pa.int64()),
+            "n_chars": pa.array(
+                [text if text is None else len(text) for text in texts], pa.int64()
+            ),
             **columns,
         }
     )

@@ -53,7 +53,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert sorted(row["doc_id"] for row in rows) == sorted(labels)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     assert all(0 <= row["score"] <= 1 for row in rows)
-    assert np.mean([row["lang_pred"] == labels[row["doc_id"]] for row in rows if row["held_out"]]) > 0.98
+    right = [row["lang_pred"] == labels[row["doc_id"]] for row in rows if row["held_out"]]
+    assert np.mean(right) > 0.98
 
 
 def test_only_labelled_texts_with_letters_are_learned(model):

@@ -50,7 +50,9 @@ def made_up_page(rng, layout):
         "lines": "<br><br>".join(paragraphs),
         "cells": "".join(f"<div class=z>{text}</div>" for text in paragraphs),
         "menu": "".join(f"<li><a href=/{n}>{prose(rng, 2)}</a>" for n in range(6)),
-        "comments": "".join(comment.format(prose(rng, 2), prose(rng, 50)) for _ in range(rng.randint(0, 6))),
+        "comments": "".join(
+            comment.format(prose(rng, 2), prose(rng, 50)) for _ in range(rng.randint(0, 6))
+        ),
         "random": prose(rng, 12),
         "fixed": prose(random.Random(0), 25),
         "long_fixed": prose(random.Random(1), 500),
@@ -77,7 +79,10 @@ def assert_extracts(spark, rows):
         ("<P>a <b>b</b>c\n\t d&nbsp;&amp;&#233;&#x1F642;&lt;p&gt;<p> <p>e", ["a bc d &é🙂<p>", "e"]),
         ("<title>t</title><script>'</p>'</script>a<!-- <p> -->b<style>p{}</STYLE >c", ["abc"]),
         ("<p title='a>b'>1 < 2 <3</p>x<br>y</div>z", ["1 < 2 <3", "x", "y", "z"]),
-        ("<p>a<span hidden>x</span><button>y</button>b<div style='display: none'><p>z</div>", ["ab"]),
+        (
+            "<p>a<span hidden>x</span><button>y</button>b<div style='display: none'><p>z</div>",
+            ["ab"],
+        ),
         ("<ul><li>a<li>b</ul><svg/>c<script>never closed", ["a", "b", "c"]),
         ("a&#" + "0" * 5000 + "98;<!-- never closed", ["ab"]),
     ],
@@ -88,7 +93,9 @@ def test_reading_markup(page, blocks):
 
 
 def test_varied_presentation_raises_the_importance_of_a_branch():
-    leaf = SiteNode(0, 1, 0, styles=1, presentation=0, novelty=0.2, link_share=0.5, chars=9, blocks=1)
+    leaf = SiteNode(
+        0, 1, 0, styles=1, presentation=0, novelty=0.2, link_share=0.5, chars=9, blocks=1
+    )
     root = leaf._replace(parent=-1, chars=0, styles=3, presentation=0.5)
     assert composite_importance([root, leaf]) == pytest.approx([0.1 + 0.9 * 0.19 * 0.5, 0.1])
 
@@ -131,7 +138,10 @@ def test_odd_pages(spark):
         ("http://c.example", "<a <a " * 50_000, ""),
         ("http://d.example", "".join(f"<p>{line}" for line in lines), "\n".join(lines)),
         *[("http://e.example", *made_up_page(rng, TELLING["named"]))] * 2,
-        *((f"http://f.example/{n}", f"<div class=ad>{n}</div><div>Same</div>", "Same") for n in "ab"),
+        *(
+            (f"http://f.example/{n}", f"<div class=ad>{n}</div><div>Same</div>", "Same")
+            for n in "ab"
+        ),
         *((f"http://g.example/{n}", f"{notice}<div>{n}</div>", n) for n in ("First", "Second", "")),
     ]
     assert_extracts(spark, rows)

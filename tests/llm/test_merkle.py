@@ -36,7 +36,8 @@ def compared(spark, pairs, compare):
 def test_roots_of_odd_rows_with_a_clashing_column(spark):
     long = "\n".join(f"line {number}" for number in range(100_000))
     texts = [None, "", "\n", "a", "a", "a\n", "a\nb", "b\na", "a\n\nb", "🙂\r\né", long]
-    result = fingerprint_documents(spark.createDataFrame(documents(texts, tree=texts)).repartition(2))
+    docs = spark.createDataFrame(documents(texts, tree=texts))
+    result = fingerprint_documents(docs.repartition(2))
     assert not re.search("Python|Pandas|MapInArrow", physical_plan(result))
     found = values(result, "text", "tree.root")
     assert len(found) == len(texts) and dict(found) == {text: plain_root(text) for text in texts}

@@ -44,17 +44,23 @@ def test_each_source_gets_its_quota_in_whole_epochs_and_a_rest(spark):
     recipe = Recipe(budget_share=1, target_entropy=0.9, max_epochs=3.5, block_tokens=2000)
     draws = rows_of(draw_mixture(spark.createDataFrame(table), recipe))
 
-    totals = {name: sum(n for n, own in zip(tokens, sources) if own == name) for name in set(sources)}
+    totals = {
+        name: sum(n for n, own in zip(tokens, sources) if own == name) for name in set(sources)
+    }
     powers = {name: total ** draws[0]["exponent"] for name, total in totals.items()}
     for name, total in totals.items():
-        own = sorted((draw for draw in draws if draw["source"] == name), key=lambda d: d["position"])
+        own = sorted(
+            (draw for draw in draws if draw["source"] == name), key=lambda d: d["position"]
+        )
         quota = sum(tokens) * powers[name] / sum(powers.values())
         assert abs(sum(draw["n_tokens"] for draw in own) - quota) <= 100
         copies = Counter(draw["doc_id"] for draw in own)
         counts = {copies[doc_id] for doc_id, source in enumerate(sources) if source == name}
         assert counts == {math.floor(quota / total), math.ceil(quota / total)}
         if name is None:
-            orders = [[draw["doc_id"] for draw in own if draw["epoch"] == epoch] for epoch in (0, 1)]
+            orders = [
+                [draw["doc_id"] for draw in own if draw["epoch"] == epoch] for epoch in (0, 1)
+            ]
             assert quota / total == pytest.approx(3.5) and orders[0] != orders[1]
 
     with without_broadcasts(spark):
@@ -63,7 +69,9 @@ def test_each_source_gets_its_quota_in_whole_epochs_and_a_rest(spark):
 
 
 def test_the_sample_documents(spark, sample_dir, library_ids):
-    tokens = {row["doc_id"]: len(library_ids(row["text"])) for row in read_rows(sample_dir, "documents")}
+    tokens = {
+        row["doc_id"]: len(library_ids(row["text"])) for row in read_rows(sample_dir, "documents")
+    }
     draws = values(source_mixture(spark, sample_dir), "doc_id", "n_tokens")
     assert set(draws) <= set(tokens.items())
     assert sum(count for _, count in draws) == pytest.approx(0.8 * sum(tokens.values()), rel=0.02)

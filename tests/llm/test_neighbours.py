@@ -13,7 +13,9 @@ from tests.llm.support import data_folder, rows_by_sql, rows_of
 
 
 def embeddings(ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+    }
     return pa.table({**columns, "score": columns["vec_id"], "dimensions": columns["vec_id"]})
 
 
@@ -63,4 +65,5 @@ def test_copies_ties_and_odd_rows_in_many_blocks(spark, tmp_path):
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert embedding_neighbours(spark, data_folder(tmp_path, embeddings=embeddings([], []))).isEmpty()
+    data_dir = data_folder(tmp_path, embeddings=embeddings([], []))
+    assert embedding_neighbours(spark, data_dir).isEmpty()

@@ -48,7 +48,9 @@ def test_a_plan_beats_first_fit_and_does_not_grow_with_the_counts():
 
 
 def test_the_sample_documents(spark, sample_dir, library_ids):
-    ids = {row["doc_id"]: [*library_ids(row["text"]), 1] for row in read_rows(sample_dir, "documents")}
+    ids = {
+        row["doc_id"]: [*library_ids(row["text"]), 1] for row in read_rows(sample_dir, "documents")
+    }
     pieces = sorted(rows_of(packed_pieces(spark, sample_dir)), key=lambda piece: piece["start"])
     placed = Counter()
     for piece in pieces:
@@ -63,14 +65,18 @@ def test_the_sample_documents(spark, sample_dir, library_ids):
 
 
 def test_odd_rows_and_a_hot_length_survive_the_round_trip(spark, library_ids):
-    texts = [None, "", "twice", "twice", prose(random.Random(0), 5000), " a" * 15, *["a copy"] * 900]
+    texts = [
+        None, "", "twice", "twice", prose(random.Random(0), 5000), " a" * 15, *["a copy"] * 900
+    ]
     table = documents(texts, [None, 1, 2, 2, *range(3, 905)], ids_=texts, length=texts, start=texts)
     tokenized = with_token_ids(spark.createDataFrame(table))
     pieces = pack_sequences(tokenized, 16)
     rows = rows_of(pieces)
     assert max(fills(rows)) == 16
 
-    sequences = {row["sequence_id"]: row for row in rows_of(assemble_sequences(pieces, 16, pad_id=7))}
+    sequences = {
+        row["sequence_id"]: row for row in rows_of(assemble_sequences(pieces, 16, pad_id=7))
+    }
     restored = defaultdict(list)
     for piece in sorted(rows, key=lambda piece: piece["start"]):
         sequence = sequences[piece["sequence_id"]]

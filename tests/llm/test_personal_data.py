@@ -59,7 +59,9 @@ def assert_matches_plain_search(spark, data_dir):
     for doc in read_rows(data_dir, "documents"):
         row, base = found[doc["doc_id"]], []
         for kind, (pattern, is_valid) in PLAIN_SEARCH.items():
-            matches = [match for match in re.finditer(pattern, doc["text"] or "") if is_valid(match[0])]
+            matches = [
+                match for match in re.finditer(pattern, doc["text"] or "") if is_valid(match[0])
+            ]
             assert row[f"n_{kind}"] == len(matches), doc
             base += [f"{kind}:{match.start()}:{match.end()}" for match in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest(), doc

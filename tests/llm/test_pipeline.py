@@ -16,7 +16,9 @@ def test_stage_by_stage_with_odd_rows_and_clashing_columns(spark, sample_dir, li
         for lang in ("en", "fr")
     )
     rng = random.Random(0)
-    clean, private, long = (" ".join(rng.choices(english.split(), k=k)) for k in (300, 300, 200_000))
+    clean, private, long = (
+        " ".join(rng.choices(english.split(), k=k)) for k in (300, 300, 200_000)
+    )
     planted = {
         1000: None,
         1001: "",

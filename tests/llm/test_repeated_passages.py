@@ -24,7 +24,9 @@ def test_doubling_gives_the_rolling_hash():
     assert gear_hashes(data).tolist() == rolled[1:]
 
 
-@pytest.mark.parametrize("data", [b"", b"a", b"ab" * 5000, random.Random(1).randbytes(9999)], ids=len)
+@pytest.mark.parametrize(
+    "data", [b"", b"a", b"ab" * 5000, random.Random(1).randbytes(9999)], ids=len
+)
 def test_chunks_are_bounded_and_make_up_the_whole(data):
     assert b"".join(chunks(data)) == data
     assert all(0 < len(chunk) <= MAX_CHUNK_BYTES for chunk in chunks(data))
@@ -61,7 +63,9 @@ def test_the_sample_documents(spark, sample_dir):
     earlier, seen = "", set()
     for doc in docs:
         row, text = found[doc["doc_id"]], doc["text"]
-        spans = [tuple(map(int, span.split(":"))) for span in row["removed_spans"].split(",") if span]
+        spans = [
+            tuple(map(int, span.split(":"))) for span in row["removed_spans"].split(",") if span
+        ]
         assert len(text) - len(row["text"]) == row["removed_chars"] == sum(b - a for a, b in spans)
         assert all(text[a : a + 20] in earlier and text[b - 20 : b] in earlier for a, b in spans)
         assert windows(row["text"]).isdisjoint(seen)

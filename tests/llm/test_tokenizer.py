@@ -49,7 +49,9 @@ def test_tokens_run_together_and_long_runs(compiled, library_ids):
     rng = random.Random(0)
     tokens = [token for token in json.loads(read_tokenizer())["model"]["vocab"] if token.isascii()]
     texts = ["".join(rng.choices(tokens, k=rng.randint(1, 12))) for _ in range(3000)]
-    runs = [unit * size for unit in ("a", "ab", "=", " ", "\n", "0", "漢") for size in (33, 64, 5001)]
+    runs = [
+        unit * size for unit in ("a", "ab", "=", " ", "\n", "0", "漢") for size in (33, 64, 5001)
+    ]
     assert_agrees(compiled, library_ids, texts + runs)
 
 
@@ -72,7 +74,9 @@ def test_random_merge_rules_with_almost_no_room_for_transitions(seed):
     transducer = MergeTransducer(merges, max_transitions=30)
     for size in (5, 30, 90):
         parts = rng.choices([b"a", b"b"], k=size)
-        found, count = transducer.encode(np.frombuffer(b"".join(parts), np.uint8), np.array([0, size]))
+        found, count = transducer.encode(
+            np.frombuffer(b"".join(parts), np.uint8), np.array([0, size])
+        )
         for rule in merges:
             at = 0
             while at < len(parts):
@@ -93,7 +97,8 @@ def test_the_sample_documents(spark, sample_dir, library_ids):
     result = document_token_counts(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)
     assert sorted(values(result)) == sorted(
-        (doc_id, len(texts[doc_id].encode()), count, count > 512) for doc_id, count in counts.items()
+        (doc_id, len(texts[doc_id].encode()), count, count > 512)
+        for doc_id, count in counts.items()
     )
 
 
