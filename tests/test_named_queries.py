@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql, values
 
 QUERIES = named_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
-NEED_SNAPSHOTS = ("refresh_silver", "full_refresh")
+NEED_SNAPSHOTS = ("refresh_silver", "full_refresh", "publish_to_named_databases")
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
