@@ -74,6 +74,7 @@ class Role:
     FURNITURE = 32
     FORM = 64
     UNNAMED = 128
+    HEADING = 256
 
 
 class Element(NamedTuple):
@@ -99,14 +100,16 @@ def describe(tag: str, attribute_text: str) -> Element:
     is_furniture = tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES or words & _FURNITURE_WORDS
     own_id = re.sub("[0-9]+", "", attributes.get("id", "")) if tag in LAYOUT_TAGS else ""
     label = ".".join([tag, *(classes[:2] or own_id.split())])
+    is_heading = re.fullmatch("h[1-6]", tag)
     declared = {
         Role.PROSE: tag in PROSE_TAGS,
         Role.HEADLINE: tag == "h1",
+        Role.HEADING: is_heading,
         Role.ARTICLE: "article" in (tag, aria) or attributes.get("itemprop") == "articleBody",
         Role.MAIN: "main" in (tag, aria),
         Role.HEADER: tag == "header" or (tag in LAYOUT_TAGS and words & _HEADER_WORDS),
         # A heading's id repeats its words, whatever they are.
-        Role.FURNITURE: is_furniture and (classes or not re.fullmatch("h[1-6]", tag)),
+        Role.FURNITURE: is_furniture and (classes or not is_heading),
         Role.FORM: tag == "form",
         Role.UNNAMED: label in ("div", "td"),
     }

@@ -123,6 +123,8 @@ class _TreeBuilder:
         tag, is_block = element.tag, element.tag in BLOCK_TAGS
         if is_block:
             self._end_implied_by(tag)
+        elif tag == self._stack[-1].tag == "a":
+            self.end(tag)
         _, node, hidden = self._stack[-1]
         hidden = hidden or element.hidden
         if is_block and not hidden:
@@ -156,8 +158,12 @@ class _TreeBuilder:
             self._parts, self._link_chars = [], 0
 
     def _end_implied_by(self, tag: str) -> None:
-        while tag in ENDED_BY_START.get(self._stack[-1].tag, ()):
-            self.end(self._stack[-1].tag)
+        """A link that was left open ends with the element around it."""
+        while True:
+            innermost = self._stack[-2 if self._stack[-1].tag == "a" else -1].tag
+            if tag not in ENDED_BY_START.get(innermost, ()):
+                return
+            self.end(innermost)
 
     def _node_for(self, node: Node) -> int:
         number = len(self.nodes)

@@ -18,6 +18,7 @@ _LEAST_NOVELTY = 0.05
 _DECLARED_BONUS = 3
 # The share of the heaviest container's weight from which another counts as substantial.
 _SUBSTANTIAL = 0.2
+_LONGEST_BYLINE = 50
 
 
 class SiteNode(NamedTuple):
@@ -53,13 +54,16 @@ def nodes_to_keep(nodes: Sequence[SiteNode], threshold: float) -> list[bool]:
     """Whether each node's own text belongs to the article. Parents come before their children.
 
     Entropy alone cannot tell an article from comments, nor say anything about a lone page. So
-    branches that the markup declares to be furniture go first. The container with the most
-    important text is then the body of the article, which reaches from its headline to the body's
-    end. Within it, every branch goes whose importance is below ``threshold`` times the body's.
+    branches that the markup declares to be furniture go first, and the boxes that the site
+    appends to its articles. The container with the most important text is then the body of the
+    article, which reaches from its headline to the body's end. Within it, every branch goes whose
+    importance is below ``threshold`` times the body's.
     """
     declared = _from_root(nodes, [node.role & (Role.ARTICLE | Role.MAIN) for node in nodes], or_)
     is_furniture = _furniture(nodes, declared)
     weights = [0 if gone else node.weight for node, gone in zip(nodes, is_furniture)]
+    is_furniture = list(map(or_, is_furniture, _appendices(nodes, weights, threshold)))
+    weights = [0 if gone else weight for weight, gone in zip(weights, is_furniture)]
     has_news = any(node.chars and node.content_importance >= threshold for node in nodes)
     if not any(weights) or not (has_news or any(role & Role.ARTICLE for role in declared)):
         return [False] * len(nodes)
@@ -98,21 +102,62 @@ def composite_importance(nodes: Sequence[SiteNode]) -> list[float]:
 
 
 def _furniture(nodes: Sequence[SiteNode], declared: list[int]) -> list[bool]:
-    """Believe the markup, except where such an element turns out to wrap the article."""
-    roles_below = _from_leaves(nodes, [node.role for node in nodes], or_)
+    """Believe the markup, except where such an element turns out to wrap the article.
+
+    It does if it holds most of the text and the headline. On a page without a headline, it is
+    enough that it holds other furniture too, or is a form around prose.
+    """
+    branches = _from_leaves(nodes, [node.role for node in nodes], or_)
     weights = _from_leaves(nodes, [node.weight for node in nodes], add)
+    inside = [0] * len(nodes)
+    for node, roles in zip(nodes[1:], branches[1:]):
+        inside[node.parent] |= roles
 
     def is_furniture(node: SiteNode, below: int, weight: float, in_content: int) -> bool:
-        is_most = weight > weights[0] / 2
-        if below & Role.MAIN or (is_most and (below & Role.HEADLINE)):
+        sign = Role.PROSE if node.role & Role.FORM else Role.FURNITURE
+        wraps = weight > weights[0] / 2 and below & (branches[0] & Role.HEADLINE or sign)
+        if wraps or (node.role | below) & Role.MAIN:
             return False
-        if node.role & Role.FORM:
-            return not (is_most and below & Role.PROSE and not roles_below[0] & Role.HEADLINE)
         if node.role & Role.HEADER and not in_content:
-            return not (node.parent and below & (Role.HEADLINE | Role.FURNITURE) == Role.HEADLINE)
+            roles = (node.role | below) & (Role.HEADLINE | Role.FURNITURE)
+            return not (node.parent and roles == Role.HEADLINE)
         return bool(node.role & Role.FURNITURE)
 
-    return _from_root(nodes, list(map(is_furniture, nodes, roles_below, weights, declared)), or_)
+    return _from_root(nodes, list(map(is_furniture, nodes, inside, weights, declared)), or_)
+
+
+def _appendices(nodes: Sequence[SiteNode], weights: list[float], threshold: float) -> list[bool]:
+    """Boxes after a title and its text that have a fixed heading, or list entries with bylines."""
+    branch_weights = _from_leaves(nodes, list(weights), add)
+    branch_roles = _from_leaves(nodes, [node.role for node in nodes], or_)
+    children = defaultdict(list)
+    for number, node in enumerate(nodes):
+        children[node.parent].append(number)
+
+    def has_byline(entry: int) -> bool:
+        parts = [nodes[child] for child in children[entry]]
+        if len(parts) < 2 or nodes[entry].role & Role.PROSE or parts[0].role & Role.HEADING:
+            return False
+        return 0 < parts[0].chars < min(_LONGEST_BYLINE, branch_weights[entry] / 2)
+
+    title_role = branch_roles[0] & Role.HEADLINE or Role.HEADING
+    found, is_after_title, news_before = [], False, 0.0
+    for number, (node, weight) in enumerate(zip(nodes, weights)):
+        headings = [child for child in children[number][:1] if nodes[child].role & Role.HEADING]
+        entries = children[number][len(headings) :]
+        is_box = (
+            (node.kind == number or node.role & Role.UNNAMED)
+            and not node.role & (Role.PROSE | Role.ARTICLE)
+            and not branch_roles[number] & (Role.HEADLINE | Role.MAIN)
+        )
+        is_titled = any(nodes[heading].novelty < threshold for heading in headings)
+        is_list = len({nodes[at].kind for at in entries}) == 1 and all(map(has_byline, entries))
+        follows_text = news_before > _SUBSTANTIAL * branch_weights[number]
+        found.append(bool(is_box and follows_text and (is_titled or is_list)))
+        if weight and node.novelty >= threshold:
+            news_before += weight if is_after_title else 0
+            is_after_title = is_after_title or bool(node.role & title_role)
+    return _from_root(nodes, found, or_)
 
 
 def _containers(nodes: Sequence[SiteNode]) -> list[int]:
@@ -142,21 +187,20 @@ def _bodies(
 
     heaviest = max(kinds.values(), key=Counter.total)
     # Many containers of one kind after a substantial text are comments on it, however long.
+    first, least = min(heaviest), _SUBSTANTIAL * heaviest.total()
     commented = [
         members
         for members in kinds.values()
-        if len(members) == 1 < len(heaviest)
-        and min(members) < min(heaviest)
-        and members.total() >= _SUBSTANTIAL * heaviest.total()
+        if len(members) == 1 < len(heaviest) and min(members) < first and members.total() >= least
     ]
     bodies = max(commented, key=Counter.total, default=heaviest)
     # Under one headline, containers of like weight are parts of one text, such as lead and rest.
-    parents = headed & {nodes[at].parent for at in bodies}
+    parents, like_weight = headed & {nodes[at].parent for at in bodies}, bodies.total() / 2
     return set(bodies).union(
         at
         for members in kinds.values()
         for at, weight in members.items()
-        if nodes[at].parent in parents and weight >= bodies.total() / 2
+        if nodes[at].parent in parents and weight >= like_weight
     )
 
 
@@ -173,11 +217,13 @@ def _article(
         for number, (node, holds) in enumerate(zip(nodes, holds_body))
     ]
     parts = [number for number, inside in enumerate(_from_root(nodes, is_part, or_)) if inside]
-    headlines = [
+    headings = [
         number
         for number in range(parts[-1] + 1)
-        if nodes[number].role & Role.HEADLINE and not is_noise[number]
+        if nodes[number].role & Role.HEADING and not is_noise[number]
     ]
+    above_body = [at for at in headings if containers[at] and holds_body[containers[at]]]
+    headlines = [at for at in headings if nodes[at].role & Role.HEADLINE] or above_body[:1]
     span = range(min([parts[0], *headlines[-1:]]), parts[-1] + 1)
     # Prose that stands beside the headline belongs to it, unless both lie loose on the page.
     beside = {containers[number] for number in headlines[-1:]} - {0}

@@ -35,6 +35,8 @@ OPAQUE = {
         <div class=y>{comments}</div><div class=u>{random}</div>""",
     "bare": """{maybe}<div>{menu}</div><div><h1>{title}</h1>{opening}<div>{fixed}</div>{rest}</div>
         <div><p>{long_fixed}</p></div>""",
+    "appended": """<div class=f><h2>{title}</h2><div class=g>{opening}{rest}
+        <div class=h><h3>Read on</h3><p>{random}</div><div class=i>{comments}</div></div></div>""",
     "cells": """<div class=a><p>{long_fixed}</div><div class=b><h1>{title}</h1>{cells}</div>
         <div class=c>{comments}</div>""",
 }
@@ -134,6 +136,8 @@ def test_odd_pages(spark):
         ("http://a.example", "", ""),
         ("http://b.example", "<nav>Home</nav><footer>Imprint</footer>", ""),
         (None, "plain text", "plain text"),
+        (None, "<p>See <a href=x>this<p>Left open", "See this\nLeft open"),
+        (None, "<div class=sidebar-left><p>No headline</p><nav>Home</nav></div>", "No headline"),
         ("not a url", "<div>" * 5000 + "deep", "deep"),
         ("http://c.example", "<a <a " * 50_000, ""),
         ("http://d.example", "".join(f"<p>{line}" for line in lines), "\n".join(lines)),
