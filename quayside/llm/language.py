@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_bytes, batched_udf, offsets_of
 from quayside.llm.byte_network import ByteNetwork, cut_into_windows, train
 from quayside.llm.columns import text_or_empty, with_fields
+from quayside.operators.dedup import first_per_key
 from quayside.operators.tasks import ship_with_tasks
 
 UNDETERMINED = "und"
@@ -59,23 +60,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages in column ``lang`` from a bounded sample of ``text``.
 
-    The sample holds an excerpt of up to 1,024 characters from at most ``rows_per_language`` rows
-    of each language and ``max_rows`` in all. It is chosen by hash, so it does not depend on the
-    order of the rows. Rows without a label or without a letter teach nothing; if there are no
-    others, the model calls every text undetermined.
+    The sample holds an excerpt of up to 1,024 characters from at most ``rows_per_language``
+    different texts of each language and ``max_rows`` in all. It is chosen by hash, so it does not
+    depend on the order of the rows. Rows without a label or without a letter teach nothing; if
+    there are no others, the model calls every text undetermined.
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
-    )
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    texts = texts.withColumn("draw", draw)
+    draws = texts.select("lang", "draw").distinct()
+    chosen = first_per_key(draws, ["lang"], ["draw"], rows_per_language, numbered_as="rank")
+    chosen = F.broadcast(chosen.orderBy("rank", "lang").limit(max_rows))
+    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
     sample = (
-        excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= rows_per_language)
-        .orderBy("rank", "lang")
-        .limit(max_rows)
+        texts.join(chosen, ["lang", "draw"])
+        .select("lang", "rank", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+        .distinct()
         .toArrow()
+        .sort_by([("lang", "ascending"), ("rank", "ascending")])
     )
     pools: dict[str, list[bytes]] = {}
     lowered = as_bytes(pc.utf8_lower(sample["excerpt"]))
@@ -97,7 +100,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every byte of ``text`` is read, however long it is, and nothing else. A text that is null,
     empty or without a letter gets ``und`` and 0. A tie goes to the language that sorts first.
-    Each row is answered on its own, repeated or not, without a shuffle.
+    Each row is answered on its own, repeated or not, and an empty table stays empty.
     """
     return with_fields(docs, predicted_language(model))
 
