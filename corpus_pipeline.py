@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written to the shared folder and read
-back as the next one's ``docs``. All but the last return the columns that they were given.
+back as the next one's ``docs``. All but the last return the columns that they were given,
+whatever their names. Every stage takes texts of any length and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ RECIPE = Recipe(budget_share=0.8, target_entropy=1.0, max_epochs=1.0)
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that the labels name.
 
-    Texts without a letter score 0 and go. With no label at all there is nothing to judge by, and
-    only those go.
+    Null texts and those without a letter score 0 and go. With no label at all there is nothing to
+    judge by, and only those go. Repeated rows stay or go together.
     """
     model, score = fit_language_model(docs), unused_name(docs, "score")
     if not model.languages:
@@ -38,22 +39,31 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Of a repeated row one stays, as does one of all null or blank texts. A null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks, and bring ``n_chars`` up to date. Null stays null."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, as evenly from the sources as is possible without repeats."""
+    """Draw four fifths of the tokens, as evenly from the sources as is possible without repeats.
+
+    Null is a source like any other. Null and empty texts go, and repeated rows are drawn together.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return the pieces of all sequences with their ids and a checksum of those."""
+    """Tokenize, and return the pieces of all sequences with their ids and a checksum of those.
+
+    Every row is packed, repeated or not; a null or empty text is just the id that ends a document.
+    """
     pieces = pack_sequences(with_token_ids(docs), SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

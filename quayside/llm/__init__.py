@@ -1,4 +1,6 @@
 """Operators that turn web pages and documents into training data for language models.
 
-Nothing else in the library imports this package.
+Every operator reads whole texts of any length, and gives an empty table of its usual columns for
+an empty one. Its docstring says what it makes of nulls, ties, repeated rows and columns that have
+the names of its results. Nothing else in the library imports this package.
 """
