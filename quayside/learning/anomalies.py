@@ -7,11 +7,13 @@ running low and being refilled. A position with few counts borrows from its cate
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.nulls import filled, present
-from quayside.functions.times import MICROS_PER_DAY, elapsed_micros
+from quayside.functions.times import MICROS_PER_DAY, elapsed_micros, moment
 from quayside.layers.silver import POSITION, all_known
 from quayside.operators.ordered import latest, ordered_groups
 from quayside.operators.skew import lookup_join
@@ -42,7 +44,9 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0) -> DataFrame:
     first, second, third = (F.col("opening")[name] for name in ("before_last", "last", "this"))
 
     def follows(count: Column, earlier: Column, within: float = threshold) -> Column:
-        return _deviations(count, earlier) <= within
+        # A lambda is not inlined, and five copies of this test would be too long to compile.
+        pair = F.array(F.array(count, earlier))
+        return F.transform(pair, lambda both: _deviations(both[0], both[1]))[0] <= within
 
     bad_start = ~follows(second, first) & ~follows(third, first) & follows(third, second)
     after_doubt = ~follows(last, before_last, threshold / 2) & follows(this, before_last)
@@ -63,7 +67,8 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0) -> DataFrame:
         .select(
             "record_no",
             *POSITION,
-            "this.*",
+            "this.snapshot_date",
+            "this.stock_units",
             "expected_units",
             "daily_use",
             score,
@@ -75,11 +80,12 @@ def count_anomalies(inventory: DataFrame, threshold: float = 5.0) -> DataFrame:
 def _steps(inventory: DataFrame) -> DataFrame:
     """Each count as ``this``, with the ``last`` one of its position and the one ``before_last``."""
     in_series = F.col("in_series")
+    micros = elapsed_micros(moment(date(1970, 1, 1)), F.col("snapshot_date"))
     counts = inventory.select(
         "record_no",
         *POSITION,
         "category",
-        F.struct("snapshot_date", "stock_units").alias("this"),
+        F.struct("snapshot_date", "stock_units", micros.alias("micros")).alias("this"),
         (all_known("warehouse") & present("product_code", "snapshot_date")).alias("in_series"),
     )
     return (
@@ -145,7 +151,7 @@ def _own_patterns(steps: DataFrame) -> DataFrame:
 
 
 def _days_between(earlier: Column, count: Column) -> Column:
-    return elapsed_micros(earlier["snapshot_date"], count["snapshot_date"]) / MICROS_PER_DAY
+    return (count["micros"] - earlier["micros"]) / MICROS_PER_DAY
 
 
 def _used(count: Column, earlier: Column) -> Column:
