@@ -19,14 +19,22 @@ Built = TypeVar("Built")
 
 SLICE_BYTES = 2 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 2 * SLICE_BYTES
+
 
 def batched_udf(
     function: Callable[..., pa.Array], result_type: pa.DataType
 ) -> Callable[..., Column]:
-    """A UDF that hands ``function`` a few megabytes at a time, measured by its first argument.
+    """A UDF that hands ``function`` two megabytes at a time, measured by its first argument.
 
     That argument holds texts or bytes and no nulls. A value is never cut, however long it is.
+    Spark's own batches are held several times over on both sides, so unless the session names a
+    size for them, it is set to a few megabytes. No result depends on it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [function(*(column[rows] for column in columns)) for rows in _slices(columns[0])]

@@ -25,7 +25,9 @@ _START = 0
 
 # A transition is one number: the next state, 24 bits of last token, and 16 bits of count.
 _STATE_SHIFT, _TOKEN_SHIFT, _TOKEN_MASK, _COUNT_MASK = 40, 16, 0xFFFFFF, 0xFFFF
-_CACHE_SLOTS = 2_097_143
+# Transitions lie in a hash table with linear probing: a prime number of slots, and a multiplier.
+_SLOTS, _SPREAD, _FREE = 2_097_143, 1_296_109, -1
+_MAX_TRANSITIONS = 650_000
 _SHORT_WORD_BYTES = 32
 _WORDS_ABREAST = 16_384
 
@@ -39,7 +41,7 @@ class MergeTransducer:
     """
 
     def __init__(
-        self, merges: Sequence[tuple[bytes, bytes]], max_transitions: int = 650_000
+        self, merges: Sequence[tuple[bytes, bytes]], max_transitions: int = _MAX_TRANSITIONS
     ) -> None:
         tokens = {bytes([byte]): byte for byte in range(256)}
         self._halves: dict[int, tuple[int, int]] = {}
@@ -51,7 +53,8 @@ class MergeTransducer:
         self.spellings = list(tokens)
         self._lengths = np.array([len(spelling) for spelling in tokens])
         self._merged = {halves: token for token, halves in self._halves.items()}
-        self._max_transitions = max_transitions
+        self._max_transitions = min(max_transitions, _MAX_TRANSITIONS)
+        self._transitions = array("q", [0]) * _SLOTS
         self._build_trie()
         self._forget_states()
 
@@ -92,16 +95,13 @@ class MergeTransducer:
         return paths
 
     def _steps(self, edges: np.ndarray) -> np.ndarray:
-        """Look up many transitions, most of them in an array of those recently taken."""
-        slots = edges % _CACHE_SLOTS
-        steps = self._recent_steps[slots]
-        missed = np.flatnonzero(self._recent_edges[slots] != edges)
+        """Look up many transitions. Most lie in the first slot that they could have."""
+        slots = edges * _SPREAD % _SLOTS
+        steps = np.asarray(self._transitions)[slots]
+        missed = np.flatnonzero(np.asarray(self._edges)[slots] != edges)
         if len(missed):
-            new, which = np.unique(edges[missed], return_inverse=True)
-            found = np.array([self._step(edge) for edge in new.tolist()])
-            steps[missed] = found[which]
-            taken, firsts = np.unique(new % _CACHE_SLOTS, return_index=True)
-            self._recent_edges[taken], self._recent_steps[taken] = new[firsts], found[firsts]
+            others, which = np.unique(edges[missed], return_inverse=True)
+            steps[missed] = np.array([self._step(edge) for edge in others.tolist()])[which]
         return steps
 
     def _step(self, edge: int) -> int:
@@ -110,8 +110,11 @@ class MergeTransducer:
         A token under way is three numbers: its trie node, the token before it, and the count at
         its start relative to the present count.
         """
-        if (known := self._transitions.get(edge)) is not None:
-            return known
+        slot = edge * _SPREAD % _SLOTS
+        while (held := self._edges[slot]) != _FREE:
+            if held == edge:
+                return self._transitions[slot]
+            slot = (slot + 1) % _SLOTS
         numbers, byte = array("i", self._states[edge >> 8]), edge & 0xFF
         going = []
         for node, before, count in zip(numbers[0::3], numbers[1::3], numbers[2::3]):
@@ -123,7 +126,8 @@ class MergeTransducer:
         under_way = [n for node, before, count in going for n in (node, before, count - emitted)]
         state = self._number_of(array("i", [*under_way, _ROOT, last, 0]).tobytes())
         step = state << _STATE_SHIFT | last << _TOKEN_SHIFT | emitted & _COUNT_MASK
-        self._transitions[edge] = step
+        self._edges[slot], self._transitions[slot] = edge, step
+        self._compiled += 1
         return step
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
@@ -164,16 +168,14 @@ class MergeTransducer:
 
     def _make_room(self, state: int) -> int:
         """Start afresh if too much is compiled, and return the number that a state has then."""
-        if len(self._transitions) <= self._max_transitions:
+        if self._compiled <= self._max_transitions:
             return state
         kept = self._states[state]
         self._forget_states()
         return self._number_of(kept)
 
     def _forget_states(self) -> None:
-        self._transitions: dict[int, int] = {}
-        self._recent_edges = np.full(_CACHE_SLOTS, -1, np.int64)
-        self._recent_steps = np.zeros(_CACHE_SLOTS, np.int64)
+        self._edges, self._compiled = array("i", [_FREE]) * _SLOTS, 0
         self._states: list[bytes] = []
         self._numbers: dict[bytes, int] = {}
         self._number_of(array("i", [_ROOT, _NO_TOKEN, 0]).tobytes())
