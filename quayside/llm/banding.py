@@ -14,16 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import joined_bytes
+from quayside.llm.parity_filter import similarity_bound
 from quayside.operators.skew import lookup_join, shuffle_tasks
 from quayside.operators.tasks import ship_with_tasks
 
-BLOCK_MEMBERS = 256
-
+_PAIRS_PER_BATCH = 1 << 16
 _MARGIN_DEVIATIONS = 4.0
+_ROUNDING = 1e-9
 
 
 class Banding(NamedTuple):
@@ -36,11 +37,17 @@ class Banding(NamedTuple):
     threshold: float = 0.8
     bands: int = 32
     rows: int = 6
+    block_members: int = 256
 
     @property
     def registers(self) -> int:
         return self.bands * self.rows
 
+    @property
+    def least_similarity(self) -> float:
+        """The threshold, less what rounding may take from a similarity that equals it."""
+        return self.threshold - _ROUNDING
+
     @property
     def least_agreement(self) -> float:
         """The number of equal registers below which a pair cannot plausibly be similar enough."""
@@ -50,8 +57,9 @@ class Banding(NamedTuple):
 
 class _Block(NamedTuple):
     nodes: np.ndarray
-    roots: np.ndarray
     sketches: np.ndarray
+    roots: np.ndarray | None = None
+    parities: np.ndarray | None = None
 
 
 def bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -73,48 +81,60 @@ def spanning_pairs(members: DataFrame, banding: Banding) -> DataFrame:
             edges = _spanning_forest(_agreement(block, block), banding.least_agreement)
             yield block.nodes[edges]
 
-    blocks = _in_blocks(members.withColumn("root", F.col("node")), "size")
-    return _proposed_pairs(blocks, propose).distinct()
+    blocks = _in_blocks(members, F.col("size") / banding.block_members, ["node", "sketch"])
+    return _proposed_pairs(blocks, propose)
 
 
-def crossing_pairs(members: DataFrame, banding: Banding) -> DataFrame:
-    """Every plausible pair that shares a bucket but not yet a ``root``, once.
+def unsettled_members(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one ``root``.
 
-    The members of a bucket's largest class need no comparison with each other, so only the
-    blocks of the others are held against the bucket. A bucket of two was settled by its tree.
+    Each gets its bucket's ``size``, its ``largest`` class and its number of ``outsiders`` to that.
     """
-
-    def propose(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        tiles = zip(_blocks_in(batch["outside"]), _blocks_in(batch["block"]))
-        for (left, right), band, largest in zip(
-            tiles, batch["band"].to_pylist(), batch["largest"].to_pylist()
-        ):
-            wanted = (right.roots == largest) | (left.roots[:, None] < right.roots)
-            rows, columns = np.nonzero(wanted & (_agreement(left, right) >= banding.least_agreement))
-            equal = left.sketches[rows] == right.sketches[columns]
-            is_first = equal.reshape(-1, banding.bands, banding.rows).all(2).argmax(1) == band
-            yield np.column_stack([left.nodes[rows], right.nodes[columns]])[is_first]
-
-    members = members.where("size > 2")
-    unsettled = (
+    buckets = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
+            F.sum("count").alias("size"),
             F.max(F.struct("count", "root"))["root"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        .where("outsiders > 0")
     )
-    members = lookup_join(members, unsettled, ["bucket"], "inner")
-    outside = _in_blocks(members.where("root != largest"), "outsiders").toDF("bucket", "outside")
-    tiles = _in_blocks(members, "size", "band", "largest").join(outside, "bucket")
+    members = members.drop("size", "largest", "outsiders")
+    return lookup_join(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
+
+
+def crossing_pairs(unsettled: DataFrame, banding: Banding) -> DataFrame:
+    """Once, each pair of different roots that neither its sketches nor its ``parity`` rules out.
+
+    The members of a bucket's largest class need no comparison with each other, so only the
+    blocks of the others are held against the bucket.
+    """
+
+    def in_tile(left: _Block, right: _Block, band: int, largest: int) -> np.ndarray:
+        wanted = (right.roots == largest) | (left.roots[:, None] < right.roots)
+        rows, columns = np.nonzero(wanted & (_agreement(left, right) >= banding.least_agreement))
+        equal = left.sketches[rows] == right.sketches[columns]
+        is_first = equal.reshape(-1, banding.bands, banding.rows).all(2).argmax(1) == band
+        rows, columns = rows[is_first], columns[is_first]
+        summaries = left.parities[rows].view(np.uint64), right.parities[columns].view(np.uint64)
+        is_possible = similarity_bound(*summaries) >= banding.least_similarity
+        return np.column_stack([left.nodes[rows], right.nodes[columns]])[is_possible]
+
+    def propose(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        blocks = _blocks_in(batch["outside"]), _blocks_in(batch["block"])
+        return map(in_tile, *blocks, batch["band"].to_pylist(), batch["largest"].to_pylist())
+
+    fields, per_block = ["node", "sketch", "root", "parity"], banding.block_members
+    outside = _in_blocks(unsettled.where("root != largest"), F.col("outsiders") / per_block, fields)
+    whole = _in_blocks(unsettled, F.col("size") / per_block, fields, "band", "largest")
+    tiles = whole.join(outside.withColumnRenamed("block", "outside"), "bucket")
     return _proposed_pairs(tiles.repartition(shuffle_tasks(tiles)), propose)
 
 
-def _in_blocks(members: DataFrame, size: str, *kept: str) -> DataFrame:
-    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col(size) / BLOCK_MEMBERS)).alias("part")
-    block = F.sort_array(F.collect_list(F.struct("node", "root", "sketch"))).alias("block")
+def _in_blocks(members: DataFrame, blocks: Column, fields: list[str], *kept: str) -> DataFrame:
+    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(blocks)).alias("part")
+    block = F.sort_array(F.collect_list(F.struct(*fields))).alias("block")
     return members.groupBy("bucket", part, *kept).agg(block).drop("part")
 
 
@@ -130,21 +150,24 @@ def _proposed_pairs(
         for pairs in (pairs for batch in batches for pairs in propose(batch) if len(pairs)):
             parts.append(pairs)
             held += len(pairs)
-            if held >= BLOCK_MEMBERS**2:
+            if held >= _PAIRS_PER_BATCH:
                 yield as_batch(parts)
                 parts, held = [], 0
         yield as_batch(parts)
 
-    return blocks.mapInArrow(run, "low long, high long")
+    return blocks.mapInArrow(run, "low long, high long").distinct()
 
 
 def _blocks_in(column: pa.ListArray) -> Iterator[_Block]:
-    nodes, roots, sketches = column.flatten().flatten()
-    nodes, roots = nodes.to_numpy(), roots.to_numpy()
-    sketches = joined_bytes(sketches.cast(pa.large_binary()))[0].reshape(len(nodes), -1)
+    def unpacked(field: pa.Array) -> np.ndarray:
+        if pa.types.is_integer(field.type):
+            return field.to_numpy()
+        return joined_bytes(field.cast(pa.large_binary()))[0].reshape(len(field), -1)
+
+    fields = [unpacked(field) for field in column.flatten().flatten()]
     offsets = (column.offsets.to_numpy() - column.offsets[0].as_py()).tolist()
     for rows in map(slice, offsets, offsets[1:]):
-        yield _Block(nodes[rows], roots[rows], sketches[rows])
+        yield _Block(*(field[rows] for field in fields))
 
 
 def _agreement(left: _Block, right: _Block) -> np.ndarray:

@@ -12,10 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.banding import Banding, bucket_members, crossing_pairs, spanning_pairs
-from quayside.llm.batches import as_bytes, batched_udf, cut_bytes
+from quayside.llm.banding import (
+    Banding,
+    bucket_members,
+    crossing_pairs,
+    spanning_pairs,
+    unsettled_members,
+)
+from quayside.llm.batches import batched_udf, cut_bytes
 from quayside.llm.columns import text_or_empty, unused_name
 from quayside.llm.joins import attach
+from quayside.llm.parity_filter import parity_summary
 from quayside.llm.probminhash import probability_jaccard, shingle_hashes, sketches
 from quayside.operators.components import connected_components
 from quayside.operators.skew import lookup_join
@@ -24,7 +31,7 @@ from quayside.sources.workspace import materialize
 SHINGLE_WORDS = 5
 
 _SIGNATURE = pa.struct([("node", pa.int64()), ("sketch", pa.binary())])
-_ROUNDING = 1e-9
+_DETAILS = pa.struct([("shingles", pa.list_(pa.int64())), ("parity", pa.binary())])
 
 
 def near_duplicate_classes(
@@ -50,7 +57,8 @@ def drop_near_duplicates(
     """
     twins = unused_name(docs, "twins")
     crowded = _classes(docs, banding, shingle_words).where("class_size > 1")
-    decisions = materialize(crowded.groupBy("key").agg(F.expr("count_if(key = first)").alias(twins)))
+    firsts = F.count_if(F.col("key") == F.col("first"))
+    decisions = materialize(crowded.groupBy("key").agg(firsts.alias(twins)))
     kept = attach(docs, _row_key(), decisions.where(F.col(twins) != 1))
     single = kept.where(F.col(twins).isNull())
     if decisions.where(F.col(twins) > 1).isEmpty():
@@ -71,7 +79,8 @@ def _row_key() -> Column:
 
 def _classes(docs: DataFrame, banding: Banding, shingle_words: int) -> DataFrame:
     """For each row its ``key``, the ``first`` key of its class, and ``class_size``."""
-    signed = docs.select(_row_key().alias("key"), _signature(banding, shingle_words).alias("signed"))
+    signature = _signature(banding, shingle_words)
+    signed = docs.select(_row_key().alias("key"), signature.alias("signed"))
     signed = materialize(signed.select("key", "signed.*"))
     nodes = signed.groupBy("node").agg(F.min("key").alias("key"), F.min("sketch").alias("sketch"))
     nodes = materialize(nodes)
@@ -82,9 +91,13 @@ def _classes(docs: DataFrame, banding: Banding, shingle_words: int) -> DataFrame
         return connected_components(_verified(pairs, _with_root(shingles, roots), banding))
 
     roots = components_of(spanning_pairs(members, banding))
-    merged = components_of(crossing_pairs(_with_root(members, roots), banding), roots)
-    rows = _with_root(signed.select("key", "node"), roots).select("key", F.col("root").alias("node"))
-    rows = _with_root(rows, merged)
+    # A bucket of two was settled by its tree.
+    unsettled = materialize(unsettled_members(_with_root(members.where("size > 2"), roots)))
+    unsettled = _without_loners(unsettled, shingles, banding)
+    unsettled = unsettled.join(shingles.select("node", "parity"), "node")
+    merged = components_of(crossing_pairs(unsettled, banding), roots)
+    rows = _with_root(signed.select("key", "node"), roots)
+    rows = _with_root(rows.select("key", F.col("root").alias("node")), merged)
     totals = rows.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("class_size"))
     return lookup_join(rows, totals, ["root"])
 
@@ -103,29 +116,55 @@ def _signature(banding: Banding, shingle_words: int) -> Column:
 
 
 def _shingles_of(nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Read the texts once more, for the ``shingles`` of just these nodes."""
+    """Read the texts once more, for the ``shingles`` and ``parity`` of just these nodes."""
 
-    def shingle(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_hashes(texts, shingle_words)
-        return cut_bytes(hashes, offsets * hashes.itemsize)
+        shingles = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+        parities = pa.array(map(parity_summary, np.split(hashes, offsets[1:-1])))
+        return pa.StructArray.from_arrays([shingles, parities], _DETAILS.names)
 
     texts = attach(docs.select("doc_id", "text"), _row_key(), nodes, "inner")
-    shingles = batched_udf(shingle, pa.binary())(text_or_empty("text"))
-    return materialize(texts.select("node", shingles.alias("shingles")).dropDuplicates(["node"]))
+    details = batched_udf(describe, _DETAILS)(text_or_empty("text")).alias("details")
+    described = texts.select("node", details).select("node", "details.*")
+    return materialize(described.dropDuplicates(["node"]))
+
+
+def _without_loners(unsettled: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
+    """Thin out the buckets with more outsiders than a block holds, at linear cost and no loss.
+
+    Such crowds gather around a passage that many different texts share. A text cannot be more
+    similar to any of another class than the share of its shingles that other classes have at all.
+    """
+    is_crowded = F.col("outsiders") > banding.block_members
+    crowd = unsettled.where(is_crowded).select("node", "root")
+    if crowd.isEmpty():
+        return unsettled
+    sized = shingles.join(crowd.distinct(), "node").withColumn("total", F.size("shingles"))
+    occurrences = sized.select("node", "root", "total", F.explode("shingles").alias("hash"))
+    shared = occurrences.groupBy("hash").agg((F.min("root") < F.max("root")).alias("is_shared"))
+    hopeful = (
+        lookup_join(occurrences, shared.where("is_shared"), ["hash"], "inner")
+        .groupBy("node")
+        .agg((F.count("*") / F.max("total") >= banding.least_similarity).alias("is_hopeful"))
+    )
+    kept = unsettled.join(hopeful, "node", "left").where(~is_crowded | F.col("is_hopeful"))
+    return unsettled_members(materialize(kept.drop("is_hopeful")))
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
     """The roots at the two ends of each pair whose exact similarity reaches the threshold."""
 
-    def similarities(*sides: pa.Array) -> pa.Array:
-        hashes = [[np.frombuffer(value, np.uint64) for value in as_bytes(side)] for side in sides]
-        return pa.array(list(map(probability_jaccard, *hashes)), pa.float64())
+    @F.arrow_udf("double")
+    def similarity(low: pa.Array, high: pa.Array) -> pa.Array:
+        sides = ((row.values.to_numpy() for row in side) for side in (low, high))
+        return pa.array(map(probability_jaccard, *sides), pa.float64())
 
     for end in ("low", "high"):
-        own = shingles.select("node", "root", "shingles").toDF(end, f"{end}_root", f"{end}_shingles")
-        pairs = pairs.join(own, end)
-    similarity = batched_udf(similarities, pa.float64())("low_shingles", "high_shingles")
-    return pairs.where(similarity >= banding.threshold - _ROUNDING).select("low_root", "high_root")
+        own = shingles.select("node", "root", "shingles")
+        pairs = pairs.join(own.toDF(end, f"{end}_root", f"{end}_shingles"), end)
+    is_similar = similarity("low_shingles", "high_shingles") >= banding.least_similarity
+    return pairs.where(is_similar).select("low_root", "high_root")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame | None) -> DataFrame:

@@ -9,9 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import banding
-from quayside.llm.banding import Banding, bucket_members, crossing_pairs, spanning_pairs
+from quayside.llm.banding import (
+    Banding,
+    bucket_members,
+    crossing_pairs,
+    spanning_pairs,
+    unsettled_members,
+)
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from quayside.llm.parity_filter import parity_summary, similarity_bound
 from quayside.llm.probminhash import probability_jaccard, shingle_hashes, sketches
 from quayside.llm.queries import document_duplicate_classes
 from tests.llm.support import data_folder, documents, prose, read_rows, without_broadcasts, words
@@ -70,16 +76,33 @@ def test_a_sketch_does_not_depend_on_the_texts_beside_it():
     assert (sketches(*shingle_hashes(pa.array(texts), 5), 192) == alone).all()
 
 
+@pytest.mark.parametrize("size", [1, 5, 300, 30_000])
+def test_the_parity_bound_is_never_too_low_and_is_tight_for_short_texts(size):
+    rng = np.random.default_rng(size)
+    for repeats in [1, 4] * 20:
+        pool = rng.integers(2**63, size=size + size // 4 + 1)
+        pair = [
+            rng.permutation(pool)[:size].repeat(rng.integers(repeats, size=size) + 1) for _ in "xy"
+        ]
+        summaries = (np.frombuffer(parity_summary(own), np.uint64)[None] for own in pair)
+        slack = similarity_bound(*summaries)[0] - probability_jaccard(*pair)
+        assert slack > -1e-12 and (slack < 0.03 or repeats > 1 or size > 300)
+
+
 def test_a_crowded_bucket_gives_few_pairs_and_loses_none_between_classes(spark):
     rng = random.Random(2)
     # All sketches agree in their first band, and elsewhere in five registers of every six.
-    noisy = [[rng.randrange(256) if at > 5 and at % 6 == 0 else 0 for at in range(192)] for _ in range(700)]
+    noisy = [
+        [rng.randrange(256) if at > 5 and at % 6 == 0 else 0 for at in range(192)]
+        for _ in range(700)
+    ]
     nodes = spark.createDataFrame(pa.table({"node": range(700), "sketch": list(map(bytes, noisy))}))
     members = bucket_members(nodes, Banding()).where("band = 0")
     assert 690 < spanning_pairs(members, Banding()).count() < 700
-    rooted = members.withColumn("root", F.least("node", F.lit(2)))
+    parity = F.lit(parity_summary(np.arange(9)))
+    rooted = members.withColumns({"root": F.least("node", F.lit(2)), "parity": parity})
     expected = [(low, high) for low in (0, 1) for high in range(low + 1, 700)]
-    assert sorted(values(crossing_pairs(rooted, Banding()))) == expected
+    assert sorted(values(crossing_pairs(unsettled_members(rooted), Banding()))) == expected
 
 
 def test_the_sample_documents(spark, sample_dir):
@@ -88,16 +111,16 @@ def test_the_sample_documents(spark, sample_dir):
     assert sorted(found) == classes_by_brute_force(texts)
 
 
-def test_crowds_chains_and_pairs_at_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(banding, "BLOCK_MEMBERS", 16)
+def test_crowds_chains_and_pairs_at_the_threshold(spark):
     rng = random.Random(3)
     original, passage, border = words(rng, 150), prose(rng, 100), words(rng, 104)
     texts = [" ".join(edited(rng, original, rng.randint(1, 4))) for _ in range(150)]
     texts += [f"{passage} {prose(rng, rng.randint(10, 30))}" for _ in range(80)]
     texts += [" ".join(original := edited(rng, original, 2)) for _ in range(25)]
     texts += [" ".join(border), " ".join(border[:84]), " ".join(border[21:]), *["a copy"] * 200]
+    docs = spark.createDataFrame(documents(texts))
     with without_broadcasts(spark):
-        found = values(near_duplicate_classes(spark.createDataFrame(documents(texts))))
+        found = values(near_duplicate_classes(docs, Banding(block_members=16)))
     assert sorted(found) == classes_by_brute_force(dict(enumerate(texts)))
 
 
