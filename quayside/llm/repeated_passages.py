@@ -76,7 +76,8 @@ def _shared_chunks(texts: DataFrame) -> DataFrame:
     owners = chunks.groupBy("digest").agg(F.min("rank").alias("owner"), F.max("rank").alias("last"))
     owners = materialize(owners.where("owner < last").drop("last"))
     doc = F.struct("rank", "version").alias("doc")
-    return materialize(chunks.join(owners, "digest").select(doc, "digest", "start", "size", "owner"))
+    shared = chunks.join(owners, "digest")
+    return materialize(shared.select(doc, "digest", "start", "size", "owner"))
 
 
 def _chunks_of(texts: pa.Array) -> pa.Array:
@@ -131,14 +132,7 @@ def _extended(edges: DataFrame, shared: DataFrame, texts: DataFrame) -> DataFram
             F.struct(origin.doc.alias("doc"), side, origin_at.alias("at")).alias("other"),
         )
     )
-    places = edges.select(F.explode(F.array("own", "other")).alias("place")).distinct()
-    place = F.col("place")
-    first = F.when(place.side < 0, F.greatest(place.at - _REACH, F.lit(0))).otherwise(place.at)
-    length = F.when(place.side < 0, place.at - first).otherwise(_REACH)
-    beyond = attach(texts, F.col("doc"), places.withColumn("key", place.doc), "inner")
-    beyond = beyond.select(place, F.substring("data", first + 1, length).alias("bytes"))
-    beyond = materialize(beyond.distinct())
-
+    beyond = _bytes_beyond(edges.select(F.inline(F.array("own", "other"))), texts)
     for end in ("other", "own"):
         edges = edges.join(beyond.toDF(end, f"{end}_bytes"), end)
     own = F.col("own")
@@ -147,6 +141,25 @@ def _extended(edges: DataFrame, shared: DataFrame, texts: DataFrame) -> DataFram
     return edges.select(own.doc.alias("key"), "run", own.side.alias("side"), moved)
 
 
+def _bytes_beyond(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each distinct ``place``, the ``bytes`` on its outer side. A text is looked up once."""
+    wanted = places.groupBy(F.col("doc").alias("key")).agg(
+        F.collect_set(F.array("side", "at")).alias("wanted")
+    )
+    side, at = F.col("place")[0], F.col("place")[1]
+    first = F.when(side < 0, F.greatest(at - _REACH, F.lit(0))).otherwise(at)
+    length = F.when(side < 0, at - first).otherwise(_REACH)
+    return materialize(
+        attach(texts, F.col("doc"), wanted, "inner")
+        .withColumn("place", F.explode("wanted"))
+        .select(
+            F.struct("doc", side.alias("side"), at.alias("at")).alias("place"),
+            F.substring("data", first + 1, length).alias("bytes"),
+        )
+        .distinct()
+    )
+
+
 def _agreed_bytes(own: pa.Array, other: pa.Array, sides: pa.Array) -> pa.Array:
     rows = zip(as_bytes(own), as_bytes(other), sides.to_pylist())
     return pa.array([len(os.path.commonprefix([a[::side], b[::side]])) for a, b, side in rows])
