@@ -14,7 +14,9 @@ from quayside.llm.batches import as_bytes, batched_udf, offsets_of
 from quayside.llm.byte_network import ByteNetwork, cut_into_windows, train
 from quayside.llm.columns import text_or_empty, with_fields
 from quayside.operators.dedup import first_per_key
+from quayside.operators.skew import lookup_join
 from quayside.operators.tasks import ship_with_tasks
+from quayside.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -23,6 +25,7 @@ _LETTER = r"\p{L}"
 _STARTS_LETTER = np.array([byte >= 0xC0 or bytes([byte]).isalpha() for byte in range(256)])
 _FADING = 0.4
 _EXCERPT_CHARS = 1024
+_SPARE_DRAWS = 50
 _STEPS_PER_LANGUAGE = 250
 _MOST_STEPS = 20_000
 
@@ -69,7 +72,10 @@ def fit_language_model(
     draw = F.xxhash64("text", F.lit(seed))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = texts.withColumn("draw", draw)
-    draws = texts.select("lang", "draw").distinct()
+    draws = materialize(texts.select("lang", "draw").distinct())
+    # About twice the wanted rows go on to be ranked, however large a language is.
+    draws = lookup_join(draws, draws.groupBy("lang").count(), ["lang"])
+    draws = draws.where(F.pmod("draw", "count") < 2 * rows_per_language + _SPARE_DRAWS)
     chosen = first_per_key(draws, ["lang"], ["draw"], rows_per_language, numbered_as="rank")
     chosen = F.broadcast(chosen.orderBy("rank", "lang").limit(max_rows))
     start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
