@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,7 +16,9 @@ def with_shuffle_width(stream: DataFrame, partitions: int) -> DataFrame:
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings that a session may not change are the application's, which both share.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     stream.createGlobalTempView(view)
     try:

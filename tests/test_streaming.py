@@ -8,6 +8,7 @@ from quayside.dataset import Dataset
 from quayside.operators.batching import ascending_batches
 from quayside.streaming.dispatches import DispatchStockAlerts
 from quayside.streaming.inventory import InventoryDedup, ReorderEvents
+from quayside.streaming.job import with_shuffle_width
 from quayside.streaming.replay import replay
 from quayside.streaming.shipments import BronzeToSilver, RouteDailyTotals, SupplierScorecard
 from tests.records import RUN_ID, frame, landed_file, raw_counts, raw_shipments
@@ -69,6 +70,16 @@ def test_the_scorecard_has_its_own_number_of_state_partitions(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == session_width
 
 
+def test_a_stream_gets_its_own_session_despite_settings_that_cannot_be_copied(spark):
+    # A builder that finds a session running gives it even the application's settings.
+    reused = spark.newSession()
+    reused._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    reused.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    settings = with_shuffle_width(reused.readStream.format("rate").load(), 3).sparkSession.conf
+    assert settings.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert settings.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_a_small_batch_of_counts_rewrites_only_its_own_positions(spark, tmp_path):
     job = ReorderEvents(spark, tmp_path)
     job.apply(raw_counts(spark, *({"product_code": str(code)} for code in range(50))), 0)
