@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -37,23 +38,24 @@ def batched_udf(
         settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in _slices(columns[0])]
-        return pa.concat_arrays([part.cast(result_type) for part in parts])
+        with _returnable_memory():
+            sliced = ([column[rows] for column in columns] for rows in _slices(columns[0]))
+            return pa.concat_arrays([function(*part).cast(result_type) for part in sliced])
 
     # The mark only keeps Spark from calling the function again for each filter on its result.
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()
 
 
 def per_worker(
-    spark: SparkSession, build: Callable[[str], Built], source: str
+    spark: SparkSession, build: Callable[..., Built], *arguments: object
 ) -> Callable[[], Built]:
-    """A getter for tasks that runs ``build(source)`` once in each Python worker."""
-    shared = spark.sparkContext.broadcast({"source": source})
+    """A getter for tasks that runs ``build(*arguments)`` once in each Python worker."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get() -> Built:
         held = shared.value
         if "built" not in held:
-            held["built"] = build(held["source"])
+            held["built"] = build(*held["arguments"])
         return held["built"]
 
     return get
@@ -82,6 +84,21 @@ def joined_bytes(parts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+@contextmanager
+def _returnable_memory() -> Iterator[None]:
+    """Let Arrow share numpy's allocator for a batch, and give back what is free afterwards.
+
+    Workers are reused, and two allocators would each keep what the hungriest step once needed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
+
+
 def _slices(values: pa.Array) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Sequence
 
 import numpy as np
 
@@ -22,6 +21,7 @@ from quayside.operators.tasks import ship_with_tasks
 _NO_TOKEN = -1
 _ROOT = 0
 _START = 0
+_TOKEN_BITS = 24
 
 # A transition is one number: the next state, 24 bits of last token, and 16 bits of count.
 _STATE_SHIFT, _TOKEN_SHIFT, _TOKEN_MASK, _COUNT_MASK = 40, 16, 0xFFFFFF, 0xFFFF
@@ -36,26 +36,24 @@ class MergeTransducer:
     """Compiles each transition when it is first taken, since texts use few of those possible.
 
     Beyond ``max_transitions`` it starts afresh, which bounds memory and changes no result.
-    Tokens are numbered in the order in which they are formed, the 256 bytes first. Words are
-    given as their joined bytes and the offsets between them.
+    Tokens are numbered in the order in which they are formed, the 256 bytes first, and ``merges``
+    has a row with the two halves of each later one. Words are given as their joined bytes and
+    the offsets between them.
     """
 
-    def __init__(
-        self, merges: Sequence[tuple[bytes, bytes]], max_transitions: int = _MAX_TRANSITIONS
-    ) -> None:
-        tokens = {bytes([byte]): byte for byte in range(256)}
-        self._halves: dict[int, tuple[int, int]] = {}
-        for left, right in merges:
-            if left not in tokens or right not in tokens or left + right in tokens:
-                raise ValueError("each merge must form a new token from two earlier ones")
-            self._halves[len(tokens)] = tokens[left], tokens[right]
-            tokens[left + right] = len(tokens)
-        self.spellings = list(tokens)
-        self._lengths = np.array([len(spelling) for spelling in tokens])
-        self._merged = {halves: token for token, halves in self._halves.items()}
+    def __init__(self, merges: np.ndarray, max_transitions: int = _MAX_TRANSITIONS) -> None:
+        self._lefts, self._rights = (array("i", [_NO_TOKEN] * 256) for _ in range(2))
+        self._merged: dict[int, int] = {}
+        spellings = [bytes([byte]) for byte in range(256)]
+        for left, right in map(np.ndarray.tolist, merges):
+            self._merged[left << _TOKEN_BITS | right] = len(spellings)
+            self._lefts.append(left)
+            self._rights.append(right)
+            spellings.append(spellings[left] + spellings[right])
+        self._lengths = np.array([len(spelling) for spelling in spellings])
         self._max_transitions = min(max_transitions, _MAX_TRANSITIONS)
         self._transitions = array("q", [0]) * _SLOTS
-        self._build_trie()
+        self._build_trie(spellings)
         self._forget_states()
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -119,10 +117,13 @@ class MergeTransducer:
         going = []
         for node, before, count in zip(numbers[0::3], numbers[1::3], numbers[2::3]):
             child = self._children.get(node << 8 | byte)
-            if child in self._branching:
+            if child is None:
+                continue
+            if self._has_children[child]:
                 going.append((child, before, count))
-            if child in self._token_at and self._stay_apart(before, self._token_at[child]):
-                last, emitted = self._token_at[child], count + 1
+            token = self._token_at[child]
+            if token != _NO_TOKEN and self._stay_apart(before, token):
+                last, emitted = token, count + 1
         under_way = [n for node, before, count in going for n in (node, before, count - emitted)]
         state = self._number_of(array("i", [*under_way, _ROOT, last, 0]).tobytes())
         step = state << _STATE_SHIFT | last << _TOKEN_SHIFT | emitted & _COUNT_MASK
@@ -136,29 +137,32 @@ class MergeTransducer:
         The tokens are taken apart in the reverse order of their forming, which visits every pair
         that ever faced each other there. Of two overlapping uses of one rule, the left one wins.
         """
-        while self._merged.get((left, right), math.inf) >= until:
+        while self._merged.get(left << _TOKEN_BITS | right, math.inf) >= until:
             if left < 256 and right < 256:
                 return True
             if left > right:
-                until, left = left, self._halves[left][1]
+                until, left = left, self._rights[left]
             else:
-                until, right = right + 1, self._halves[right][0]
+                until, right = right + 1, self._lefts[right]
         return False
 
-    def _build_trie(self) -> None:
+    def _build_trie(self, spellings: list[bytes]) -> None:
         """Index the tokens that can occur, which are those that their own bytes encode to."""
-        possible = set(range(256))
-        for token, (left, right) in self._halves.items():
-            if {left, right} <= possible and self._stay_apart(left, right, until=token):
-                possible.add(token)
         self._children: dict[int, int] = {}
-        self._token_at: dict[int, int] = {}
-        for token in possible:
-            node = _ROOT
-            for byte in self.spellings[token]:
-                node = self._children.setdefault(node << 8 | byte, len(self._children) + 1)
-            self._token_at[node] = token
-        self._branching = {edge >> 8 for edge in self._children}
+        most_nodes = int(self._lengths.sum()) + 1
+        self._token_at = array("i", [_NO_TOKEN]) * most_nodes
+        self._has_children = bytearray(most_nodes)
+        possible = bytearray(len(spellings))
+        for token, (left, right) in enumerate(zip(self._lefts, self._rights)):
+            possible[token] = token < 256 or (
+                possible[left] and possible[right] and self._stay_apart(left, right, until=token)
+            )
+            if possible[token]:
+                node = _ROOT
+                for byte in spellings[token]:
+                    self._has_children[node] = True
+                    node = self._children.setdefault(node << 8 | byte, len(self._children) + 1)
+                self._token_at[node] = token
 
     def _number_of(self, state: bytes) -> int:
         if state not in self._numbers:

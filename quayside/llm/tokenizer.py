@@ -7,7 +7,6 @@ of the ``tokenizers`` library, at several times its speed.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable
 from itertools import islice
@@ -18,26 +17,21 @@ from pyspark.sql import SparkSession
 from quayside.llm.batches import cut_bytes, joined_bytes, offsets_of, per_worker
 from quayside.llm.merge_transducer import MergeTransducer
 from quayside.llm.split_transducer import END_OF_TEXT, SplitTransducer
-from quayside.llm.tokenizer_file import read_tokenizer, token_bytes
+from quayside.llm.tokenizer_file import read_tokenizer
 from quayside.operators.tasks import ship_with_tasks
 
 ID_BYTES = 4
 
 
 class CompiledTokenizer:
-    """The transducers of one tokenizer, from the text of its file. Texts are UTF-8 bytes."""
+    """A tokenizer's transducers, from the parts of its vocabulary. Texts are UTF-8 bytes."""
 
-    def __init__(self, tokenizer_json: str) -> None:
-        spec = json.loads(tokenizer_json)
-        model = spec["model"]
-        rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+    def __init__(self, merges: np.ndarray, ids: np.ndarray, special_ids: dict[bytes, int]) -> None:
         self._splitter = SplitTransducer()
-        self._merger = MergeTransducer([tuple(map(token_bytes, rule)) for rule in rules])
-        ids = {token_bytes(token): number for token, number in model["vocab"].items()}
-        self._ids = np.array([ids[spelling] for spelling in self._merger.spellings], "<u4")
+        self._merger = MergeTransducer(merges)
+        self._ids = ids
         self._special_ids = {
-            token["content"].encode(): token["id"].to_bytes(ID_BYTES, "little")
-            for token in spec["added_tokens"]
+            token: number.to_bytes(ID_BYTES, "little") for token, number in special_ids.items()
         }
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
@@ -82,7 +76,7 @@ class CompiledTokenizer:
 
 def tokenizer_for_tasks(spark: SparkSession, path: str | None) -> Callable[[], CompiledTokenizer]:
     """A getter for tasks. Each Python worker compiles the tokenizer once and keeps it."""
-    return per_worker(spark, CompiledTokenizer, read_tokenizer(path))
+    return per_worker(spark, CompiledTokenizer, *read_tokenizer(path))
 
 
 ship_with_tasks(__name__)

@@ -1,12 +1,14 @@
-"""Finding and checking the tokenizer that the token operators use."""
+"""Finding, checking and numbering the tokenizer that the token operators use."""
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from pathlib import Path
+from typing import NamedTuple
 
-from quayside.operators.tasks import ship_with_tasks
+import numpy as np
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -15,18 +17,29 @@ _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _STAND_INS = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), start=0x100))
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` file, by default ``$TOKENIZER_DIR/byte_bpe_50k.json``.
+class Vocabulary(NamedTuple):
+    """A tokenizer as a few hundred kilobytes of numbers.
 
-    It is read where the application starts and sent to the tasks. It must describe a plain
-    byte-level BPE, which is the kind that can be compiled.
+    Tokens are numbered in the order in which they are formed, the 256 bytes first. ``merges`` has
+    the two halves of each later one, and ``ids`` the id that the tokenizer gives to each.
+    """
+
+    merges: np.ndarray
+    ids: np.ndarray
+    special_ids: dict[bytes, int]
+
+
+def read_tokenizer(path: str | None = None) -> Vocabulary:
+    """Read a ``tokenizers`` file, by default ``$TOKENIZER_DIR/byte_bpe_50k.json``.
+
+    It is read where the application starts, so the executors need neither the file nor the memory
+    to parse it. It must describe a plain byte-level BPE, which is the kind that can be compiled.
     """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or its folder in TOKENIZER_DIR")
         path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    text = Path(path).read_text(encoding="utf-8")
-    spec = json.loads(text)
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     edge_rules = ("single_word", "lstrip", "rstrip")
@@ -39,12 +52,27 @@ def read_tokenizer(path: str | None = None) -> str:
         or any(token[rule] for token in spec["added_tokens"] for rule in edge_rules)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return text
+    rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+    spellings, merges = number_merges(tuple(map(_token_bytes, rule)) for rule in rules)
+    ids = {_token_bytes(token): number for token, number in model["vocab"].items()}
+    return Vocabulary(
+        merges,
+        np.array([ids[spelling] for spelling in spellings], "<u4"),
+        {token["content"].encode(): token["id"] for token in spec["added_tokens"]},
+    )
 
 
-def token_bytes(written: str) -> bytes:
-    """The bytes of a token as a tokenizer file writes it."""
-    return written.translate(_STAND_INS).encode("latin-1")
+def number_merges(rules: Iterable[tuple[bytes, bytes]]) -> tuple[list[bytes], np.ndarray]:
+    """The bytes of all tokens in the order of their forming, and the rules as their numbers."""
+    tokens, merges = {bytes([byte]): byte for byte in range(256)}, []
+    for left, right in rules:
+        if left not in tokens or right not in tokens or left + right in tokens:
+            raise ValueError("each merge must form a new token from two earlier ones")
+        merges.append((tokens[left], tokens[right]))
+        tokens[left + right] = len(tokens)
+    return list(tokens), np.array(merges, np.int32).reshape(-1, 2)
 
 
-ship_with_tasks(__name__)
+def _token_bytes(written: str) -> bytes:
+    """The bytes of a token as a tokenizer file writes it."""
+    return written.translate(_STAND_INS).encode("latin-1")

@@ -1,12 +1,18 @@
 """The tokenizer library, against which the compiled tokenizer is held."""
 
+import os
+
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm.tokenizer_file import read_tokenizer
+from quayside.llm.tokenizer_file import DEFAULT_FILE
+
+
+@pytest.fixture(scope="session")
+def library():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
 
 
 @pytest.fixture(scope="session")
-def library_ids():
-    tokenizer = Tokenizer.from_str(read_tokenizer())
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+def library_ids(library):
+    return lambda text: library.encode(text or "", add_special_tokens=False).ids

@@ -1,6 +1,5 @@
 """The compiled tokenizer gives the counts and ids of the tokenizer library."""
 
-import json
 import os
 import random
 from itertools import product
@@ -16,7 +15,7 @@ from quayside.llm.queries import document_token_counts
 from quayside.llm.split_transducer import Kind, SplitTransducer, State, transition
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.tokenizer import CompiledTokenizer
-from quayside.llm.tokenizer_file import read_tokenizer
+from quayside.llm.tokenizer_file import number_merges, read_tokenizer
 from tests.llm.support import data_folder, documents, physical_plan, prose, read_rows, rows_of
 from tests.support import values
 
@@ -25,7 +24,7 @@ FRAGMENTS = [*"stmdrvelA'  \n\t1.é漢🙂\xa0　\x1c\x85²́\0", "<|endoftext|>
 
 @pytest.fixture(scope="module")
 def compiled():
-    return CompiledTokenizer(read_tokenizer())
+    return CompiledTokenizer(*read_tokenizer())
 
 
 def assert_agrees(compiled, library_ids, texts):
@@ -45,9 +44,9 @@ def test_any_texts(compiled, library_ids, texts):
     assert_agrees(compiled, library_ids, texts)
 
 
-def test_tokens_run_together_and_long_runs(compiled, library_ids):
+def test_tokens_run_together_and_long_runs(compiled, library, library_ids):
     rng = random.Random(0)
-    tokens = [token for token in json.loads(read_tokenizer())["model"]["vocab"] if token.isascii()]
+    tokens = sorted(filter(str.isascii, library.get_vocab(False)), key=library.token_to_id)
     texts = ["".join(rng.choices(tokens, k=rng.randint(1, 12))) for _ in range(3000)]
     runs = [
         unit * size for unit in ("a", "ab", "=", " ", "\n", "0", "漢") for size in (33, 64, 5001)
@@ -71,7 +70,8 @@ def test_random_merge_rules_with_almost_no_room_for_transitions(seed):
         if left + right not in tokens and len(left + right) < 8:
             merges.append((left, right))
             tokens.append(left + right)
-    transducer = MergeTransducer(merges, max_transitions=30)
+    spellings, numbered = number_merges(merges)
+    transducer = MergeTransducer(numbered, max_transitions=30)
     for size in (5, 30, 90):
         parts = rng.choices([b"a", b"b"], k=size)
         found, count = transducer.encode(
@@ -83,7 +83,7 @@ def test_random_merge_rules_with_almost_no_room_for_transitions(seed):
                 if tuple(parts[at : at + 2]) == rule:
                     parts[at : at + 2] = [b"".join(rule)]
                 at += 1
-        assert ([transducer.spellings[token] for token in found], count[0]) == (parts, len(parts))
+        assert ([spellings[token] for token in found], count[0]) == (parts, len(parts))
 
 
 def test_another_kind_of_tokenizer_is_refused():
