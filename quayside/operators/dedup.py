@@ -20,9 +20,11 @@ def first_per_key(
     """Keep each key's first row, or first few rows, in ``order``. Null keys equal each other.
 
     Spark applies a limit of up to 1,000 rows in every task before the shuffle, so a key that
-    holds much of the table arrives as only that many rows per task.
+    holds much of the table arrives as only that many rows per task. With a single key, a later
+    join or grouping on it needs no further shuffle.
     """
-    # Spark sorts fastest by the first eight bytes of the first key, which ids and names share.
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    # Spark sorts fastest by the start of the first key, which says little if there are several.
+    leading = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    place = F.row_number().over(Window.partitionBy(*leading, *keys).orderBy(*order))
     kept = frame.withColumn(_PLACE, place).where(F.col(_PLACE) <= rows)
     return kept.withColumnRenamed(_PLACE, numbered_as) if numbered_as else kept.drop(_PLACE)

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quayside.analytics.queries import top_routes
+from quayside.analytics.queries import product_tag_kpis, top_routes
 from quayside.dataset import Dataset
 from quayside.ingest import landing, responses
 from quayside.layers import gold
@@ -27,6 +27,15 @@ def test_duplicates_are_dropped_before_the_shuffle(spark, sample_dir):
         assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_a_join_on_the_product_code_reuses_the_shuffle_of_deduplication(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    products = Dataset(session, sample_dir).products()
+    assert plan_of(products.groupBy("product_code").count()).count("Exchange") == 1
+    # One each for products, shipments and tags, and two for the current stock.
+    assert plan_of(product_tag_kpis(session, sample_dir)).count("Exchange") == 5
+
+
 def test_gold_reads_only_its_columns_and_shuffles_only_totals(spark, sample_dir):
     plan = plan_of(gold.supplier_performance(Dataset(spark, sample_dir).shipments()))
     _, before_shuffle = plan.split("Exchange")
