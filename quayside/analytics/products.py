@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero, sum_units
@@ -68,7 +68,7 @@ def tag_kpis(raw_products: DataFrame, shipments: DataFrame, stock: DataFrame) ->
         .agg(
             F.count("*").alias("products"),
             sum_or_zero("shipment_rows").alias("shipment_rows"),
-            sum_or_zero("units_shipped").alias("units_shipped"),
+            filled(sum_units("units_shipped"), 0).alias("units_shipped"),
             freight.total().dollars().alias("freight_usd"),
             value.total().dollars().alias("stock_value_usd"),
         )

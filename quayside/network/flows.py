@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.exact import half_even
+from quayside.functions.exact import half_even, sum_units
 from quayside.functions.money import Money
 from quayside.layers.silver import ROUTE, all_known
 from quayside.layers.totals import add_up, shipment_totals
@@ -79,6 +79,6 @@ def recall_trace(current_shipments: DataFrame) -> DataFrame:
         .agg(
             F.min("arrives").alias("reached_at"),
             F.count("*").alias("affected_shipments"),
-            F.sum("quantity_units").alias("affected_units"),
+            sum_units("quantity_units").alias("affected_units"),
         )
     )

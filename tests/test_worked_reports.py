@@ -301,3 +301,26 @@ def test_a_fact_gets_the_product_version_of_its_time(answer):
     )
     assert [fact[6:8] for fact in facts] == [(1, "Tea"), (1, "Tea"), (2, "Chai"), (0, None)]
     assert facts[0][9:] == ("Acme", False, "A", "B", "R", None)
+
+
+def test_tags_and_recalls_hold_units_that_overflow_on_the_way(answer):
+    units = {"1": 9 * 10**18, "2": 9 * 10**18, "3": -9 * 10**18}
+    products = [{"code": code, "labels_tags": ["organic"]} for code in units]
+    rows = shipments(*({"product_code": code, "quantity_units": n} for code, n in units.items()))
+    assert answer("product_tag_kpis", products_raw=products, shipments_raw=rows) == [
+        ("label", "organic", 3, 3, 9 * 10**18, 300.0, 0.0)
+    ]
+    onward = {"origin_warehouse": "B", "dest_warehouse": "C"}
+    onward |= {"ship_date": march(5), "expected_delivery": march(6)}
+    rows = shipments({}, *({**onward, "quantity_units": n} for n in units.values()))
+    assert answer("recall_trace", shipments_raw=rows) == [
+        ("007", "B", "2026-03-04 08:00:00", 1, 10),
+        ("007", "C", march(6), 3, 9 * 10**18),
+    ]
+
+
+@pytest.mark.parametrize(("others", "frequent"), [(398, [("007", 2, 400)]), (399, [])])
+def test_a_product_is_frequent_from_exactly_one_in_200_coded_records(answer, others, frequent):
+    codes = ["007", "007", None, *(f"rare {number}" for number in range(others))]
+    rows = shipments(*({"product_code": code} for code in codes))
+    assert answer("approx_frequent_products", shipments_raw=rows) == frequent
