@@ -34,18 +34,42 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_offsets(data: bytes) -> list[int]:
-    """Where the chunks of some bytes start, followed by where the last one ends."""
+def content_cuts(data: bytes) -> list[int]:
+    """The places that follow a locally lowest hash, and both ends of the bytes."""
     hashes = gear_hashes(data)
     lowest, span = np.concatenate([_HIGHEST, hashes, _HIGHEST]), 1
     while span < HORIZON:
         step = min(span, HORIZON - span)
         lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
     is_cut = hashes < np.minimum(lowest[: len(data)], lowest[HORIZON + 1 :])
-    cuts = [0, *(np.flatnonzero(is_cut[:-1]) + 1).tolist(), len(data)]
+    return [0, *(np.flatnonzero(is_cut[:-1]) + 1).tolist(), len(data)]
+
+
+def chunk_offsets(data: bytes, cuts: list[int] | None = None) -> list[int]:
+    """Where the chunks of some bytes start, followed by where the last one ends.
+
+    ``cuts`` are their :func:`content_cuts`, if those are known already.
+    """
     # A stretch that repeats itself has no lowest place, and is cut at the greatest length.
-    starts = (range(start, end, MAX_CHUNK_BYTES) for start, end in pairwise(cuts))
+    starts = (range(*ends, MAX_CHUNK_BYTES) for ends in pairwise(cuts or content_cuts(data)))
     return [*(start for own in starts for start in own), len(data)]
 
 
+def anchor_chunks(data: bytes, spans: np.ndarray) -> np.ndarray:
+    """For each start and end, those of the longest chunk that the span has wherever it stands.
+
+    Only cuts that follow from the span's own bytes count, so equal spans have equal anchors.
+    A span without two such cuts is its own anchor.
+    """
+    cuts = content_cuts(data)
+    offsets, cuts = np.array(chunk_offsets(data, cuts)), np.array(cuts)
+    inner = cuts.searchsorted(spans + [HORIZON + HASH_WINDOW, 1 - HORIZON]) - [0, 1]
+    held = offsets.searchsorted(cuts).take(inner, mode="clip")
+    # The longest chunk sorts first, and the remainder of its place in that order is its number.
+    order = np.arange(len(offsets))
+    order[:-1] -= np.diff(offsets) * len(offsets)
+    longest = np.minimum.reduceat(order, held.ravel())[::2, None] % len(offsets)
+    return np.where(held[:, :1] < held[:, 1:], offsets.take(longest + [0, 1], mode="clip"), spans)
+
+
 ship_with_tasks(__name__)

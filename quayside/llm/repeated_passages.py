@@ -1,16 +1,14 @@
-"""Removing passages that an earlier document already has, found by content-defined chunks.
+"""Removing passages that occurred earlier, found by content-defined chunks.
 
-Texts are cut into small chunks, and a chunk belongs to the first document that has its digest.
-In any other document, a run of such chunks is the core of a repeated passage. The chunks at a
-passage's ends also hold other text, so each run is then extended byte by byte for as long as it
-agrees with the owner's text. Until then only digests and offsets are shuffled.
+A window is a passage of just the least length, and it goes if an equal one came before it. Each
+window is anchored at a chunk that its own bytes determine, and the windows around one anchor form
+a stretch. Most anchors occur once, which clears their windows. A stretch whose digest occurred
+before goes whole. Only where the remaining stretches still share an anchor are their windows
+compared one by one. So no repeat is missed, and all decisions are made on digests and offsets.
 """
 
 from __future__ import annotations
 
-import os
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,17 +17,16 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import as_bytes, batched_udf, offsets_of
 from quayside.llm.columns import text_or_empty, unused_name
-from quayside.llm.gear_chunks import HASH_WINDOW, HORIZON, MAX_CHUNK_BYTES, chunk_offsets
+from quayside.llm.gear_chunks import anchor_chunks
 from quayside.llm.joins import attach
-from quayside.operators.skew import lookup_join
 from quayside.operators.tasks import ship_with_tasks
 from quayside.sources.workspace import materialize
 
-_CHUNKS = pa.list_(pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32())]))
+_WINDOW = pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
+_STRETCH = pa.struct([*_WINDOW, ("anchor", pa.int64()), ("number", pa.int32())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = pa.struct([("text", pa.string()), ("removed", _SPANS)])
-# Texts that agreed for longer than this beyond a run would have shared another chunk.
-_REACH = MAX_CHUNK_BYTES + HORIZON + HASH_WINDOW
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _LONGEST_WORD_BYTES = 24
 
 
@@ -39,18 +36,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Adds ``removed``, in place of a column of that name: the ``start`` and exclusive ``end`` of
     each passage in code points of the original text. Passages match byte for byte and are cut
     at whole words; in text without spaces, 24 bytes count as a word. A copy of a whole document
-    is left empty. Values of ``min_words`` below about 25 promise nothing, since so short a
-    passage need not hold a whole chunk.
+    is left empty.
 
     Every row is returned. Null and empty texts stay as they are. Repeats within a document, or
     between rows that share an id, are kept. A null id comes after all others.
     """
     texts = docs.select(_row_key().alias("doc"), text_or_empty("text").cast("binary").alias("data"))
-    shared = _shared_chunks(texts)
-    edges = _extended(_run_edges(shared, min_bytes=min_words), shared, texts)
     name = unused_name(docs, "passages")
-    in_order = F.sort_array(F.collect_list(F.struct("run", "side", "at")))["at"]
-    marked = attach(docs, _row_key(), edges.groupBy("key").agg(in_order.alias(name)))
+    marked = attach(docs, _row_key(), _merged(_repeats(texts, min_words)).toDF("key", name))
 
     def cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
         rows = zip(as_bytes(texts), bounds.to_pylist())
@@ -69,106 +62,145 @@ def _row_key() -> Column:
     return F.struct(rank.alias("rank"), F.hash(text_or_empty("text")).alias("version"))
 
 
-def _shared_chunks(texts: DataFrame) -> DataFrame:
-    """The chunks whose digest occurs under several ids, with the least of those as ``owner``."""
-    chunked = texts.select("doc.*", batched_udf(_chunks_of, _CHUNKS)("data").alias("chunks"))
-    chunks = materialize(chunked).select("rank", "version", F.inline("chunks"))
-    owners = chunks.groupBy("digest").agg(F.min("rank").alias("owner"), F.max("rank").alias("last"))
+def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``doc``, ``start`` and ``size`` of spans that together cover all repeated windows."""
+    stretches = _stretches(texts, min_words)
+    shared = materialize(_judged(materialize(_sharing_an_anchor(stretches))))
+    windows = _windows(texts, _sharing_an_anchor(shared.where("NOT repeated")), min_words)
+    judged = shared.unionByName(_judged(windows), allowMissingColumns=True)
+    return judged.where("repeated").select("doc", "start", "size")
+
+
+def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
+    anchors = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    return stretches.join(materialize(anchors), "anchor")
+
+
+def _judged(spans: DataFrame) -> DataFrame:
+    """Add ``repeated``: whether a span's digest occurs under a smaller id."""
+    rank = F.col("doc.rank")
+    owners = spans.groupBy("digest").agg(F.min(rank).alias("owner"), F.max(rank).alias("last"))
     owners = materialize(owners.where("owner < last").drop("last"))
-    doc = F.struct("rank", "version").alias("doc")
-    shared = chunks.join(owners, "digest")
-    return materialize(shared.select(doc, "digest", "start", "size", "owner"))
-
-
-def _chunks_of(texts: pa.Array) -> pa.Array:
-    digests, starts, ends, counts = [], [], [], []
-    for data in as_bytes(texts):
-        offsets = chunk_offsets(data)
-        digests += [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in pairwise(offsets)]
-        starts += offsets[:-1]
-        ends += offsets[1:]
-        counts.append(len(offsets) - 1)
-    starts, ends = np.array(starts, np.int32), np.array(ends, np.int32)
-    fields = [np.array(digests, np.uint64).view(np.int64), starts, ends - starts]
-    chunks = pa.StructArray.from_arrays(fields, _CHUNKS.value_type.names)
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), chunks)
-
-
-def _run_edges(shared: DataFrame, min_bytes: int) -> DataFrame:
-    """Both ends of each run of others' chunks: its ``side`` (-1 or 1), place and outer digest."""
-    in_text = Window.partitionBy("doc").orderBy("start")
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    opening = F.when(~F.lag(end).over(in_text).eqNullSafe(start), start)
+    repeated = rank > F.coalesce("owner", rank)
+    return spans.join(owners, "digest", "left").withColumn("repeated", repeated).drop("owner")
 
-    def edge(side: int, at: Column, digest: Column) -> Column:
-        return F.struct(F.lit(side).alias("side"), at.alias("at"), digest.alias("digest"))
 
-    ends = F.array(
-        edge(-1, F.min(start), F.min_by("digest", start)),
-        edge(1, F.max(end), F.max_by("digest", start)),
-    )
+def _merged(spans: DataFrame) -> DataFrame:
+    """For each ``doc``, the passages that its spans cover, as alternating starts and ends."""
+    in_text = Window.partitionBy("doc").orderBy("start")
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    reached = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        shared.where("doc.rank != owner")
-        .distinct()
-        .withColumn("opening", opening)
+        spans.withColumn("opening", F.when(start > F.coalesce(reached, F.lit(-1)), start))
         .withColumn("run", F.max("opening").over(in_text))
         .groupBy("doc", "run")
-        .agg(ends.alias("ends"), F.sum("size").alias("bytes"))
-        .where(F.col("bytes") >= min_bytes)
-        .select("doc", "run", F.inline("ends"))
+        .agg(F.max(end).alias("end"))
+        .groupBy("doc")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.array("run", "end")))))
     )
 
 
-def _extended(edges: DataFrame, shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Move each edge outwards over the bytes that also lie beyond its chunk in the owner's text."""
-    origins = shared.where("doc.rank = owner").groupBy("digest")
-    origins = origins.agg(F.min(F.struct("doc", "start", "size")).alias("origin"))
-    origin, side = F.col("origin"), F.col("side")
-    origin_at = F.when(side < 0, origin.start).otherwise(origin.start + origin["size"])
-    edges = materialize(
-        lookup_join(edges, origins, ["digest"]).select(
-            "run",
-            F.struct("doc", "side", "at").alias("own"),
-            F.struct(origin.doc.alias("doc"), side, origin_at.alias("at")).alias("other"),
-        )
-    )
-    beyond = _bytes_beyond(edges.select(F.inline(F.array("own", "other"))), texts)
-    for end in ("other", "own"):
-        edges = edges.join(beyond.toDF(end, f"{end}_bytes"), end)
-    own = F.col("own")
-    agreed = batched_udf(_agreed_bytes, pa.int32())("own_bytes", "other_bytes", own.side)
-    moved = (own.at + own.side * agreed).alias("at")
-    return edges.select(own.doc.alias("key"), "run", own.side.alias("side"), moved)
-
-
-def _bytes_beyond(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each distinct ``place``, the ``bytes`` on its outer side. A text is looked up once."""
-    wanted = places.groupBy(F.col("doc").alias("key")).agg(
-        F.collect_set(F.array("side", "at")).alias("wanted")
-    )
-    side, at = F.col("place")[0], F.col("place")[1]
-    first = F.when(side < 0, F.greatest(at - _REACH, F.lit(0))).otherwise(at)
-    length = F.when(side < 0, at - first).otherwise(_REACH)
-    return materialize(
-        attach(texts, F.col("doc"), wanted, "inner")
-        .withColumn("place", F.explode("wanted"))
-        .select(
-            F.struct("doc", side.alias("side"), at.alias("at")).alias("place"),
-            F.substring("data", first + 1, length).alias("bytes"),
-        )
-        .distinct()
-    )
+def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of all texts, each with its anchor's digest and its ``number`` in the text."""
+
+    def of_text(data: bytes) -> list[np.ndarray]:
+        windows, anchors, borders = _anchored_windows(data, min_words)
+        spans = np.column_stack([windows[borders[:-1], 0], windows[borders[1:] - 1, 1]])
+        digests, *places = _described(data, spans)
+        # The same bytes hold more windows where they begin inside an overlong word.
+        return [digests ^ np.diff(borders), *places, _digests(data, anchors), np.arange(len(spans))]
+
+    def of_batch(batch: pa.Array) -> pa.Array:
+        return _as_lists([of_text(data) for data in as_bytes(batch)], _STRETCH)
+
+    return _stored_spans(texts, batched_udf(of_batch, pa.list_(_STRETCH))("data"))
+
+
+def _windows(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """All windows of some stretches. A text is looked up once."""
 
+    def of_text(data: bytes, numbers: list[int]) -> list[np.ndarray]:
+        windows, _, borders = _anchored_windows(data, min_words)
+        parts = [windows[borders[number] : borders[number + 1]] for number in sorted(numbers)]
+        return _described(data, np.concatenate(parts))
 
-def _agreed_bytes(own: pa.Array, other: pa.Array, sides: pa.Array) -> pa.Array:
-    rows = zip(as_bytes(own), as_bytes(other), sides.to_pylist())
-    return pa.array([len(os.path.commonprefix([a[::side], b[::side]])) for a, b, side in rows])
+    def of_batch(batch: pa.Array, numbers: pa.Array) -> pa.Array:
+        return _as_lists(list(map(of_text, as_bytes(batch), numbers.to_pylist())), _WINDOW)
+
+    wanted = stretches.groupBy("doc").agg(F.collect_set("number")).toDF("key", "numbers")
+    spans = batched_udf(of_batch, pa.list_(_WINDOW))("data", "numbers")
+    return _stored_spans(attach(texts, F.col("doc"), wanted, "inner"), spans)
+
+
+def _stored_spans(texts: DataFrame, spans: Column) -> DataFrame:
+    return materialize(texts.select("doc", spans.alias("spans"))).select("doc", F.inline("spans"))
+
+
+def _anchored_windows(data: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's windows, the anchor of each stretch, and the stretches' borders among windows."""
+    windows = _window_spans(data, min_words)
+    anchors = anchor_chunks(data, windows)
+    is_border = np.ones(len(windows) + 1, bool)
+    changed = anchors[1:] != anchors[:-1]
+    is_border[1:-1] = changed[:, 0] | changed[:, 1]
+    borders = np.flatnonzero(is_border)
+    return windows, anchors[borders[:-1]], borders
+
+
+def _window_spans(data: bytes, min_words: int) -> np.ndarray:
+    """The start and end of the window at each word, and at each character of an overlong one."""
+    padded = np.frombuffer(b" " + data + b" ", np.uint8)
+    is_space, is_inside = _IS_SPACE.take(padded), padded[1:] & 0xC0 == 0x80
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    sizes = ends - starts
+    is_long = sizes > _LONGEST_WORD_BYTES
+    if not is_long.any():
+        ends = ends[min_words - 1 :]
+        return np.column_stack([starts[: len(ends)], ends])
+
+    counts = -(-sizes // _LONGEST_WORD_BYTES)
+    word, piece = _numbered(counts)
+    piece_ends = np.minimum(starts[word] + (piece + 1) * _LONGEST_WORD_BYTES, ends[word])
+    word, byte = _numbered(np.where(is_long, sizes, 1))
+    firsts = starts[word] + byte
+    lacking = min_words + (firsts - ends[word]) // _LONGEST_WORD_BYTES
+    last_piece = counts.cumsum()[word] + lacking - 1
+    within_word = np.minimum(firsts + min_words * _LONGEST_WORD_BYTES, ends[word])
+    lasts = np.where(lacking > 0, piece_ends.take(last_piece, mode="clip"), within_word)
+    while (splits_character := is_inside[lasts]).any():
+        lasts -= splits_character
+    return np.column_stack([firsts, lasts])[(last_piece < len(piece_ends)) & ~is_inside[firsts]]
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of these sizes, each member's group and its place in it."""
+    groups = np.arange(len(counts)).repeat(counts)
+    return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
+
+
+def _described(data: bytes, spans: np.ndarray) -> list[np.ndarray]:
+    starts, ends = spans.T
+    return [_digests(data, spans), starts, ends - starts]
+
+
+def _digests(data: bytes, spans: np.ndarray) -> np.ndarray:
+    parts = (data[start:end] for start, end in zip(*spans.T.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(spans)).view(np.int64)
+
+
+def _as_lists(rows: list[list[np.ndarray]], kind: pa.StructType) -> pa.Array:
+    """One list of structs for each row, which holds an array for each field."""
+    fields = [pa.array(np.concatenate(parts), field.type) for parts, field in zip(zip(*rows), kind)]
+    offsets = offsets_of([len(row[0]) for row in rows]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, kind.names))
 
 
 def _without(data: bytes, bounds: list[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """A text without its long passages, and where they were. Bounds alternate start and end."""
     kept, spans, done, characters = [], [], 0, 0
-    for start, end in _merged(bounds):
+    for start, end in zip(bounds[0::2], bounds[1::2]):
+        if len(bounds) == 2 and end - start == len(data.strip()):
+            start, end = 0, len(data)
         start, end = _word_border(data, start, 1), _word_border(data, end, -1)
         words = sum(-(-len(word) // _LONGEST_WORD_BYTES) for word in data[start:end].split())
         if words >= min_words:
@@ -179,16 +211,6 @@ def _without(data: bytes, bounds: list[int], min_words: int) -> tuple[str, list[
     return "".join([*kept, data[done:].decode()]), spans
 
 
-def _merged(bounds: list[int]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for start, end in sorted(zip(bounds[0::2], bounds[1::2])):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
 def _word_border(data: bytes, place: int, step: int) -> int:
     """Move inwards to where a word begins or ends, or failing that to a character's border."""
     for moved in range(place, place + step * _LONGEST_WORD_BYTES, step):

@@ -1,6 +1,7 @@
 """Long passages survive only in their first document, and nothing else is touched."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
@@ -17,6 +18,25 @@ def chunks(data):
     return [data[start:end] for start, end in pairwise(chunk_offsets(data))]
 
 
+def spans_by_brute_force(texts, size=50):
+    seen, found = set(), []
+    for text in texts:
+        places, own, spans = [word.span() for word in re.finditer(r"\S+", text)], set(), []
+        for (start, _), (_, end) in zip(places, places[size - 1 :]):
+            own.add(text[start:end])
+            if text[start:end] in seen:
+                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
+        seen.update(own)
+        found.append(spans)
+    return found
+
+
+def removed_spans(spark, texts, size=50):
+    result = remove_repeated_passages(spark.createDataFrame(documents(texts)), size)
+    rows = rows_of(result.orderBy("doc_id"))
+    return [[(span["start"], span["end"]) for span in row["removed"]] for row in rows]
+
+
 def test_doubling_gives_the_rolling_hash():
     data, rolled = random.Random(0).randbytes(200), [0]
     for byte in data:
@@ -52,6 +72,18 @@ def test_passages_of_fifty_words_go_exactly_and_shorter_ones_stay(spark):
         assert values(result.orderBy("doc_id"), "text") == expected
 
 
+def test_runs_of_one_short_word_go_whatever_their_neighbours(spark):
+    # Made-up junk: one word over and over, amid different prose each time.
+    rng, texts = random.Random(5), []
+    for count in range(49, 101):
+        word = chr(ord("a") + count % 26) * (1 if count < 75 else rng.randint(2, 9))
+        run = rng.choice(" \n").join([word] * count)
+        texts += [f"{prose(rng, rng.randint(0, 40))} <{n} {run} {n}> {prose(rng, 9)}" for n in "12"]
+    found = removed_spans(spark, texts)
+    assert found == spans_by_brute_force(texts)
+    assert [len(spans) for spans in found[1::2]] == [0] + [1] * 51
+
+
 def test_the_sample_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     found = {row["doc_id"]: row for row in rows_of(documents_without_repeats(spark, sample_dir))}
