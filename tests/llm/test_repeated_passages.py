@@ -84,6 +84,18 @@ def test_runs_of_one_short_word_go_whatever_their_neighbours(spark):
     assert [len(spans) for spans in found[1::2]] == [0] + [1] * 51
 
 
+def test_a_frequent_line_near_its_edge_does_not_hide_a_passage(spark):
+    rng, texts = random.Random(6), []
+    for _ in range(40):
+        line = prose(rng, 25)
+        passage = f"{prose(rng, 3)}\n{line}\n{prose(rng, 24)}"
+        for copy, shared in enumerate([f"\n{line}\n", passage, passage]):
+            texts.append(f"{prose(rng, 30)} <{copy} {shared} {copy}> {prose(rng, 30)}")
+    found = removed_spans(spark, texts)
+    assert found == spans_by_brute_force(texts)
+    assert [len(spans) for spans in found] == [0, 0, 1] * 40
+
+
 def test_the_sample_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     found = {row["doc_id"]: row for row in rows_of(documents_without_repeats(spark, sample_dir))}
