@@ -95,7 +95,7 @@ def document_token_counts(
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut from each document the passages of 50 words or more that an earlier one has too."""
+    """Cut from each document the passages of 50 words or more that it or another had before."""
     lengths = F.transform("removed", lambda span: span.end - span.start)
     places = F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end))
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(

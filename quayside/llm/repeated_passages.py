@@ -22,7 +22,9 @@ from quayside.llm.joins import attach
 from quayside.operators.tasks import ship_with_tasks
 from quayside.sources.workspace import materialize
 
-_WINDOW = pa.struct([("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
+_WINDOW = pa.struct(
+    [("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("repeated", pa.bool_())]
+)
 _STRETCH = pa.struct([*_WINDOW, ("anchor", pa.int64()), ("number", pa.int32())])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = pa.struct([("text", pa.string()), ("removed", _SPANS)])
@@ -31,15 +33,18 @@ _LONGEST_WORD_BYTES = 24
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from ``text`` the passages of ``min_words`` or more that a smaller ``doc_id`` has too.
+    """Cut from ``text`` the passages of ``min_words`` or more that occurred before.
+
+    That is under a smaller ``doc_id``, or in the same text. There the earlier copy must end
+    before the repeat begins, so a word written over and over keeps its first ``min_words``.
 
     Adds ``removed``, in place of a column of that name: the ``start`` and exclusive ``end`` of
     each passage in code points of the original text. Passages match byte for byte and are cut
     at whole words; in text without spaces, 24 bytes count as a word. A copy of a whole document
     is left empty.
 
-    Every row is returned. Null and empty texts stay as they are. Repeats within a document, or
-    between rows that share an id, are kept. A null id comes after all others.
+    Every row is returned. Null and empty texts stay as they are. Repeats between rows that share
+    an id are kept. A null id comes after all others.
     """
     texts = docs.select(_row_key().alias("doc"), text_or_empty("text").cast("binary").alias("data"))
     name = unused_name(docs, "passages")
@@ -77,11 +82,11 @@ def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
 
 
 def _judged(spans: DataFrame) -> DataFrame:
-    """Add ``repeated``: whether a span's digest occurs under a smaller id."""
+    """Also mark as ``repeated`` the spans whose digest occurs under a smaller id."""
     rank = F.col("doc.rank")
     owners = spans.groupBy("digest").agg(F.min(rank).alias("owner"), F.max(rank).alias("last"))
     owners = materialize(owners.where("owner < last").drop("last"))
-    repeated = rank > F.coalesce("owner", rank)
+    repeated = F.col("repeated") | (rank > F.coalesce("owner", rank))
     return spans.join(owners, "digest", "left").withColumn("repeated", repeated).drop("owner")
 
 
@@ -106,9 +111,9 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     def of_text(data: bytes) -> list[np.ndarray]:
         windows, anchors, borders = _anchored_windows(data, min_words)
         spans = np.column_stack([windows[borders[:-1], 0], windows[borders[1:] - 1, 1]])
-        digests, *places = _described(data, spans)
         # The same bytes hold more windows where they begin inside an overlong word.
-        return [digests ^ np.diff(borders), *places, _digests(data, anchors), np.arange(len(spans))]
+        described = _described(data, spans, salt=np.diff(borders))
+        return [*described, _digests(data, anchors), np.arange(len(spans))]
 
     def of_batch(batch: pa.Array) -> pa.Array:
         return _as_lists([of_text(data) for data in as_bytes(batch)], _STRETCH)
@@ -178,9 +183,11 @@ def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - offsets_of(counts)[groups]
 
 
-def _described(data: bytes, spans: np.ndarray) -> list[np.ndarray]:
-    starts, ends = spans.T
-    return [_digests(data, spans), starts, ends - starts]
+def _described(data: bytes, spans: np.ndarray, salt: np.ndarray | int = 0) -> list[np.ndarray]:
+    """Each span's digest, start and size, and whether an equal one ends before it begins."""
+    digests, (starts, ends) = _digests(data, spans) ^ salt, spans.T
+    _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
+    return [digests, starts, ends - starts, ends[firsts][kinds] <= starts]
 
 
 def _digests(data: bytes, spans: np.ndarray) -> np.ndarray:

@@ -21,10 +21,9 @@ def chunks(data):
 def spans_by_brute_force(texts, size=50):
     seen, found = set(), []
     for text in texts:
-        places, own, spans = [word.span() for word in re.finditer(r"\S+", text)], set(), []
+        places, own, spans = [word.span() for word in re.finditer(r"\S+", text)], {}, []
         for (start, _), (_, end) in zip(places, places[size - 1 :]):
-            own.add(text[start:end])
-            if text[start:end] in seen:
+            if own.setdefault(text[start:end], end) <= start or text[start:end] in seen:
                 spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, end))
         seen.update(own)
         found.append(spans)
@@ -96,6 +95,23 @@ def test_a_frequent_line_near_its_edge_does_not_hide_a_passage(spark):
     assert [len(spans) for spans in found] == [0, 0, 1] * 40
 
 
+def test_a_repeat_within_a_text_goes_and_its_first_copy_stays(spark):
+    rng = random.Random(7)
+    long, short = prose(rng, 50), prose(rng, 49)
+    texts = [f"{long} 1 {long} 2 {long}", f"{short} 3 {short}", " ".join("a" * 130)]
+    result = remove_repeated_passages(spark.createDataFrame(documents(texts)))
+    assert values(result.orderBy("doc_id"), "text") == [f"{long} 1  2 ", texts[1], "a " * 50]
+
+
+@pytest.mark.parametrize("size", [5, 50])
+def test_texts_pieced_together_from_few_parts_match_brute_force(spark, size):
+    rng = random.Random(8)
+    parts = [prose(rng, rng.randint(1, 60)) for _ in range(25)]
+    parts += [" ".join([prose(rng, rng.randint(1, 9))] * rng.randint(5, 60)) for _ in range(12)]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(150)]
+    assert removed_spans(spark, texts, size) == spans_by_brute_force(texts, size)
+
+
 def test_the_sample_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
     found = {row["doc_id"]: row for row in rows_of(documents_without_repeats(spark, sample_dir))}
@@ -105,13 +121,15 @@ def test_the_sample_documents(spark, sample_dir):
         return {hash(tuple(parts[at : at + 52])) for at in range(len(parts) - 51)}
 
     earlier, seen = "", set()
-    for doc in docs:
+    for doc, expected in zip(docs, spans_by_brute_force(doc["text"] for doc in docs)):
         row, text = found[doc["doc_id"]], doc["text"]
         spans = [
             tuple(map(int, span.split(":"))) for span in row["removed_spans"].split(",") if span
         ]
         assert len(text) - len(row["text"]) == row["removed_chars"] == sum(b - a for a, b in spans)
-        assert all(text[a : a + 20] in earlier and text[b - 20 : b] in earlier for a, b in spans)
+        assert spans == expected
+        edges = [at for a, b in spans for at in (a, b - 20)]
+        assert all(text[at : at + 20] in earlier + text[:at] for at in edges)
         assert windows(row["text"]).isdisjoint(seen)
         earlier += text
         seen |= windows(text)
@@ -130,7 +148,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (3, twice, ""),
         (None, nameless, ""),
         (4, nameless, nameless),
-        (5, f"{inner} {inner}", f"{inner} {inner}"),
+        (5, f"{inner} {inner}", f"{inner} "),
         (6, long, long),
         (7, f"start {long} end", "start  end"),
         (8, unspaced, unspaced),
