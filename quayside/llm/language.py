@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 _LETTER = r"\p{L}"
 _STARTS_LETTER = np.array([byte >= 0xC0 or bytes([byte]).isalpha() for byte in range(256)])
-_FADING = 0.4
 _EXCERPT_CHARS = 1024
 _SPARE_DRAWS = 50
 _STEPS_PER_LANGUAGE = 250
@@ -39,18 +38,20 @@ class LanguageModel(NamedTuple):
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Each text's likeliest language and its probability, averaged over all its windows.
 
-        A window counts by its letters, so that figures do not dilute the verdict, and a little
-        less towards the end, so that an evenly split text goes to the language it opens in.
+        A window counts by its letters, wherever it stands, so that figures do not dilute the
+        verdict. Among languages with equal votes, the first window decides.
         """
         if self.network is None:
             return pa.array([(UNDETERMINED, 0.0)] * len(texts), _PREDICTION)
         windows, counts = cut_into_windows(as_bytes(pc.utf8_lower(texts)))
         firsts = offsets_of(counts)[:-1]
-        progress = (np.arange(len(windows)) - firsts.repeat(counts)) / np.repeat(counts, counts)
-        weights = (_STARTS_LETTER[windows].sum(axis=1) + 1e-9) * (1 - _FADING * progress)
-        votes = np.add.reduceat(self.network.probabilities(windows) * weights[:, None], firsts)
+        weights = _STARTS_LETTER[windows].sum(axis=1) + 1e-9
+        probabilities = self.network.probabilities(windows)
+        votes = np.add.reduceat(probabilities * weights[:, None], firsts)
+        is_leading = votes == votes.max(axis=1, keepdims=True)
+        winners = np.where(is_leading, probabilities[firsts], -1).argmax(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER)
-        language = pa.array(self.languages).take(votes.argmax(axis=1))
+        language = pa.array(self.languages).take(winners)
         score = votes.max(axis=1) / votes.sum(axis=1)
         return pa.StructArray.from_arrays(
             [pc.if_else(has_letter, language, UNDETERMINED), pc.if_else(has_letter, score, 0.0)],
@@ -105,7 +106,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, in place of columns of those names.
 
     Every byte of ``text`` is read, however long it is, and nothing else. A text that is null,
-    empty or without a letter gets ``und`` and 0. A tie goes to the language that sorts first.
+    empty or without a letter gets ``und`` and 0. A tie goes to the language it opens in.
     Each row is answered on its own, repeated or not, and an empty table stays empty.
     """
     return with_fields(docs, predicted_language(model))

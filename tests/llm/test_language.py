@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm.byte_network import ByteNetwork
-from quayside.llm.language import fit_language_model, identify_language
+from quayside.llm.byte_network import WINDOW_BYTES, ByteNetwork
+from quayside.llm.language import LanguageModel, fit_language_model, identify_language
 from quayside.llm.queries import document_languages
 from tests.llm.support import data_folder, documents, prose, read_rows, rows_of
 from tests.support import values
@@ -70,6 +70,18 @@ def test_the_whole_text_decides_whatever_stands_beside_it(model):
     assert alone == pytest.approx([row["score"] for row in together])
 
 
+def test_a_window_counts_the_same_wherever_it_stands():
+    class FirstLetter:
+        def probabilities(self, windows):
+            return np.eye(2)[windows[:, 0] - ord("a")]
+
+    splits = [("a", 45, "b"), ("a", 30, "b"), ("b", 70, "a"), ("a", 50, "b"), ("b", 50, "a")]
+    texts = [(a * share * WINDOW_BYTES).ljust(100 * WINDOW_BYTES, b) for a, share, b in splits]
+    rows = LanguageModel(["la", "lb"], FirstLetter()).predict(pa.array(texts)).to_pylist()
+    assert [row["lang_pred"] for row in rows] == ["lb", "lb", "lb", "la", "lb"]
+    assert [row["score"] for row in rows] == pytest.approx([0.55, 0.7, 0.7, 0.5, 0.5])
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [None, "", "12 !? 🙂", text_in("lb", 30), text_in("lb", 30)]
     table = documents(texts, [None, 1, 2, 3, 3], score=list("abcde"), fields=list("vwxyz"))
