@@ -1,6 +1,7 @@
 """The bronze folder: raw records as JSON Lines, one snapshot per entity and run.
 
-Unlike a JSON array, JSON Lines can be written and read by many tasks at once.
+Unlike a JSON array, JSON Lines can be written and read by many tasks at once. Every line repeats
+the field names, so the files are gzipped. Snapshots of plain files are read just the same.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from quayside.schemas import ENTITIES, WIDE_RECORD_NO, Entity
 from quayside.sources.snapshots import SNAPSHOT, SnapshotFolder
 
 _ITEM_RANGE = 10**10
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def input_position(container_id: str, item_no: str) -> Column:
@@ -53,7 +55,7 @@ class BronzeFolder:
         """
         named = records.withColumn(SNAPSHOT, F.concat(F.lit(entity.snapshot_prefix), "run_id"))
         names = [entity.snapshot_prefix + run_id for run_id in run_ids]
-        return self._snapshots(entity).write(named, names)
+        return self._snapshots(entity).write(named, names, **_COMPRESSION)
 
     def names(self, entity: Entity) -> list[str]:
         """The names of an entity's complete snapshots, in ascending order."""

@@ -30,15 +30,16 @@ class SnapshotFolder:
         self.file_format = file_format
         self._manifests = Manifests(self.folder)
 
-    def write(self, rows: DataFrame, names: Collection[str] = ()) -> list[str]:
+    def write(self, rows: DataFrame, names: Collection[str] = (), **options: str) -> list[str]:
         """Replace the snapshots that ``rows`` or ``names`` name, and return all those names.
 
-        A name without rows becomes an empty snapshot. All others are left alone.
+        A name without rows becomes an empty snapshot. All others are left alone. ``options`` go
+        to Spark's writer.
         """
         load = f"{_LOAD}={uuid.uuid4()}"
         # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", SNAPSHOT).write.partitionBy(SNAPSHOT)
-        writer.save(self.folder.child(load), self.file_format)
+        writer.save(self.folder.child(load), self.file_format, **options)
         written = dict.fromkeys(names) | {
             unquote(partition.removeprefix(f"{SNAPSHOT}=")): f"{load}/{partition}"
             for _, partition in self.folder.glob(f"{load}/{SNAPSHOT}=*")

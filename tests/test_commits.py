@@ -1,5 +1,6 @@
 """What is stored counts whole or not at all, and one lake leaves the others alone."""
 
+import gzip
 import json
 from unittest import mock
 
@@ -12,7 +13,7 @@ from quayside.plans import bronze, gold, publish, refresh, silver
 from quayside.plans.compaction import ShipmentHistory
 from quayside.plans.star import Star
 from quayside.run import Run
-from quayside.schemas import INVENTORY, PRODUCTS, SHIPMENTS
+from quayside.schemas import ENTITIES, INVENTORY, PRODUCTS, SHIPMENTS
 from quayside.sources.manifests import Manifests
 from tests.records import frame, landed_file, raw_counts, raw_products, raw_shipments
 from tests.support import values
@@ -58,6 +59,18 @@ def test_a_fruitless_latest_run_gives_empty_typed_silver_tables(spark, lake):
     ]
 
 
+def test_committed_snapshots_take_a_fraction_of_the_size_of_their_json(spark, lake, tmp_path):
+    responses = frame(spark, "search_responses", response(FIRST, *map(str, range(200))))
+    rows = [{"run_id": FIRST}] * 200
+    raw = {SHIPMENTS: raw_shipments(spark, *rows), INVENTORY: raw_counts(spark, *rows)}
+    assert values(bronze.commit_runs(responses, raw, lake, Run.start()), "records") == [200] * 3
+    for entity in ENTITIES:
+        (file,) = (tmp_path / "bronze" / entity.raw_table).rglob("part-*")
+        text = gzip.decompress(file.read_bytes())
+        assert [json.loads(line)["run_id"] for line in text.splitlines()] == [FIRST] * 200
+        assert file.stat().st_size < len(text) / 5
+
+
 def test_an_extraction_returns_its_own_rows_and_an_empty_rerun_clears_its_run(spark, lake):
     def extract(*responses):
         found = bronze.extract_products(frame(spark, "search_responses", *responses), lake.bronze)
