@@ -18,7 +18,12 @@ from quayside.schemas import ENTITIES, WIDE_RECORD_NO, Entity
 from quayside.sources.snapshots import SNAPSHOT, SnapshotFolder
 
 _ITEM_RANGE = 10**10
-_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# A gzipped file is read by a single task, so a large snapshot goes on in further files.
+_FILE_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "THREE",
+    "maxRecordsPerFile": "500000",
+}
 
 
 def input_position(container_id: str, item_no: str) -> Column:
@@ -55,7 +60,7 @@ class BronzeFolder:
         """
         named = records.withColumn(SNAPSHOT, F.concat(F.lit(entity.snapshot_prefix), "run_id"))
         names = [entity.snapshot_prefix + run_id for run_id in run_ids]
-        return self._snapshots(entity).write(named, names, **_COMPRESSION)
+        return self._snapshots(entity).write(named, names, **_FILE_OPTIONS)
 
     def names(self, entity: Entity) -> list[str]:
         """The names of an entity's complete snapshots, in ascending order."""

@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import datetime
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from quayside.lake import Lake
 from quayside.plans.bronze import extract_products, land_snapshots
 from quayside.quality.files import schema_drift
 from quayside.schemas import PRODUCTS
+from quayside.sources.snapshots import SNAPSHOT, SnapshotFolder
 from tests.records import RUN_ID, frame, raw_products
 from tests.support import only_row, values
 
@@ -80,6 +82,23 @@ def test_landing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert sizes == {"products_raw_1": 2, "products_raw_2": 1}
 
 
+def test_a_large_snapshot_lands_whole_in_several_gzipped_files(spark, tmp_path):
+    raw = {PRODUCTS: raw_products(spark, *[{}] * 25)}
+    with mock.patch.dict("quayside.ingest.bronze._FILE_OPTIONS", maxRecordsPerFile="10"):
+        report = land_snapshots(raw, Lake(spark, tmp_path).bronze)
+    assert values(report, "records", "first_record_no", "last_record_no") == [(25, 1, 25)]
+    assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"] * 3
+
+
+def test_plain_snapshots_are_read_beside_gzipped_ones(spark, tmp_path):
+    bronze = Lake(spark, tmp_path).bronze
+    older = raw_products(spark, {"run_id": "1"}).withColumn(SNAPSHOT, F.lit("products_raw_1"))
+    SnapshotFolder(spark, f"{bronze.folder}/products_raw", "json").write(older)
+    report = land_snapshots({PRODUCTS: raw_products(spark, *[{"run_id": "2"}] * 2)}, bronze)
+    assert dict(values(report, "run_id", "records")) == {"1": 1, "2": 2}
+    assert sorted(file.suffix for file in tmp_path.rglob("part-*")) == [".gz", ".json"]
+
+
 def test_any_run_id_makes_a_snapshot_of_its_own(spark, tmp_path):
     run_ids = ["", " 1", "../1", "01", "1", "a%20=*", "é"]
     bronze = Lake(spark, tmp_path).bronze
