@@ -24,6 +24,7 @@ from quayside.layers.silver import OPEN_STATUSES, ROUTE, all_known
 from quayside.layers.totals import add_up, shipment_totals
 from quayside.operators.balances import daily_balances
 from quayside.operators.ordered import latest, ordered_groups
+from quayside.operators.skew import tasks_for_rows
 from quayside.sources.workspace import checkpoint, materialize
 
 # Age bands of overdue shipments, oldest first, with the least number of days in each.
@@ -110,8 +111,10 @@ def consolidation_groups(current: DataFrame, gap: timedelta = timedelta(hours=24
     )
     pause = elapsed_micros(F.col("previous"), sent)
     start_if_first = F.when(pause.isNull() | (pause > gap // MICROSECOND), sent)
+    stored = materialize(shipments)
+    # The task that orders a lane also totals its runs, and there may be one for every shipment.
     return (
-        ordered_groups(materialize(shipments), lane, ["ship_date", "record_no"])
+        ordered_groups(stored, lane, ["ship_date", "record_no"], tasks_for_rows(stored))
         .preceding(previous=latest(sent))
         .preceding(earlier_start=latest(start_if_first))
         .rows()

@@ -98,15 +98,18 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
 ) -> OrderedGroups:
     """Group a frame by ``keys``, or as a whole if there are none, and order each group.
 
     Rows that tie in ``order`` share a slice, so it should tell nearly all rows apart. The frame
     is read more than once, so one that is costly to compute should be stored first.
+    ``tasks`` is how many tasks share the ordinary groups; without it Spark decides.
     """
     if keys:
         ordinary, hot = split_hot_groups(frame, keys)
+        if tasks:
+            ordinary = ordinary.repartition(tasks, *keys)
     else:
         keys, ordinary, hot = [_WHOLE_TABLE], None, frame.withColumn(_WHOLE_TABLE, F.lit(True))
     return OrderedGroups(keys, order, ordinary, None if hot is None else _slice(hot, keys, order))

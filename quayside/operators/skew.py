@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,16 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for_rows(frame: DataFrame) -> int:
+    """Enough tasks to give each about :func:`max_group_rows` rows of a stored frame at most.
+
+    Spark sizes tasks by compressed bytes, which is too coarse if each row takes much memory.
+    """
+    spark = frame.sparkSession
+    needed = math.ceil(frame.count() / max_group_rows(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def split_hot_groups(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of groups too large for one task.
 

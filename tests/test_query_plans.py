@@ -2,14 +2,19 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.analytics.queries import product_tag_kpis, top_routes
+from quayside.analytics.shipments import consolidation_groups
 from quayside.dataset import Dataset
 from quayside.ingest import landing, responses
 from quayside.layers import gold
+from quayside.layers.silver import clean_shipments
 from quayside.operators.skew import lookup_join
 from quayside.schemas import SHIPMENTS
+from tests.records import raw_shipments
+from tests.support import values
 
 
 def plan_of(frame) -> str:
@@ -79,3 +84,14 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
     total = joined.agg(F.sum(F.col("count") + F.col("id")))
     total.collect()
     assert "skew=true" in plan_of(total)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+@pytest.mark.parametrize("lanes", [60, 240])
+def test_more_shipments_give_a_task_no_more_runs_to_total(spark, lanes):
+    rows = [{"supplier": f"S{number}"} for number in range(lanes)] * 2
+    groups = consolidation_groups(clean_shipments(raw_shipments(spark, *rows)))
+    found = values(groups.withColumn("task", F.spark_partition_id()), "task", "shipments")
+    tasks, sizes = zip(*found)
+    assert sizes == (2,) * lanes
+    assert max(map(tasks.count, tasks)) <= 20
