@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_units
@@ -134,7 +136,8 @@ def kpi_cube(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Silver shipment figures for every subset of origin region, category and month.
 
     ``rolled_up`` adds 4, 2 and 1 for those of the three that a row totals over. The cube is
-    built from totals per supplier, so that it multiplies those and not the records.
+    built from totals per supplier, so that it multiplies those and not the records. Each supplier
+    is counted within one task; even the largest has fewer totals than the cube has rows.
     """
     dimensions = ("origin_region", "category", "ship_month")
     regions = warehouses.select(
@@ -150,12 +153,20 @@ def kpi_cube(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
         "total_freight_cost": Money.named("freight").total().dollars(),
         "suppliers": F.count_distinct("supplier"),
     }
+    figures = ("rows", "delivered", "delayed", "units", *Money.named("freight"))
+    keys = [*dimensions, "supplier"]
+    totals = materialize(shipment_totals(dated, keys).select(*keys, *figures))
+    # Unlike ``cube``, ``inline`` keeps the partitioning, so the multiplied rows are not shuffled.
     return (
-        shipment_totals(dated, [*dimensions, "supplier"])
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select("rolled_up", *dimensions, *measures)
+        totals.repartition(tasks_for_rows(totals), "supplier")
+        .select(F.inline(_cube_cells(dimensions)), "supplier", *figures)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+
+
+def _cube_cells(dimensions: Sequence[str]) -> Column:
+    """The cells in which a row counts, one for each subset of the dimensions."""
+    choices = [(F.col(name), F.lit(None).alias(name)) for name in dimensions]
+    cells = enumerate(product(*choices))
+    return F.array(*(F.struct(F.lit(level).alias("rolled_up"), *cell) for level, cell in cells))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.analytics.queries import product_tag_kpis, top_routes
-from quayside.analytics.shipments import consolidation_groups
+from quayside.analytics.shipments import consolidation_groups, kpi_cube
 from quayside.dataset import Dataset
 from quayside.ingest import landing, responses
 from quayside.layers import gold
@@ -95,3 +95,16 @@ def test_more_shipments_give_a_task_no_more_runs_to_total(spark, lanes):
     tasks, sizes = zip(*found)
     assert sizes == (2,) * lanes
     assert max(map(tasks.count, tasks)) <= 20
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_cube_multiplies_few_totals_in_a_task_and_shuffles_only_its_cells(spark):
+    rows = [{"supplier": f"S{number}", "category": kind} for number in range(240) for kind in "ab"]
+    warehouses = spark.createDataFrame([("A", "R")], ["warehouse", "region_code"])
+    cube = kpi_cube(clean_shipments(raw_shipments(spark, *rows)), warehouses)
+    multiplied, totals = re.split("Generate|Expand", plan_of(cube))
+    assert not re.search("Exchange .*supplier", multiplied)
+    assert int(re.search(r"hashpartitioning\(supplier#\d+, (\d+)\)", totals)[1]) >= 40
+    found = values(cube, "category", "shipment_rows", "suppliers")
+    assert len(found) == 12
+    assert set(found) == {("a", 240, 240), ("b", 240, 240), (None, 480, 240)}
