stream_dispatch_stock_alerts: read each micro-batch once

Symptom: Every micro-batch of shipments and stock counts was read up to three times with all its columns, and its stored counts were read twice more for pairing.
Evidence: On 2.36 million input records the profiler showed 16,191,426 rows read, 518 MB shuffled and 1,058 CPU seconds a GB; its event log had 49 stages and a task peak of 55 MB. Each action inside foreachBatch scanned both streams again, and one repeated the deduplication just to list the weeks.
Fix: Narrow both streams before foreachBatch and cache the batch while it is stored, list the weeks without deduplicating, store only the count columns that alerts need, and find the pairs in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1183 -> 1046 s, shuffle 5.31 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 6.07 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 5200 -> 4237 s, shuffle 32.01 -> 14.75 GB, spill 0.00 -> 0.00 GB, read 38.03 -> 36.95 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 1329 -> 1071 s, shuffle 5.18 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.88 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -6,6 +6,7 @@ Records may come late or twice, and a merge that stops leaves the table as it wa
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +65,26 @@ class CurrentStock(KeyedTable):
 
 
 class InventoryHistory(GrowingTable):
-    """Silver inventory that grows by the counts whose key it has not seen."""
+    """Silver inventory that grows by the counts whose key it has not seen.
+
+    It stores all of silver's columns or only some ``columns``, which must include the key.
+    """
 
     time_column = "snapshot_date"
 
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ("*",)) -> None:
+        super().__init__(spark, folder)
+        self._columns = columns
+
     def add(
         self, raw: DataFrame, batch_id: int | None = None, progress: object = None
     ) -> DataFrame:
         """Insert the first count of every new key, and return the rows that were inserted."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        self.insert_unseen(batch_id, silver.clean_inventory(raw), silver.COUNT_KEY, progress)
+        counts = silver.clean_inventory(raw).select(*self._columns)
+        # Duplicates share their time, so the weeks can be found without dropping them.
+        times = silver.standardize_inventory(raw)
+        self.insert_unseen(batch_id, counts, silver.COUNT_KEY, progress, times)
         return self.read_batch(batch_id)
 
     def add_and_report(self, raw: DataFrame) -> DataFrame:

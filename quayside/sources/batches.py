@@ -179,15 +179,22 @@ class GrowingTable(BatchTable):
         self._commit(batch_id, lambda: rows)
 
     def insert_unseen(
-        self, batch_id: int, rows: DataFrame, keys: Sequence[str], progress: object = None
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        keys: Sequence[str],
+        progress: object = None,
+        times: DataFrame | None = None,
     ) -> None:
         """Add the rows whose key is not stored yet; null equals null.
 
-        ``rows`` must be unique on ``keys``, which must include the table's time column.
+        ``rows`` must be unique on ``keys``, which must include the table's time column. They are
+        computed once more to find their weeks, unless ``times`` gives the same keys more cheaply.
         """
 
         def unseen() -> DataFrame:
-            stored = self.stored_before(batch_id, rows).select(*keys).alias("stored")
+            dated = rows if times is None else times
+            stored = self.stored_before(batch_id, dated).select(*keys).alias("stored")
             same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
             return rows.alias("offered").join(stored, same_key, "left_anti")
 

@@ -9,12 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.concurrency import run_together
 from quayside.functions.nulls import present
 from quayside.functions.times import week_number
-from quayside.layers.silver import POSITION, all_known, clean_shipments
+from quayside.layers.silver import COUNT_KEY, POSITION, all_known, clean_shipments
 from quayside.operators.frames import union_all
 from quayside.plans.merges import InventoryHistory
 from quayside.sources.batches import GrowingTable
+from quayside.sources.workspace import cached
 from quayside.streaming.job import StreamJob
 
+# Raw fields that neither the cleaning of a count nor an alert looks at.
+_UNUSED_COUNT_FIELDS = ("run_id", "product_name", "brand", "extracted_at")
+_STORED_COUNT_COLUMNS = ("record_no", *COUNT_KEY, "stock_units", "needs_reorder")
+_NEW_DISPATCH = "is_new_dispatch"
+
 
 class DispatchStockAlerts(StreamJob):
     """Flag goods that leave a warehouse within a week after a low count of them.
@@ -25,52 +31,64 @@ class DispatchStockAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._counts = InventoryHistory(spark, f"{folder}/counts")
+        self._counts = InventoryHistory(spark, f"{folder}/counts", columns=_STORED_COUNT_COLUMNS)
         self._dispatches = GrowingTable(spark, f"{folder}/dispatches", time_column="ship_date")
         self._alerts = GrowingTable(spark, f"{folder}/alerts")
 
     def writers(self, shipments: DataFrame, counts: DataFrame) -> dict[str, DataStreamWriter]:
         """One sink for both streams, so that they share their batches and their progress."""
+        # No filter or choice of columns inside foreachBatch reaches the scans, so they come first.
+        dispatches, raw_counts = _dispatches(shipments), counts.drop(*_UNUSED_COUNT_FIELDS)
         both = union_all(
             [
-                shipments.withColumn("is_shipment", F.lit(True)),
-                counts.withColumn("is_shipment", F.lit(False)),
+                dispatches.withColumn("is_shipment", F.lit(True)),
+                raw_counts.withColumn("is_shipment", F.lit(False)),
             ]
         )
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.apply(
-                batch.where(F.col("is_shipment")).select(*shipments.columns),
-                batch.where(~F.col("is_shipment")).select(*counts.columns),
-                batch_id,
-            )
+            with cached(batch) as rows:
+                # Filled first, or the two sides would race to read the same files.
+                rows.write.format("noop").mode("append").save()
+                self._store(
+                    rows.where(F.col("is_shipment")).select(*dispatches.columns),
+                    rows.where(~F.col("is_shipment")).select(*raw_counts.columns),
+                    batch_id,
+                )
 
         return {"alerts": both.writeStream.foreachBatch(apply)}
 
     def apply(self, raw_shipments: DataFrame, raw_counts: DataFrame, batch_id: int) -> None:
         """Store a batch of each side, then the pairs that they complete."""
+        self._store(_dispatches(raw_shipments), raw_counts, batch_id)
+
+    def result(self) -> DataFrame:
+        """The alerts."""
+        return self._alerts.read()
+
+    def _store(self, dispatches: DataFrame, raw_counts: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
             lambda: self._counts.add(raw_counts, batch_id),
-            lambda: self._dispatches.append(batch_id, _dispatches(raw_shipments)),
+            lambda: self._dispatches.append(batch_id, dispatches),
         )
+        self._alerts.append(batch_id, self._pairs_completed_by(batch_id))
+
+    def _pairs_completed_by(self, batch_id: int) -> DataFrame:
+        """New counts meet both new and earlier dispatches; earlier counts meet only new ones."""
         count_weeks = _with_neighbours(self._dispatches.weeks_of_batch(batch_id), -1)
         dispatch_weeks = _with_neighbours(self._counts.weeks_of_batch(batch_id), 1)
-        pairs = [
-            _pairs(
-                self._dispatches.read_batch(batch_id),
-                self._counts.read(before=batch_id + 1, weeks=count_weeks),
-            ),
-            _pairs(
-                self._dispatches.read(before=batch_id, weeks=dispatch_weeks),
-                self._counts.read_batch(batch_id),
-            ),
+        new, earlier = F.lit(True), F.lit(False)
+        either = F.explode(F.array(new, earlier))
+        dispatches = [
+            self._dispatches.read_batch(batch_id).withColumn(_NEW_DISPATCH, new),
+            self._dispatches.read(batch_id, dispatch_weeks).withColumn(_NEW_DISPATCH, earlier),
         ]
-        self._alerts.append(batch_id, union_all(pairs))
-
-    def result(self) -> DataFrame:
-        """The alerts."""
-        return self._alerts.read()
+        counts = [
+            self._counts.read_batch(batch_id).withColumn(_NEW_DISPATCH, either),
+            self._counts.read(batch_id, count_weeks).withColumn(_NEW_DISPATCH, new),
+        ]
+        return _pairs(union_all(dispatches), union_all(counts))
 
 
 def _dispatches(raw_shipments: DataFrame) -> DataFrame:
@@ -99,7 +117,7 @@ def _pairs(dispatches: DataFrame, counts: DataFrame) -> DataFrame:
     low_counts = counts.where("needs_reorder").withColumn("week", F.explode(weeks_in_reach))
     return (
         dispatches.withColumn("week", week_number(sent))
-        .join(low_counts, [*POSITION, "week"])
+        .join(low_counts, [*POSITION, "week", _NEW_DISPATCH])
         .where((counted <= sent) & (sent < counted + F.expr("INTERVAL 7 DAYS")))
         .select(
             "shipment_record_no",

@@ -63,6 +63,38 @@ def test_pairs_are_found_whichever_stream_is_ahead(spark, tmp_path, counts_first
     assert sorted(values(job.result(), "shipment_record_no", "count_record_no")) == [(2, 1), (3, 1)]
 
 
+def test_each_batch_of_shipments_and_counts_is_read_once(spark, tmp_path):
+    job, inboxes = DispatchStockAlerts(spark, tmp_path), [f"{tmp_path}/in-{n}" for n in (0, 1)]
+    for code in ("1", "2"):
+        rows = [{"product_code": code, "stock_units": "1"}] * 3
+        streams = []
+        for batch, inbox in zip((raw_shipments(spark, *rows), raw_counts(spark, *rows)), inboxes):
+            batch.write.mode("append").parquet(inbox)
+            streams.append(spark.readStream.schema(batch.schema).parquet(inbox))
+        (query,) = job.start(*streams, availableNow=True)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 6
+    assert job.result().count() == 6
+    assert "product_name" not in spark.read.parquet(f"{tmp_path}/counts/batch-1").columns
+
+
+def test_odd_and_repeated_records_pair_once_across_batches(spark, tmp_path):
+    odd = [{"product_code": None}, {"product_code": ""}]
+    unplaced = [{"origin_warehouse": None, "warehouse": None}, {"dest_warehouse": "A"}]
+    undated = [{"ship_date": time, "snapshot_date": time} for time in (None, "never")]
+    first = [{}, *odd, *unplaced, *undated, {"product_code": "full", "stock_units": "99"}]
+    second = [{}, {"snapshot_date": "2026-02-23"}, {"product_code": "full"}, *undated]
+    streamed, applied = (DispatchStockAlerts(spark, tmp_path / name) for name in "ab")
+    for batch_id, (start, records) in enumerate([(1, first), (9, []), (11, second)]):
+        rows = [{"record_no": n, "stock_units": "1", **row} for n, row in enumerate(records, start)]
+        batch = raw_shipments(spark, *rows), raw_counts(spark, *rows)
+        deliver(streamed, *batch)
+        applied.apply(*batch, batch_id)
+    expected = [(1, 1), (1, 12), (3, 3), (11, 1), (11, 12), (12, 1), (12, 12)]
+    for job in (streamed, applied):
+        assert sorted(values(job.result(), "shipment_record_no", "count_record_no")) == expected
+
+
 def test_the_scorecard_has_its_own_number_of_state_partitions(spark, tmp_path):
     session_width = spark.conf.get("spark.sql.shuffle.partitions")
     deliver(SupplierScorecard(spark, tmp_path, state_partitions=2), raw_shipments(spark, {}))
