@@ -58,9 +58,22 @@ class BronzeFolder:
         A run without records gets an empty snapshot, so that no older one stays the latest.
         Landing a run again replaces its snapshot. Columns beyond the raw layout are kept.
         """
-        named = records.withColumn(SNAPSHOT, F.concat(F.lit(entity.snapshot_prefix), "run_id"))
         names = [entity.snapshot_prefix + run_id for run_id in run_ids]
-        return self._snapshots(entity).write(named, names, **_FILE_OPTIONS)
+        return self._snapshots(entity).write(_named(entity, records), names, **_FILE_OPTIONS)
+
+    def stage(self, entity: Entity, records: DataFrame) -> dict[str, str]:
+        """Write records for a later :meth:`commit`, and return the folder of each of their runs."""
+        staged = self._snapshots(entity).stage(_named(entity, records), **_FILE_OPTIONS)
+        prefix = entity.snapshot_prefix
+        if not all(name.startswith(prefix) for name in staged):
+            raise TypeError(f"the run_id of a record of {entity.raw_table} is null, not text")
+        return {name.removeprefix(prefix): folder for name, folder in staged.items()}
+
+    def commit(self, entity: Entity, staged: Mapping[str, str], run_ids: Iterable[str]) -> None:
+        """Commit the staged runs, together with an empty snapshot for the other ``run_ids``."""
+        prefix = entity.snapshot_prefix
+        folders = {prefix + run_id: folder for run_id, folder in staged.items()}
+        self._snapshots(entity).commit(folders, [prefix + run_id for run_id in run_ids])
 
     def names(self, entity: Entity) -> list[str]:
         """The names of an entity's complete snapshots, in ascending order."""
@@ -104,3 +117,7 @@ class BronzeFolder:
 
     def _snapshots(self, entity: Entity, file_format: str = "json") -> SnapshotFolder:
         return SnapshotFolder(self.spark, f"{self.folder}/{entity.raw_table}", file_format)
+
+
+def _named(entity: Entity, records: DataFrame) -> DataFrame:
+    return records.withColumn(SNAPSHOT, F.concat(F.lit(entity.snapshot_prefix), "run_id"))

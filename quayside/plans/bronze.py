@@ -20,12 +20,16 @@ from quayside.lake import Lake
 from quayside.operators.frames import labels, union_all
 from quayside.plans.silver import write_silver_tables
 from quayside.run import Run
-from quayside.schemas import ENTITIES, PRODUCTS, Entity
+from quayside.schemas import ENTITIES, INVENTORY, PRODUCTS, SHIPMENTS, Entity
 from quayside.sources.snapshots import SNAPSHOT
 from quayside.sources.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+_SNAPSHOT_LIST = pa.schema(
+    {SNAPSHOT: pa.string(), "entity": pa.string(), "run_id": pa.string(), "is_latest": pa.bool_()}
+)
+
 
 class Extraction(NamedTuple):
     """The stored products, and how much was turned away."""
@@ -100,35 +104,58 @@ def commit_runs(
     ``raw`` holds the shipments and the stock counts. The result has a row for each snapshot that
     is stored afterwards, with its ``records`` and, for the latest, its ``silver_rows``.
     """
-    bronze, run_ids = lake.bronze, run_ids_of(responses, *raw.values())
-
-    def land(entity: Entity) -> None:
-        if entity == PRODUCTS:
-            extract_products(responses, bronze, run_ids)
-        else:
-            bronze.land(entity, raw[entity], run_ids)
+    bronze, entities = lake.bronze, (SHIPMENTS, INVENTORY)
+    # Writing the raw records reveals their runs, so they need no scan of their own for that.
+    staged = map_together(lake.spark, lambda entity: bronze.stage(entity, raw[entity]), entities)
+    run_ids = set(run_ids_of(responses)).union(*staged)
+    extract_products(responses, bronze, run_ids)
+    for entity, runs in zip(entities, staged):
+        bronze.commit(entity, runs, run_ids)
 
-    map_together(lake.spark, land, ENTITIES)
     latest = bronze.latest()
     records = {entity: bronze.records(entity, name) for entity, name in latest.items()}
-    silver = write_silver_tables(records, lake.silver, run)
+    return _measure_snapshots(bronze, latest, write_silver_tables(records, lake.silver, run))
 
-    def measure(entity: Entity) -> DataFrame:
-        names = pa.table({SNAPSHOT: pa.array(bronze.names(entity), pa.string())})
-        sizes = bronze.read(entity, StructType().add("run_id", "string")).groupBy(SNAPSHOT).count()
-        is_latest = F.col(SNAPSHOT) == latest.get(entity)
-        silver_rows = silver[entity].count() if entity in silver else None
-        return (
-            lake.spark.createDataFrame(names)
-            .join(sizes, SNAPSHOT, "left")
-            .select(
-                SNAPSHOT,
-                *labels(entity=entity.name),
-                F.substr(SNAPSHOT, F.lit(len(entity.snapshot_prefix) + 1)).alias("run_id"),
-                filled("count", 0).alias("records"),
-                is_latest.alias("is_latest"),
-                F.when(is_latest, silver_rows).cast("bigint").alias("silver_rows"),
-            )
-        )
 
-    return union_all(map_together(lake.spark, measure, ENTITIES))
+def _measure_snapshots(
+    bronze: BronzeFolder, latest: Mapping[Entity, str], silver: Mapping[Entity, DataFrame]
+) -> DataFrame:
+    """Count all stored snapshots, and the silver tables of the latest, in one aggregation."""
+
+    def read_back(entity: Entity) -> DataFrame:
+        records = bronze.read(entity, StructType().add("run_id", "string"))
+        return records.select(SNAPSHOT, *labels(in_silver=False))
+
+    stored = map_together(bronze.spark, read_back, ENTITIES)
+    cleaned = [
+        table.select(*labels(snapshot_name=latest[entity], in_silver=True))
+        for entity, table in silver.items()
+    ]
+    in_silver = F.col("in_silver")
+    sizes = (
+        union_all(stored + cleaned)
+        .groupBy(SNAPSHOT)
+        .agg(F.count_if(~in_silver).alias("records"), F.count_if(in_silver).alias("silver_rows"))
+    )
+    snapshots = [
+        {
+            SNAPSHOT: name,
+            "entity": entity.name,
+            "run_id": name.removeprefix(entity.snapshot_prefix),
+            "is_latest": name == latest[entity],
+        }
+        for entity in ENTITIES
+        for name in bronze.names(entity)
+    ]
+    return (
+        bronze.spark.createDataFrame(pa.Table.from_pylist(snapshots, _SNAPSHOT_LIST))
+        .join(sizes, SNAPSHOT, "left")
+        .select(
+            SNAPSHOT,
+            "entity",
+            "run_id",
+            filled("records", 0).alias("records"),
+            "is_latest",
+            F.when(F.col("is_latest"), filled("silver_rows", 0)).alias("silver_rows"),
+        )
+    )

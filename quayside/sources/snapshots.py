@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +36,22 @@ class SnapshotFolder:
         A name without rows becomes an empty snapshot. All others are left alone. ``options`` go
         to Spark's writer.
         """
+        return self.commit(self.stage(rows, **options), names)
+
+    def stage(self, rows: DataFrame, **options: str) -> dict[str, str]:
+        """Write a load that does not count yet, and return the folder of each snapshot in it."""
         load = f"{_LOAD}={uuid.uuid4()}"
         # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", SNAPSHOT).write.partitionBy(SNAPSHOT)
         writer.save(self.folder.child(load), self.file_format, **options)
-        written = dict.fromkeys(names) | {
+        return {
             unquote(partition.removeprefix(f"{SNAPSHOT}=")): f"{load}/{partition}"
             for _, partition in self.folder.glob(f"{load}/{SNAPSHOT}=*")
         }
+
+    def commit(self, staged: Mapping[str, str], names: Collection[str] = ()) -> list[str]:
+        """Make staged snapshots count, and the other ``names`` as empty ones; return all names."""
+        written = {**dict.fromkeys(names), **staged}
         self._manifests.append(self._locations() | written)
         return sorted(written)
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from quayside.registry import sql_for
@@ -27,6 +29,18 @@ def only_row(frame: DataFrame) -> dict:
     return row
 
 
+def metered(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up by one whenever one of them is read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:

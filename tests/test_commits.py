@@ -16,7 +16,7 @@ from quayside.run import Run
 from quayside.schemas import ENTITIES, INVENTORY, PRODUCTS, SHIPMENTS
 from quayside.sources.manifests import Manifests
 from tests.records import frame, landed_file, raw_counts, raw_products, raw_shipments
-from tests.support import values
+from tests.support import metered, values
 
 FIRST, SECOND = "20260101_000000", "20260102_000000"
 
@@ -59,6 +59,40 @@ def test_a_fruitless_latest_run_gives_empty_typed_silver_tables(spark, lake):
     ]
 
 
+def test_committing_runs_reads_each_raw_record_once(spark, lake):
+    shipments, shipments_read = metered(raw_shipments(spark, {"run_id": FIRST}, {"run_id": FIRST}))
+    counts, counts_read = metered(raw_counts(spark, {"run_id": SECOND}))
+    raw = {SHIPMENTS: shipments, INVENTORY: counts}
+    report = bronze.commit_runs(frame(spark, "search_responses"), raw, lake, Run.start())
+    assert sorted(values(report, "records")) == [0, 0, 0, 0, 1, 2]
+    assert (shipments_read.value, counts_read.value) == (2, 1)
+
+
+def test_odd_run_ids_and_repeated_records_are_committed_and_a_rerun_clears_its_own(spark, lake):
+    def commit(responses, shipments, counts):
+        raw = {SHIPMENTS: raw_shipments(spark, *shipments), INVENTORY: raw_counts(spark, *counts)}
+        landed = frame(spark, "search_responses", *responses)
+        report = bronze.commit_runs(landed, raw, lake, Run.start())
+        rows = values(report, "entity", "run_id", "records", "silver_rows")
+        return {row[:2]: row[2:] for row in rows}
+
+    run_ids = ["", " ", "007", "50%25", "a/b=c", "shipments_raw_1", "z"]
+    shipments = [{"run_id": run_id, "record_no": 1, "shipment_id": None} for run_id in run_ids] * 2
+    expected = {(entity.name, run_id): (0, None) for entity in ENTITIES for run_id in run_ids}
+    expected |= {("shipments", run_id): (2, None) for run_id in run_ids}
+    expected |= {("products", "z"): (0, 0), ("shipments", "z"): (2, 2), ("inventory", "z"): (2, 1)}
+    assert commit([], shipments, [{"run_id": "z", "product_code": None}] * 2) == expected
+    expected |= {("products", "z"): (1, 1), ("shipments", "z"): (0, 0), ("inventory", "z"): (0, 0)}
+    assert commit([response("z", "1")], [], []) == expected
+
+
+def test_a_record_without_a_run_id_stops_the_job_before_any_commit(spark, lake):
+    raw = {SHIPMENTS: raw_shipments(spark, {}), INVENTORY: raw_counts(spark, {}, {"run_id": None})}
+    with pytest.raises(TypeError):
+        bronze.commit_runs(frame(spark, "search_responses"), raw, lake, Run.start())
+    assert lake.bronze.latest() == {}
+
+
 def test_committed_snapshots_take_a_fraction_of_the_size_of_their_json(spark, lake, tmp_path):
     responses = frame(spark, "search_responses", response(FIRST, *map(str, range(200))))
     rows = [{"run_id": FIRST}] * 200
