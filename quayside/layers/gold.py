@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from quayside.functions.exact import half_even, mean_tenths, percentage
 from quayside.functions.money import Money
 from quayside.layers.silver import ROUTE
-from quayside.layers.totals import shipment_totals, stock_totals
+from quayside.layers.totals import Shipments, shipment_totals, stock_totals
 
 
-def supplier_performance(shipments: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def supplier_performance(shipments: Shipments, within: Sequence[str] = ()) -> DataFrame:
     """Delivery rate, planned transit time and freight per supplier, and per ``within`` columns."""
     keys = [*within, "supplier"]
     return shipment_totals(shipments, keys).select(
@@ -56,7 +56,7 @@ def health_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def route_analysis(shipments: DataFrame) -> DataFrame:
+def route_analysis(shipments: Shipments) -> DataFrame:
     """Volume, freight, planned transit time and delays per directed route."""
     return shipment_totals(shipments, ROUTE).select(
         *ROUTE,
@@ -70,7 +70,7 @@ def route_analysis(shipments: DataFrame) -> DataFrame:
     )
 
 
-def category_summary(shipments: DataFrame, inventory: DataFrame) -> DataFrame:
+def category_summary(shipments: Shipments, inventory: DataFrame) -> DataFrame:
     """Shipment volume beside stock value per category. A side that lacks a category is null."""
     shipped = shipment_totals(shipments, ["category"]).select(
         "category",

@@ -6,20 +6,52 @@ streaming jobs share one definition. Spark drops the totals that a query does no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.exact import sum_or_zero, sum_units
 from quayside.functions.money import Money
 from quayside.functions.nulls import filled
 from quayside.layers.silver import DELAYED, DELIVERED
+from quayside.sources.workspace import materialize
 
+_KEY_SET = "key_set"
 
-def shipment_totals(shipments: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+class TotalledShipments:
+    """Silver shipments, totalled by several sets of keys in one pass and stored that way.
+
+    They stand in for the rows in any table that needs only the totals by one of those sets.
+    """
+
+    def __init__(self, shipments: DataFrame, key_sets: Iterable[Sequence[str]]) -> None:
+        sets = sorted({tuple(sorted(keys)) for keys in key_sets})
+        all_keys = sorted(set().union(*sets))
+        key_set = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in all_keys))
+        grouped = shipments.groupingSets([list(keys) for keys in sets], *all_keys)
+        totals = materialize(grouped.agg(key_set.alias(_KEY_SET), *_shipment_figures()))
+        self._figures = totals.drop(*all_keys, _KEY_SET).columns
+        self._totals = {keys: totals.where(F.col(_KEY_SET) == ",".join(keys)) for keys in sets}
+
+    def by(self, keys: Sequence[str]) -> DataFrame:
+        """The totals by one of the sets of keys."""
+        return self._totals[tuple(sorted(keys))].select(*keys, *self._figures)
+
+
+Shipments = DataFrame | TotalledShipments
+
+
+def shipment_totals(shipments: Shipments, keys: Sequence[str]) -> DataFrame:
     """Counts and sums of silver shipments per key."""
-    return shipments.groupBy(*keys).agg(
+    if isinstance(shipments, TotalledShipments):
+        return shipments.by(keys)
+    return shipments.groupBy(*keys).agg(*_shipment_figures())
+
+
+def _shipment_figures() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("rows"),
         F.count("shipment_id").alias("rows_with_id"),
         F.count("freight_cost_usd").alias("rows_with_freight"),

@@ -11,6 +11,7 @@ from quayside.concurrency import map_together
 from quayside.ingest.landing import is_snapshot_of, read_records
 from quayside.layers import gold as aggregates
 from quayside.layers.silver import ROUTE, clean_shipments
+from quayside.layers.totals import TotalledShipments
 from quayside.operators.frames import labels, union_all
 from quayside.plans.measures import row_count, total_units, total_usd
 from quayside.run import Run
@@ -23,14 +24,19 @@ PERFORMANCE_HISTORY = "supplier_performance_history"
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table: how it is built from silver, and the key by which it is sorted."""
+    """A gold table: how it is built from silver, and the key by which it is sorted.
+
+    Of the shipments, ``build`` may take only their totals by that key.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[Entity, ...]
     key: tuple[str, ...]
 
-    def write(self, silver: Mapping[Entity, DataFrame], gold: VersionStore, run: Run) -> DataFrame:
+    def write(
+        self, silver: Mapping[Entity, DataFrame | TotalledShipments], gold: VersionStore, run: Run
+    ) -> DataFrame:
         """Store this run's version and read it back, in key order."""
         rows = self.build(*(silver[entity] for entity in self.inputs))
         stamped = run.stamp(rows, "gold_loaded_at").sortWithinPartitions(*self.key)
@@ -66,6 +72,10 @@ def refresh_gold(
     """
     needed = {entity for table in tables for entity in table.inputs}
     inputs = {entity: silver.read(entity.silver_table, silver_run_id) for entity in needed}
+    # Stock totals share no pass: they hold every distinct product, so a task would hold it twice.
+    shipment_keys = [table.key for table in tables if SHIPMENTS in table.inputs]
+    if len(shipment_keys) > 1:
+        inputs[SHIPMENTS] = TotalledShipments(inputs[SHIPMENTS], shipment_keys)
 
     def write(table: GoldTable) -> DataFrame:
         stored = table.write(inputs, gold, run)

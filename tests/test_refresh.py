@@ -10,7 +10,7 @@ from quayside.analytics.replenishment import days_of_cover
 from quayside.ingest.landing import LandedFiles
 from quayside.lake import Lake
 from quayside.layers.current import current_shipments, current_stock
-from quayside.layers.silver import ROUTE, clean_inventory
+from quayside.layers.silver import ROUTE, clean_inventory, clean_shipments
 from quayside.layers.staging import STG_INVENTORY
 from quayside.network.flows import recall_trace
 from quayside.plans import gold, models, publish, queries, refresh, silver
@@ -20,7 +20,7 @@ from quayside.run import Run
 from quayside.schemas import ENTITIES, INVENTORY, PRODUCTS, SHIPMENTS
 from quayside.sources.targets import JdbcTarget
 from tests.records import frame, landed_file, raw_counts, raw_products, raw_shipments
-from tests.support import values
+from tests.support import metered, values
 
 FIRST, SECOND = "20260101_000000", "20260102_000000"
 
@@ -83,6 +83,35 @@ def test_landed_records_and_stored_silver_feed_the_other_jobs(spark, lake):
     assert values(catalog.read(), "brand") == ["first"]
 
 
+def test_the_gold_tables_share_one_pass_over_silver_shipments(lake, raw):
+    stored = silver.write_silver_tables(raw, lake.silver, Run.start())
+    shipments, rows_read = metered(stored[SHIPMENTS])
+    versions = {SHIPMENTS.silver_table: shipments, INVENTORY.silver_table: stored[INVENTORY]}
+    with mock.patch.object(lake.silver, "read", lambda table, run_id: versions[table]):
+        report = gold.refresh_gold(lake.silver, lake.gold, Run.start())
+    assert values(report, "total_units") == [20, 200, 20, 20]
+    assert rows_read.value == 2
+
+
+def test_gold_tables_built_together_equal_those_built_alone(spark, lake, raw):
+    names = [None, "", "A", "category"]
+    keys = ("supplier", "category", "origin_warehouse")
+    figures = ("shipment_id", "quantity_units", "freight_cost_usd", "ship_date", "status")
+    rows = [{key: name} for key in keys for name in names]
+    rows += [{"supplier": "Blank", **dict.fromkeys(figures)}, {"freight_cost_usd": "1e30"}]
+    # Cleaning fills the keys, so their nulls are put back.
+    shipments = clean_shipments(raw_shipments(spark, *rows * 2)).replace("Unknown", None, keys)
+    inputs = {SHIPMENTS: shipments, INVENTORY: clean_inventory(raw[INVENTORY])}
+    for entity, table in inputs.items():
+        lake.silver.write(table, entity.silver_table, FIRST)
+    gold.refresh_gold(lake.silver, lake.gold, Run.start())
+    for table in gold.GOLD_TABLES:
+        alone = table.build(*(inputs[entity] for entity in table.inputs))
+        together = lake.gold.read(table.name).drop("gold_loaded_at")
+        assert together.dtypes == alone.dtypes
+        assert values(together.orderBy(*table.key)) == values(alone.orderBy(*table.key))
+
+
 def test_empty_snapshots_give_ten_empty_objects(spark, lake):
     files = frame(spark, "bronze_files", *(landed_file(e.raw_table, FIRST) for e in ENTITIES))
     report = refresh.full_refresh(LandedFiles(files), lake, Run.start())
